@@ -42,9 +42,9 @@ def parse_date(column: str) -> Column:
 
 def parse_number(column: str) -> Column:
     """A finite decimal with optional sign and exponent."""
-    value = f"try_cast(`{column}` AS double)"
-    fits = f"`{column}` RLIKE r'{NUMBER_TEXT}' AND abs({value}) < double('Infinity')"
-    return F.expr(f"if({fits}, {value}, NULL)")
+    # Modulo infinity leaves a finite number as it is and makes an overflow NaN, with a single cast.
+    value = f"nanvl(try_cast(`{column}` AS double) % double('Infinity'), NULL)"
+    return F.expr(f"if(`{column}` RLIKE r'{NUMBER_TEXT}', {value}, NULL)")
 
 
 def parse_key(column: str) -> Column:

@@ -15,18 +15,18 @@ TERM_LENGTHS = "03|5|05|10|15|20|25|30|ART"
 TERM_SUFFIXES = "EH|H|G|E|REND"
 SHORT_TERMS = "03|5|05"
 
-# The other lines: a pattern per label. The first label that fits wins.
+# The other lines: LIKE patterns per label. The first label that fits wins.
 NON_TRADITIONAL_CODES = {
-    "vl_nonprop": r"^(NONPROP|ONPROP)\z",
-    "vl_prop": r"^(STRAT|SVUL|VL)",
-    "ul": r"^UL\z",
+    "vl_nonprop": ("NONPROP", "ONPROP"),
+    "vl_prop": ("STRAT%", "SVUL%", "VL%"),
+    "ul": ("UL",),
 }
-DISABILITY_NAMES = {"radius": "RADIUS", "max": "^MAX"}
+DISABILITY_NAMES = {"radius": ("%RADIUS%",), "max": ("MAX%",)}
 FIXED_ANNUITY_NAMES = {
-    "odyssey": "ODYSSEY",
-    "index": "INDEX",
-    "voyage": "VOYAGE",
-    "retireease": "RETIREEASE|SINGLE PREM IMMEDIATE",
+    "odyssey": ("%ODYSSEY%",),
+    "index": ("%INDEX%",),
+    "voyage": ("%VOYAGE%",),
+    "retireease": ("%RETIREEASE%", "%SINGLE PREM IMMEDIATE%"),
 }
 THIRD_PARTY_ANNUITY_PREFIX = "VA NP"
 
@@ -34,8 +34,9 @@ THIRD_PARTY_ANNUITY_PREFIX = "VA NP"
 UNBILLED_MODES = r"^(Unknown)?\z|(?i:NBL|No Bill)"
 
 
-def _first_fitting(text: Column, patterns: dict[str, str]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(pattern), label) for label, pattern in patterns.items()))
+def _first_fitting(text: Column, labels: dict[str, tuple[str, ...]]) -> Column:
+    fits = (F.when(text.like(each), label) for label, patterns in labels.items() for each in patterns)
+    return F.coalesce(*fits)
 
 
 def whole_life_label(name: Column) -> Column:

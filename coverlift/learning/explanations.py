@@ -55,7 +55,7 @@ def _leaf_paths(nodes: dict[int, Row], node_id: int = 0, path: tuple = ()) -> It
         yield from _leaf_paths(nodes, child, (*path, step))
 
 
-def _shapley_table(shares: np.ndarray) -> np.ndarray:
+def shapley_table(shares: np.ndarray) -> np.ndarray:
     """How a leaf of value 1 is credited to its features, for every pattern of tests passed.
 
     A known feature passes its tests or not; an unknown one passes as its training ``share`` does.
@@ -97,7 +97,7 @@ def _leaf_rules(spark: SparkSession, model: PropensityModel) -> list[tuple]:
                 shares[feature] *= share
             if tests:
                 # A tree's weighted output is half the log-odds.
-                credit = 2 * weight * value * _shapley_table(np.array(list(shares.values())))
+                credit = 2 * weight * value * shapley_table(np.array(list(shares.values())))
                 rules.append((list(tests), list(tests.values()), credit))
     return rules
 

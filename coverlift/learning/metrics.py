@@ -57,17 +57,15 @@ def best_first(scored: DataFrame) -> Ordered:
 
 def lift_table(scored: DataFrame) -> DataFrame:
     """For each tenth of the owners by falling score: its buyers, and how it compares with all."""
-    ranked = best_first(scored.select("owner_ssn", "target", "score")).rows()
-    deciles = ranked.groupBy(F.expr("int(10 * (place - 1) DIV all_owners) + 1").alias("decile")).agg(
-        F.count("*").alias("owners"),
-        F.sum("target").alias("buyers"),
+    ranked = best_first(scored.select("owner_ssn", "target", "score")).with_running_totals("target")
+    figures = [
+        "count(*) AS owners",
+        "sum(target) AS buyers",
         # Held within the decile's own range, so that rounding cannot make equal scores rise.
-        F.expr("least(greatest(avg(score), min(score)), max(score)) AS mean_score"),
-    )
-    # These windows run over ten rows.
-    return deciles.selectExpr(
-        "*",
-        "buyers / owners AS buyer_rate",
-        "try_divide(buyers / owners, sum(buyers) OVER () / sum(owners) OVER ()) AS lift",
-        "try_divide(sum(buyers) OVER (ORDER BY decile), sum(buyers) OVER ()) AS captured",
-    )
+        "least(greatest(avg(score), min(score)), max(score)) AS mean_score",
+        "avg(target) AS buyer_rate",
+        "try_divide(avg(target), max(target_total) / max(all_owners)) AS lift",
+        "try_divide(max(target_through), max(target_total)) AS captured",
+    ]
+    decile = F.expr("int(10 * (place - 1) DIV all_owners) + 1").alias("decile")
+    return ranked.rows().groupBy(decile).agg(*map(F.expr, figures))

@@ -14,6 +14,7 @@ from coverlift.functions.risk import (
     Occupation,
     Underwriting,
 )
+from coverlift.functions.text import slug
 
 
 @dataclass(frozen=True, eq=False)
@@ -183,3 +184,9 @@ ALL_LINES = (*LIFE_LINES, DISABILITY, *ANNUITY_LINES)
 MODELLED_LINES = (*LIFE_LINES, *ANNUITY_LINES)
 
 MAJOR_PRODUCTS = tuple(line.major_product for line in ALL_LINES)
+
+
+def listed_line() -> Column:
+    """The line that a row's ``major_product`` names, or ``other`` if it is none of the six."""
+    product = slug("major_product")
+    return F.when(product.isin(*MAJOR_PRODUCTS), product).otherwise("other")

@@ -1,5 +1,6 @@
 """From raw demographics to the client table: one row per agreement and owner."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,9 @@ TEXT_COLUMNS = (
     "owner_ssn",
     "owner_zip",
 )
-TIE_BREAKERS = (
+# The columns that decide, in turn, which of a key's rows is kept.
+PREFERENCE = (
+    "self_insured",
     "major_product",
     "policy_status",
     "status_rsn",
@@ -52,14 +55,21 @@ def clean_values(demographics: DataFrame) -> DataFrame:
     return typed(demographics).withColumns(cleaned).drop("begin_dt", "insured_id", "insured_dob")
 
 
-def preference() -> list[Column]:
-    """Self-insured rows first; the other columns break ties, so input order never matters."""
-    return [F.desc("self_insured"), *map(F.asc_nulls_last, TIE_BREAKERS)]
+def preference(columns: Sequence[str] = PREFERENCE) -> list[Column]:
+    """Self-insured rows first, then the lowest values, so that input order never matters."""
+    return [F.desc(name) if name == "self_insured" else F.asc_nulls_last(name) for name in columns]
 
 
-def preferred_rows(demographics: DataFrame) -> DataFrame:
-    """The preferred cleaned row of each agreement and owner, still without income."""
-    return first_per_key(clean_values(demographics), CLIENT_KEY, preference())
+def preferred_rows(demographics: DataFrame, by_agreement: bool = False) -> DataFrame:
+    """The preferred cleaned row of each agreement and owner, still without income.
+
+    ``by_agreement`` partitions on the agreement alone, so that a later join on it needs neither a
+    shuffle nor a sort of this largest of tables. It is for input without a crowded agreement.
+    """
+    rows = clean_values(demographics)
+    if by_agreement:
+        rows = rows.repartition("agreement_id")
+    return first_per_key(rows, CLIENT_KEY, preference())
 
 
 def zip_incomes(zipincome: DataFrame) -> DataFrame:

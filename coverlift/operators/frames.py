@@ -16,6 +16,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column that is costly to compute, and keep the rows in which it is not null.
+
+    A plain filter would be pushed under the projection and compute the value a second time. It
+    cannot be pushed under a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(f"{name} IS NOT NULL")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order; null keys are a key like any other.
 

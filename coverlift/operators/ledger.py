@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverlift.functions.risk import LIFE_RISK_CLASSES
 from coverlift.functions.text import position_in, slug
 from coverlift.lines import Line
-from coverlift.operators.skew import lookup
+from coverlift.operators.skew import Crowded, lookup
 
 # What the ledger keeps of a client row, as far as the given table has it.
 CLIENT_COLUMNS = (
@@ -54,7 +54,7 @@ def agreement_totals(policies: DataFrame, lines: Sequence[Line]) -> DataFrame:
 
 
 def ledger(
-    clients: DataFrame, agreements: DataFrame, crowded: Sequence[int] | None = None
+    clients: DataFrame, agreements: DataFrame, crowded: Crowded | None = None
 ) -> DataFrame:
     """The client rows that have an owner and one of the ``agreements``, with their product line."""
     owned = clients.where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")

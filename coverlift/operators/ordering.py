@@ -62,15 +62,17 @@ class Ordered:
 
     def _with_neighbour(self, name: str, columns: Sequence[str], shift, outermost) -> "Ordered":
         values = F.struct(*columns)
-        edge = outermost(F.struct(GROUP, values.alias("values")), F.struct(GROUP, *self.order))
-        edges = self.sliced.groupBy(SLICE).agg(edge.alias("edge")).select(SLICE, "edge.*")
-        # The slices of one group are adjacent, so the edge of the nearest occupied slice is the
-        # only row that can be a neighbour from outside. There is one per slice: safe to broadcast.
-        nearest = shift(F.struct(GROUP, "values")).over(Window.orderBy(SLICE))
-        handed_over = F.broadcast(edges.select(SLICE, nearest.alias("_edge")))
-        from_outside = F.when(F.col("_edge")[GROUP] == F.col(GROUP), F.col("_edge.values"))
-        neighbour = F.coalesce(shift(values).over(self._within_slice()), from_outside)
-        joined = self.sliced.join(handed_over, SLICE)
+        # Only a slice's first and last group can go on in another slice, so there are at most two
+        # such rows per slice: safe to broadcast.
+        borders = self.sliced.groupBy(SLICE).agg(
+            F.array_distinct(F.array(F.min(GROUP), F.max(GROUP))).alias("groups"),
+            outermost(values, F.struct(GROUP, *self.order)).alias("_edge"),
+        )
+        handed_over = borders.select(SLICE, F.explode("groups").alias(GROUP), "_edge").withColumn(
+            "_edge", shift("_edge").over(Window.partitionBy(GROUP).orderBy(SLICE))
+        )
+        joined = self.sliced.join(F.broadcast(handed_over), [GROUP, SLICE], "left")
+        neighbour = F.coalesce(shift(values).over(self._within_slice()), F.col("_edge"))
         return replace(self, sliced=joined.withColumn(name, neighbour).drop("_edge"))
 
     def _within_slice(self):

@@ -7,7 +7,7 @@ from coverlift.functions.parsing import typed
 from coverlift.functions.premiums import resolved_premium
 from coverlift.functions.text import sql_literal
 from coverlift.lines import Line
-from coverlift.operators.frames import first_per_key
+from coverlift.operators.frames import first_per_key, with_required
 from coverlift.operators.riders import crowded_holdings, with_riders
 from coverlift.operators.skew import crowded_keys, lookup
 from coverlift.sources.schemas import DATASETS
@@ -18,8 +18,7 @@ def kept_rows(raw: DataFrame, line: Line) -> DataFrame:
     rows = typed(raw)
     if line.one_row_by:
         rows = first_per_key(rows, ["agreement_id"], list(map(F.asc_nulls_last, line.one_row_by)))
-    labelled = rows.withColumn(line.label_column, line.label())
-    return labelled.where(f"{line.label_column} IS NOT NULL")
+    return with_required(rows, line.label_column, line.label())
 
 
 def policy_rows(raw: DataFrame, line: Line) -> DataFrame:

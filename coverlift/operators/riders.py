@@ -1,26 +1,27 @@
 """Riders: the add-ons attached to a holding."""
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import typed
+from coverlift.functions.parsing import parse, typed
 from coverlift.functions.text import sql_literal
 from coverlift.lines import Line
-from coverlift.operators.frames import stack
-from coverlift.operators.skew import crowded_keys, lookup, lookup_small
+from coverlift.operators.frames import stack, with_required
+from coverlift.operators.skew import Crowded, crowded_keys, lookup, lookup_small
 from coverlift.sources.scratch import cut_lineage
 
 
 def readable_riders(riders: DataFrame) -> DataFrame:
     """The raw rider rows that have a readable holding key and a code."""
-    return typed(riders).where("hldg_key IS NOT NULL AND prod_cd IS NOT NULL")
+    return with_required(riders.where("prod_cd IS NOT NULL"), "hldg_key", parse("hldg_key"))
 
 
 def distinct_riders(riders: DataFrame) -> DataFrame:
-    """Each holding's distinct codes, compared exactly. Works on a stream too."""
+    """Each holding's distinct codes, compared exactly."""
     return readable_riders(riders).distinct()
 
 
@@ -29,12 +30,26 @@ def rider_codes(riders: DataFrame) -> DataFrame:
     return readable_riders(riders).selectExpr("hldg_key", "lower(prod_cd) AS code").distinct()
 
 
-def crowded_holdings(raw_tables: Iterable[DataFrame]) -> list[int]:
+def crowded_holdings(raw_tables: Iterable[DataFrame]) -> Crowded:
     """The holdings that very many rows share, found from the key column alone."""
     keys = stack(raw.selectExpr("hldg_key") for raw in raw_tables)
     return crowded_keys(typed(keys), ["hldg_key"])
 
 
+def _spellings_present(code: str, any_case: bool) -> str:
+    """An aggregate for how many spellings of the code occur.
+
+    Each spelling is one bit of a mask, so repeated rows need no shuffle of their own to remove them.
+    """
+    if not any_case:
+        return f"max(int(prod_cd = {sql_literal(code)}))"
+    spellings = sorted(set(map("".join, product(*zip(code.upper(), code.lower(), strict=True)))))
+    if len(spellings) > 64:
+        raise ValueError(f"rider code {code!r} has too many letters to be matched in any case")
+    bit = f"int(array_position(array({', '.join(map(sql_literal, spellings))}), prod_cd)) - 1"
+    return f"bit_count(bit_or(if(code = {sql_literal(code.lower())}, shiftleft(1L, {bit}), 0)))"
+
+
 def rider_counts(riders: DataFrame, lines: Sequence[Line]) -> DataFrame:
     """One row per holding with the rider columns of the given lines.
 
@@ -42,16 +57,15 @@ def rider_counts(riders: DataFrame, lines: Sequence[Line]) -> DataFrame:
     """
     counts, relevant = [], []
     for line in lines:
-        code = "lower(prod_cd)" if line.loose_riders else "prod_cd"
         listed = ", ".join(map(sql_literal, line.riders.values()))
         recorded = "true" if line.loose_riders else f"prod_cd IN ({listed})"
         relevant.append(recorded)
         counts += [
-            f"if(bool_or({recorded}), int(count_if({code} = {sql_literal(value)})), NULL) AS {name}"
-            for name, value in line.riders.items()
+            f"if(bool_or({recorded}), {_spellings_present(code, line.loose_riders)}, NULL) AS {name}"
+            for name, code in line.riders.items()
         ]
-    candidates = distinct_riders(riders.where(" OR ".join(relevant)))
-    return candidates.groupBy("hldg_key").agg(*map(F.expr, counts))
+    rows = readable_riders(riders.where(" OR ".join(relevant))).withColumn("code", F.lower("prod_cd"))
+    return rows.groupBy("hldg_key").agg(*map(F.expr, counts))
 
 
 def _takes_riders(line: Line) -> str:
@@ -67,7 +81,7 @@ def with_riders(
     policies: DataFrame,
     riders: DataFrame,
     lines: Sequence[Line],
-    crowded: Sequence[int] | None = None,
+    crowded: Crowded | None = None,
 ) -> DataFrame:
     """Add each line's rider columns to its own rows among the stacked ``policies``.
 

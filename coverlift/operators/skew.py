@@ -6,35 +6,52 @@ so when one side is an aggregate on the join key. So the crowded keys are found
 salted. The sample decides only where rows are joined, never which rows come out.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_SHARE = 0.01
 MIN_SAMPLED_ROWS = 10
-# Any key beyond this many holds under a thousandth of the rows, and is left to adaptive execution.
-MAX_CROWDED_KEYS = 1000
-MIN_SALTS = 64
+# A key is crowded when it alone has this much of an average shuffle partition's rows.
+CROWDED_PARTITION_SHARE = 0.5
+# Any key beyond these holds under 0.01% of the rows, and is left to adaptive execution.
+MAX_CROWDED_KEYS = 10_000
+# A crowded key is cut into this many pieces for each partition that it could fill.
+SALTS_PER_PARTITION = 16
 MAX_BROADCAST_ROWS = 500_000
 
+# The fingerprint of a crowded key -> the number of salts to spread it over.
+Crowded = Mapping[int, int]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Fingerprints of the most frequent keys, among those with about a thousand rows or more."""
-    frequent = (
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowded:
+    """Find, in a sample of ``rows``, the keys that would overload the task that gets them."""
+    counts = (
         rows.sample(SAMPLE_SHARE, seed=0)
         .selectExpr(f"{_fingerprint(keys)} AS fingerprint")
-        .groupBy("fingerprint")
+        .rollup("fingerprint")
         .count()
         .where(f"count >= {MIN_SAMPLED_ROWS}")
         .orderBy(F.desc("count"))
-        .limit(MAX_CROWDED_KEYS)
+        .limit(MAX_CROWDED_KEYS + 1)
     )
-    return [row.fingerprint for row in frequent.collect()]
+    sampled = dict(counts.collect())
+    per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
+    return {
+        fingerprint: math.ceil(SALTS_PER_PARTITION * count / per_partition)
+        for fingerprint, count in sampled.items()
+        if count >= CROWDED_PARTITION_SHARE * per_partition
+    }
 
 
 def lookup(
@@ -43,7 +60,7 @@ def lookup(
     keys: Sequence[str],
     how: str,
     spread_by: str,
-    crowded: Sequence[int] | None = None,
+    crowded: Crowded | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, spreading crowded keys over tasks.
 
@@ -62,12 +79,12 @@ def lookup(
     if not crowded:
         return rows.join(table, list(keys), how)
 
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_crowded = f"{_fingerprint(keys)} IN ({', '.join(f'{key}L' for key in crowded)})"
-    salt = f"if({is_crowded}, pmod(hash({spread_by}, spark_partition_id()), {salts}), 0)"
-    every_salt = f"explode(sequence(0, if({is_crowded}, {salts - 1}, 0)))"
-    salted = rows.withColumn("_salt", F.expr(salt))
-    copied = table.withColumn("_salt", F.expr(every_salt))
+    entries = ", ".join(f"{fingerprint}L, {count}" for fingerprint, count in crowded.items())
+    # The set test is quick, so only the rows of crowded keys search the map.
+    is_crowded = f"{_fingerprint(keys)} IN ({', '.join(f'{each}L' for each in crowded)})"
+    salts = f"if({is_crowded}, map({entries})[{_fingerprint(keys)}], 1)"
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}, spark_partition_id()), {salts}) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

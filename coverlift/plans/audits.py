@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverlift.functions.parsing import COLUMN_KINDS, parse, typed
 from coverlift.functions.text import non_empty
-from coverlift.lines import ALL_LINES
+from coverlift.lines import ALL_LINES, listed_line
 from coverlift.operators.clients import zip_incomes
 from coverlift.operators.frames import stack
 from coverlift.plans.inputs import policy_keys
@@ -13,10 +13,10 @@ from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import SOURCES
 
 
-def _parse_counts(raw: DataFrame, source: str, columns: list[str]) -> DataFrame:
+def _parse_counts(raw: DataFrame, source: str) -> DataFrame:
     counts = [F.expr("count(*) AS all_rows")]
     rows = []
-    for name in columns:
+    for name in (name for name in raw.columns if name in COLUMN_KINDS):
         counts += [F.expr(f"count({name}) AS {name}_given"), F.count(parse(name)).alias(name)]
         rows.append(
             f"'{name}', '{COLUMN_KINDS[name]}', all_rows - {name}_given, {name}_given - {name}, {name}"
@@ -33,11 +33,9 @@ def parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Cleaning turns unreadable values into nulls without a word; this shows how much that loses.
     """
     sources = Sources(spark, source_dir)
-    return stack(
-        _parse_counts(sources[source], source, columns)
-        for source, schema in SOURCES.items()
-        if (columns := [name for name in schema.names if name in COLUMN_KINDS])
-    )
+    audited = [name for name, schema in SOURCES.items() if COLUMN_KINDS.keys() & schema.names]
+    sources.check(audited)
+    return stack(_parse_counts(sources[name], name) for name in audited)
 
 
 def _compare_keys(link: str, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,6 +63,7 @@ def link_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     to financial planning (``planning``) and addresses to incomes (``zip``).
     """
     sources = Sources(spark, source_dir)
+    sources.check(SOURCES)
     clients, policies = sources["demographics"], policy_keys(sources)
     links = {
         "agreement": (clients.select("agreement_id"), policies.select("agreement_id")),
@@ -106,6 +105,33 @@ def duplicate_agreements(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated.join(owners, "agreement_id", "left").fillna({"owners": 0})
 
 
+def line_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many agreements demographics books under a line whose table does not hold them.
+
+    Eligibility and labels follow the ``booked_line``, but features follow the ``found_in`` table. So
+    a misbooked disability policy makes its holder a prospect for what they already own.
+    """
+    sources = Sources(spark, source_dir)
+    tables = (
+        policy_keys(sources)
+        .groupBy("agreement_id")
+        .agg(*(F.expr(f"bool_or(line = '{line.name}') AS {line.name}") for line in ALL_LINES))
+    )
+    # With unlisted products as one value, an agreement has at most seven bookings to join.
+    bookings = sources["demographics"].select("agreement_id", listed_line().alias("booked_line"))
+    agrees = " OR ".join(f"booked_line = '{line.major_product}' AND {line.name}" for line in ALL_LINES)
+    found = ", ".join(f"'{line.name}', {line.name}" for line in ALL_LINES)
+    return (
+        bookings.distinct()
+        .join(tables, "agreement_id")
+        .where(f"NOT ({agrees})")
+        .selectExpr("booked_line", f"stack({len(ALL_LINES)}, {found}) AS (found_in, is_found)")
+        .where("is_found")
+        .groupBy("booked_line", "found_in")
+        .agg(F.count("*").alias("agreements"))
+    )
+
+
 def owner_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The owners whose rows disagree on birth date, gender or postal code.
 

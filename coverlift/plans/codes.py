@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from coverlift.functions.parsing import typed
 from coverlift.functions.premiums import premium_source, resolved_premium
-from coverlift.lines import DISABILITY, FIXED_ANNUITY, LIFE_LINES, TERM_LIFE, Line
+from coverlift.functions.products import is_single_premium
+from coverlift.functions.text import position_in
+from coverlift.lines import ALL_LINES, DISABILITY, FIXED_ANNUITY, LIFE_LINES, TERM_LIFE, Line
 from coverlift.operators import guards
 from coverlift.operators.frames import stack
 from coverlift.sources.raw import Sources
@@ -38,6 +40,39 @@ def term_code_map(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def product_label_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product text in use in any line, with its label and whether that label has a column.
+
+    A policy whose label has no column counts in its owner's amounts but not as a product, so this
+    is where a newly launched product shows up before the model can see it.
+    """
+    sources = Sources(spark, source_dir)
+    sources.check(line.name for line in ALL_LINES)
+    return stack(
+        sources[line.name]
+        .groupBy(line.product_column)
+        .count()
+        .select(
+            F.lit(line.name).alias("line"),
+            F.col(line.product_column).alias("product_text"),
+            line.label().alias("label"),
+            position_in(line.labels, line.label()).isNotNull().alias("has_column"),
+            F.col("count").alias("row_count"),
+        )
+        for line in ALL_LINES
+    )
+
+
+def payment_mode_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every spelling of a variable annuity's payment mode, and whether it reads as single premium.
+
+    The text is free and no guard covers it, so a new spelling would silently count as billed.
+    """
+    modes = Sources(spark, source_dir)["va"].groupBy("payment_mode").count()
+    single = is_single_premium(F.col("payment_mode")).alias("single_premium")
+    return modes.select("payment_mode", single, F.col("count").alias("row_count"))
+
+
 def _risk_codes(sources: Sources, line: Line, strict: bool) -> DataFrame:
     codes = guards.risk_codes(sources[line.name], line)
     if strict:

@@ -19,7 +19,7 @@ from coverlift.lines import (
     WHOLE_LIFE,
 )
 from coverlift.operators import owners
-from coverlift.operators.clients import client_table
+from coverlift.operators.clients import CLIENT_KEY
 from coverlift.operators.skew import lookup
 from coverlift.plans.inputs import raw_ledger
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
@@ -74,9 +74,7 @@ def owner_demographics(
     spark: SparkSession, source_dir: str, cohort: CohortSettings = DEFAULT_COHORT
 ) -> DataFrame:
     """One gender, postal-code income and age per eligible owner, all taken from the same row."""
-    sources = Sources(spark, source_dir)
-    clients = client_table(sources["demographics"], sources["zipincome"])
-    ledger = raw_ledger(sources, clients=clients)
+    ledger = raw_ledger(Sources(spark, source_dir), income=True)
     eligible = owners.eligible_owners(ledger, cohort, *owners.profile(cohort))
     return eligible.select("owner_ssn", "owner_gender", "zip_income", "age")
 
@@ -117,6 +115,36 @@ def cohort_funnel(
     return owners.funnel(raw_ledger(sources, [WHOLE_LIFE]), sources["fp_client"], cohort)
 
 
+def late_recording_effect(
+    spark: SparkSession, source_dir: str, cohort: CohortSettings = DEFAULT_COHORT
+) -> DataFrame:
+    """Owners and buyers by eligibility in hindsight and by what was on record on the snapshot date.
+
+    Some purchases are recorded months or years after their issue. Training sees them and a live
+    campaign does not; the rows where the two flags differ show how far apart that puts the cohorts.
+    A purchase is on record from its earliest ``begin_dt``, or always if it has none.
+    """
+    sources = Sources(spark, source_dir)
+    recorded = typed(sources["demographics"]).groupBy(*CLIENT_KEY).agg(F.min("begin_dt").alias("since"))
+    purchases = owners.history(raw_ledger(sources), cohort).join(recorded, list(CLIENT_KEY))
+    on_record = f"(since > DATE '{cohort.snapshot}') IS NOT TRUE"
+    views = purchases.selectExpr("*", "explode(array(true, false)) AS hindsight")
+    eligible = owners.all_of(owners.eligibility_rules(cohort.target))
+    return (
+        owners.on_timeline(views.where(f"hindsight OR {on_record}"), cohort)
+        .groupBy("owner_ssn", "hindsight")
+        .agg(*owners.activity())
+        .groupBy("owner_ssn")
+        .agg(
+            F.expr(f"bool_or(hindsight AND {eligible}) AS eligible_in_hindsight"),
+            F.expr(f"bool_or(NOT hindsight AND {eligible}) AS eligible_on_record"),
+            F.max(cohort.target).alias("target"),
+        )
+        .groupBy("eligible_in_hindsight", "eligible_on_record")
+        .agg(F.count("*").alias("owners"), F.sum("target").alias("buyers"))
+    )
+
+
 def anniversary_snapshot(
     spark: SparkSession, source_dir: str, target_date: date = DEFAULT_COHORT.snapshot
 ) -> DataFrame:

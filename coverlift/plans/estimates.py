@@ -42,6 +42,8 @@ def _profile(raw: DataFrame, source: str) -> DataFrame:
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and the estimated number of distinct values in every column of the ten sources."""
     sources = Sources(spark, source_dir)
+    sources.check(SOURCES)
+    # Every column starts from zero, so that those of an empty source are listed too.
     declared = summary_table(
         spark,
         ((source, name, 0, 0) for source, schema in SOURCES.items() for name in schema.names),

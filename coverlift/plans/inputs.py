@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlift.functions.parsing import typed
 from coverlift.lines import ALL_LINES, MODELLED_LINES, Line
-from coverlift.operators.clients import client_table, preferred_rows
+from coverlift.operators.clients import preferred_rows, with_zip_income
 from coverlift.operators.frames import stack
 from coverlift.operators.ledger import agreement_totals, ledger
 from coverlift.operators.owners import model_table
@@ -15,11 +15,13 @@ from coverlift.operators.riders import crowded_holdings, with_riders
 from coverlift.operators.skew import crowded_keys
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
+from coverlift.sources.schemas import SOURCES
 from coverlift.sources.tables import Workspace
 
 
 def policy_keys(sources: Sources) -> DataFrame:
     """The line, agreement and parsed holding key of every raw policy row, whatever its product."""
+    sources.check(line.name for line in ALL_LINES)
     keys = (
         sources[line.name].selectExpr(f"'{line.name}' AS line", "agreement_id", "hldg_key")
         for line in ALL_LINES
@@ -44,24 +46,21 @@ def recognised_agreements(sources: Sources, lines: Sequence[Line] = ()) -> DataF
     return agreement_totals(stack(parts), lines)
 
 
-def raw_ledger(
-    sources: Sources, lines: Sequence[Line] = (), clients: DataFrame | None = None
-) -> DataFrame:
-    """The ledger straight from the raw tables, with totals for the given lines.
-
-    Unless other ``clients`` are given, they are the preferred rows of demographics, without income.
-    """
-    demographics = sources["demographics"]
-    if clients is None:
-        clients = preferred_rows(demographics)
-    crowded = crowded_keys(demographics.where("agreement_id IS NOT NULL"), ["agreement_id"])
+def raw_ledger(sources: Sources, lines: Sequence[Line] = (), income: bool = False) -> DataFrame:
+    """The ledger straight from the raw tables, with totals for the given lines and income if asked."""
+    sources.check(["demographics", *(line.name for line in ALL_LINES)])
+    demographics = sources["demographics"].where("agreement_id IS NOT NULL")
+    crowded = crowded_keys(demographics, ["agreement_id"])
+    clients = preferred_rows(demographics, by_agreement=not crowded)
+    if income:
+        clients = with_zip_income(clients, sources["zipincome"])
     return ledger(clients, recognised_agreements(sources, lines), crowded)
 
 
 def feature_ledger(sources: Sources) -> DataFrame:
     """The ledger with everything that the model table needs."""
-    clients = client_table(sources["demographics"], sources["zipincome"])
-    return raw_ledger(sources, MODELLED_LINES, clients)
+    sources.check(SOURCES)
+    return raw_ledger(sources, MODELLED_LINES, income=True)
 
 
 def saved_ledger(workspace: Workspace) -> DataFrame:

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from coverlift.lines import MODELLED_LINES
 from coverlift.operators.changes import merge_changes, status_periods
 from coverlift.operators.frames import stack
+from coverlift.operators.ledger import ledger
 from coverlift.operators.owners import model_table
 from coverlift.operators.skew import lookup_small
 from coverlift.plans.cleaning import publish_clients
-from coverlift.plans.inputs import raw_ledger
+from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
+from coverlift.sources.schemas import RAW_TABLES
+from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace, dataset_path
 
 
@@ -51,19 +54,22 @@ def refresh_model_data(
     from ``output_dir`` are built first; ``cohort`` must be what the model table was built with.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
+    sources.check(RAW_TABLES)
+    clients = _saved_clients(sources, workspace)
+    agreements = recognised_agreements(sources, MODELLED_LINES)
 
-    def model_rows(clients: DataFrame) -> DataFrame:
-        ledger = raw_ledger(sources, MODELLED_LINES, clients)
-        return model_table(ledger, sources["fp_client"], cohort)
+    def model_rows(client_rows: DataFrame) -> DataFrame:
+        return model_table(ledger(client_rows, agreements), sources["fp_client"], cohort)
 
-    clients = _saved_clients(sources, workspace)
     table = workspace.dataset("model_data")
-    saved = table.read() if table.exists() else table.save(model_rows(clients))
+    if not table.exists():
+        agreements = cut_lineage(agreements)
+        table.save(model_rows(clients))
 
     touched = sources["policy_changes"].select("owner_ssn").distinct()
     merged = _merge_into_clients(clients, sources, workspace)
     redone = model_rows(lookup_small(merged, touched, ["owner_ssn"], "left_semi", "agreement_id"))
-    kept = saved.join(touched, "owner_ssn", "left_anti")
+    kept = table.read().join(touched, "owner_ssn", "left_anti")
     refreshed = stack(rows.withColumn("touched", F.lit(rows is redone)) for rows in (kept, redone))
     return workspace.save(dataset_path("model_data"), refreshed)
 

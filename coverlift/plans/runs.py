@@ -28,11 +28,11 @@ RESULT_COLUMNS = "stage string, name string, row_count bigint, auc double"
 class Processing:
     """Builds the seven cleaned tables and the model table of one workspace."""
 
-    def __init__(self, sources: Sources, workspace: Workspace, settings: RunSettings) -> None:
-        self.sources, self.workspace, self.settings = sources, workspace, settings
+    def __init__(self, sources: Sources, workspace: Workspace, run: RunSettings) -> None:
+        self.sources, self.workspace, self.run = sources, workspace, run
         self.record: Table = workspace.table("runs", declare(RUN_RECORD))
         self.parameters = repr(
-            (sources.folder, settings.cohort, settings.strict, settings.table_format)
+            (sources.folder, run.cohort, run.strict, run.table_format)
         )
 
     def start(self, datasets: Collection[str] = tuple(DATASETS)) -> None:
@@ -67,11 +67,11 @@ class Processing:
         in_parallel(self.sources.spark, self._clean, cleaned)
         if "model_data" in datasets:
             ledger = saved_ledger(self.workspace)
-            rows = model_table(ledger, self.sources["fp_client"], self.settings.cohort)
-            self.workspace.dataset("model_data").save(rows, self.settings.table_format)
+            rows = model_table(ledger, self.sources["fp_client"], self.run.cohort)
+            self.workspace.dataset("model_data").save(rows, self.run.table_format)
 
     def _clean(self, dataset: str) -> None:
-        strict, table_format = self.settings.strict, self.settings.table_format
+        strict, table_format = self.run.strict, self.run.table_format
         if dataset == "client":
             publish_clients(self.sources, self.workspace, table_format)
         else:
@@ -82,14 +82,14 @@ def data_processing_run(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    settings: RunSettings = DEFAULT_RUN,
+    run: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
     """Clean and check the ten sources, save seven tables, and build the model table from those.
 
     Returns the rows and distinct keys of each dataset, counted from what was saved.
     """
     workspace = Workspace(spark, output_dir)
-    Processing(Sources(spark, source_dir), workspace, settings).start()
+    Processing(Sources(spark, source_dir), workspace, run).start()
     return stack(
         workspace.dataset(name)
         .read()
@@ -104,14 +104,14 @@ def data_processing_run(
 
 
 def resume_processing_run(
-    spark: SparkSession, source_dir: str, output_dir: str, settings: RunSettings = DEFAULT_RUN
+    spark: SparkSession, source_dir: str, output_dir: str, run: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Finish a stopped `data_processing_run`, and tell which datasets were reused or built.
 
     Finished tables are left untouched. A half-written one is never read, and is built anew.
     """
     workspace = Workspace(spark, output_dir)
-    built = Processing(Sources(spark, source_dir), workspace, settings).resume()
+    built = Processing(Sources(spark, source_dir), workspace, run).resume()
     return stack(
         workspace.dataset(name)
         .read()
@@ -124,11 +124,11 @@ def resume_processing_run(
     )
 
 
-def steps_by_stage(settings: RunSettings, only: Collection[str] = ()) -> dict[str, list[str]]:
+def steps_by_stage(run: RunSettings, only: Collection[str] = ()) -> dict[str, list[str]]:
     """Stage -> its steps, narrowed to the stages and steps named in ``only``, if any."""
     stages = {
         "processing": list(DATASETS),
-        "modelling": [model.name for model in settings.models],
+        "modelling": [model.name for model in run.models],
         "reporting": list(REPORTS),
     }
     known = [name for stage, steps in stages.items() for name in (stage, *steps)]
@@ -144,7 +144,7 @@ def full_run(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    settings: RunSettings = DEFAULT_RUN,
+    run: RunSettings = DEFAULT_RUN,
     only: Collection[str] = (),
 ) -> DataFrame:
     """From the raw sources to saved tables, evaluated models and new versions of the age reports.
@@ -153,7 +153,7 @@ def full_run(
     steps, named after their dataset, model or report. What those need is read from ``output_dir``.
     Returns one row per step with the rows it saved or modelled and, for a model, its test AUC.
     """
-    steps = steps_by_stage(settings, only)
+    steps = steps_by_stage(run, only)
     workspace = Workspace(spark, output_dir)
     results = [summary_table(spark, [], RESULT_COLUMNS)]
 
@@ -163,13 +163,13 @@ def full_run(
         )
 
     if steps["processing"]:
-        Processing(Sources(spark, source_dir), workspace, settings).start(steps["processing"])
+        Processing(Sources(spark, source_dir), workspace, run).start(steps["processing"])
     for name in steps["processing"]:
         note("processing", name, workspace.dataset(name).read())
 
     if steps["modelling"]:
         model_rows = workspace.dataset("model_data").read()
-        models = [model for model in settings.models if model.name in steps["modelling"]]
+        models = [model for model in run.models if model.name in steps["modelling"]]
         results.append(
             evaluate_models(model_rows, models).select(
                 F.lit("modelling").alias("stage"),
@@ -181,5 +181,5 @@ def full_run(
 
     for name in steps["reporting"]:
         model_rows = workspace.dataset("model_data").read()
-        note("reporting", name, publish_report(workspace, name, model_rows, settings.cohort.target))
+        note("reporting", name, publish_report(workspace, name, model_rows, run.cohort.target))
     return stack(results)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,12 +13,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates several hundred classes; evicted ones would be compiled and warmed again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_PARALLEL_ACTIONS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; ``spark-submit`` names the master if none is given."""
@@ -27,7 +33,7 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def in_parallel[Item, Result](
+def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark action per item at the same time, and return the results in order.

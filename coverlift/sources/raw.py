@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlift.session import in_parallel
 from coverlift.sources import files
-from coverlift.sources.schemas import RAW_TABLES, require
+from coverlift.sources.schemas import LANDED, RAW_TABLES, require
 from coverlift.sources.tables import Versions
 
-# Columns that the extract queries rename, and their names in the warehouse.
-LANDED_NAMES = {"zipincome": {"owner_zip": "zip", "zip_income": "median_income"}}
-
 
 class Sources:
     """The raw tables in one folder, by name.
@@ -28,7 +25,7 @@ class Sources:
 
     def path(self, name: str) -> str:
         """Where the table's Parquet data lies."""
-        delivered = f"{self.folder}/{name}.parquet"
+        delivered = self._delivered(name)
         if files.exists(self.spark, delivered):
             return delivered
         landed = Versions(self.spark, f"{self.folder}/{name}")
@@ -42,10 +39,14 @@ class Sources:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            declared = RAW_TABLES[name]
-            found = self.spark.read.parquet(self.path(name))
-            if name in LANDED_NAMES:
-                found = found.withColumnsRenamed(LANDED_NAMES[name])
-            require(name, found.schema, declared)
-            self._opened[name] = found.selectExpr(*declared.names)
+            self._opened[name] = self._open(name)
         return self._opened[name]
+
+    def _open(self, name: str) -> DataFrame:
+        path = self.path(name)
+        declared = RAW_TABLES[name] if path == self._delivered(name) else LANDED[name]
+        require(name, self.spark.read.parquet(path).schema, declared)
+        return self.spark.read.schema(declared).parquet(path).toDF(*RAW_TABLES[name].names)
+
+    def _delivered(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

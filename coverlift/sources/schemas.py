@@ -1,5 +1,7 @@
 """The declared schemas of the raw extracts and of the saved datasets."""
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -48,6 +50,20 @@ def require(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
 
 
+def conform(name: str, rows: DataFrame, declared: StructType) -> DataFrame:
+    """The declared columns of a query result, in their declared types.
+
+    A database has number types of its own and may return real dates where text is declared; those
+    are converted. A missing column, or text where a number is declared, stops the job.
+    """
+    if missing := [column for column in declared.names if column not in rows.columns]:
+        raise SchemaError(f"{name}: missing {', '.join(missing)}")
+    try:
+        return rows.to(declared)
+    except AnalysisException as error:
+        raise SchemaError(f"{name}: {error.getMessage()}") from error
+
+
 _DEMOGRAPHICS = """
     agreement_id bigint, major_product string, policy_status string, status_rsn string,
     issue_date string, term_date string, begin_dt string, owner_id bigint, insured_id bigint,

@@ -8,13 +8,12 @@ no earlier change is still on its way.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlift.functions.text import slug
-from coverlift.lines import MAJOR_PRODUCTS
+from coverlift.lines import listed_line
 from coverlift.operators.changes import IS_DELETE, newest_first
 from coverlift.operators.clients import CLIENT_KEY
 from coverlift.sources.raw import Sources
 from coverlift.sources.tables import Workspace
-from coverlift.streaming.feeds import append_all, catch_up, follow_source
+from coverlift.streaming.feeds import append_all, catch_up, first_arrivals, follow_source
 from coverlift.streaming.upserts import UpsertTable
 
 LATE_AFTER_HOURS = 24
@@ -52,24 +51,19 @@ def stream_daily_changes(
     """
     workspace = Workspace(spark, output_dir)
     changes = follow_source(Sources(spark, source_dir), "policy_changes", workspace)
-    product = slug("major_product")
+    facts = changes.select(
+        "change_id",
+        F.to_date("changed_at").alias("change_day"),
+        listed_line().alias("line"),
+        F.expr("op = 'I' AS inserts"),
+        F.expr("op = 'U' AND policy_status = 'LP' AS lapses"),
+        F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS late_changes"),
+    )
+    kinds = [F.count_if(kind).alias(kind) for kind in ("inserts", "lapses", "late_changes")]
     counts = (
-        changes.select(
-            "change_id",
-            F.to_date("changed_at").alias("change_day"),
-            F.when(product.isin(*MAJOR_PRODUCTS), product).otherwise("other").alias("line"),
-            F.expr("op = 'I' AS is_insert"),
-            F.expr("op = 'U' AND policy_status = 'LP' AS is_lapse"),
-            F.expr(f"received_at > changed_at + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late"),
-        )
-        .dropDuplicates(["change_id"])
+        first_arrivals(facts, ["change_id"])
         .groupBy("change_day", "line")
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if("is_insert").alias("inserts"),
-            F.count_if("is_lapse").alias("lapses"),
-            F.count_if("is_late").alias("late_changes"),
-        )
+        .agg(F.count("*").alias("changes"), *kinds)
     )
     path = workspace.path("live/daily_changes")
     days = UpsertTable(spark, path, counts.schema, ["change_day", "line"])
@@ -90,7 +84,7 @@ def stream_reinstatements(
 
     def with_status(status: str, change_id: str, changed_at: str) -> DataFrame:
         chosen = changes.where(f"NOT {IS_DELETE} AND policy_status = '{status}'")
-        once = chosen.select(*CLIENT_KEY, "change_id", "changed_at").dropDuplicates(["change_id"])
+        once = first_arrivals(chosen.select(*CLIENT_KEY, "change_id", "changed_at"), ["change_id"])
         return once.withColumnsRenamed({"change_id": change_id, "changed_at": changed_at})
 
     # The period is part of the join key. A busy policy's changes are then spread over tasks, and a

@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 
 from coverlift.functions.parsing import typed
 from coverlift.functions.premiums import resolved_premium
-from coverlift.functions.text import slug
 from coverlift.lines import LIFE_LINES, Line
 from coverlift.operators import owners
-from coverlift.operators.clients import CLIENT_KEY, clean_values, preference, with_zip_income
+from coverlift.operators.clients import (
+    CLIENT_KEY,
+    PREFERENCE,
+    clean_values,
+    preference,
+    with_zip_income,
+)
 from coverlift.operators.frames import stack
-from coverlift.operators.riders import distinct_riders
-from coverlift.operators.skew import lookup_small
+from coverlift.operators.ledger import ledger
+from coverlift.operators.riders import readable_riders
+from coverlift.operators.skew import crowded_keys, lookup_small
 from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, declare
 from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace
-from coverlift.streaming.feeds import append_all, catch_up, follow_source
+from coverlift.streaming.feeds import append_all, catch_up, first_arrivals, follow_source
 from coverlift.streaming.upserts import UpsertTable
 
 ELIGIBLE_OWNERS = declare("owner_ssn string, policies_in_force bigint, target int")
@@ -53,8 +59,8 @@ def stream_clean_riders(
 ) -> DataFrame:
     """Append each holding's rider code once, however often and in whatever spelling it returns."""
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
-    new_pairs = distinct_riders(follow_source(sources, "riders", workspace))
-    return append_all(workspace, {"riders": new_pairs})[0]
+    pairs = readable_riders(follow_source(sources, "riders", workspace))
+    return append_all(workspace, {"riders": first_arrivals(pairs, pairs.columns)})[0]
 
 
 def _judged(raw: DataFrame, line: Line) -> DataFrame:
@@ -104,26 +110,30 @@ def stream_eligible_cohort(
     """Keep the list of eligible owners and their labels current as demographics arrive.
 
     A late row can displace one that was already counted, so running counts would not do. The job
-    keeps the preferred row of every recognised purchase, and judges the owners of each batch anew.
+    keeps the preferred row of every purchase, as far as its columns can decide line and dates, and
+    judges the owners of each batch anew.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     name = f"eligible_owners/{cohort.rules_name}/{cohort.snapshot}"
-    arriving = clean_values(follow_source(sources, "demographics", workspace))
-    arriving = arriving.where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
-    agreements = cut_lineage(recognised_agreements(sources))
+    deciding = PREFERENCE[: PREFERENCE.index("issue_date") + 1]
+    arriving = (
+        clean_values(follow_source(sources, "demographics", workspace))
+        .where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
+        .select(*CLIENT_KEY, *deciding)
+    )
+    agreements = Workspace(spark).save("agreements", recognised_agreements(sources))
 
     folder = workspace.path(f"live/{name}")
-    purchases = UpsertTable(spark, f"{folder}/purchases", arriving.schema, CLIENT_KEY, preference())
+    clients = UpsertTable(spark, f"{folder}/clients", arriving.schema, CLIENT_KEY, preference(deciding))
     eligible = UpsertTable(spark, f"{folder}/list", ELIGIBLE_OWNERS, ["owner_ssn"])
     is_eligible = owners.all_of(owners.eligibility_rules(cohort.target))
 
     def update(rows: DataFrame, batch: int) -> None:
-        recognised = lookup_small(rows, agreements, ["agreement_id"], "left_semi", "owner_ssn")
-        purchases.upsert(recognised, batch)
-        touched = cut_lineage(rows.select("owner_ssn").distinct())
-        theirs = lookup_small(purchases.log(), touched, ["owner_ssn"], "left_semi", "agreement_id")
-        ledger = purchases.resolve(theirs).withColumn("line", slug("major_product"))
-        judged = owners.summarise(ledger, cohort).withColumnRenamed(cohort.target, "target")
+        touched = clients.upsert(rows, batch).select("owner_ssn").distinct()
+        stored = clients.log()
+        theirs = lookup_small(stored, touched, ["owner_ssn"], "left_semi", "agreement_id")
+        purchases = ledger(clients.resolve(theirs), agreements, crowded_keys(stored, ["agreement_id"]))
+        judged = owners.summarise(purchases, cohort).withColumnRenamed(cohort.target, "target")
         eligible.upsert(judged, batch, delete_where=f"NOT ({is_eligible})")
 
     catch_up(workspace, {name: arriving.writeStream.foreachBatch(update)})

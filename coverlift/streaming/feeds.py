@@ -1,9 +1,10 @@
 """Reading Parquet tables as streams, and running stream queries until they have caught up."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -55,6 +56,21 @@ def follow_source(sources: Sources, name: str, workspace: Workspace) -> DataFram
     return follow_folder(sources.spark, folder, RAW_TABLES[name])
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however much later a copy arrives. Rows with equal ``keys`` must be copies.
+
+    Spark's own deduplication of a stream sends every copy to the task that remembers its key. So
+    the copies that lie close together are first dropped where they are read.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(list(keys))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session has no value of its own for."""
@@ -70,9 +86,13 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def catch_up(workspace: Workspace, writers: dict[str, DataStreamWriter]) -> None:
     """Run the named queries over everything that has arrived since they last ran in this workspace."""
+    settings, context = dict(STATE_STORE), workspace.spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition has state stores of its own; Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     queries = []
     try:
-        with _defaults(workspace.spark, STATE_STORE):
+        with _defaults(workspace.spark, settings):
             for name, writer in writers.items():
                 progress = workspace.path(f"progress/{name}")
                 queries.append(writer.trigger(availableNow=True).start(checkpointLocation=progress))

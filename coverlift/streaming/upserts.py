@@ -36,8 +36,11 @@ class UpsertTable:
     preference: Sequence[Column] = ()
     compact_every: int = 100
 
-    def upsert(self, rows: DataFrame, batch: int, delete_where: str = "false") -> None:
-        """Insert, replace or delete the keys of ``rows``. Repeating a batch changes nothing."""
+    def upsert(self, rows: DataFrame, batch: int, delete_where: str = "false") -> DataFrame:
+        """Insert, replace or delete the keys of ``rows``, and return those of them that were saved.
+
+        Repeating a batch, as a restarted stream may, changes nothing.
+        """
         changes = rows.selectExpr(
             *self.schema.names, f"{batch}L AS _batch", f"({delete_where}) IS TRUE AS _deleted"
         )
@@ -45,7 +48,8 @@ class UpsertTable:
             kind, saved = "changes", self._winners(changes)
         else:
             kind, saved = "whole", self._winners(stack([self.log(), changes])).where("NOT _deleted")
-        Table(self.spark, f"{self.path}/{batch:012d}-{kind}", self._stored_schema).save(saved)
+        table = Table(self.spark, f"{self.path}/{batch:012d}-{kind}", self._stored_schema)
+        return table.save(saved).where(f"_batch = {batch}").selectExpr(*self.schema.names)
 
     def log(self) -> DataFrame:
         """The saved rows that still count, several per key. Narrow it by key, then `resolve` it."""
