@@ -1,6 +1,6 @@
 """Choosing a life policy's yearly premium among the four systems that report one.
 
-The expressions read the parsed columns of a life table.
+The expressions read the raw columns of a life table, and parse a fallback only where it is needed.
 """
 
 from datetime import date
@@ -8,29 +8,34 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coverlift.functions.dates import day
+from coverlift.functions.parsing import parse
+
 # The last issue date that the older administration system is trusted for.
 SYSTEM_CUTOVER = date(2018, 12, 31)
 
 
-def _usable_sources(cutover: date) -> dict[str, str]:
-    """Premium column -> when it counts, in order of trust. An unknown date rules out nothing."""
-    issued_later = f"(issue_date > DATE '{cutover}')"
+def _candidates(cutover: date) -> dict[str, Column]:
+    """Premium column -> its value where it counts, in order of trust.
+
+    An unknown issue date rules out neither administration system.
+    """
+    issued, last_day = parse("issue_date"), day(cutover)
     return {
-        "premium": "premium != 0",
-        "prem_hist": "prem_hist IS NOT NULL",
-        "prem_sparc": f"prem_sparc IS NOT NULL AND {issued_later} IS NOT TRUE",
-        "prem_siera": f"prem_siera IS NOT NULL AND {issued_later} IS NOT FALSE",
+        "premium": F.nullif(parse("premium"), F.lit(0.0)),
+        "prem_hist": parse("prem_hist"),
+        "prem_sparc": F.when(issued > last_day, None).otherwise(parse("prem_sparc")),
+        "prem_siera": F.when(issued <= last_day, None).otherwise(parse("prem_siera")),
     }
 
 
 def premium_source(cutover: date = SYSTEM_CUTOVER) -> Column:
     """The name of the column that supplies the premium, or ``none``."""
-    cases = (f"WHEN {usable} THEN '{name}'" for name, usable in _usable_sources(cutover).items())
-    return F.expr(f"CASE {' '.join(cases)} ELSE 'none' END")
+    names = (F.when(value.isNotNull(), name) for name, value in _candidates(cutover).items())
+    return F.coalesce(*names, F.lit("none"))
 
 
 def resolved_premium(floor_at_zero: bool, cutover: date = SYSTEM_CUTOVER) -> Column:
     """The most trusted usable premium; ``floor_at_zero`` turns negative and missing ones into 0."""
-    cases = (f"WHEN {usable} THEN {name}" for name, usable in _usable_sources(cutover).items())
-    chosen = f"CASE {' '.join(cases)} END"
-    return F.expr(f"greatest({chosen}, 0D)" if floor_at_zero else chosen)
+    chosen = F.coalesce(*_candidates(cutover).values())
+    return F.greatest(chosen, F.lit(0.0)) if floor_at_zero else chosen

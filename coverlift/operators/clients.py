@@ -1,6 +1,6 @@
 """From raw demographics to the client table: one row per agreement and owner."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -60,16 +60,24 @@ def preference(columns: Sequence[str] = PREFERENCE) -> list[Column]:
     return [F.desc(name) if name == "self_insured" else F.asc_nulls_last(name) for name in columns]
 
 
-def preferred_rows(demographics: DataFrame, by_agreement: bool = False) -> DataFrame:
-    """The preferred cleaned row of each agreement and owner, still without income.
+def deciding_columns(needed: Collection[str]) -> tuple[str, ...]:
+    """The start of `PREFERENCE` that settles the ``needed`` columns; later ties cannot alter them."""
+    return PREFERENCE[: max(map(PREFERENCE.index, needed)) + 1]
+
+
+def preferred_rows(
+    demographics: DataFrame, needed: Collection[str] = PREFERENCE, by_agreement: bool = False
+) -> DataFrame:
+    """The key and the ``needed`` columns of the preferred cleaned row of each agreement and owner.
 
     ``by_agreement`` partitions on the agreement alone, so that a later join on it needs neither a
     shuffle nor a sort of this largest of tables. It is for input without a crowded agreement.
     """
-    rows = clean_values(demographics)
+    deciding = deciding_columns(needed)
+    rows = clean_values(demographics).selectExpr(*CLIENT_KEY, *deciding)
     if by_agreement:
         rows = rows.repartition("agreement_id")
-    return first_per_key(rows, CLIENT_KEY, preference())
+    return first_per_key(rows, CLIENT_KEY, preference(deciding)).selectExpr(*CLIENT_KEY, *needed)
 
 
 def zip_incomes(zipincome: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlift.functions.parsing import typed
 from coverlift.lines import WHOLE_LIFE, Line
 from coverlift.operators.policies import kept_rows
-from coverlift.operators.riders import rider_codes
+from coverlift.operators.riders import crowded_holdings, rider_codes
 from coverlift.operators.skew import lookup
 
 log = logging.getLogger(__name__)
@@ -63,9 +64,10 @@ def risk_codes(raw: DataFrame, line: Line) -> DataFrame:
 
 def long_term_care_codes(perm: DataFrame, riders: DataFrame) -> DataFrame:
     """Each long-term-care rider code on kept whole-life policies, with its number of holdings."""
-    holdings = kept_rows(perm, WHOLE_LIFE).select("hldg_key").distinct()
-    codes = rider_codes(riders.where(F.lower("prod_cd").startswith(LONG_TERM_CARE_PREFIX)))
-    attached = lookup(codes, holdings, ["hldg_key"], "left_semi", "code")
+    holdings = typed(kept_rows(perm, WHOLE_LIFE).select("hldg_key")).distinct()
+    care = riders.where(F.lower("prod_cd").startswith(LONG_TERM_CARE_PREFIX))
+    crowded = crowded_holdings([care])
+    attached = lookup(rider_codes(care), holdings, ["hldg_key"], "left_semi", "code", crowded)
     return attached.groupBy("code").agg(F.count("*").alias("holdings"))
 
 

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 from coverlift.functions.risk import LIFE_RISK_CLASSES
 from coverlift.functions.text import position_in, slug
 from coverlift.lines import Line
+from coverlift.operators.clients import CLIENT_KEY
 from coverlift.operators.skew import Crowded, lookup
 
-# What the ledger keeps of a client row, as far as the given table has it.
-CLIENT_COLUMNS = (
-    "owner_ssn",
-    "agreement_id",
-    "issue_date",
-    "term_date",
-    "owner_gender",
-    "owner_dob",
-    "zip_income",
-)
+# The cleaned client columns that place a purchase, and those that describe its owner.
+PURCHASE_COLUMNS = ("major_product", "issue_date", "term_date")
+PROFILE_COLUMNS = ("owner_gender", "owner_dob", "owner_zip")
 
 
 def _line_totals(line: Line) -> list[Column]:
@@ -57,7 +51,11 @@ def ledger(
     clients: DataFrame, agreements: DataFrame, crowded: Crowded | None = None
 ) -> DataFrame:
     """The client rows that have an owner and one of the ``agreements``, with their product line."""
-    owned = clients.where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
-    carried = [name for name in CLIENT_COLUMNS if name in clients.columns]
-    owned = owned.select(*carried, slug("major_product").alias("line"))
+    carried = (*CLIENT_KEY, *PURCHASE_COLUMNS, *PROFILE_COLUMNS, "zip_income")
+    owned = (
+        clients.where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
+        .selectExpr(*(name for name in carried if name in clients.columns))
+        .withColumn("line", slug("major_product"))
+        .drop("major_product", "owner_zip")
+    )
     return lookup(owned, agreements, ["agreement_id"], "inner", "owner_ssn", crowded)

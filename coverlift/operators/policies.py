@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import typed
+from coverlift.functions.parsing import COLUMN_KINDS, parse
 from coverlift.functions.premiums import resolved_premium
 from coverlift.functions.text import sql_literal
 from coverlift.lines import Line
@@ -14,16 +14,16 @@ from coverlift.sources.schemas import DATASETS
 
 
 def kept_rows(raw: DataFrame, line: Line) -> DataFrame:
-    """The parsed rows whose product is recognised, with their label."""
-    rows = typed(raw)
+    """The raw rows whose product is recognised, with their label."""
     if line.one_row_by:
-        rows = first_per_key(rows, ["agreement_id"], list(map(F.asc_nulls_last, line.one_row_by)))
-    return with_required(rows, line.label_column, line.label())
+        values = (parse(name) if name in COLUMN_KINDS else F.col(name) for name in line.one_row_by)
+        raw = first_per_key(raw, ["agreement_id"], [value.asc_nulls_last() for value in values])
+    return with_required(raw, line.label_column, line.label())
 
 
 def policy_rows(raw: DataFrame, line: Line) -> DataFrame:
     """What each kept row says by itself: keys, label, amounts, flags and risk class."""
-    values = {name: F.col(name) for name in line.amounts}
+    values = {name: parse(name) for name in line.amounts if name in COLUMN_KINDS}
     if line.resolves_premium:
         values[line.premium_column] = resolved_premium(line.floors_premium)
     values |= {name: rule(F.col(source)) for name, (source, rule) in line.flags.items()}
@@ -32,7 +32,7 @@ def policy_rows(raw: DataFrame, line: Line) -> DataFrame:
         values = {name: F.when(is_own, value) for name, value in values.items()}
     if line.risk:
         values[line.risk_column] = line.risk.risk_class()
-    rows = kept_rows(raw, line).withColumns(values)
+    rows = kept_rows(raw, line).withColumns({"hldg_key": parse("hldg_key"), **values})
     return rows.selectExpr("agreement_id", "hldg_key", line.label_column, *values)
 
 

@@ -74,7 +74,7 @@ def owner_demographics(
     spark: SparkSession, source_dir: str, cohort: CohortSettings = DEFAULT_COHORT
 ) -> DataFrame:
     """One gender, postal-code income and age per eligible owner, all taken from the same row."""
-    ledger = raw_ledger(Sources(spark, source_dir), income=True)
+    ledger = raw_ledger(Sources(spark, source_dir), profiles=True)
     eligible = owners.eligible_owners(ledger, cohort, *owners.profile(cohort))
     return eligible.select("owner_ssn", "owner_gender", "zip_income", "age")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coverlift.functions.parsing import parse
 from coverlift.functions.text import slug
 from coverlift.lines import ALL_LINES, MAJOR_PRODUCTS
-from coverlift.operators.frames import stack, summary_table
+from coverlift.operators.frames import stack, summary_table, with_required
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import SOURCES
 from coverlift.sources.tables import Workspace
@@ -77,14 +77,13 @@ def approx_owner_reach(
     A sketch of the owners of each line and year is saved. Sketches can be merged without counting
     anyone twice, so any other total follows from them without reading the policies again.
     """
-    purchases = Sources(spark, source_dir)["demographics"].select(
-        "owner_ssn",
-        slug("major_product").alias("line"),
-        F.year(parse("issue_date")).cast("string").alias("issue_year"),
+    purchases = (
+        Sources(spark, source_dir)["demographics"]
+        .withColumn("line", slug("major_product"))
+        .where((F.col("owner_ssn") != "") & F.col("line").isin(*MAJOR_PRODUCTS))
     )
     sketches = (
-        purchases.where("owner_ssn != '' AND issue_year IS NOT NULL")
-        .where(F.col("line").isin(*MAJOR_PRODUCTS))
+        with_required(purchases, "issue_year", F.year(parse("issue_date")).cast("string"))
         .groupBy("line", "issue_year")
         .agg(
             F.count("*").alias("row_count"),
@@ -103,21 +102,20 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     sizes = stack(
         sources[line.name].select(
-            F.lit(line.name).alias("line"),
-            F.year(parse("issue_date")).alias("issue_year"),
-            parse(line.size_column).alias("amount"),
+            F.lit(line.name).alias("line"), "issue_date", parse(line.size_column).alias("amount")
         )
         for line in ALL_LINES
     )
     shares = [percent / 100 for percent in PERCENTILES]
     rows = ", ".join(f"{percent}, estimates[{place}]" for place, percent in enumerate(PERCENTILES))
     return (
-        sizes.groupBy("line", "issue_year")
+        with_required(sizes, "issue_year", F.year(parse("issue_date")))
+        .groupBy("line", "issue_year")
         .agg(
             F.count("amount").alias("row_count"),
             F.percentile_approx("amount", shares, QUANTILE_ACCURACY).alias("estimates"),
         )
-        .where("issue_year IS NOT NULL AND row_count > 0")
+        .where("row_count > 0")
         .selectExpr("*", f"stack({len(PERCENTILES)}, {rows}) AS (pct, estimate)")
         .select("line", "issue_year", "pct", "row_count", "estimate")
     )

@@ -8,7 +8,7 @@ from coverlift.functions.parsing import typed
 from coverlift.lines import ALL_LINES, MODELLED_LINES, Line
 from coverlift.operators.clients import preferred_rows, with_zip_income
 from coverlift.operators.frames import stack
-from coverlift.operators.ledger import agreement_totals, ledger
+from coverlift.operators.ledger import PROFILE_COLUMNS, PURCHASE_COLUMNS, agreement_totals, ledger
 from coverlift.operators.owners import model_table
 from coverlift.operators.policies import kept_rows, policy_rows, with_first_label
 from coverlift.operators.riders import crowded_holdings, with_riders
@@ -46,13 +46,17 @@ def recognised_agreements(sources: Sources, lines: Sequence[Line] = ()) -> DataF
     return agreement_totals(stack(parts), lines)
 
 
-def raw_ledger(sources: Sources, lines: Sequence[Line] = (), income: bool = False) -> DataFrame:
-    """The ledger straight from the raw tables, with totals for the given lines and income if asked."""
+def raw_ledger(sources: Sources, lines: Sequence[Line] = (), profiles: bool = False) -> DataFrame:
+    """The ledger straight from the raw tables.
+
+    It has totals for the given lines and, with ``profiles``, the owner's gender, birth date and income.
+    """
     sources.check(["demographics", *(line.name for line in ALL_LINES)])
     demographics = sources["demographics"].where("agreement_id IS NOT NULL")
     crowded = crowded_keys(demographics, ["agreement_id"])
-    clients = preferred_rows(demographics, by_agreement=not crowded)
-    if income:
+    needed = PURCHASE_COLUMNS + PROFILE_COLUMNS if profiles else PURCHASE_COLUMNS
+    clients = preferred_rows(demographics, needed, by_agreement=not crowded)
+    if profiles:
         clients = with_zip_income(clients, sources["zipincome"])
     return ledger(clients, recognised_agreements(sources, lines), crowded)
 
@@ -60,7 +64,7 @@ def raw_ledger(sources: Sources, lines: Sequence[Line] = (), income: bool = Fals
 def feature_ledger(sources: Sources) -> DataFrame:
     """The ledger with everything that the model table needs."""
     sources.check(SOURCES)
-    return raw_ledger(sources, MODELLED_LINES, income=True)
+    return raw_ledger(sources, MODELLED_LINES, profiles=True)
 
 
 def saved_ledger(workspace: Workspace) -> DataFrame:

@@ -69,8 +69,8 @@ def inforce_book_totals(
         for line in LIFE_LINES
     )
     # Every kept life policy is a recognised agreement, so the client rows alone tell what is in force.
-    clients = preferred_rows(sources["demographics"]).where("owner_ssn IS NOT NULL")
-    in_force = owners.on_timeline(clients, cohort).where("in_force")
+    clients = preferred_rows(sources["demographics"], ["issue_date", "term_date"])
+    in_force = owners.on_timeline(clients, cohort).where("in_force AND owner_ssn IS NOT NULL")
     return portfolio.book_totals(policies, in_force.select("agreement_id").distinct())
 
 

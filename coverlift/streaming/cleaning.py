@@ -7,26 +7,24 @@ also after a crash, it goes on where it stopped. No result depends on the order
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import typed
 from coverlift.functions.premiums import resolved_premium
 from coverlift.lines import LIFE_LINES, Line
 from coverlift.operators import owners
 from coverlift.operators.clients import (
     CLIENT_KEY,
-    PREFERENCE,
     clean_values,
+    deciding_columns,
     preference,
     with_zip_income,
 )
 from coverlift.operators.frames import stack
-from coverlift.operators.ledger import ledger
+from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger
 from coverlift.operators.riders import readable_riders
 from coverlift.operators.skew import crowded_keys, lookup_small
 from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, declare
-from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace
 from coverlift.streaming.feeds import append_all, catch_up, first_arrivals, follow_source
 from coverlift.streaming.upserts import UpsertTable
@@ -69,11 +67,11 @@ def _judged(raw: DataFrame, line: Line) -> DataFrame:
         .when(line.risk.is_bad(), "unknown_risk")
         .otherwise("accepted")
     )
-    return typed(raw.withColumn("_raw", F.struct("*"))).select(
+    return raw.select(
         F.lit(line.name).alias("line"),
         outcome.alias("outcome"),
         resolved_premium(line.floors_premium).alias("resolved_premium"),
-        "_raw.*",
+        "*",
     )
 
 
@@ -115,7 +113,7 @@ def stream_eligible_cohort(
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     name = f"eligible_owners/{cohort.rules_name}/{cohort.snapshot}"
-    deciding = PREFERENCE[: PREFERENCE.index("issue_date") + 1]
+    deciding = deciding_columns(PURCHASE_COLUMNS)
     arriving = (
         clean_values(follow_source(sources, "demographics", workspace))
         .where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")

@@ -17,6 +17,9 @@ from coverlift.sources.tables import Workspace
 # A backlog is worked off in at least this many batches, and in more if it is very large.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+DATA_FILES = "[^_.]*"
+# By default Spark would pass over a file written a week before the newest one that it has seen.
+MAX_FILE_AGE = "36500d"
 
 # These streams ignore no row for being late, so their state cannot expire. RocksDB keeps it off the
 # heap, and its change log makes a commit cost as much as the batch rather than the state.
@@ -30,9 +33,10 @@ STATE_STORE = {
 
 def follow_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a folder's present and future Parquet files, a share of the files per batch."""
-    backlog = files.count_matches(spark, folder, "[^_.]*")
+    backlog = files.count_matches(spark, folder, DATA_FILES)
     per_batch = min(max(1, backlog // MIN_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    options = {"maxFilesPerTrigger": per_batch, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def in_deliveries(rows: DataFrame) -> DataFrame:
@@ -47,12 +51,14 @@ def follow_source(sources: Sources, name: str, workspace: Workspace) -> DataFram
     A folder is followed where it lies. A table delivered as one file would be a single batch of any
     size, so it is first cut into several files, once per workspace.
     """
-    rows, folder = sources[name], sources.path(name)
+    folder = sources.path(name)
     if not files.is_folder(sources.spark, folder):
         inbox = workspace.table(f"inbox/{name}", RAW_TABLES[name])
         if not inbox.exists():
-            inbox.save(in_deliveries(rows))
+            inbox.save(in_deliveries(sources[name]))
         folder = inbox.versions.folder()
+    elif files.count_matches(sources.spark, folder, DATA_FILES):
+        sources.check([name])
     return follow_folder(sources.spark, folder, RAW_TABLES[name])
 
 

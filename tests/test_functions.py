@@ -151,7 +151,7 @@ def test_premium_resolution(spark):
     }
     columns = ("issue_date", "premium", "prem_hist", "prem_sparc", "prem_siera")
     rows = raw_frame(spark, "perm", (dict(zip(columns, case, strict=True)) for case in cases))
-    resolved = parsing.typed(rows).select(
+    resolved = rows.select(
         premiums.premium_source(), premiums.resolved_premium(False), premiums.resolved_premium(True)
     )
     assert list(map(tuple, resolved.collect())) == list(cases.values())

@@ -3,6 +3,7 @@
 import math
 import random
 from dataclasses import replace
+from datetime import date
 from itertools import permutations
 
 import numpy as np
@@ -92,11 +93,11 @@ def test_the_split_has_its_shares_and_ignores_layout(run, planted):
 
 def test_vectors_are_finite_and_tell_different_owners_apart(run, planted):
     features = ("age", "term_prod", "term_face_amount", "perm_prod")
-    rows = run(modelling.encode_features, settings=replace(SHORT, features=features)).merge(planted.toPandas())
+    encoded = run(modelling.encode_features, settings=replace(SHORT, features=features))
+    rows = encoded.merge(planted.toPandas())
     assert np.isfinite(np.stack(rows.features)).all() and len(rows) == OWNERS
     rows["vector"] = rows.features.map(tuple)
-    kinds = [len(rows.drop_duplicates(list(columns))) for columns in (features, ["vector"], [*features, "vector"])]
-    assert len(set(kinds)) == 1
+    assert list(rows.duplicated(list(features))) == list(rows.duplicated("vector"))
 
 
 def test_unseen_categories_and_unusable_numbers_are_scored(model, planted):
@@ -142,7 +143,7 @@ def test_rows_of_one_class_give_their_share(spark, planted, tmp_path, kept, scor
 
 def test_tuning_tests_only_the_best_candidate(run):
     grid = run(modelling.tune_model, settings=SHORT, depths=(3, 1), learning_rates=(0.01, 0.2))
-    assert list(zip(grid.max_depth, grid.learning_rate, strict=True)) == [(1, 0.01), (1, 0.2), (3, 0.01), (3, 0.2)]
+    assert list(grid.max_depth) == [1, 1, 3, 3] and list(grid.learning_rate) == [0.01, 0.2, 0.01, 0.2]
     assert list(grid.index[grid.chosen]) == [grid.validation_auc.idxmax()]
     assert list(grid.test_auc > 0.8) == list(grid.chosen)
 
@@ -208,7 +209,8 @@ def test_segments_are_compact_settled_and_numbered_by_size(spark, small_dir, tmp
     segments = campaigns.owner_segments(spark, small_dir, str(tmp_path)).toPandas()
     rows = rows.merge(segments)
     points, own = standardised(rows[list(campaigns.SEGMENT_FEATURES)]), rows.segment.to_numpy() - 1
-    distances = np.stack([((points - points[own == each].mean(axis=0)) ** 2).sum(axis=1) for each in range(5)])
+    centres = [points[own == segment].mean(axis=0) for segment in range(5)]
+    distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
     assert list(np.bincount(own)) == sorted(np.bincount(own), reverse=True)
     assert (distances.argmin(axis=0) == own).mean() >= 0.95
     assert distances[own, np.arange(len(own))].sum() <= 0.55 * (points**2).sum()
@@ -233,7 +235,7 @@ def test_the_lead_list_is_the_best_tenth_of_the_campaign_date_s_owners(spark, ro
 
 
 def test_the_backtest_scores_this_year_s_owners_by_last_year_s_model(spark, rough_dir, rough_output):
-    earlier = model_data(spark, rough_dir, cohort=replace(DEFAULT_COHORT, snapshot=DEFAULT_COHORT.previous_snapshot))
+    earlier = model_data(spark, rough_dir, cohort=replace(DEFAULT_COHORT, snapshot=date(2021, 1, 1)))
     current = Workspace(spark, rough_output).dataset("model_data").read()
     expected = fit_model(earlier, SHORT).score(current).select("owner_ssn", "target", "score")
     assert_same(modelling.out_of_time_backtest(spark, rough_dir, SHORT), expected)

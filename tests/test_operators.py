@@ -122,7 +122,10 @@ def test_bundles_equal_a_count_of_all_subsets(spark):
     chance = random.Random(2)
     baskets = [sorted(chance.sample("abcdefg", chance.randint(1, 5))) for _ in range(200)]
     subsets = Counter(
-        "|".join(subset) for basket in baskets for size in range(2, 6) for subset in combinations(basket, size)
+        "|".join(subset)
+        for basket in baskets
+        for size in range(2, 6)
+        for subset in combinations(basket, size)
     )
     rows = [
         {"hldg_key": str(holding), "prod_cd": spelling}

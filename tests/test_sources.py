@@ -35,7 +35,7 @@ AWKWARD_TEXT = [
     "one\ntwo\r\nthree\rfour\n",
     "\r",
     "#not a comment",
-    "﻿mark\x00nul\ttab",
+    "\ufeffmark\x00nul\ttab",
     "Zürgau 保留 🙂",
     "long " * 50_000,
 ]
@@ -45,7 +45,8 @@ AWKWARD_TEXT = [
 def test_values_survive_a_save(spark, tmp_path, file_format):
     days = [date(1500, 2, 28), date(2222, 1, 1), date(9999, 12, 31), None]
     rows = [
-        (text, 900719925474099301, days[place % 4], 0.1 + 0.2, text) for place, text in enumerate(AWKWARD_TEXT)
+        (text, 900719925474099301, days[place % 4], 0.1 + 0.2, text)
+        for place, text in enumerate(AWKWARD_TEXT)
     ]
     columns = "first string, id bigint, day date, amount double, last string"
     given = summary_table(spark, [*rows, (None,) * 5], columns)

@@ -1,6 +1,9 @@
 """The streams end at the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 import random
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,10 +41,14 @@ def test_a_restarted_stream_takes_up_late_and_repeated_rows(spark, rough_dir, tm
         else:
             pq.write_table(arrow_table(name, rows), source / f"{name}.parquet")
 
+    assert job(spark, str(source), output).isEmpty()
     for half in (0, 1):
         for name in STREAMED_TABLES[job]:
-            delivery = arrow_table(name, tables[name][half::2])
-            pq.write_table(delivery, source / f"{name}.parquet" / f"delivery-{half}.parquet")
+            delivery = source / f"{name}.parquet" / f"delivery-{half}.parquet"
+            pq.write_table(arrow_table(name, tables[name][half::2]), delivery)
+            # The second file was written a year before the first, and held up since.
+            written = time.time() - half * timedelta(days=365).total_seconds()
+            os.utime(delivery, (written, written))
         assert_as_defined(job(spark, str(source), output), job.__name__, str(source))
 
 
