@@ -9,40 +9,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VECTOR = "features"
-SLOT_SEPARATOR = "__"
+
+# Stands for a missing number. It lies below any real one, so a single split can set it apart.
+MISSING = -1e30
 
 
 def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Learn from the training rows how to build the ``features`` vector.
+    """Learn from the training rows how to build a vector with one position per feature, in order.
 
-    A number takes two positions: its value, or 0 if it is missing or not finite, and a flag that
-    says which. A text takes one, marked as an unordered category; null and categories unseen in
-    training share an index of their own.
+    A number is kept as it is, or becomes `MISSING` if it is null or not finite. A text becomes an
+    index, marked as an unordered category; null and categories unseen in training share one of their
+    own.
     """
     types = dict(train.dtypes)
+    slots = {name: f"{name}__encoded" for name in features}
     texts = [name for name in features if types[name] == "string"]
-    numbers = {}
-    for name in features:
-        if name not in texts:
-            known = f"abs(double({name})) < double('Infinity')"
-            numbers[f"{name}{SLOT_SEPARATOR}value"] = f"if({known}, double({name}), 0D)"
-            numbers[f"{name}{SLOT_SEPARATOR}missing"] = f"if({known}, 0D, 1D)"
-    indexes = [f"{name}{SLOT_SEPARATOR}index" for name in texts]
-
-    columns = ["*", *(f"{value} AS {slot}" for slot, value in numbers.items())]
-    stages = [SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")]
+    numbers = [
+        f"if(abs(double({name})) < double('Infinity'), double({name}), {MISSING}D) AS {slots[name]}"
+        for name in features
+        if name not in texts
+    ]
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers])} FROM __THIS__")]
     if texts:
         options = {"handleInvalid": "keep", "stringOrderType": "alphabetAsc"}
-        stages.append(StringIndexer(inputCols=texts, outputCols=indexes, **options))
-    stages.append(VectorAssembler(inputCols=[*numbers, *indexes], outputCol=VECTOR))
+        stages.append(StringIndexer(inputCols=texts, outputCols=[slots[name] for name in texts], **options))
+    stages.append(VectorAssembler(inputCols=list(slots.values()), outputCol=VECTOR))
     return Pipeline(stages=stages).fit(train)
 
 
-def slot_features(encoder: PipelineModel) -> list[str]:
-    """The feature behind each position of the encoder's vectors."""
-    return [slot.rpartition(SLOT_SEPARATOR)[0] for slot in encoder.stages[-1].getInputCols()]
-
-
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A vector of the columns' distances from their means, in population standard deviations.
 

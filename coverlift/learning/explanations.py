@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.learning.boosting import PropensityModel
-from coverlift.learning.encoding import VECTOR, slot_features
+from coverlift.learning.encoding import VECTOR
 from coverlift.learning.metrics import auc_by
 from coverlift.learning.splits import lot
 from coverlift.operators.ordering import ordered
@@ -74,7 +74,7 @@ def shapley_table(shares: np.ndarray) -> np.ndarray:
 
 
 def _leaf_rules(spark: SparkSession, model: PropensityModel) -> list[tuple]:
-    """Per leaf: the features on its path, each one's tests, and the log-odds credited to them."""
+    """Per leaf: the tests on its path by feature, and the log-odds credited to those features."""
     if model.trees is None:
         return []
     # The saved form is MLlib's only full account of the nodes. Its size is fixed by the settings.
@@ -84,38 +84,35 @@ def _leaf_rules(spark: SparkSession, model: PropensityModel) -> list[tuple]:
     for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
         trees[tree][node.id] = node
 
-    feature_of_slot = [model.settings.features.index(name) for name in slot_features(model.encoder)]
     rules = []
     for tree, weight in enumerate(model.trees.treeWeights):
         for value, path in _leaf_paths(trees[tree]):
             tests, shares = defaultdict(list), defaultdict(lambda: 1.0)
             for split, went_left, share in path:
-                feature = feature_of_slot[split.featureIndex]
-                is_category = split.numCategories >= 0
-                test = (split.featureIndex, is_category, split.leftCategoriesOrThreshold, went_left)
-                tests[feature].append(test)
-                shares[feature] *= share
+                test = (split.numCategories >= 0, split.leftCategoriesOrThreshold, went_left)
+                tests[split.featureIndex].append(test)
+                shares[split.featureIndex] *= share
             if tests:
                 # A tree's weighted output is half the log-odds.
                 credit = 2 * weight * value * shapley_table(np.array(list(shares.values())))
-                rules.append((list(tests), list(tests.values()), credit))
+                rules.append((dict(tests), credit))
     return rules
 
 
-def _contributions(rules: list[tuple], feature_count: int, vector: Column) -> Column:
+def _contributions(rules: list[tuple], vector: Column) -> Column:
     @F.pandas_udf("array<double>")
     def credited(vectors: pd.Series) -> pd.Series:
-        slots = np.stack(vectors.to_numpy(), axis=1)
-        totals = np.zeros((feature_count, len(vectors)))
-        for features, tests_by_feature, credit in rules:
+        columns = np.stack(vectors.to_numpy(), axis=1)
+        totals = np.zeros(columns.shape)
+        for tests, credit in rules:
             pattern = 0
-            for bit, tests in enumerate(tests_by_feature):
-                passed = True
-                for slot, is_category, values, went_left in tests:
-                    left = np.isin(slots[slot], values) if is_category else slots[slot] <= values[0]
+            for bit, feature in enumerate(tests):
+                values, passed = columns[feature], True
+                for is_category, split_at, went_left in tests[feature]:
+                    left = np.isin(values, split_at) if is_category else values <= split_at[0]
                     passed = passed & (left == went_left)
                 pattern = pattern + (passed << bit)
-            totals[features] += credit[pattern].T
+            totals[list(tests)] += credit[pattern].T
         return pd.Series(list(totals.T))
 
     return credited(vector_to_array(vector))
@@ -131,7 +128,7 @@ def reasons(model: PropensityModel, rows: DataFrame) -> DataFrame:
     features = model.settings.features
     rules = _leaf_rules(rows.sparkSession, model)
     scored = model.score(rows, keep_vector=True)
-    credited = scored.withColumn("credits", _contributions(rules, len(features), F.col(VECTOR)))
+    credited = scored.withColumn("credits", _contributions(rules, F.col(VECTOR)))
     entries = ", ".join(
         f"struct(-abs(credits[{place}]) AS weakness, '{name}' AS feature,"
         f" string({name}) AS value, credits[{place}] AS contribution)"

@@ -16,16 +16,18 @@ def newest_first() -> list[Column]:
     return [F.desc("changed_at"), F.desc("change_id")]
 
 
-def merge_changes(clients: DataFrame, changes: DataFrame, zipincome: DataFrame) -> DataFrame:
-    """The client table after the feed, with the id of the change that last set each row.
+def last_changes(feed: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The last change of each agreement and owner in either table; ``in_feed`` says if the feed has it."""
+    changes = stack([feed.withColumn("in_feed", F.lit(True)), earlier.withColumn("in_feed", F.lit(False))])
+    return first_per_key(changes, CLIENT_KEY, [*newest_first(), F.desc("in_feed")])
+
 
-    The feed is cut down to one change per key first, so the keys are unique on both sides.
-    """
-    last = first_per_key(clean_values(changes), CLIENT_KEY, newest_first())
+def merge_changes(clients: DataFrame, changes: DataFrame, zipincome: DataFrame) -> DataFrame:
+    """The client table after ``changes``, one per key, with the id of the change that set each row."""
+    cleaned = clean_values(changes)
     same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in CLIENT_KEY))
-    changed_keys = clean_values(changes).select(*CLIENT_KEY).distinct()
-    untouched = clients.alias("stored").join(changed_keys.alias("changed"), same_key, "left_anti")
-    upserts = with_zip_income(last.where(f"NOT {IS_DELETE}"), zipincome)
+    untouched = clients.alias("stored").join(cleaned.alias("changed"), same_key, "left_anti")
+    upserts = with_zip_income(cleaned.where(f"NOT {IS_DELETE}"), zipincome)
     return stack([untouched, upserts.selectExpr(*CLIENT.names, "change_id AS last_change_id")])
 
 

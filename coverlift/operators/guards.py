@@ -102,9 +102,12 @@ def check_line(raw: DataFrame, line: Line, riders: DataFrame | None = None) -> l
 
 
 def report(findings: list[Finding], strict: bool = False) -> None:
-    """Log every failed guard with its codes; in strict mode, stop if there is one."""
+    """Log every guard's verdict, with the codes of those that failed; a strict job then stops."""
+    for finding in findings:
+        if finding.passed:
+            log.info("Guard passed for %s: %s", finding.line, finding.guard)
+        else:
+            log.warning("Guard failed for %s", finding)
     failures = [str(finding) for finding in findings if not finding.passed]
-    for failure in failures:
-        log.warning("Guard failed for %s", failure)
     if strict and failures:
         raise GuardError("; ".join(failures))

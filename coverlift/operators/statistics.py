@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverlift.functions.text import position_in
 from coverlift.operators.frames import stack, summary_table
 from coverlift.operators.ordering import distribution
 from coverlift.operators.skew import lookup, lookup_small
@@ -108,8 +109,8 @@ def rank_correlations(rows: DataFrame, features: Sequence[str], key: str) -> Dat
 
     A value's rank depends on the other feature, because that decides which rows take part. So each
     distinct value is counted once per other feature, and one sort gives all of its ranks. The ranks
-    are then joined to the rows and gathered by the unique ``key``; pairs are formed only inside the
-    last aggregate and never shuffled.
+    are then joined to the rows and gathered by the unique ``key``, at most one entry per feature. The
+    pairs of features are formed only inside the last aggregate and are never shuffled.
     """
     features = sorted(features)
     present = f"array({', '.join(f'{name} IS NOT NULL' for name in features)}) AS present"
@@ -122,30 +123,24 @@ def rank_correlations(rows: DataFrame, features: Sequence[str], key: str) -> Dat
     ranks = distribution(values, ["feature"], "value", counts).selectExpr(
         "feature", "value", f"array({centred}) AS ranks"
     )
-    ranked = (
-        lookup(values.drop("present"), ranks, ["feature", "value"], "inner", key)
-        .groupBy(key)
-        .agg(*(F.expr(f"first(if(feature = '{f}', ranks, NULL), true) AS {f}") for f in features))
-    )
-
-    pairs = list(combinations(features, 2))
-    points = ", ".join(
-        f"struct({a}[{features.index(b)}] AS x, {b}[{features.index(a)}] AS y)" for a, b in pairs
-    )
+    entry = F.struct((position_in(features, F.col("feature")) - 1).alias("place"), "ranks")
     pearson = "try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"
     correlations = (
-        ranked.selectExpr(f"posexplode(array({points})) AS (pair_no, point)")
-        .select("pair_no", "point.*")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("pair_no")
+        lookup(values.drop("present"), ranks, ["feature", "value"], "inner", key)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr("entries", "posexplode(entries) AS (before, one)")
+        .selectExpr("one", f"explode(slice(entries, before + 2, {len(features)})) AS other")
+        .selectExpr("one.place AS a", "other.place AS b", "one.ranks[b] AS x", "other.ranks[a] AS y")
+        .groupBy("a", "b")
         .agg(F.expr("count(*) AS owners"), F.expr(f"{pearson} AS r"))
     )
     listed = summary_table(
         rows.sparkSession,
-        ((number, *pair) for number, pair in enumerate(pairs)),
-        "pair_no int, feature_a string, feature_b string",
+        ((a, b, features[a], features[b]) for a, b in combinations(places, 2)),
+        "a int, b int, feature_a string, feature_b string",
     )
-    return listed.join(correlations, "pair_no", "left").selectExpr(
+    return listed.join(correlations, ["a", "b"], "left").selectExpr(
         "feature_a",
         "feature_b",
         "coalesce(owners, 0) AS owners",

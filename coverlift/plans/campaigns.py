@@ -12,11 +12,14 @@ from coverlift.learning.metrics import best_first
 from coverlift.learning.segments import with_segment
 from coverlift.lines import MAJOR_PRODUCTS
 from coverlift.operators.frames import stack
+from coverlift.operators.skew import crowded_keys, lookup
 from coverlift.plans.inputs import saved_model_table
 from coverlift.plans.model_tables import fresh_snapshot_tables, model_data_all_targets
 from coverlift.plans.modelling import fit_on_train, publish_model
+from coverlift.plans.portfolio import linked_person_groups
 from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_COHORT, VERSION_1, VERSION_2, CohortSettings, ModelSettings
+from coverlift.sources.raw import Sources
 from coverlift.sources.tables import Workspace
 
 CAMPAIGN_DATE = date(2024, 1, 1)
@@ -79,6 +82,35 @@ def campaign_leads(
     return leads
 
 
+def household_leads(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = VERSION_2,
+) -> DataFrame:
+    """The best-scoring modelled owner of each group of linked people, so that it gets one offer.
+
+    ``owners`` counts the group's modelled owners. An owner with several person numbers belongs to
+    the lowest of their groups; one without any stands alone, with a null ``group_id``.
+    """
+    scored = score_propensity(spark, source_dir, output_dir, settings)
+    numbers = Sources(spark, source_dir)["demographics"].selectExpr("owner_ssn", "owner_id AS person_id")
+    numbers = numbers.dropna()
+    groups = linked_person_groups(spark, source_dir)
+    crowded = crowded_keys(numbers, ["person_id"])
+    memberships = (
+        lookup(numbers.distinct(), groups, ["person_id"], "inner", "owner_ssn", crowded)
+        .groupBy("owner_ssn")
+        .agg(F.min("group_id").alias("group_id"))
+    )
+    return (
+        scored.join(memberships, "owner_ssn", "left")
+        .groupBy("group_id", F.expr("if(group_id IS NULL, owner_ssn, NULL)"))
+        .agg(F.expr("min(struct(-score, owner_ssn, score)) AS best"), F.count("*").alias("owners"))
+        .select("best.owner_ssn", "best.score", "group_id", "owners")
+    )
+
+
 def next_best_product(
     spark: SparkSession,
     source_dir: str,

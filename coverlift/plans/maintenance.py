@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.lines import MODELLED_LINES
-from coverlift.operators.changes import merge_changes, status_periods
+from coverlift.operators.changes import last_changes, merge_changes, status_periods
 from coverlift.operators.frames import stack
 from coverlift.operators.ledger import ledger
 from coverlift.operators.owners import model_table
@@ -13,10 +13,14 @@ from coverlift.plans.cleaning import publish_clients
 from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.schemas import RAW_TABLES
+from coverlift.sources.schemas import POLICY_CHANGES, RAW_TABLES
 from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace, dataset_path
 
+# The last change seen for each key, deletes included. It keeps a straggler in a later feed from
+# undoing a newer change.
+LAST_CHANGES = "primary/last_changes"
+
 
 def _saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
     table = workspace.dataset("client")
@@ -24,7 +28,10 @@ def _saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
 
 
 def _merge_into_clients(clients: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
-    merged = merge_changes(clients, sources["policy_changes"], sources["zipincome"])
+    feed = sources["policy_changes"]
+    seen = workspace.table(LAST_CHANGES, POLICY_CHANGES)
+    last = workspace.save(LAST_CHANGES, last_changes(feed, seen.read() if seen.exists() else feed.limit(0)))
+    merged = merge_changes(clients, last.where("in_feed"), sources["zipincome"])
     return workspace.save(dataset_path("client"), merged)
 
 
@@ -33,9 +40,10 @@ def merge_policy_changes(
 ) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the saved client table.
 
-    Only the last change of each agreement and owner counts, and ``last_change_id`` names it. The
-    merged rows become the table in one step, and merging the same feed again changes nothing. If
-    ``output_dir`` has no client table yet, it is built first.
+    Only the last change of each agreement and owner counts, also across successive feeds, and
+    ``last_change_id`` names it in the rows that this feed set. The merged rows become the table in one
+    step, and merging the same feed again changes nothing. If ``output_dir`` has no client table yet, it
+    is built first.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     return _merge_into_clients(_saved_clients(sources, workspace), sources, workspace)

@@ -19,7 +19,8 @@ from coverlift.sources.scratch import scratch_folder
 VERSION_PATTERN = "v" + "[0-9]" * 6 + ".*"
 FINISHED_MARK = "_SUCCESS"
 
-# Per format, the options under which every value survives a save and a load.
+# Per format, the options under which values survive a save and a load. CSV alone reads empty text as
+# null; no cleaned table holds any.
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": False},

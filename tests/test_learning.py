@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
@@ -241,6 +242,23 @@ def test_the_backtest_scores_this_year_s_owners_by_last_year_s_model(spark, roug
     assert_same(modelling.out_of_time_backtest(spark, rough_dir, SHORT), expected)
 
 
+def test_each_household_keeps_its_best_owner(spark, rough_dir, rough_output):
+    memberships = f"""
+        SELECT owner_ssn, min(group_id) AS group_id
+        FROM demographics JOIN ({definition("linked_person_groups")}) ON person_id = owner_id
+        GROUP BY owner_ssn
+    """
+    group_of = dict(zip(*run_sql(memberships, rough_dir).to_pydict().values(), strict=True))
+    households = defaultdict(list)
+    for row in campaigns.score_propensity(spark, rough_dir, rough_output, SHORT).collect():
+        households[group_of.get(row.owner_ssn, row.owner_ssn)].append((-row.score, row.owner_ssn))
+
+    leads = campaigns.household_leads(spark, rough_dir, rough_output, SHORT).collect()
+    expected = {min(members)[1]: len(members) for members in households.values()}
+    assert {row.owner_ssn: row.owners for row in leads} == expected and max(expected.values()) > 1
+    assert all(row.group_id == group_of.get(row.owner_ssn) for row in leads)
+
+
 def test_every_open_offer_is_ranked_within_its_owner(spark, rough_dir):
     offers = campaigns.next_best_product(spark, rough_dir, settings=SHORT).toArrow()
     keys = ["target_line", "owner_ssn", "target"]

@@ -151,6 +151,22 @@ def test_merging_a_feed_again_changes_nothing(spark, rough_dir, tmp_path):
     assert_same(maintenance.merge_policy_changes(spark, rough_dir, str(tmp_path)), merged)
 
 
+def test_a_straggler_in_a_later_feed_undoes_nothing(spark, tmp_path):
+    def change(number: int, agreement: int, op: str, status: str | None = None) -> dict:
+        key = {"agreement_id": agreement, "owner_ssn": "owner"}
+        when = {"change_id": number, "changed_at": datetime(2024, 1, number)}
+        return key | when | {"op": op, "policy_status": status}
+
+    feeds = [
+        [change(5, 1, "U", "LP"), change(6, 2, "D"), change(3, 3, "I", "IF")],
+        [change(1, 1, "I", "IF"), change(2, 2, "I", "IF"), change(9, 3, "U", "SU")],
+    ]
+    for number, feed in enumerate(feeds):
+        folder = write_sources(tmp_path / f"feed{number}", policy_changes=feed)
+        merged = maintenance.merge_policy_changes(spark, folder, str(tmp_path / "output"))
+    assert dict(merged.select("agreement_id", "policy_status").collect()) == {1: "LP", 3: "SU"}
+
+
 def test_a_refresh_equals_a_rebuild_from_the_merged_clients(spark, rough_dir, rough_output, tmp_path):
     refreshed = maintenance.refresh_model_data(spark, rough_dir, str(tmp_path))
     assert_same(maintenance.refresh_model_data(spark, rough_dir, str(tmp_path)), refreshed)
