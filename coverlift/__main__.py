@@ -50,6 +50,8 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.model:
         offered["settings"] = {model.name: model for model in settings.models}[options.model]
     taken = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
+    if settings.cohort != DEFAULT_RUN.cohort and not taken.keys() & {"run", "cohort"}:
+        logging.warning("%s takes no cohort settings; to model that cohort, run model_data first", name)
     result = job(spark, options.source, **taken)
     return Workspace(spark, options.output).save(f"results/{name}", result)
 

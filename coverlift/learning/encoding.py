@@ -14,6 +14,10 @@ VECTOR = "features"
 MISSING = -1e30
 
 
+def _finite(column: str) -> str:
+    return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"
+
+
 def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn from the training rows how to build a vector with one position per feature, in order.
 
@@ -25,9 +29,7 @@ def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
     slots = {name: f"{name}__encoded" for name in features}
     texts = [name for name in features if types[name] == "string"]
     numbers = [
-        f"if(abs(double({name})) < double('Infinity'), double({name}), {MISSING}D) AS {slots[name]}"
-        for name in features
-        if name not in texts
+        f"coalesce({_finite(name)}, {MISSING}D) AS {slots[name]}" for name in slots if name not in texts
     ]
     stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers])} FROM __THIS__")]
     if texts:
@@ -40,11 +42,12 @@ def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A vector of the columns' distances from their means, in population standard deviations.
 
-    Nulls and constant columns become 0.
+    Missing values and constant columns become 0.
     """
-    moments = rows.agg(*(F.expr(f"struct(avg({name}), stddev_pop({name}))") for name in columns))
+    values = [F.expr(_finite(name)) for name in columns]
+    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     scores = [
-        F.coalesce((F.col(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(columns, moments.first(), strict=True)
+        F.coalesce((value - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(values, moments, strict=True)
     ]
     return array_to_vector(F.array(*scores))

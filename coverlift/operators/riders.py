@@ -77,19 +77,11 @@ def _takes_riders(line: Line) -> str:
     return " AND ".join(conditions)
 
 
-def with_riders(
-    policies: DataFrame,
-    riders: DataFrame,
-    lines: Sequence[Line],
-    crowded: Crowded | None = None,
-) -> DataFrame:
+def with_riders(policies: DataFrame, riders: DataFrame, lines: Sequence[Line], crowded: Crowded) -> DataFrame:
     """Add each line's rider columns to its own rows among the stacked ``policies``.
 
     However many lines are asked for, the raw riders are read, shuffled and joined once.
     """
-    lines = [line for line in lines if line.riders]
-    if not lines:
-        return policies
     counts = rider_counts(riders, lines)
     joined = lookup(policies, counts, ["hldg_key"], "left", "agreement_id", crowded)
     return joined.withColumns(

@@ -16,7 +16,7 @@ from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_RUN, RunSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import DATASETS, SOURCES, declare
-from coverlift.sources.tables import Table, Workspace, layer_of
+from coverlift.sources.tables import Workspace, layer_of
 
 LINE_OF_DATASET = {line.dataset: line for line in ALL_LINES}
 
@@ -30,10 +30,8 @@ class Processing:
 
     def __init__(self, sources: Sources, workspace: Workspace, run: RunSettings) -> None:
         self.sources, self.workspace, self.run = sources, workspace, run
-        self.record: Table = workspace.table("runs", declare(RUN_RECORD))
-        self.parameters = repr(
-            (sources.folder, run.cohort, run.strict, run.table_format)
-        )
+        self.record = workspace.table("runs", declare(RUN_RECORD))
+        self.parameters = repr((sources.folder, run.cohort, run.strict, run.table_format))
 
     def start(self, datasets: Collection[str] = tuple(DATASETS)) -> None:
         """Begin a new run, and build the named datasets whether or not they exist."""

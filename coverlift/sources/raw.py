@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverlift.session import in_parallel
 from coverlift.sources import files
-from coverlift.sources.schemas import LANDED, RAW_TABLES, require
+from coverlift.sources.schemas import LANDED, RAW_TABLES, require_columns
 from coverlift.sources.tables import Versions
 
 
@@ -14,7 +14,7 @@ class Sources:
     """The raw tables in one folder, by name.
 
     A table is the Parquet file or folder ``<name>.parquet``, or what an extract job landed under
-    ``<name>``. It is checked against its declared schema when first used: merely imposing the
+    ``<name>``. Its columns are checked when it is first used: merely imposing the declared
     schema would fill a missing column with nulls and let a run finish on nothing.
     """
 
@@ -45,7 +45,7 @@ class Sources:
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
         declared = RAW_TABLES[name] if path == self._delivered(name) else LANDED[name]
-        require(name, self.spark.read.parquet(path).schema, declared)
+        require_columns(name, self.spark.read.parquet(path).schema, declared)
         return self.spark.read.schema(declared).parquet(path).toDF(*RAW_TABLES[name].names)
 
     def _delivered(self, name: str) -> str:

@@ -38,8 +38,15 @@ def declare(columns: str) -> StructType:
     return StructType([StructField(name, _TYPES[kind]) for name, kind in pairs])
 
 
-def require(name: str, found: StructType, declared: StructType) -> None:
-    """Stop unless every declared column is there with its type; further columns are allowed."""
+def require_columns(name: str, found: StructType, declared: StructType) -> None:
+    """Stop unless every declared column is there, in any letter case; further ones are allowed."""
+    present = {column.lower() for column in found.names}
+    if missing := [column for column in declared.names if column.lower() not in present]:
+        raise SchemaError(f"{name}: {', '.join(missing)} missing")
+
+
+def require_types(name: str, found: StructType, declared: StructType) -> None:
+    """Stop unless every declared column is there with exactly its type."""
     types = {column.name: column.dataType.simpleString() for column in found}
     problems = [
         f"{column.name} should be {expected} but is {types.get(column.name, 'missing')}"
@@ -56,8 +63,7 @@ def conform(name: str, rows: DataFrame, declared: StructType) -> DataFrame:
     A database has number types of its own and may return real dates where text is declared; those
     are converted. A missing column, or text where a number is declared, stops the job.
     """
-    if missing := [column for column in declared.names if column not in rows.columns]:
-        raise SchemaError(f"{name}: missing {', '.join(missing)}")
+    require_columns(name, rows.schema, declared)
     try:
         return rows.to(declared)
     except AnalysisException as error:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coverlift.sources import files
-from coverlift.sources.schemas import DATASETS, require
+from coverlift.sources.schemas import DATASETS, require_types
 from coverlift.sources.scratch import scratch_folder
 
 VERSION_PATTERN = "v" + "[0-9]" * 6 + ".*"
@@ -95,7 +95,7 @@ class Table:
         self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back."""
-        require(self.path, rows.schema, self.schema)
+        require_types(self.path, rows.schema, self.schema)
         version = self.versions.next_name(file_format)
         (
             rows.selectExpr(*self.schema.names)
