@@ -7,6 +7,7 @@ salted. The sample decides only where rows are joined, never which rows come out
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,16 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowded:
     }
 
 
+def _salt_count(keys: Sequence[str], crowded: Crowded) -> str:
+    """How many salts a row's key has. Rounding up to powers of 4 leaves only a few sets to test."""
+    tiers = defaultdict(list)
+    for fingerprint, salts in crowded.items():
+        tiers[4 ** math.ceil(math.log(salts, 4))].append(f"{fingerprint}L")
+    key = _fingerprint(keys)
+    cases = (f"WHEN {key} IN ({', '.join(tier)}) THEN {salts}" for salts, tier in tiers.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END"
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -79,10 +90,7 @@ def lookup(
     if not crowded:
         return rows.join(table, list(keys), how)
 
-    entries = ", ".join(f"{fingerprint}L, {count}" for fingerprint, count in crowded.items())
-    # The set test is quick, so only the rows of crowded keys search the map.
-    is_crowded = f"{_fingerprint(keys)} IN ({', '.join(f'{each}L' for each in crowded)})"
-    salts = f"if({is_crowded}, map({entries})[{_fingerprint(keys)}], 1)"
+    salts = _salt_count(keys, crowded)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}, spark_partition_id()), {salts}) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

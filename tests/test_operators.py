@@ -57,6 +57,13 @@ def test_lookup_spreads_crowded_keys(spark, lopsided):
     assert largest_share(skew.lookup(lopsided, table, ["key"], "left", "id"), task) < 1 / 5
 
 
+def test_lookup_is_right_whichever_keys_are_called_crowded(spark, lopsided):
+    table = spark.range(0, 5000, 2).selectExpr("id AS key", "id AS found")
+    crowded = dict(spark.range(0, 5000, 3).selectExpr("xxhash64(id)", "id % 70 + 1").collect())
+    salted = skew.lookup(lopsided, table, ["key"], "left", "id", crowded)
+    assert_same(salted, lopsided.join(table, "key", "left"))
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark, lopsided):
     with pytest.raises(TypeError):
         skew.lookup(lopsided, spark.range(3).selectExpr("int(id) AS key"), ["key"], "left", "id")
