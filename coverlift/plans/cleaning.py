@@ -1,5 +1,7 @@
 """Jobs that turn the raw extracts into the cleaned client, rider and policy tables."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverlift import lines
@@ -42,8 +44,18 @@ def publish_line(
 
     Failed guards are logged. In strict mode they raise `GuardError` before anything is written.
     """
-    guards.report(_check_line(sources, line), strict)
-    return _save_line(sources, workspace, line, table_format)
+
+    def check() -> None:
+        guards.report(_check_line(sources, line), strict)
+
+    def save() -> DataFrame:
+        return _save_line(sources, workspace, line, table_format)
+
+    if strict:
+        check()
+        return save()
+    _, saved = in_parallel(sources.spark, operator.call, [check, save])
+    return saved
 
 
 def clean_clients(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

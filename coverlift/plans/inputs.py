@@ -8,7 +8,13 @@ from coverlift.functions.parsing import typed
 from coverlift.lines import ALL_LINES, MODELLED_LINES, Line
 from coverlift.operators.clients import preferred_rows, with_zip_income
 from coverlift.operators.frames import stack
-from coverlift.operators.ledger import PROFILE_COLUMNS, PURCHASE_COLUMNS, agreement_totals, ledger
+from coverlift.operators.ledger import (
+    PROFILE_COLUMNS,
+    PURCHASE_COLUMNS,
+    agreement_totals,
+    ledger,
+    only_agreements,
+)
 from coverlift.operators.owners import model_table
 from coverlift.operators.policies import kept_rows, policy_rows, with_first_label
 from coverlift.operators.riders import crowded_holdings, with_riders
@@ -29,20 +35,28 @@ def policy_keys(sources: Sources) -> DataFrame:
     return typed(stack(keys))
 
 
-def recognised_agreements(sources: Sources, lines: Sequence[Line] = ()) -> DataFrame:
-    """The agreements that any product line keeps, with totals for the given lines only."""
+def recognised_agreements(
+    sources: Sources, lines: Sequence[Line] = (), among: DataFrame | None = None
+) -> DataFrame:
+    """The agreements that any product line keeps, with totals for the given lines only.
+
+    With ``among``, a table of distinct agreement ids, all others are dropped before riders are joined.
+    """
+
+    def policies_of(group: Sequence[Line]) -> DataFrame:
+        rows = stack(
+            policy_rows(sources[line.name], line)
+            if line in lines
+            else kept_rows(sources[line.name], line).selectExpr("agreement_id")
+            for line in group
+        )
+        return rows if among is None else only_agreements(rows, among)
+
     rider_lines = [line for line in lines if line.riders]
-    parts = [
-        policy_rows(sources[line.name], line)
-        if line in lines
-        else kept_rows(sources[line.name], line).selectExpr("agreement_id")
-        for line in ALL_LINES
-        if line not in rider_lines
-    ]
+    parts = [policies_of([line for line in ALL_LINES if line not in rider_lines])]
     if rider_lines:
-        policies = stack(policy_rows(sources[line.name], line) for line in rider_lines)
         crowded = crowded_holdings(sources[line.name] for line in rider_lines)
-        parts.append(with_riders(policies, sources["riders"], rider_lines, crowded))
+        parts.append(with_riders(policies_of(rider_lines), sources["riders"], rider_lines, crowded))
     return agreement_totals(stack(parts), lines)
 
 

@@ -64,19 +64,18 @@ def refresh_model_data(
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     sources.check(RAW_TABLES)
     clients = _saved_clients(sources, workspace)
-    agreements = recognised_agreements(sources, MODELLED_LINES)
-
-    def model_rows(client_rows: DataFrame) -> DataFrame:
-        return model_table(ledger(client_rows, agreements), sources["fp_client"], cohort)
-
-    table = workspace.dataset("model_data")
+    table, planning = workspace.dataset("model_data"), sources["fp_client"]
+    agreements = None
     if not table.exists():
-        agreements = cut_lineage(agreements)
-        table.save(model_rows(clients))
+        agreements = cut_lineage(recognised_agreements(sources, MODELLED_LINES))
+        table.save(model_table(ledger(clients, agreements), planning, cohort))
 
     touched = sources["policy_changes"].select("owner_ssn").distinct()
     merged = _merge_into_clients(clients, sources, workspace)
-    redone = model_rows(lookup_small(merged, touched, ["owner_ssn"], "left_semi", "agreement_id"))
+    theirs = cut_lineage(lookup_small(merged, touched, ["owner_ssn"], "left_semi", "agreement_id"))
+    if agreements is None:
+        agreements = recognised_agreements(sources, MODELLED_LINES, theirs.select("agreement_id").distinct())
+    redone = model_table(ledger(theirs, agreements), planning, cohort)
     kept = table.read().join(touched, "owner_ssn", "left_anti")
     refreshed = stack(rows.withColumn("touched", F.lit(rows is redone)) for rows in (kept, redone))
     return workspace.save(dataset_path("model_data"), refreshed)

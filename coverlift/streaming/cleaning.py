@@ -18,13 +18,14 @@ from coverlift.operators.clients import (
     with_zip_income,
 )
 from coverlift.operators.frames import stack
-from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger
+from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger, only_agreements
 from coverlift.operators.riders import readable_riders
-from coverlift.operators.skew import crowded_keys, lookup_small
+from coverlift.operators.skew import lookup_small
 from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, declare
+from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace
 from coverlift.streaming.feeds import append_all, catch_up, first_arrivals, follow_source
 from coverlift.streaming.upserts import UpsertTable
@@ -128,9 +129,9 @@ def stream_eligible_cohort(
 
     def update(rows: DataFrame, batch: int) -> None:
         touched = clients.upsert(rows, batch).select("owner_ssn").distinct()
-        stored = clients.log()
-        theirs = lookup_small(stored, touched, ["owner_ssn"], "left_semi", "agreement_id")
-        purchases = ledger(clients.resolve(theirs), agreements, crowded_keys(stored, ["agreement_id"]))
+        stored = lookup_small(clients.log(), touched, ["owner_ssn"], "left_semi", "agreement_id")
+        theirs = cut_lineage(clients.resolve(stored).select(*CLIENT_KEY, *PURCHASE_COLUMNS))
+        purchases = ledger(theirs, only_agreements(agreements, theirs.select("agreement_id").distinct()))
         judged = owners.summarise(purchases, cohort).withColumnRenamed(cohort.target, "target")
         eligible.upsert(judged, batch, delete_where=f"NOT ({is_eligible})")
 
