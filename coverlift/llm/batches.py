@@ -45,12 +45,12 @@ def text_udf(
     so that Spark does not evaluate it a second time for a filter on its result.
     """
 
-    def over_slices(texts, *others):
+    def over_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
         columns = (texts.fill_null(""), *others)
         parts = slices(texts, max_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    return F.arrow_udf(in_tasks(over_slices), returns, F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(in_tasks(over_slices), returns).asNondeterministic()
 
 
 def structs(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:

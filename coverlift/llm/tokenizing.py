@@ -1,17 +1,18 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-Most tokenizers never join a word to the one before it. For those, each distinct word of a slice is
-encoded once and remembered, which gives the same ids many times faster than encoding every text.
+Most tokenizers split a text into words before they do anything else. For those, each distinct word
+is encoded once and remembered, which gives the same ids many times faster than encoding every text.
 """
 
-import json
 import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
@@ -20,13 +21,21 @@ from coverlift.llm.words import text_bytes
 
 ID_BYTES = 4
 SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_CALL = 256
 
-_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+
+def _byte_set(members) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_BLANK = _byte_set(b" \t\n\r")
 # Control characters, the space, and the UTF-8 lead bytes of all other Unicode white space.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# A tokenizer must encode this alike as a whole and word by word, or it is given whole texts.
-_PROBE = "It's one of  the 1,200 000 (or so).\n\nÉté:\t\"ok\" \n    in the end .\r\nNew York\n- 中文 x "
+_MAY_BE_BLANK = _byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = _byte_set([*range(0x41, 0x5B), *range(0x61, 0x7B)])
+_MARK = _byte_set(b'.,;:!?")#$%&*')
+# A tokenizer must split this alike as a whole and word by word, or it is given whole texts.
+_PROBE = "It's one of  the 1,200 000 (or so).\n\nÉté:\t\"ok\" \n    in the end .\r\nNew York!\n- 中文 x; "
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,6 +43,26 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets that delimit the texts among them.
+
+    A word takes along the one blank before it. Marks after a letter are a word of their own.
+    """
+    data, offsets = text_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    at = np.flatnonzero(data[1:-1] < 0x40) + 1
+    is_cut[at] = _BLANK[data[at]] & ~_MAY_BE_BLANK[data[at + 1]] | _MARK[data[at]] & _LETTER[data[at - 1]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
+
+
+def _unpack(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(packed.view(pa.large_string()))
+    return data.view(np.uint32), offsets // ID_BYTES
+
+
 class Encoder:
     """Encodes texts without special tokens, truncation or padding."""
 
@@ -42,45 +71,65 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        splits_words = json.loads(definition)["pre_tokenizer"] is not None
-        agrees = self._by_words(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
-        self.encode = self._by_words if splits_words and agrees else self._by_texts
+        self.by_words = self._splits_at_cuts()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets that delimit the texts in it."""
-        return _unpack(pa.array([self._ids(text) for text in texts.to_pylist()], pa.large_binary()))
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """As `_by_texts`. A word takes along the one white-space character before it."""
-        data, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        blanks = np.flatnonzero(data[:-1] <= 0x20)
-        is_cut[blanks] = _ASCII_SPACE[data[blanks]] & ~_MAY_BE_SPACE[data[blanks + 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        if not self.by_words:
+            return _unpack(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
+        words, bounds = _cut(texts)
         coded = words.dictionary_encode()
-
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [known.get(word) or known.setdefault(word, self._ids(word)) for word in distinct]
-        ids, word_offsets = _unpack(pa.array(encoded, pa.large_binary()).take(coded.indices))
-        return ids, word_offsets[np.searchsorted(cuts, offsets)]
+        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        new_words = distinct[known.is_null().to_numpy(zero_copy_only=False)]
+        new_ids = self._word_ids(new_words)
+        # Frequent words turn up early, so a full memory is kept as it is.
+        if len(self._known) < REMEMBERED_WORDS:
+            self._known.update(zip(new_words, new_ids, strict=True))
+        encoded = pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.large_binary()))
+        ids, word_offsets = _unpack(encoded.take(coded.indices))
+        return ids, word_offsets[bounds]
 
+    def _ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-def _unpack(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(packed.view(pa.large_string()))
-    return data.view(np.uint32), offsets // ID_BYTES
+    def _word_ids(self, words: np.ndarray) -> np.ndarray:
+        """Encode words: many in one call where word-end tokens tell them apart, the rest singly."""
+        encoded = np.full(len(words), None)
+        if self._ends_word.any():
+            plain = np.flatnonzero([word[0] <= " " and word[1:].isalpha() for word in words])
+            for some in np.array_split(plain, len(plain) // WORDS_PER_CALL + 1):
+                (joined,) = self._tokenizer.encode_batch_fast([" ".join(words[some])], add_special_tokens=False)
+                ids = np.array(joined.ids, np.uint32)
+                packed, ends = ids.tobytes(), (np.flatnonzero(self._ends_word[ids]) + 1) * ID_BYTES
+                if len(ends) == len(some):
+                    encoded[some] = np.array([packed[a:b] for a, b in pairwise([0, *ends.tolist()])], object)
+        for place in np.flatnonzero(np.equal(encoded, None)):
+            encoded[place] = self._ids(words[place])
+        return encoded
+
+    def _splits_at_cuts(self) -> bool:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        uncut = len(_cut(pa.array([token.content for token in added], pa.string()))[0]) == len(added)
+        if splitter is None or not uncut or any(token.lstrip or token.rstrip for token in added):
+            return False
+
+        def split(text):
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+        return split(_PROBE) == [part for word in _cut(pa.array([_PROBE]))[0] for part in split(word.as_py())]
 
 
 # Python workers outlive their tasks, and so does what an encoder has remembered.
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
