@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from coverlift.operators.skew import lookup
 from coverlift.sources.scratch import cut_lineage
 
-# Once contraction has left no more edges than this, one task finishes them sooner than more steps.
-REMAINDER_EDGES = 100_000
-
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -36,49 +33,28 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def find(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
-                parent[find(a)] = find(b)
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "root": list(map(find, nodes))}, dtype="int64")
-
-    return cut_lineage(edges.coalesce(1).mapInPandas(union_find, "node bigint, root bigint"))
-
-
-def component_roots(links: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def component_roots(links: DataFrame) -> DataFrame:
     """For every node with a link to another, some member of its component: ``node``, ``root``.
 
     ``links`` has two bigint columns ``a`` and ``b``.
     """
     edges = _simple_edges(links)
     steps = []
-    while not steps or edges.count() > remainder_edges:
+    while not steps or not edges.isEmpty():
         merges = _merges(edges, len(steps))
         edges = _simple_edges(_relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a"))
         steps.append(merges)
 
-    roots = _finish(edges)
+    roots = steps.pop()
     for merges in reversed(steps):
         roots = cut_lineage(_relabel(merges, "root", roots, "node"))
     return roots
 
 
-def connected_components(links: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Every non-null end of a link as ``node``, with its component's lowest node and its size."""
     nodes = links.selectExpr("explode(array(a, b)) AS node").where("node IS NOT NULL").distinct()
-    roots = component_roots(links, remainder_edges)
+    roots = component_roots(links)
     components = roots.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
     linked = lookup(roots, components, ["root"], "inner", "node")
     return nodes.join(linked, "node", "left").selectExpr(

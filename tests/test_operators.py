@@ -113,15 +113,14 @@ def test_neighbours_are_found_across_emptied_slices(spark):
     assert dict(ends.rows().selectExpr("id", "after.id AS next").collect()) == {0: 999, 999: None}
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100_000])
-def test_components_follow_chains_and_hubs(spark, remainder_edges):
+def test_components_follow_chains_and_hubs(spark):
     people = random.Random(1).sample(range(-500, 500), 200)
     chain, household = people[:60], [*people[60:], 2**62 + 1]
     links = [*pairwise(chain), *((household[0], member) for member in household)] * 2
     links += [(900, 900), (901, None), (None, 902), (None, None)]
     groups = [chain, household, [900], [901], [902]]
     expected = {(person, min(group), len(group)) for group in groups for person in group}
-    found = connected_components(summary_table(spark, links, "a bigint, b bigint"), remainder_edges)
+    found = connected_components(summary_table(spark, links, "a bigint, b bigint"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
