@@ -139,6 +139,23 @@ def test_every_row_arrives_once_over_any_number_of_connections(spark, tiny_dir,
     assert_same(database_extract(spark, database), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        ("SELECT agreement_id FROM demographics UNION ALL SELECT zip + 9000000000000000000 AS agreement_id"
+         " FROM zipincome WHERE zip = (SELECT min(zip) FROM zipincome)", "agreement_id"),
+        ("SELECT hldg_key FROM riders", "hldg_key"),
+        ("SELECT hashed_gov_id FROM fp_client", "hashed_gov_id"),
+    ],
+)
+def test_connections_share_a_read_evenly_despite_outlying_and_text_keys(spark, database_url, query, key):
+    database = Database(database_url, connections=4)
+    rows = database.read(spark, query, key)
+    sizes = dict(rows.selectExpr("spark_partition_id() AS share").groupBy("share").count().collect())
+    assert len(sizes) == 4 and max(sizes.values()) < 0.4 * sum(sizes.values())
+    assert_same(rows, database.read(spark, query))
+
+
 def test_the_whole_warehouse_is_landed_from_a_database(spark, tiny_dir, database_url):
     assert_as_defined(warehouse_extract(spark, Database(database_url)), "sql_file_extract", tiny_dir)
 
