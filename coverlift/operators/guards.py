@@ -11,12 +11,16 @@ from coverlift.lines import WHOLE_LIFE, Line
 from coverlift.operators.policies import kept_rows
 from coverlift.operators.riders import crowded_holdings, rider_codes
 from coverlift.operators.skew import lookup
+from coverlift.sources.schemas import declare
+from coverlift.sources.tables import Workspace
 
 log = logging.getLogger(__name__)
 
 LONG_TERM_CARE_PREFIX = "ltc"
 LONG_TERM_CARE_GUARD = "ltc_variants"
+# A message names so many codes, and points to the table that has them all.
 CODES_NAMED = 20
+FINDINGS = declare("code string, occurrences bigint")
 
 
 class GuardError(ValueError):
@@ -32,6 +36,7 @@ class Finding:
         occurrences: How many rows, or holdings, carry them.
         commonest: The most frequent of them, with their occurrences, for messages.
         allowed_codes: How many such codes there may be.
+        saved_at: The Parquet folder with every such ``code`` and its ``occurrences``.
     """
 
     line: str
@@ -40,6 +45,7 @@ class Finding:
     occurrences: int
     commonest: dict[str, int]
     allowed_codes: int
+    saved_at: str
 
     @property
     def passed(self) -> bool:
@@ -48,7 +54,8 @@ class Finding:
     def __str__(self) -> str:
         named = ", ".join(f"{code!r} ({count})" for code, count in self.commonest.items())
         others = self.codes - len(self.commonest)
-        return f"{self.line}: {self.guard}: {named}" + (f" and {others} more" if others else "")
+        rest = f" and {others} more" if others else ""
+        return f"{self.line}: {self.guard}: {named}{rest} (all listed in {self.saved_at})"
 
 
 def risk_codes(raw: DataFrame, line: Line) -> DataFrame:
@@ -71,33 +78,40 @@ def long_term_care_codes(perm: DataFrame, riders: DataFrame) -> DataFrame:
     return attached.groupBy("code").agg(F.count("*").alias("holdings"))
 
 
-def _finding(line: Line, guard: str, counts: DataFrame, allowed_codes: int) -> Finding:
-    counts = counts.toDF("code", "occurrences")
-    commonest = dict(counts.orderBy(F.desc("occurrences"), "code").limit(CODES_NAMED).collect())
+def _finding(
+    line: Line, guard: str, counts: DataFrame, allowed_codes: int, workspace: Workspace | None
+) -> Finding:
+    table = (workspace or Workspace(counts.sparkSession)).table(f"findings/{line.name}_{guard}", FINDINGS)
+    saved = table.save(counts.toDF(*FINDINGS.names))
+    commonest = dict(saved.orderBy(F.desc("occurrences"), "code").limit(CODES_NAMED).collect())
     totals = len(commonest), sum(commonest.values())
     if len(commonest) == CODES_NAMED:
-        totals = counts.agg(F.count("*"), F.sum("occurrences")).first()
-    return Finding(line.name, guard, *totals, commonest, allowed_codes)
+        totals = saved.agg(F.count("*"), F.sum("occurrences")).first()
+    return Finding(line.name, guard, *totals, commonest, allowed_codes, table.versions.folder())
 
 
-def check_risk_codes(codes: DataFrame, line: Line) -> Finding:
+def check_risk_codes(codes: DataFrame, line: Line, workspace: Workspace | None = None) -> Finding:
     """Judge the result of `risk_codes`: no code may be bad."""
-    bad = codes.where("is_bad").select("code", "row_count")
-    return _finding(line, line.risk.guard, bad, allowed_codes=0)
+    return _finding(line, line.risk.guard, codes.where("is_bad").select("code", "row_count"), 0, workspace)
 
 
-def check_long_term_care(codes: DataFrame) -> Finding:
+def check_long_term_care(codes: DataFrame, workspace: Workspace | None = None) -> Finding:
     """Judge the result of `long_term_care_codes`: the exclusion of such cover knows one code."""
-    return _finding(WHOLE_LIFE, LONG_TERM_CARE_GUARD, codes, allowed_codes=1)
+    return _finding(WHOLE_LIFE, LONG_TERM_CARE_GUARD, codes, 1, workspace)
 
 
-def check_line(raw: DataFrame, line: Line, riders: DataFrame | None = None) -> list[Finding]:
-    """Run all of a line's guards. Whole life needs the raw ``riders``."""
+def check_line(
+    raw: DataFrame, line: Line, riders: DataFrame | None = None, workspace: Workspace | None = None
+) -> list[Finding]:
+    """Run all of a line's guards. Whole life needs the raw ``riders``.
+
+    All codes found are saved under ``findings`` in the workspace or, without one, in the scratch space.
+    """
     findings = []
     if line.risk:
-        findings.append(check_risk_codes(risk_codes(raw, line), line))
+        findings.append(check_risk_codes(risk_codes(raw, line), line, workspace))
     if line is WHOLE_LIFE:
-        findings.append(check_long_term_care(long_term_care_codes(raw, riders)))
+        findings.append(check_long_term_care(long_term_care_codes(raw, riders), workspace))
     return findings
 
 

@@ -40,12 +40,13 @@ def _spellings_present(code: str, any_case: bool) -> str:
     """An aggregate for how many spellings of the code occur.
 
     Each spelling is one bit of a mask, so repeated rows need no shuffle of their own to remove them.
+    A code with more spellings than a mask has bits gathers its distinct ones instead.
     """
     if not any_case:
         return f"max(int(prod_cd = {sql_literal(code)}))"
-    spellings = sorted(set(map("".join, product(*zip(code.upper(), code.lower(), strict=True)))))
-    if len(spellings) > 64:
-        raise ValueError(f"rider code {code!r} has too many letters to be matched in any case")
+    if 2 ** sum(map(str.isalpha, code)) > 64:
+        return f"size(collect_set(if(code = {sql_literal(code.lower())}, prod_cd, NULL)))"
+    spellings = sorted(map("".join, product(*({letter.upper(), letter.lower()} for letter in code))))
     bit = f"int(array_position(array({', '.join(map(sql_literal, spellings))}), prod_cd)) - 1"
     return f"bit_count(bit_or(if(code = {sql_literal(code.lower())}, shiftleft(1L, {bit}), 0)))"
 

@@ -24,8 +24,8 @@ def publish_clients(
     return workspace.dataset("client").save(clients, table_format)
 
 
-def _check_line(sources: Sources, line: Line) -> list[guards.Finding]:
-    return guards.check_line(sources[line.name], line, sources["riders"] if line.riders else None)
+def _check_line(sources: Sources, workspace: Workspace | None, line: Line) -> list[guards.Finding]:
+    return guards.check_line(sources[line.name], line, sources["riders"] if line.riders else None, workspace)
 
 
 def _save_line(sources: Sources, workspace: Workspace, line: Line, table_format: str) -> DataFrame:
@@ -42,11 +42,12 @@ def publish_line(
 ) -> DataFrame:
     """Run a line's guards, save its cleaned table, and return it as read back.
 
-    Failed guards are logged. In strict mode they raise `GuardError` before anything is written.
+    Failed guards are logged, and their codes saved under ``findings``. In strict mode they raise
+    `GuardError` before anything is written to the workspace; the codes are then in the scratch space.
     """
 
     def check() -> None:
-        guards.report(_check_line(sources, line), strict)
+        guards.report(_check_line(sources, None if strict else workspace, line), strict)
 
     def save() -> DataFrame:
         return _save_line(sources, workspace, line, table_format)
@@ -142,13 +143,13 @@ def guarded_publish(
 ) -> DataFrame:
     """Save each product line that passes all its guards, and tell for every line what happened.
 
-    A refused line is logged with the guard and the codes, keeps its earlier table, and does not
-    hold up the other lines.
+    A refused line is logged with the guard and the commonest codes, and all its codes are saved under
+    ``findings``. It keeps its earlier table, and does not hold up the other lines.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
 
     def publish(line: Line) -> tuple:
-        findings = _check_line(sources, line)
+        findings = _check_line(sources, workspace, line)
         guards.report(findings)
         passed = all(finding.passed for finding in findings)
         saved_rows = _save_line(sources, workspace, line, "parquet").count() if passed else None
