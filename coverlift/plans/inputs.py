@@ -1,6 +1,7 @@
 """What the owner-level jobs start from: a ledger, or the saved model table."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,15 @@ from coverlift.operators.ledger import (
 from coverlift.operators.owners import model_table
 from coverlift.operators.policies import kept_rows, policy_rows, with_first_label
 from coverlift.operators.riders import crowded_holdings, with_riders
-from coverlift.operators.skew import crowded_keys
+from coverlift.operators.skew import Crowded, crowded_keys
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.schemas import SOURCES
-from coverlift.sources.tables import Workspace
+from coverlift.sources.schemas import MODEL_DATA, SOURCES, require_types
+from coverlift.sources.tables import Workspace, dataset_path
+
+
+class CohortMismatch(ValueError):
+    """The saved model table was built for another snapshot, target or set of rules."""
 
 
 def policy_keys(sources: Sources) -> DataFrame:
@@ -60,6 +65,11 @@ def recognised_agreements(
     return agreement_totals(stack(parts), lines)
 
 
+def crowded_agreements(sources: Sources) -> Crowded:
+    """The agreements that very many client rows share, found from the raw key column alone."""
+    return crowded_keys(sources["demographics"].where("agreement_id IS NOT NULL"), ["agreement_id"])
+
+
 def raw_ledger(sources: Sources, lines: Sequence[Line] = (), profiles: bool = False) -> DataFrame:
     """The ledger straight from the raw tables.
 
@@ -67,7 +77,7 @@ def raw_ledger(sources: Sources, lines: Sequence[Line] = (), profiles: bool = Fa
     """
     sources.check(["demographics", *(line.name for line in ALL_LINES)])
     demographics = sources["demographics"].where("agreement_id IS NOT NULL")
-    crowded = crowded_keys(demographics, ["agreement_id"])
+    crowded = crowded_agreements(sources)
     needed = PURCHASE_COLUMNS + PROFILE_COLUMNS if profiles else PURCHASE_COLUMNS
     clients = preferred_rows(demographics, needed, by_agreement=not crowded)
     if profiles:
@@ -81,12 +91,15 @@ def feature_ledger(sources: Sources) -> DataFrame:
     return raw_ledger(sources, MODELLED_LINES, profiles=True)
 
 
-def saved_ledger(workspace: Workspace) -> DataFrame:
-    """The same as `feature_ledger`, from the seven cleaned tables of a processing run."""
+def saved_ledger(workspace: Workspace, crowded: Crowded | None = None) -> DataFrame:
+    """The same as `feature_ledger`, from the seven cleaned tables of a processing run.
+
+    Unless given the `crowded_agreements`, it samples the client table, which for CSV means parsing it.
+    """
     policies = stack(
         with_first_label(workspace.dataset(line.dataset).read(), line) for line in ALL_LINES
     )
-    return ledger(workspace.dataset("client").read(), agreement_totals(policies, MODELLED_LINES))
+    return ledger(workspace.dataset("client").read(), agreement_totals(policies, MODELLED_LINES), crowded)
 
 
 def raw_model_table(sources: Sources, cohort: CohortSettings = DEFAULT_COHORT) -> DataFrame:
@@ -94,14 +107,39 @@ def raw_model_table(sources: Sources, cohort: CohortSettings = DEFAULT_COHORT) -
     return model_table(feature_ledger(sources), sources["fp_client"], cohort)
 
 
+def save_model_table(
+    workspace: Workspace, rows: DataFrame, cohort: CohortSettings, file_format: str = "parquet", **notes
+) -> DataFrame:
+    """Make ``rows`` the workspace's model table, and note the settings that they were built with."""
+    table = workspace.table(dataset_path("model_data"), rows.schema)
+    require_types(table.path, rows.schema, MODEL_DATA)
+    return table.save(rows, file_format, notes={"cohort": asdict(cohort), **notes})
+
+
+def saved_cohort(workspace: Workspace, expected: CohortSettings | None = None) -> CohortSettings:
+    """The settings of the saved model table; the defaults for one that was saved without any.
+
+    Raises `CohortMismatch` if they are not the ``expected`` ones.
+    """
+    noted = workspace.dataset("model_data").notes().get("cohort")
+    cohort = CohortSettings.from_notes(noted) if noted else DEFAULT_COHORT
+    if expected not in (None, cohort):
+        wanted = asdict(expected)
+        gaps = [f"{name} {own}, not {wanted[name]}" for name, own in asdict(cohort).items() if own != wanted[name]]
+        raise CohortMismatch(f"the model table in {workspace.folder} has {'; '.join(gaps)}; build it anew")
+    return cohort
+
+
 def saved_model_table(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None,
-    cohort: CohortSettings = DEFAULT_COHORT,
+    spark: SparkSession, source_dir: str, output_dir: str | None, cohort: CohortSettings | None = None
 ) -> DataFrame:
-    """The model table saved in ``output_dir``; only if there is none is it built from the sources."""
-    table = Workspace(spark, output_dir).dataset("model_data")
-    if table.exists():
-        return table.read()
-    return table.save(raw_model_table(Sources(spark, source_dir), cohort))
+    """The model table saved in ``output_dir``; only if there is none is it built from the sources.
+
+    Without a ``cohort`` any saved table will do. With one, a table of other settings is an error.
+    """
+    workspace = Workspace(spark, output_dir)
+    if workspace.dataset("model_data").exists():
+        saved_cohort(workspace, cohort)
+        return workspace.dataset("model_data").read()
+    cohort = cohort or DEFAULT_COHORT
+    return save_model_table(workspace, raw_model_table(Sources(spark, source_dir), cohort), cohort)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlift.functions.dates import day
 from coverlift.operators.frames import stack
 from coverlift.operators.owners import model_table, model_table_per_target
-from coverlift.plans.inputs import feature_ledger, raw_model_table
+from coverlift.plans.inputs import feature_ledger, raw_model_table, save_model_table
 from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
@@ -31,7 +31,7 @@ def model_data(
     product in the following year. Very recent buyers and holders of long-term care are left out.
     """
     rows = raw_model_table(Sources(spark, source_dir), cohort)
-    return Workspace(spark, output_dir).dataset("model_data").save(rows)
+    return save_model_table(Workspace(spark, output_dir), rows, cohort)
 
 
 def model_data_corrected(

@@ -10,7 +10,7 @@ from coverlift.functions.dates import day
 from coverlift.lines import ALL_LINES
 from coverlift.operators.frames import stack
 from coverlift.operators.statistics import box_stats
-from coverlift.plans.inputs import saved_model_table
+from coverlift.plans.inputs import saved_cohort, saved_model_table
 from coverlift.plans.model_tables import YEARLY_SNAPSHOTS, fresh_snapshot_tables
 from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
@@ -38,11 +38,11 @@ def age_boxes(model_rows: DataFrame, target_line: str) -> DataFrame:
     return box_stats(model_rows, ["age"], "target").withColumn("label", caption)
 
 
-def publish_report(
-    workspace: Workspace, name: str, model_rows: DataFrame, target_line: str
-) -> DataFrame:
-    """Save the named report as a new JSON version, and return it as read back."""
-    rows = age_boxes(model_rows, target_line) if name == "age_box_report" else model_rows
+def publish_report(workspace: Workspace, name: str) -> DataFrame:
+    """Save the named report on the saved model table as a new JSON version, and return it as read back."""
+    rows = workspace.dataset("model_data").read()
+    if name == "age_box_report":
+        rows = age_boxes(rows, saved_cohort(workspace).target)
     return report_table(workspace, name).save(rows.select(*REPORTS[name].names), "json")
 
 
@@ -50,22 +50,30 @@ def age_box_report(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cohort: CohortSettings = DEFAULT_COHORT,
+    cohort: CohortSettings | None = None,
 ) -> DataFrame:
-    """Save quartiles, whiskers and outliers of age for buyers and for non-buyers of the target."""
-    rows = saved_model_table(spark, source_dir, output_dir, cohort)
-    return publish_report(Workspace(spark, output_dir), "age_box_report", rows, cohort.target)
+    """Save quartiles, whiskers and outliers of age for buyers and for non-buyers of the target.
+
+    The captions name the saved model table's own target. Asking for another ``cohort`` is an error.
+    """
+    workspace = Workspace(spark, output_dir)
+    saved_model_table(spark, source_dir, workspace.folder, cohort)
+    return publish_report(workspace, "age_box_report")
 
 
 def age_by_target(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cohort: CohortSettings = DEFAULT_COHORT,
+    cohort: CohortSettings | None = None,
 ) -> DataFrame:
-    """Save every modelled owner's age and label, without their key, as the data for a plot."""
-    rows = saved_model_table(spark, source_dir, output_dir, cohort)
-    return publish_report(Workspace(spark, output_dir), "age_by_target", rows, cohort.target)
+    """Save every modelled owner's age and label, without their key, as the data for a plot.
+
+    Asking for another ``cohort`` than that of the saved model table is an error.
+    """
+    workspace = Workspace(spark, output_dir)
+    saved_model_table(spark, source_dir, workspace.folder, cohort)
+    return publish_report(workspace, "age_by_target")
 
 
 def report_version_history(

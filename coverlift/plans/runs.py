@@ -9,7 +9,7 @@ from coverlift.lines import ALL_LINES
 from coverlift.operators.frames import stack, summary_table
 from coverlift.operators.owners import model_table
 from coverlift.plans.cleaning import publish_clients, publish_line
-from coverlift.plans.inputs import saved_ledger
+from coverlift.plans.inputs import crowded_agreements, save_model_table, saved_cohort, saved_ledger
 from coverlift.plans.modelling import evaluate_models
 from coverlift.plans.reports import REPORTS, publish_report
 from coverlift.session import in_parallel
@@ -64,9 +64,10 @@ class Processing:
         cleaned = [name for name in DATASETS if name in datasets and name != "model_data"]
         in_parallel(self.sources.spark, self._clean, cleaned)
         if "model_data" in datasets:
-            ledger = saved_ledger(self.workspace)
+            crowded = crowded_agreements(self.sources) if "client" in datasets else None
+            ledger = saved_ledger(self.workspace, crowded)
             rows = model_table(ledger, self.sources["fp_client"], self.run.cohort)
-            self.workspace.dataset("model_data").save(rows, self.run.table_format)
+            save_model_table(self.workspace, rows, self.run.cohort, self.run.table_format)
 
     def _clean(self, dataset: str) -> None:
         strict, table_format = self.run.strict, self.run.table_format
@@ -148,7 +149,8 @@ def full_run(
     """From the raw sources to saved tables, evaluated models and new versions of the age reports.
 
     ``only`` restricts the run to stages (``processing``, ``modelling``, ``reporting``) or to single
-    steps, named after their dataset, model or report. What those need is read from ``output_dir``.
+    steps, named after their dataset, model or report. What those need is read from ``output_dir``;
+    a model table there that was built for another cohort than that of ``run`` is an error.
     Returns one row per step with the rows it saved or modelled and, for a model, its test AUC.
     """
     steps = steps_by_stage(run, only)
@@ -165,6 +167,8 @@ def full_run(
     for name in steps["processing"]:
         note("processing", name, workspace.dataset(name).read())
 
+    if steps["modelling"] or steps["reporting"]:
+        saved_cohort(workspace, run.cohort)
     if steps["modelling"]:
         model_rows = workspace.dataset("model_data").read()
         models = [model for model in run.models if model.name in steps["modelling"]]
@@ -178,6 +182,5 @@ def full_run(
         )
 
     for name in steps["reporting"]:
-        model_rows = workspace.dataset("model_data").read()
-        note("reporting", name, publish_report(workspace, name, model_rows, run.cohort.target))
+        note("reporting", name, publish_report(workspace, name))
     return stack(results)

@@ -23,6 +23,11 @@ CONTINUOUS_FEATURES = tuple(
 RISK_PICKS = ("lowest", "latest")
 
 
+def digest(settings: object) -> str:
+    """A short name that differs for different settings."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:8]
+
+
 @dataclass(frozen=True)
 class CohortSettings:
     """Who is modelled, on which day, and for which product.
@@ -58,6 +63,12 @@ class CohortSettings:
         if self.risk_pick not in RISK_PICKS:
             raise ValueError(f"risk_pick must be one of {RISK_PICKS}, not {self.risk_pick!r}")
 
+    @classmethod
+    def from_notes(cls, values: dict) -> "CohortSettings":
+        """Settings from the notes of a saved table, in which dates are text."""
+        dates = {name: date.fromisoformat(values[name]) for name in ("snapshot", "history_floor")}
+        return cls(**values | dates)
+
     @property
     def previous_snapshot(self) -> date:
         """The snapshot one outcome period earlier, whose labels are complete on this one."""
@@ -67,8 +78,7 @@ class CohortSettings:
     @property
     def rules_name(self) -> str:
         """A folder name that two settings share only if they differ in nothing but the snapshot."""
-        rules = repr(replace(self, snapshot=date.min)).encode()
-        return f"{self.target}-{hashlib.sha256(rules).hexdigest()[:8]}"
+        return f"{self.target}-{digest(replace(self, snapshot=date.min))}"
 
 
 @dataclass(frozen=True)

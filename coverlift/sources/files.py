@@ -1,6 +1,8 @@
-"""Looking at paths on whatever file system the session can reach. Nothing here deletes."""
+"""Paths and small notes on whatever file system the session can reach. Nothing here deletes."""
 
+import hashlib
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A name that changes when the path or, by its size and time, the file behind it does."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return hashlib.sha256(f"{path} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; one that exists is never replaced."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many paths in ``folder`` fit the glob ``pattern``."""
     return len(_glob(spark, folder, pattern))

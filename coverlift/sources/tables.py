@@ -6,7 +6,8 @@ in one step, a stopped job leaves the earlier table as it was, and a job may rea
 is replacing. Nothing is overwritten or deleted; `Versions.superseded` lists what may be cleared.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from coverlift.sources.scratch import scratch_folder
 
 VERSION_PATTERN = "v" + "[0-9]" * 6 + ".*"
 FINISHED_MARK = "_SUCCESS"
+NOTES = "_notes.json"
 
 # Per format, the options under which values survive a save and a load. CSV alone reads empty text as
 # null; no cleaned table holds any.
@@ -92,17 +94,27 @@ class Table:
         return self.versions.latest() is not None
 
     def save(
-        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        notes: Mapping | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the table's content, and return them as read back."""
+        """Make ``rows`` the table's content, and return them as read back.
+
+        ``notes`` say how they were made. They are written first, so no finished version lacks its own.
+        """
         require_types(self.path, rows.schema, self.schema)
         version = self.versions.next_name(file_format)
+        if notes:
+            files.write_note(self.spark, f"{self.path}/{version}/{NOTES}", json.dumps(notes, default=str))
         (
             rows.selectExpr(*self.schema.names)
             .write.format(file_format)
             .options(**FORMAT_OPTIONS[file_format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*partition_by)
+            .mode("append" if notes else "error")
             .save(f"{self.path}/{version}")
         )
         return self._load(f"{self.path}/{version}")
@@ -111,6 +123,13 @@ class Table:
         """The current content, or that of an earlier version by its name."""
         return self._load(self.versions.folder(version))
 
+    def notes(self) -> dict:
+        """What was noted with the current content."""
+        return json.loads(files.read_note(self.spark, f"{self.versions.folder()}/{NOTES}") or "{}")
+
+    def file_format(self) -> str:
+        return self.versions.folder().rsplit(".", 1)[1]
+
     def _load(self, folder: str) -> DataFrame:
         file_format = folder.rsplit(".", 1)[1]
         reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
