@@ -14,7 +14,7 @@ from coverlift.functions.risk import LIFE_RISK_CLASSES
 from coverlift.functions.text import position_in, slug
 from coverlift.lines import Line
 from coverlift.operators.clients import CLIENT_KEY
-from coverlift.operators.skew import Crowded, lookup, lookup_small
+from coverlift.operators.skew import Crowded, lookup, only_keys
 
 # The cleaned client columns that place a purchase, and those that describe its owner.
 PURCHASE_COLUMNS = ("major_product", "issue_date", "term_date")
@@ -49,7 +49,7 @@ def agreement_totals(policies: DataFrame, lines: Sequence[Line]) -> DataFrame:
 
 def only_agreements(rows: DataFrame, agreement_ids: DataFrame) -> DataFrame:
     """The rows of the given distinct agreements; found without a shuffle while those are few."""
-    return lookup_small(rows, agreement_ids, ["agreement_id"], "left_semi", "agreement_id")
+    return only_keys(rows, agreement_ids, "agreement_id")
 
 
 def ledger(

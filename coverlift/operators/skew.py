@@ -22,6 +22,7 @@ MAX_CROWDED_KEYS = 10_000
 # A crowded key is cut into this many pieces for each partition that it could fill.
 SALTS_PER_PARTITION = 16
 MAX_BROADCAST_ROWS = 500_000
+MAX_LISTED_KEYS = 1_000
 
 # The fingerprint of a crowded key -> the number of salts to spread it over.
 Crowded = Mapping[int, int]
@@ -103,3 +104,15 @@ def lookup_small(
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how, spread_by)
+
+
+def only_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+    """The rows that have one of the distinct values in the single column of ``keys``.
+
+    A few values become a filter that reaches the scan, so a table stored in their order is read in part.
+    """
+    (column,) = keys.columns
+    listed = keys.where(f"{column} IS NOT NULL").limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(column).isin([key for (key,) in listed]))
+    return lookup_small(rows, keys, [column], "left_semi", spread_by)

@@ -1,7 +1,9 @@
 """The Spark session, and running independent actions on it side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_PARALLEL_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -30,7 +33,12 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("coverlift")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Spark's 200 would swamp a single machine, above all with a stream's state stores.
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def in_parallel(
@@ -44,3 +52,16 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def in_tasks(function: Callable) -> Callable:
+    """Return ``function`` after making sure that Python workers on this machine can import the library.
+
+    Workers on other machines get the library through ``--py-files``.
+    """
+    environment = SparkSession.active().sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parents[1])
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    return function

@@ -33,6 +33,10 @@ class Sources:
             raise FileNotFoundError(f"source {name} not found: {delivered}")
         return landed.folder()
 
+    def is_landed(self, name: str) -> bool:
+        """Whether the table comes from an extract job, which lands it anew each time."""
+        return self.path(name) != self._delivered(name)
+
     def check(self, names: Iterable[str]) -> None:
         """Open several tables at once, so that a bad one stops a job before any work is done."""
         in_parallel(self.spark, self.__getitem__, [n for n in names if n not in self._opened])

@@ -13,7 +13,7 @@ from coverlift.operators.changes import IS_DELETE, newest_first
 from coverlift.operators.clients import CLIENT_KEY
 from coverlift.sources.raw import Sources
 from coverlift.sources.tables import Workspace
-from coverlift.streaming.feeds import append_all, catch_up, first_arrivals, follow_source
+from coverlift.streaming.feeds import append_all, catch_up, follow_source
 from coverlift.streaming.upserts import UpsertTable
 
 LATE_AFTER_HOURS = 24
@@ -61,7 +61,7 @@ def stream_daily_changes(
     )
     kinds = [F.count_if(kind).alias(kind) for kind in ("inserts", "lapses", "late_changes")]
     counts = (
-        first_arrivals(facts, ["change_id"])
+        facts.dropDuplicates(["change_id"])
         .groupBy("change_day", "line")
         .agg(F.count("*").alias("changes"), *kinds)
     )
@@ -84,7 +84,7 @@ def stream_reinstatements(
 
     def with_status(status: str, change_id: str, changed_at: str) -> DataFrame:
         chosen = changes.where(f"NOT {IS_DELETE} AND policy_status = '{status}'")
-        once = first_arrivals(chosen.select(*CLIENT_KEY, "change_id", "changed_at"), ["change_id"])
+        once = chosen.select(*CLIENT_KEY, "change_id", "changed_at").dropDuplicates(["change_id"])
         return once.withColumnsRenamed({"change_id": change_id, "changed_at": changed_at})
 
     # The period is part of the join key. A busy policy's changes are then spread over tasks, and a

@@ -20,7 +20,7 @@ from coverlift.operators.clients import (
 from coverlift.operators.frames import stack
 from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger, only_agreements
 from coverlift.operators.riders import readable_riders
-from coverlift.operators.skew import lookup_small
+from coverlift.operators.skew import only_keys
 from coverlift.plans.inputs import recognised_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
@@ -59,7 +59,7 @@ def stream_clean_riders(
     """Append each holding's rider code once, however often and in whatever spelling it returns."""
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     pairs = readable_riders(follow_source(sources, "riders", workspace))
-    return append_all(workspace, {"riders": first_arrivals(pairs, pairs.columns)})[0]
+    return append_all(workspace, {"riders": first_arrivals(pairs)})[0]
 
 
 def _judged(raw: DataFrame, line: Line) -> DataFrame:
@@ -110,7 +110,8 @@ def stream_eligible_cohort(
 
     A late row can displace one that was already counted, so running counts would not do. The job
     keeps the preferred row of every purchase, as far as its columns can decide line and dates, and
-    judges the owners of each batch anew.
+    judges the owners of each batch anew. Purchases and agreements are stored in the order of their
+    keys, so a small batch reads only the parts of them that it concerns.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     name = f"eligible_owners/{cohort.rules_name}/{cohort.snapshot}"
@@ -120,16 +121,19 @@ def stream_eligible_cohort(
         .where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
         .select(*CLIENT_KEY, *deciding)
     )
-    agreements = Workspace(spark).save("agreements", recognised_agreements(sources))
+    agreements = Workspace(spark).save("agreements", recognised_agreements(sources).orderBy("agreement_id"))
 
     folder = workspace.path(f"live/{name}")
-    clients = UpsertTable(spark, f"{folder}/clients", arriving.schema, CLIENT_KEY, preference(deciding))
+    by_owner = ("owner_ssn", "agreement_id")
+    clients = UpsertTable(
+        spark, f"{folder}/clients", arriving.schema, CLIENT_KEY, preference(deciding), sorted_by=by_owner
+    )
     eligible = UpsertTable(spark, f"{folder}/list", ELIGIBLE_OWNERS, ["owner_ssn"])
     is_eligible = owners.all_of(owners.eligibility_rules(cohort.target))
 
     def update(rows: DataFrame, batch: int) -> None:
         touched = clients.upsert(rows, batch).select("owner_ssn").distinct()
-        stored = lookup_small(clients.log(), touched, ["owner_ssn"], "left_semi", "agreement_id")
+        stored = only_keys(clients.log(), touched, "agreement_id")
         theirs = cut_lineage(clients.resolve(stored).select(*CLIENT_KEY, *PURCHASE_COLUMNS))
         purchases = ledger(theirs, only_agreements(agreements, theirs.select("agreement_id").distinct()))
         judged = owners.summarise(purchases, cohort).withColumnRenamed(cohort.target, "target")

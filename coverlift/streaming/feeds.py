@@ -1,7 +1,7 @@
 """Reading Parquet tables as streams, and running stream queries until they have caught up."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -45,25 +45,41 @@ def in_deliveries(rows: DataFrame) -> DataFrame:
     return rows.repartition(MIN_BATCHES * math.ceil(tasks / MIN_BATCHES))
 
 
+def take_in(table: DataFrame, location: str, inbox: str) -> None:
+    """Add to the ``inbox`` folder the rows of a whole table that it does not hold yet, repeats counted.
+
+    Whatever is visible in the inbox counts as delivered, so an intake that was stopped is completed
+    by the next. One that finished leaves a note, and the table at ``location`` is then not compared
+    again until it changes.
+    """
+    spark = table.sparkSession
+    note = f"{inbox}/_taken-{files.stamp(spark, location)}"
+    if files.exists(spark, note):
+        return
+    if files.count_matches(spark, inbox, DATA_FILES):
+        table = table.exceptAll(spark.read.schema(table.schema).parquet(inbox))
+    in_deliveries(table).write.mode("append").parquet(inbox)
+    files.write_note(spark, note)
+
+
 def follow_source(sources: Sources, name: str, workspace: Workspace) -> DataFrame:
     """A raw table as a stream with its declared schema.
 
-    A folder is followed where it lies. A table delivered as one file would be a single batch of any
-    size, so it is first cut into several files, once per workspace.
+    A folder that files are delivered to is followed where it lies. A single file and a landed extract
+    are replaced as a whole, so the stream follows an inbox that gets the rows that are new in them.
+    Rows that vanish from such a table have arrived all the same, and are not taken back.
     """
     folder = sources.path(name)
-    if not files.is_folder(sources.spark, folder):
-        inbox = workspace.table(f"inbox/{name}", RAW_TABLES[name])
-        if not inbox.exists():
-            inbox.save(in_deliveries(sources[name]))
-        folder = inbox.versions.folder()
+    if sources.is_landed(name) or not files.is_folder(sources.spark, folder):
+        location, folder = folder, workspace.path(f"inbox/{name}")
+        take_in(sources[name], location, folder)
     elif files.count_matches(sources.spark, folder, DATA_FILES):
         sources.check([name])
     return follow_folder(sources.spark, folder, RAW_TABLES[name])
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row once, however much later a copy arrives. Rows with equal ``keys`` must be copies.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each row once, however much later a copy arrives, for streams in which one row may be very common.
 
     Spark's own deduplication of a stream sends every copy to the task that remembers its key. So
     the copies that lie close together are first dropped where they are read.
@@ -74,7 +90,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(list(keys))
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates()
 
 
 @contextmanager
@@ -92,13 +108,9 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def catch_up(workspace: Workspace, writers: dict[str, DataStreamWriter]) -> None:
     """Run the named queries over everything that has arrived since they last ran in this workspace."""
-    settings, context = dict(STATE_STORE), workspace.spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition has state stores of its own; Spark's 200 would swamp a single machine.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     queries = []
     try:
-        with _defaults(workspace.spark, settings):
+        with _defaults(workspace.spark, STATE_STORE):
             for name, writer in writers.items():
                 progress = workspace.path(f"progress/{name}")
                 queries.append(writer.trigger(availableNow=True).start(checkpointLocation=progress))

@@ -6,18 +6,19 @@ from coverlift.learning.boosting import PropensityModel
 from coverlift.learning.splits import with_split
 from coverlift.plans.inputs import saved_model_table
 from coverlift.plans.modelling import fit_on_train
-from coverlift.settings import VERSION_2, ModelSettings
+from coverlift.settings import VERSION_2, ModelSettings, digest
 from coverlift.sources.schemas import MODEL_DATA
 from coverlift.sources.tables import Workspace
-from coverlift.streaming.feeds import append_all, follow_folder, in_deliveries
+from coverlift.streaming.feeds import append_all, follow_folder, take_in
 
 
-def score_arrivals(model: PropensityModel, folder: str, workspace: Workspace) -> DataFrame:
+def score_arrivals(
+    model: PropensityModel, folder: str, workspace: Workspace, name: str = "owner_scores"
+) -> DataFrame:
     """Append a score for each model-table row that has arrived in ``folder``; returns all scores."""
     arriving = follow_folder(workspace.spark, folder, MODEL_DATA)
     scored = model.score(with_split(arriving, model.settings.split))
-    scores = scored.select("owner_ssn", "target", "split", "score")
-    return append_all(workspace, {"owner_scores": scores})[0]
+    return append_all(workspace, {name: scored.select("owner_ssn", "target", "split", "score")})[0]
 
 
 def stream_score_owners(
@@ -28,16 +29,17 @@ def stream_score_owners(
 ) -> DataFrame:
     """Train and save a model, then score the model table's rows as a stream with the loaded copy.
 
-    A restart in the same ``output_dir`` loads that model rather than training another, so all
-    scores in the table are comparable, and scores only the files that it has not yet seen.
+    Model, progress and scores belong to one version of the model table and to the ``settings``. A
+    restart with both unchanged loads that model and scores only the files that it has not yet seen;
+    anything else starts afresh, so the scores in one table are always comparable and complete.
     """
     workspace = Workspace(spark, output_dir)
-    inbox = workspace.table("inbox/model_data", MODEL_DATA)
-    if not inbox.exists():
-        inbox.save(in_deliveries(saved_model_table(spark, source_dir, workspace.folder)))
+    rows = saved_model_table(spark, source_dir, workspace.folder)
+    versions = workspace.dataset("model_data").versions
+    name = f"owner_scores/{versions.latest().split('.')[0]}-{digest(settings)}"
 
-    path = workspace.path("models/owner_scores")
+    inbox, path = workspace.path(f"inbox/{name}"), workspace.path(f"models/{name}")
+    take_in(rows, versions.folder(), inbox)
     if not PropensityModel.is_saved(spark, path):
-        model, _ = fit_on_train(inbox.read(), settings)
-        model.save(spark, path)
-    return score_arrivals(PropensityModel.load(spark, path), inbox.versions.folder(), workspace)
+        fit_on_train(rows, settings)[0].save(spark, path)
+    return score_arrivals(PropensityModel.load(spark, path), inbox, workspace, name)

@@ -27,6 +27,7 @@ class UpsertTable:
     Attributes:
         preference: The order in which rows of one key win. After it, the later batch wins.
         compact_every: The number of batches after which the whole table is saved again.
+        sorted_by: The order in which rows are stored, so that a filter on it reads only a part.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class UpsertTable:
     keys: Sequence[str]
     preference: Sequence[Column] = ()
     compact_every: int = 100
+    sorted_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch: int, delete_where: str = "false") -> DataFrame:
         """Insert, replace or delete the keys of ``rows``, and return those of them that were saved.
@@ -48,6 +50,8 @@ class UpsertTable:
             kind, saved = "changes", self._winners(changes)
         else:
             kind, saved = "whole", self._winners(stack([self.log(), changes])).where("NOT _deleted")
+        if self.sorted_by:
+            saved = saved.orderBy(*self.sorted_by)
         table = Table(self.spark, f"{self.path}/{batch:012d}-{kind}", self._stored_schema)
         return table.save(saved).where(f"_batch = {batch}").selectExpr(*self.schema.names)
 

@@ -11,11 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coverlift.operators.frames import summary_table
+from coverlift.operators.skew import only_keys
+from coverlift.plans.extracts import sql_file_extract
 from coverlift.sources.schemas import declare
 from coverlift.streaming import changes, cleaning
 from coverlift.streaming.feeds import MIN_BATCHES
 from coverlift.streaming.upserts import UpsertTable
-from tests.building import arrow_table, read_sources
+from tests.building import arrow_table, read_sources, write_sources
 from tests.comparing import assert_as_defined
 
 STREAMED_TABLES = {
@@ -52,6 +54,34 @@ def test_a_restarted_stream_takes_up_late_and_repeated_rows(spark, rough_dir, tm
         assert_as_defined(job(spark, str(source), output), job.__name__, str(source))
 
 
+@pytest.mark.parametrize(
+    "job", [cleaning.stream_clean_riders, cleaning.stream_life_validation, changes.stream_policy_upsert]
+)
+def test_a_restarted_stream_takes_up_what_was_added_to_a_single_file(spark, rough_dir, tmp_path, job):
+    tables = {name: rows for name, rows in read_sources(rough_dir).items() if name in STREAMED_TABLES[job]}
+    for step in (2, 1):
+        source = write_sources(tmp_path / "source", **{name: rows[::step] for name, rows in tables.items()})
+        assert_as_defined(job(spark, source, str(tmp_path / "output")), job.__name__, source)
+
+
+def test_a_second_extract_adds_its_new_rows_and_doubles_none(spark, tiny_dir, tmp_path):
+    earlier = write_sources(tmp_path / "earlier", **{name: rows[::2] for name, rows in read_sources(tiny_dir).items()})
+    for warehouse in (earlier, tiny_dir):
+        sql_file_extract(spark, warehouse, str(tmp_path))
+        result = cleaning.stream_life_validation(spark, f"{tmp_path}/raw", str(tmp_path))
+        assert_as_defined(result, "stream_life_validation", warehouse)
+
+
+def test_a_few_keys_read_only_part_of_a_sorted_table(spark, tmp_path, as_if_large):
+    rows = spark.range(80_000).selectExpr("xxhash64(id) AS key")
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"], sorted_by=["key"])
+    table.upsert(rows, 0)
+    wanted = only_keys(table.log(), rows.limit(2), "key")
+    assert len(wanted.collect()) == 2
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 30_000
+
+
 @pytest.mark.parametrize("job", [cleaning.stream_eligible_cohort, changes.stream_daily_changes])
 def test_a_batch_saved_just_before_a_crash_is_not_doubled(spark, tiny_dir, tmp_path, monkeypatch, job):
     upsert = UpsertTable.upsert
