@@ -16,10 +16,9 @@ def newest_first() -> list[Column]:
     return [F.desc("changed_at"), F.desc("change_id")]
 
 
-def last_changes(feed: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The last change of each agreement and owner in either table; ``in_feed`` says if the feed has it."""
-    changes = stack([feed.withColumn("in_feed", F.lit(True)), earlier.withColumn("in_feed", F.lit(False))])
-    return first_per_key(changes, CLIENT_KEY, [*newest_first(), F.desc("in_feed")])
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each agreement and owner, with the ``feed_no`` that first brought it."""
+    return first_per_key(changes, CLIENT_KEY, [*newest_first(), F.asc("feed_no")])
 
 
 def merge_changes(clients: DataFrame, changes: DataFrame, zipincome: DataFrame) -> DataFrame:

@@ -2,37 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coverlift.lines import MODELLED_LINES
 from coverlift.operators.changes import last_changes, merge_changes, status_periods
 from coverlift.operators.frames import stack
+from coverlift.operators.identities import master_keys
 from coverlift.operators.ledger import ledger
 from coverlift.operators.owners import model_table
-from coverlift.operators.skew import lookup_small
+from coverlift.operators.skew import only_keys
 from coverlift.plans.cleaning import publish_clients
-from coverlift.plans.inputs import recognised_agreements
+from coverlift.plans.inputs import recognised_agreements, save_model_table, saved_cohort
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.schemas import POLICY_CHANGES, RAW_TABLES
+from coverlift.sources.schemas import CLIENT, POLICY_CHANGES, RAW_TABLES, declare
 from coverlift.sources.scratch import cut_lineage
-from coverlift.sources.tables import Workspace, dataset_path
+from coverlift.sources.tables import Table, Workspace, dataset_path
 
-# The last change seen for each key, deletes included. It keeps a straggler in a later feed from
-# undoing a newer change.
-LAST_CHANGES = "primary/last_changes"
+MERGED_CLIENT = StructType([*CLIENT, *declare("last_change_id bigint")])
+RECORDED_CHANGES = StructType([*POLICY_CHANGES, *declare("feed_no int")])
 
 
-def _saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
+class ChangeRecord:
+    """The last change seen for each key, deletes included, with the number of the feed that brought it.
+
+    It keeps a straggler in a later feed from undoing a newer change. Each table that follows the feeds
+    notes the last ``feed_no`` that it reflects, so one that a stopped job left behind catches up.
+    """
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._table = workspace.table("primary/last_changes", RECORDED_CHANGES)
+        self.feed_no = self._table.notes().get("feed_no", 0) if self._table.exists() else 0
+
+    def add(self, feed: DataFrame) -> None:
+        self.feed_no += 1
+        earlier = [self._table.read()] if self._table.exists() else []
+        changes = stack([feed.withColumn("feed_no", F.lit(self.feed_no)), *earlier])
+        self._table.save(last_changes(changes), notes={"feed_no": self.feed_no})
+
+    def missing_from(self, table: Table) -> DataFrame:
+        """The recorded changes that the table does not reflect yet."""
+        return self._table.read().where(F.col("feed_no") > table.notes().get("feed_no", 0))
+
+
+def saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
+    """The workspace's client table, built first if there is none."""
     table = workspace.dataset("client")
     return table.read() if table.exists() else publish_clients(sources, workspace)
 
 
-def _merge_into_clients(clients: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
-    feed = sources["policy_changes"]
-    seen = workspace.table(LAST_CHANGES, POLICY_CHANGES)
-    last = workspace.save(LAST_CHANGES, last_changes(feed, seen.read() if seen.exists() else feed.limit(0)))
-    merged = merge_changes(clients, last.where("in_feed"), sources["zipincome"])
-    return workspace.save(dataset_path("client"), merged)
+def merge_feed(feed: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
+    """Record the feed, and bring the client table up to date in the format that it has."""
+    clients = saved_clients(sources, workspace)
+    table, record = workspace.table(dataset_path("client"), MERGED_CLIENT), ChangeRecord(workspace)
+    if "feed_no" in table.notes():
+        clients = table.read()
+    record.add(feed)
+    merged = merge_changes(clients, record.missing_from(table), sources["zipincome"])
+    return table.save(merged, table.file_format(), notes={"feed_no": record.feed_no})
 
 
 def merge_policy_changes(
@@ -41,44 +68,50 @@ def merge_policy_changes(
     """Merge the feed's inserts, updates and deletes into the saved client table.
 
     Only the last change of each agreement and owner counts, also across successive feeds, and
-    ``last_change_id`` names it in the rows that this feed set. The merged rows become the table in one
-    step, and merging the same feed again changes nothing. If ``output_dir`` has no client table yet, it
-    is built first.
+    ``last_change_id`` names it. The merged rows become the table in one step, and merging the same feed
+    again changes nothing. If ``output_dir`` has no client table yet, it is built first.
     """
-    sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
-    return _merge_into_clients(_saved_clients(sources, workspace), sources, workspace)
+    sources = Sources(spark, source_dir)
+    return merge_feed(sources["policy_changes"], sources, Workspace(spark, output_dir))
 
 
 def refresh_model_data(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cohort: CohortSettings = DEFAULT_COHORT,
+    cohort: CohortSettings | None = None,
 ) -> DataFrame:
     """Apply the feed to the saved model table, recomputing only the owners that it names.
 
-    Their rows are added, replaced or removed and marked ``touched``; all others are kept as saved.
-    The client table is merged along the way, so that the next feed starts from it. Tables missing
-    from ``output_dir`` are built first; ``cohort`` must be what the model table was built with.
+    Their rows are added, replaced or removed and marked ``touched``. All others are kept as saved,
+    unless an earlier feed changed them and never reached this table. The client table is merged along
+    the way. Tables missing from ``output_dir`` are built first; a saved model table is refreshed by its
+    own settings, and asking for another ``cohort`` is an error.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     sources.check(RAW_TABLES)
-    clients = _saved_clients(sources, workspace)
     table, planning = workspace.dataset("model_data"), sources["fp_client"]
     agreements = None
-    if not table.exists():
+    if table.exists():
+        cohort = saved_cohort(workspace, cohort)
+    else:
+        cohort = cohort or DEFAULT_COHORT
         agreements = cut_lineage(recognised_agreements(sources, MODELLED_LINES))
-        table.save(model_table(ledger(clients, agreements), planning, cohort))
-
-    touched = sources["policy_changes"].select("owner_ssn").distinct()
-    merged = _merge_into_clients(clients, sources, workspace)
-    theirs = cut_lineage(lookup_small(merged, touched, ["owner_ssn"], "left_semi", "agreement_id"))
+        purchases = ledger(saved_clients(sources, workspace), agreements)
+        save_model_table(workspace, model_table(purchases, planning, cohort), cohort)
+
+    merged = merge_feed(sources["policy_changes"], sources, workspace)
+    record = ChangeRecord(workspace)
+    named = sources["policy_changes"].selectExpr("owner_ssn", "true AS touched")
+    stale = stack([named, record.missing_from(table).selectExpr("owner_ssn", "false AS touched")])
+    stale = cut_lineage(stale.groupBy("owner_ssn").agg(F.max("touched").alias("touched")))
+    theirs = cut_lineage(only_keys(merged, stale.select("owner_ssn"), "agreement_id"))
     if agreements is None:
         agreements = recognised_agreements(sources, MODELLED_LINES, theirs.select("agreement_id").distinct())
-    redone = model_table(ledger(theirs, agreements), planning, cohort)
-    kept = table.read().join(touched, "owner_ssn", "left_anti")
-    refreshed = stack(rows.withColumn("touched", F.lit(rows is redone)) for rows in (kept, redone))
-    return workspace.save(dataset_path("model_data"), refreshed)
+    redone = model_table(ledger(theirs, agreements), planning, cohort).join(stale, "owner_ssn")
+    kept = table.read().join(stale, "owner_ssn", "left_anti").withColumn("touched", F.lit(False))
+    refreshed = stack([kept, redone])
+    return save_model_table(workspace, refreshed, cohort, table.file_format(), feed_no=record.feed_no)
 
 
 def policy_status_history(
@@ -91,3 +124,17 @@ def policy_status_history(
     """
     periods = status_periods(Sources(spark, source_dir)["policy_changes"])
     return Workspace(spark, output_dir).save("primary/policy_status_history", periods)
+
+
+def repair_owner_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the table that maps every raw pair of person number and owner key to one master key.
+
+    A missing key loses a customer's purchase, and a wrong one splits them in two. Keys and numbers that
+    rows tie together, through any chain, are one customer; being insured ties nothing. ``action`` says
+    whether the key is ``kept``, ``replaced``, ``filled`` in, or ``unresolved`` for want of any.
+    """
+    sources = Sources(spark, source_dir)
+    action = """CASE WHEN master_ssn IS NULL THEN 'unresolved' WHEN owner_ssn IS NULL THEN 'filled'
+                     WHEN owner_ssn = master_ssn THEN 'kept' ELSE 'replaced' END AS action"""
+    keys = master_keys(sources["demographics"], sources["fp_client"]).selectExpr("*", action)
+    return Workspace(spark, output_dir).save("primary/owner_keys", keys)

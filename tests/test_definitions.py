@@ -61,6 +61,7 @@ FROM_SOURCES = [
     model_tables.model_data_backfill,
     maintenance.merge_policy_changes,
     maintenance.policy_status_history,
+    maintenance.repair_owner_keys,
     portfolio.cross_sell_matrix,
     portfolio.next_purchase_paths,
     portfolio.inforce_by_month,

@@ -10,13 +10,14 @@ import pytest
 from coverlift.__main__ import main
 from coverlift.lines import ALL_LINES
 from coverlift.operators.guards import CODES_NAMED, GuardError
-from coverlift.plans import cleaning, codes, maintenance, runs
-from coverlift.plans.model_tables import model_data_backfill
+from coverlift.plans import cleaning, codes, maintenance, reports, runs
+from coverlift.plans.inputs import CohortMismatch
+from coverlift.plans.model_tables import model_data, model_data_backfill
 from coverlift.settings import DEFAULT_COHORT, DEFAULT_MODELS, DEFAULT_RUN, CohortSettings, RunSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import DATASETS
 from coverlift.sources.tables import Workspace
-from tests.building import write_sources
+from tests.building import read_sources, write_sources
 from tests.comparing import assert_as_defined, assert_same
 
 SHORT_RUN = RunSettings(models=tuple(replace(model, rounds=3) for model in DEFAULT_MODELS))
@@ -131,6 +132,23 @@ def test_a_refused_line_keeps_its_earlier_table(spark, unknown_codes_dir, tmp_pa
     assert_as_defined(result, "guarded_publish", unknown_codes_dir)
     assert Workspace(spark, output).dataset("termdata").read().count() == 1
     assert "term: unknown_risk: 'X0' (2)" in caplog.text
+    findings = f"{output}/findings/term_unknown_risk/v000002.parquet"
+    assert findings in caplog.text
+    assert dict(spark.read.parquet(findings).collect()) == {f"X{number}": 2 for number in range(CODES_NAMED + 5)}
+
+
+def test_a_saved_model_table_is_bound_to_its_cohort(spark, tiny_dir, tmp_path):
+    output, term = str(tmp_path), CohortSettings(target="term")
+    model_data(spark, tiny_dir, output)
+    for job in (reports.age_box_report, reports.age_by_target, maintenance.refresh_model_data):
+        with pytest.raises(CohortMismatch, match="target dis_inc, not term"):
+            job(spark, tiny_dir, output, term)
+    with pytest.raises(CohortMismatch, match="snapshot 2022-01-01, not 2021-01-01"):
+        runs.full_run(spark, tiny_dir, output, RunSettings(CohortSettings(date(2021, 1, 1))), ["reporting"])
+    assert finished_versions(tmp_path) == {"features/model_data/v000001.parquet"}
+
+    model_data(spark, tiny_dir, output, term)
+    assert all(row.label.endswith("TERM") for row in reports.age_box_report(spark, tiny_dir, output).collect())
 
 
 def test_a_backfill_builds_only_missing_and_named_dates(spark, tiny_dir, tmp_path):
@@ -165,6 +183,28 @@ def test_a_straggler_in_a_later_feed_undoes_nothing(spark, tmp_path):
         folder = write_sources(tmp_path / f"feed{number}", policy_changes=feed)
         merged = maintenance.merge_policy_changes(spark, folder, str(tmp_path / "output"))
     assert dict(merged.select("agreement_id", "policy_status").collect()) == {1: "LP", 3: "SU"}
+    assert dict(merged.select("agreement_id", "last_change_id").collect()) == {1: 5, 3: 9}
+
+
+@pytest.mark.parametrize("stopped_in", ["merge_changes", "save_model_table"])
+def test_a_stop_between_two_saves_is_made_good_by_the_next_feed(spark, tiny_dir, tmp_path, monkeypatch, stopped_in):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    tables, output = read_sources(tiny_dir), str(tmp_path / "output")
+    feeds = [tables["policy_changes"], tables["policy_changes"][:1]]
+    first, second = (write_sources(tmp_path / str(len(feed)), **tables | {"policy_changes": feed}) for feed in feeds)
+    cleaning.client_csv_reload(spark, tiny_dir, output)
+    model_data(spark, tiny_dir, output)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(maintenance, stopped_in, stop)
+        maintenance.refresh_model_data(spark, first, output)
+
+    refreshed = maintenance.refresh_model_data(spark, second, output)
+    assert_same(refreshed.drop("touched"), maintenance.refresh_model_data(spark, tiny_dir).drop("touched"))
+    clients = Workspace(spark, output).table("primary/client", maintenance.MERGED_CLIENT)
+    assert clients.file_format() == "csv"
+    assert_as_defined(clients.read(), "merge_policy_changes", tiny_dir)
 
 
 def test_a_refresh_equals_a_rebuild_from_the_merged_clients(spark, rough_dir, rough_output, tmp_path):
