@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
@@ -27,8 +28,8 @@ SMALLEST_PROBABILITY = 1e-15
 class PropensityModel:
     """A fitted model with its feature encoding and settings.
 
-    Training rows that lack a class, or are too few for a single split, teach nothing. Such a model
-    has no ``trees`` and gives everyone the ``buyer_share`` of those rows.
+    Training rows that lack a class teach nothing. Such a model has no ``trees`` and gives
+    everyone the ``buyer_share`` of those rows.
     """
 
     settings: ModelSettings
@@ -80,33 +81,44 @@ class PropensityModel:
         return cls(settings, PipelineModel(stages), trees, note["buyer_share"])
 
 
-def fit_model(train: DataFrame, settings: ModelSettings) -> PropensityModel:
-    """Fit the encoding and the trees on the labelled ``train`` rows, and on nothing else.
+class TrainingSet:
+    """Labelled rows, counted, encoded and laid out once for any number of fits on the same features."""
+
+    def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
+        self.row_count, buyers = train.agg(F.count("*"), F.expr("count_if(target = 1)")).first()
+        self.buyer_share = buyers / self.row_count if self.row_count else 0.0
+        self.encoder = fit_encoder(train, features)
+        self.examples = None
+        if 0 < buyers < self.row_count:
+            encoded = self.encoder.transform(train)
+            self.examples = laid_out_for_fitting(encoded, self.row_count, "target", VECTOR)
+
+    def fit(self, settings: ModelSettings) -> PropensityModel:
+        """Fit the trees, however few rows of either class there are.
+
+        MLlib limits leaves by their rows and splits by their drop in variance, whereas the settings
+        weigh each row by p(1 - p). For leaves that is taken at its largest, a quarter. For the split
+        gain p is the buyer share, which is exact at the root and more lenient further down.
+        """
+        share = self.buyer_share
+        if self.examples is None:
+            return PropensityModel(settings, self.encoder, None, share)
+        learner = GBTClassifier(
+            featuresCol=VECTOR,
+            labelCol="target",
+            lossType="logistic",
+            maxIter=settings.rounds,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=max(1, math.ceil(4 * settings.min_child_weight)),
+            # The trees are fitted to 4 * (target - p), which scales variances by 16.
+            minInfoGain=16 * share * (1 - share) * settings.min_split_gain / self.row_count,
+            seed=settings.seed,
+        )
+        return PropensityModel(settings, self.encoder, learner.fit(self.examples), share)
 
-    MLlib limits leaves by their rows and splits by their drop in variance, whereas the settings
-    weigh each row by p(1 - p). They are converted with p at the buyer share. For the split gain
-    that is exact at the root and more lenient further down.
-    """
-    row_count, buyers = train.agg(F.count("*"), F.expr("count_if(target = 1)")).first()
-    share = buyers / row_count if row_count else 0.0
-    encoder = fit_encoder(train, settings.features)
-
-    row_weight = share * (1 - share)
-    if row_count * row_weight <= 2 * settings.min_child_weight:
-        return PropensityModel(settings, encoder, None, share)
-
-    learner = GBTClassifier(
-        featuresCol=VECTOR,
-        labelCol="target",
-        lossType="logistic",
-        maxIter=settings.rounds,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=max(1, math.ceil(settings.min_child_weight / row_weight)),
-        # The trees are fitted to 4 * (target - p), which scales variances by 16.
-        minInfoGain=16 * row_weight * settings.min_split_gain / row_count,
-        seed=settings.seed,
-    )
-    examples = laid_out_for_fitting(encoder.transform(train), row_count, "target", VECTOR)
-    return PropensityModel(settings, encoder, learner.fit(examples), share)
+
+def fit_model(train: DataFrame, settings: ModelSettings) -> PropensityModel:
+    """Fit the encoding and the trees on the labelled ``train`` rows, and on nothing else."""
+    return TrainingSet(train, settings.features).fit(settings)

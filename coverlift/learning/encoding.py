@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 VECTOR = "features"
 
-# Stands for a missing number. It lies below any real one, so a single split can set it apart.
+# Stands for a missing number. It lies below any usual one, so its own position mostly sets it apart.
 MISSING = -1e30
 
 
@@ -18,24 +18,30 @@ def _finite(column: str) -> str:
     return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"
 
 
+def position_features(features: Sequence[str], rows: DataFrame) -> list[int]:
+    """For each position of the vector, the number of the feature that it encodes."""
+    types = dict(rows.dtypes)
+    return [*range(len(features)), *(place for place, name in enumerate(features) if types[name] != "string")]
+
+
 def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Learn from the training rows how to build a vector with one position per feature, in order.
+    """Learn from the training rows how to build a vector: a position per feature, then a flag per number.
 
-    A number is kept as it is, or becomes `MISSING` if it is null or not finite. A text becomes an
-    index, marked as an unordered category; null and categories unseen in training share one of their
-    own.
+    A number is kept as it is. If it is null or not finite, it becomes `MISSING` and its flag is 1. A
+    text becomes an index, marked as an unordered category; null and categories unseen in training share
+    one of their own.
     """
-    types = dict(train.dtypes)
     slots = {name: f"{name}__encoded" for name in features}
-    texts = [name for name in features if types[name] == "string"]
-    numbers = [
-        f"coalesce({_finite(name)}, {MISSING}D) AS {slots[name]}" for name in slots if name not in texts
-    ]
-    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers])} FROM __THIS__")]
+    numeric = [features[place] for place in position_features(features, train)[len(features) :]]
+    texts = [name for name in features if name not in numeric]
+    numbers = [f"coalesce({_finite(name)}, {MISSING}D) AS {slots[name]}" for name in numeric]
+    flags = [f"double({_finite(name)} IS NULL) AS {name}__missing" for name in numeric]
+    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers, *flags])} FROM __THIS__")]
     if texts:
         options = {"handleInvalid": "keep", "stringOrderType": "alphabetAsc"}
         stages.append(StringIndexer(inputCols=texts, outputCols=[slots[name] for name in texts], **options))
-    stages.append(VectorAssembler(inputCols=list(slots.values()), outputCol=VECTOR))
+    positions = [*slots.values(), *(f"{name}__missing" for name in numeric)]
+    stages.append(VectorAssembler(inputCols=positions, outputCol=VECTOR))
     return Pipeline(stages=stages).fit(train)
 
 

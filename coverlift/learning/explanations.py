@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.learning.boosting import PropensityModel
-from coverlift.learning.encoding import VECTOR
+from coverlift.learning.encoding import VECTOR, position_features
 from coverlift.learning.metrics import auc_by
 from coverlift.learning.splits import lot
-from coverlift.operators.ordering import ordered
+from coverlift.operators.ordering import ranked
 from coverlift.sources.scratch import scratch_folder
 
 UNSHUFFLED = ""
@@ -27,7 +27,7 @@ def shuffled_aucs(model: PropensityModel, rows: DataFrame, seed: int) -> DataFra
     """
     features = model.settings.features
     drawn = rows.select("owner_ssn", "target", *features, lot(seed, "shuffle").alias("_lot"))
-    seated = ordered(drawn, [], ["_lot", "owner_ssn"]).with_rank("_seat", "_seats").rows()
+    seated = ranked(drawn, ["_lot", "owner_ssn"], "_seat", "_seats")
     neighbours = seated.select(
         F.expr("_seat % _seats + 1 AS _seat"), F.struct(*features).alias("_neighbour")
     )
@@ -73,8 +73,11 @@ def shapley_table(shares: np.ndarray) -> np.ndarray:
     return (passed - shares) * others
 
 
-def _leaf_rules(spark: SparkSession, model: PropensityModel) -> list[tuple]:
-    """Per leaf: the tests on its path by feature, and the log-odds credited to those features."""
+def _leaf_rules(spark: SparkSession, model: PropensityModel, feature_at: list[int]) -> list[tuple]:
+    """Per leaf: the tests on its path by feature, and the log-odds credited to those features.
+
+    A test of a number's missing flag counts as a test of that number.
+    """
     if model.trees is None:
         return []
     # The saved form is MLlib's only full account of the nodes. Its size is fixed by the settings.
@@ -90,8 +93,8 @@ def _leaf_rules(spark: SparkSession, model: PropensityModel) -> list[tuple]:
             tests, shares = defaultdict(list), defaultdict(lambda: 1.0)
             for split, went_left, share in path:
                 test = (split.numCategories >= 0, split.leftCategoriesOrThreshold, went_left)
-                tests[split.featureIndex].append(test)
-                shares[split.featureIndex] *= share
+                tests[feature_at[split.featureIndex]].append((split.featureIndex, *test))
+                shares[feature_at[split.featureIndex]] *= share
             if tests:
                 # A tree's weighted output is half the log-odds.
                 credit = 2 * weight * value * shapley_table(np.array(list(shares.values())))
@@ -107,8 +110,9 @@ def _contributions(rules: list[tuple], vector: Column) -> Column:
         for tests, credit in rules:
             pattern = 0
             for bit, feature in enumerate(tests):
-                values, passed = columns[feature], True
-                for is_category, split_at, went_left in tests[feature]:
+                passed = True
+                for position, is_category, split_at, went_left in tests[feature]:
+                    values = columns[position]
                     left = np.isin(values, split_at) if is_category else values <= split_at[0]
                     passed = passed & (left == went_left)
                 pattern = pattern + (passed << bit)
@@ -126,7 +130,7 @@ def reasons(model: PropensityModel, rows: DataFrame) -> DataFrame:
     contributions add up to the distance from ``base_score``, the same for all, to their ``score``.
     """
     features = model.settings.features
-    rules = _leaf_rules(rows.sparkSession, model)
+    rules = _leaf_rules(rows.sparkSession, model, position_features(features, rows))
     scored = model.score(rows, keep_vector=True)
     credited = scored.withColumn("credits", _contributions(rules, F.col(VECTOR)))
     entries = ", ".join(

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.operators.ordering import Ordered, distribution, ordered
+from coverlift.operators.ordering import distribution, ranked
+from coverlift.sources.scratch import cut_lineage
 
 
 def _class_counts(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
@@ -49,23 +50,26 @@ def roc_points(rows: DataFrame, score: str = "score") -> DataFrame:
     )
 
 
-def best_first(scored: DataFrame) -> Ordered:
+def best_first(scored: DataFrame) -> DataFrame:
     """Owners by falling score, ties by key, with their ``place`` among ``all_owners``."""
-    descending = scored.withColumn("_descending", -F.col("score"))
-    return ordered(descending, [], ["_descending", "owner_ssn"]).with_rank("place", "all_owners")
+    # Without the checkpoint, finding the borders of the slices would run the model a second time.
+    descending = cut_lineage(scored).withColumn("_descending", -F.col("score"))
+    return ranked(descending, ["_descending", "owner_ssn"], "place", "all_owners").drop("_descending")
 
 
 def lift_table(scored: DataFrame) -> DataFrame:
     """For each tenth of the owners by falling score: its buyers, and how it compares with all."""
-    ranked = best_first(scored.select("owner_ssn", "target", "score")).with_running_totals("target")
     figures = [
         "count(*) AS owners",
         "sum(target) AS buyers",
         # Held within the decile's own range, so that rounding cannot make equal scores rise.
         "least(greatest(avg(score), min(score)), max(score)) AS mean_score",
         "avg(target) AS buyer_rate",
-        "try_divide(avg(target), max(target_total) / max(all_owners)) AS lift",
-        "try_divide(max(target_through), max(target_total)) AS captured",
     ]
     decile = F.expr("int(10 * (place - 1) DIV all_owners) + 1").alias("decile")
-    return ranked.rows().groupBy(decile).agg(*map(F.expr, figures))
+    deciles = best_first(scored.select("owner_ssn", "target", "score")).groupBy(decile)
+    return deciles.agg(*map(F.expr, figures)).selectExpr(
+        "*",
+        "try_divide(buyer_rate, sum(buyers) OVER () / sum(owners) OVER ()) AS lift",
+        "try_divide(sum(buyers) OVER (ORDER BY decile), sum(buyers) OVER ()) AS captured",
+    )

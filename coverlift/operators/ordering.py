@@ -45,13 +45,6 @@ class Ordered:
         totals = {f"{w}_through": F.col(f"{w}_through") + F.sum(w).over(so_far) for w in weights}
         return replace(self, sliced=self.sliced.join(offsets, [GROUP, SLICE]).withColumns(totals))
 
-    def with_rank(self, rank: str, group_size: str) -> "Ordered":
-        """Add each row's place in its group, from 1, and the number of rows in the group."""
-        counted = replace(self, sliced=self.sliced.withColumn("_one", F.lit(1)))
-        ranked = counted.with_running_totals("_one").sliced.drop("_one")
-        names = {"_one_through": rank, "_one_total": group_size}
-        return replace(self, sliced=ranked.withColumnsRenamed(names))
-
     def with_previous(self, name: str, *columns: str) -> "Ordered":
         """Add a struct of the preceding row's ``columns``; null for the first row of a group."""
         return self._with_neighbour(name, columns, F.lag, F.max_by)
@@ -91,6 +84,23 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered
     return Ordered(cut_lineage(sliced), tuple(order))
 
 
+def ranked(rows: DataFrame, order: Sequence[str], rank: str, size: str) -> DataFrame:
+    """Add each row's place among all rows, from 1, and their number, with a single shuffle.
+
+    Rows are numbered within their sorted slice before the checkpoint. What remains is to add the sizes
+    of the slices before, one broadcast row per slice.
+    """
+    in_slices = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {SLICE: F.spark_partition_id(), rank: F.monotonically_increasing_id()}
+    numbered = cut_lineage(in_slices.withColumns(numbers))
+    slices = numbered.groupBy(SLICE).agg(F.count("*").alias("_rows"), F.max(rank).alias("_last"))
+    shifts = slices.selectExpr(
+        SLICE, f"sum(_rows) OVER (ORDER BY {SLICE}) - _last AS _shift", f"sum(_rows) OVER () AS {size}"
+    )
+    shifted = numbered.join(F.broadcast(shifts), SLICE).withColumn(rank, F.col(rank) + F.col("_shift"))
+    return shifted.drop(SLICE, "_shift")
+
+
 def distribution(
     rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, Column]
 ) -> DataFrame:

@@ -56,13 +56,13 @@ def box_stats(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     reach = f"{WHISKER_REACH}D * (q3 - q1)"
     inside = f"cents BETWEEN q1 - {reach} AND q3 + {reach}"
     figures = [
-        "count(*) AS owners",
+        "sum(owners) AS owners",
         *(f"max({name}) / 100 AS {name}" for name in QUARTILES),
         f"min(if({inside}, cents, NULL)) / 100 AS lower_whisker",
         f"max(if({inside}, cents, NULL)) / 100 AS upper_whisker",
-        f"count_if(NOT {inside}) AS outliers",
+        f"sum(if({inside}, 0, owners)) AS outliers",
     ]
-    return lookup_small(cents, boxes, keys, "inner", "cents").groupBy(*keys).agg(*map(F.expr, figures))
+    return lookup_small(counts, boxes, keys, "inner", "cents").groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def stability_index(base: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

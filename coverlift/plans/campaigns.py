@@ -1,25 +1,34 @@
 """Jobs that put the models to work: scores, their reasons, lead lists, offers and segments."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coverlift.learning.amounts import with_estimate
 from coverlift.learning.boosting import fit_model
+from coverlift.learning.encoding import standard_scores
 from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import best_first
 from coverlift.learning.segments import with_segment
-from coverlift.lines import MAJOR_PRODUCTS
+from coverlift.lines import DISABILITY, MAJOR_PRODUCTS
+from coverlift.operators.clients import preferred_rows
 from coverlift.operators.frames import stack
-from coverlift.operators.skew import crowded_keys, lookup
-from coverlift.plans.inputs import saved_model_table
+from coverlift.operators.identities import households
+from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger
+from coverlift.operators.neighbours import nearest_neighbours
+from coverlift.operators.owners import on_timeline
+from coverlift.operators.policies import policy_rows
+from coverlift.plans.inputs import crowded_agreements, saved_cohort, saved_model_table
 from coverlift.plans.model_tables import fresh_snapshot_tables, model_data_all_targets
-from coverlift.plans.modelling import fit_on_train, publish_model
-from coverlift.plans.portfolio import linked_person_groups
+from coverlift.plans.modelling import TRAIN, fit_on_train, publish_model
 from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_COHORT, VERSION_1, VERSION_2, CohortSettings, ModelSettings
 from coverlift.sources.raw import Sources
+from coverlift.sources.scratch import cut_lineage
 from coverlift.sources.tables import Workspace
 
 CAMPAIGN_DATE = date(2024, 1, 1)
@@ -52,6 +61,15 @@ def score_reasons(
     return reasons(model, rows)
 
 
+def _scored_prospects(
+    workspace: Workspace, source_dir: str, campaign_date: date, settings: ModelSettings, cohort: CohortSettings
+) -> DataFrame:
+    dates = [cohort.snapshot, campaign_date]
+    labelled, prospects = fresh_snapshot_tables(workspace.spark, source_dir, dates, cohort)
+    model = publish_model(fit_model(labelled, settings), workspace)
+    return model.score(prospects).select("owner_ssn", "age", "score")
+
+
 def campaign_leads(
     spark: SparkSession,
     source_dir: str,
@@ -67,10 +85,7 @@ def campaign_leads(
     and the loaded copy does the scoring. One owner in ``one_in`` is selected, rounded up.
     """
     workspace = Workspace(spark, output_dir)
-    dates = [cohort.snapshot, campaign_date]
-    labelled, prospects = fresh_snapshot_tables(spark, source_dir, dates, cohort)
-    model = publish_model(fit_model(labelled, settings), workspace)
-    ranked = best_first(model.score(prospects).select("owner_ssn", "age", "score")).rows()
+    ranked = best_first(_scored_prospects(workspace, source_dir, campaign_date, settings, cohort))
     leads = ranked.selectExpr(
         "owner_ssn",
         "age",
@@ -82,33 +97,81 @@ def campaign_leads(
     return leads
 
 
+def best_per_household(scored: DataFrame, demographics: DataFrame) -> DataFrame:
+    """The best of the scored owners in each group of linked people, and how many ``owners`` it has."""
+    return (
+        scored.join(households(demographics), "owner_ssn", "left")
+        .groupBy("group_id", F.expr("if(group_id IS NULL, owner_ssn, NULL)"))
+        .agg(F.expr("min(struct(-score, owner_ssn, score)) AS best"), F.count("*").alias("owners"))
+        .select("best.owner_ssn", "best.score", "group_id", "owners")
+    )
+
+
 def household_leads(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
+    campaign_date: date = CAMPAIGN_DATE,
     settings: ModelSettings = VERSION_2,
+    cohort: CohortSettings = DEFAULT_COHORT,
+) -> DataFrame:
+    """The best prospect of each group of linked people, so that a household or firm gets one offer.
+
+    Prospects and scores are those of `campaign_leads`. The groups are those of `linked_person_groups`,
+    joined wherever one owner has person numbers in several. An owner without any number stands alone,
+    with a null ``group_id``.
+    """
+    scored = _scored_prospects(Workspace(spark, output_dir), source_dir, campaign_date, settings, cohort)
+    return best_per_household(scored, Sources(spark, source_dir)["demographics"])
+
+
+def similar_buyers(
+    spark: SparkSession,
+    source_dir: str,
+    campaign_date: date = CAMPAIGN_DATE,
+    features: Sequence[str] = SEGMENT_FEATURES,
+    count: int = 5,
+    cohort: CohortSettings = DEFAULT_COHORT,
+) -> DataFrame:
+    """For each prospect of the campaign date, the past buyers who were most like them, nearest first.
+
+    They are cases that an agent can draw on. ``distance`` is Euclidean, in standard deviations of the
+    cohort's owners, and exact; an owner is never their own lookalike.
+    """
+    labelled, prospects = fresh_snapshot_tables(spark, source_dir, [cohort.snapshot, campaign_date], cohort)
+    located = [F.col("owner_ssn").alias("key"), vector_to_array(standard_scores(labelled, features)).alias("point")]
+    nearest = nearest_neighbours(prospects.select(located), labelled.where("target = 1").select(located), count)
+    return nearest.selectExpr("key AS owner_ssn", "rank AS similarity_rank", "neighbour AS buyer_ssn", "distance")
+
+
+def expected_premium(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = VERSION_1,
 ) -> DataFrame:
-    """The best-scoring modelled owner of each group of linked people, so that it gets one offer.
+    """Value each modelled owner by their chance of buying times the premium that they would pay.
 
-    ``owners`` counts the group's modelled owners. An owner with several person numbers belongs to
-    the lowest of their groups; one without any stands alone, with a null ``group_id``.
+    ``sold_premium`` is what an owner's disability purchases of the outcome period bring in, and
+    ``premium_estimate`` is learned from that of the training owners. Ranking by the product puts a
+    likely small sale behind a less likely large one. The model table's target must be that line.
     """
-    scored = score_propensity(spark, source_dir, output_dir, settings)
-    numbers = Sources(spark, source_dir)["demographics"].selectExpr("owner_ssn", "owner_id AS person_id")
-    numbers = numbers.dropna()
-    groups = linked_person_groups(spark, source_dir)
-    crowded = crowded_keys(numbers, ["person_id"])
-    memberships = (
-        lookup(numbers.distinct(), groups, ["person_id"], "inner", "owner_ssn", crowded)
+    sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
+    model_rows = saved_model_table(spark, source_dir, workspace.folder)
+    cohort = saved_cohort(workspace, replace(saved_cohort(workspace), target=DISABILITY.major_product))
+    premiums = policy_rows(sources["di"], DISABILITY).where("di_premium > 0").select("agreement_id", "di_premium")
+    clients = preferred_rows(sources["demographics"], PURCHASE_COLUMNS)
+    sold = (
+        on_timeline(ledger(clients, premiums, crowded_agreements(sources)), cohort)
+        .where(f"in_outcome AND line = '{cohort.target}'")
         .groupBy("owner_ssn")
-        .agg(F.min("group_id").alias("group_id"))
-    )
-    return (
-        scored.join(memberships, "owner_ssn", "left")
-        .groupBy("group_id", F.expr("if(group_id IS NULL, owner_ssn, NULL)"))
-        .agg(F.expr("min(struct(-score, owner_ssn, score)) AS best"), F.count("*").alias("owners"))
-        .select("best.owner_ssn", "best.score", "group_id", "owners")
+        .agg(F.sum("di_premium").alias("sold_premium"))
     )
+    model, rows = fit_on_train(model_rows, settings)
+    rows = cut_lineage(rows.join(sold, "owner_ssn", "left"))
+    valued = model.score(with_estimate(rows, rows.where(TRAIN), "sold_premium", settings))
+    value = ["estimate AS premium_estimate", "score * estimate AS expected_premium"]
+    return valued.selectExpr("owner_ssn", "target", "split", "sold_premium", "score", *value)
 
 
 def next_best_product(

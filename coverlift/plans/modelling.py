@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.learning.baseline import odds_ratios
-from coverlift.learning.boosting import PropensityModel, fit_model
+from coverlift.learning.boosting import PropensityModel, TrainingSet, fit_model
 from coverlift.learning.encoding import VECTOR, fit_encoder
 from coverlift.learning.explanations import UNSHUFFLED, shuffled_aucs
 from coverlift.learning.metrics import auc, lift_table
@@ -45,6 +45,15 @@ def fit_on_train(model_rows: DataFrame, settings: ModelSettings) -> tuple[Propen
     return fit_model(rows.where(TRAIN), settings), rows
 
 
+def fit_all_on_train(model_rows: DataFrame, models: Sequence[ModelSettings]) -> list[PropensityModel]:
+    """Fit the configurations side by side; those with the same split and features share their rows."""
+    prepared = {
+        (split, features): TrainingSet(with_split(model_rows, split).where(TRAIN), features)
+        for split, features in {(settings.split, settings.features) for settings in models}
+    }
+    return in_parallel(model_rows.sparkSession, lambda own: prepared[own.split, own.features].fit(own), models)
+
+
 def publish_model(model: PropensityModel, workspace: Workspace) -> PropensityModel:
     """Save the model under its name, and return it as loaded again."""
     path = workspace.path(f"models/{model.settings.name.lower().replace(' ', '_')}")
@@ -55,8 +64,9 @@ def publish_model(model: PropensityModel, workspace: Workspace) -> PropensityMod
 def evaluate_models(model_rows: DataFrame, models: Sequence[ModelSettings]) -> DataFrame:
     """Fit the configurations side by side, and log and return each one's test AUC."""
 
-    def evaluate(settings: ModelSettings) -> tuple:
-        model, rows = fit_on_train(model_rows, settings)
+    def evaluate(model: PropensityModel) -> tuple:
+        settings = model.settings
+        rows = with_split(model_rows, settings.split)
         test_auc = auc(model.score(rows.where(TEST)))
         log.info("%s: test ROC AUC %s", settings.name, test_auc)
         counted = (TRAIN, TEST, f"{TEST} AND target = 1")
@@ -66,7 +76,7 @@ def evaluate_models(model_rows: DataFrame, models: Sequence[ModelSettings]) -> D
     spark = model_rows.sparkSession
     return summary_table(
         spark,
-        in_parallel(spark, evaluate, models),
+        in_parallel(spark, evaluate, fit_all_on_train(model_rows, models)),
         "model_name string, rounds int, max_depth int,"
         "train_rows bigint, test_rows bigint, test_buyers bigint, auc double",
     )
@@ -135,15 +145,12 @@ def tune_model(
     learning_rates: Sequence[float] = (0.05, 0.1),
 ) -> DataFrame:
     """Choose depth and learning rate by validation AUC; only the winner sees the test owners."""
-    rows = with_split(saved_model_table(spark, source_dir, output_dir), settings.split)
+    model_rows = saved_model_table(spark, source_dir, output_dir)
+    rows = with_split(model_rows, settings.split)
     grid = list(product(sorted(depths), sorted(learning_rates)))
-
-    def validate(point: tuple[int, float]) -> tuple[PropensityModel, float | None]:
-        depth, rate = point
-        model = fit_model(rows.where(TRAIN), replace(settings, max_depth=depth, learning_rate=rate))
-        return model, auc(model.score(rows.where(VALIDATION)))
-
-    models, aucs = zip(*in_parallel(spark, validate, grid), strict=True)
+    candidates = [replace(settings, max_depth=depth, learning_rate=rate) for depth, rate in grid]
+    models = fit_all_on_train(model_rows, candidates)
+    aucs = in_parallel(spark, lambda model: auc(model.score(rows.where(VALIDATION))), models)
     best = aucs.index(max((value for value in aucs if value is not None), default=None))
     test_auc = auc(models[best].score(rows.where(TEST)))
     return summary_table(

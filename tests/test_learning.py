@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 from itertools import permutations
@@ -14,15 +13,19 @@ from pyspark.sql import functions as F
 from coverlift.definitions import definition
 from coverlift.learning.baseline import OWNER_PREDICTORS, PENALTY
 from coverlift.learning.boosting import PropensityModel, fit_model
+from coverlift.learning.bootstrap import resample_weights, resampled_aucs
+from coverlift.learning.encoding import MISSING, VECTOR, fit_encoder
 from coverlift.learning.explanations import reasons, shapley_table
 from coverlift.learning.splits import with_split
 from coverlift.lines import MODELLED_LINES
-from coverlift.plans import campaigns, modelling
+from coverlift.operators.frames import summary_table
+from coverlift.plans import assurance, campaigns, follow_up, modelling
 from coverlift.plans.model_tables import model_data
 from coverlift.settings import DEFAULT_COHORT, FEATURES, VERSION_2
 from coverlift.sources.schemas import MODEL_DATA
 from coverlift.sources.tables import Workspace
 from coverlift.streaming.scoring import stream_score_owners
+from tests.building import raw_frame
 from tests.comparing import assert_same, run_sql
 
 OWNERS = 3000
@@ -66,6 +69,11 @@ def model(planted):
     return modelling.fit_on_train(planted, SHORT)[0]
 
 
+@pytest.fixture(scope="module")
+def prospects(spark, rough_dir):
+    return model_data(spark, rough_dir, cohort=replace(DEFAULT_COHORT, snapshot=campaigns.CAMPAIGN_DATE)).toPandas()
+
+
 @pytest.fixture
 def run(spark, planted_output):
     return lambda job, **options: job(spark, "/no/sources", planted_output, **options).toPandas()
@@ -101,6 +109,18 @@ def test_vectors_are_finite_and_tell_different_owners_apart(run, planted):
     assert list(rows.duplicated(list(features))) == list(rows.duplicated("vector"))
 
 
+def test_null_differs_from_every_number(spark):
+    rows = summary_table(spark, [(None,), (0.0,), (MISSING,)], "amount double")
+    assert fit_encoder(rows, ["amount"]).transform(rows).select(VECTOR).distinct().count() == 3
+
+
+def test_a_few_buyers_among_many_owners_still_train_trees(spark):
+    rows = spark.range(10_000).selectExpr("string(id) AS owner_ssn", "int(id < 4) AS target", "id DIV 500 AS age")
+    model = fit_model(rows, replace(SHORT, features=("age",)))
+    scores = dict(model.score(rows).groupBy("age").avg("score").collect())
+    assert model.trees.getNumTrees == SHORT.rounds and scores[0] > scores[1]
+
+
 def test_unseen_categories_and_unusable_numbers_are_scored(model, planted):
     odd = planted.withColumns({"term_prod": F.lit("new"), "zip_income": F.lit(float("nan"))})
     assert model.score(odd).where("score BETWEEN 0 AND 1").count() == OWNERS
@@ -223,6 +243,13 @@ def test_streamed_scores_equal_batch_scores_and_a_restart_adds_none(spark, plant
         assert_same(stream_score_owners(spark, "/no/sources", planted_output, SHORT), expected)
 
 
+def test_a_model_table_saved_again_is_scored_again(spark, planted, tmp_path):
+    for rows in (planted.where("age < 60"), planted.where("age > 30")):
+        Workspace(spark, str(tmp_path)).dataset("model_data").save(rows)
+        streamed = stream_score_owners(spark, "/no/sources", str(tmp_path), SHORT)
+    assert_same(streamed, campaigns.score_propensity(spark, "/no/sources", str(tmp_path), SHORT))
+
+
 def test_the_lead_list_is_the_best_tenth_of_the_campaign_date_s_owners(spark, rough_dir, tmp_path):
     leads = campaigns.campaign_leads(spark, rough_dir, str(tmp_path), settings=SHORT)
     prospects = model_data(spark, rough_dir, cohort=replace(DEFAULT_COHORT, snapshot=campaigns.CAMPAIGN_DATE))
@@ -242,21 +269,103 @@ def test_the_backtest_scores_this_year_s_owners_by_last_year_s_model(spark, roug
     assert_same(modelling.out_of_time_backtest(spark, rough_dir, SHORT), expected)
 
 
-def test_each_household_keeps_its_best_owner(spark, rough_dir, rough_output):
+def test_an_owner_with_two_person_numbers_joins_their_households(spark):
+    ties = [("both", 1, 1), ("both", 7, 8), ("spouse", 8, 8), ("parent", 2, 1), ("alone", 5, 5), ("", 5, 5), ("", 7, 7)]
+    columns = ("owner_ssn", "owner_id", "insured_id")
+    demographics = raw_frame(spark, "demographics", (dict(zip(columns, tie, strict=True)) for tie in ties))
+    scores = {"both": 0.2, "spouse": 0.3, "parent": 0.3, "alone": 0.1, "unnumbered": 0.4, "unnumbered too": 0.5}
+    scored = summary_table(spark, scores.items(), "owner_ssn string, score double")
+    assert set(campaigns.best_per_household(scored, demographics).collect()) == {
+        ("parent", 0.3, 1, 3), ("alone", 0.1, 5, 1), ("unnumbered", 0.4, None, 1), ("unnumbered too", 0.5, None, 1)
+    }
+
+
+def test_no_group_of_linked_people_holds_two_of_the_campaign_s_leads(spark, rough_dir, prospects):
+    leads = campaigns.household_leads(spark, rough_dir, settings=SHORT).toPandas()
     memberships = f"""
-        SELECT owner_ssn, min(group_id) AS group_id
+        SELECT DISTINCT owner_ssn, group_id
         FROM demographics JOIN ({definition("linked_person_groups")}) ON person_id = owner_id
+    """
+    assert run_sql(memberships, rough_dir).to_pandas().merge(leads.owner_ssn).group_id.is_unique
+    assert set(leads.owner_ssn) < set(prospects.owner_ssn) and leads.owners.sum() == len(prospects)
+
+
+def test_lookalikes_are_the_nearest_other_buyers(spark, rough_dir, rough_output, prospects):
+    past = Workspace(spark, rough_output).dataset("model_data").read().toPandas()
+    features, buyers = list(campaigns.SEGMENT_FEATURES), past[past.target == 1]
+    asking, answering = (
+        ((rows[features] - past[features].mean()) / past[features].std(ddof=0)).fillna(0).to_numpy()
+        for rows in (prospects, buyers)
+    )
+    distances = np.linalg.norm(asking[:, None] - answering, axis=2)
+    distances[np.equal.outer(prospects.owner_ssn.to_numpy(), buyers.owner_ssn.to_numpy())] = np.inf
+    found = campaigns.similar_buyers(spark, rough_dir).toPandas()
+    by_rank = found.pivot(index="owner_ssn", columns="similarity_rank", values="distance")
+    assert np.allclose(by_rank.loc[prospects.owner_ssn], np.sort(distances)[:, :5])
+
+
+def test_sold_premiums_are_summed_and_estimates_are_calibrated(spark, rough_dir, rough_output):
+    sold = f"""
+        SELECT owner_ssn, sum(di_premium) AS sold_premium
+        FROM ({definition("purchase_history")}) JOIN ({definition("di_features")}) USING (agreement_id)
+        WHERE in_outcome AND line = 'dis_inc' AND di_premium > 0 GROUP BY owner_ssn
+    """
+    rows = campaigns.expected_premium(spark, rough_dir, rough_output, SHORT).toPandas()
+    expected = rows[["owner_ssn"]].merge(run_sql(sold, rough_dir).to_pandas(), how="left")
+    assert np.allclose(rows.sold_premium, expected.sold_premium, equal_nan=True)
+    taught = rows[rows.sold_premium.notna() & (rows.split == "train")]
+    assert taught.premium_estimate.mean() == pytest.approx(taught.sold_premium.mean())
+    assert np.allclose(rows.expected_premium, rows.score * rows.premium_estimate)
+
+
+def test_resampled_aucs_equal_those_of_rows_repeated_by_their_weights(spark, planted, as_if_large):
+    rows = planted.limit(400).selectExpr("owner_ssn", "target", "round(client_years / 4) AS score").cache()
+    table = rows.withColumn("draw", F.expr("xxhash64(3, owner_ssn)")).toPandas()
+    weights = resample_weights(table.draw.to_numpy(), 20)
+    expected = [pairwise_auc(table.loc[table.index.repeat(times)]) for times in weights.T.astype(int)]
+    found = resampled_aucs(rows, ["score"], 20, seed=3).toPandas().sort_values("resample")
+    assert np.allclose(found.score, expected)
+    assert weights[:, 1:].mean() == pytest.approx(1, abs=0.05) and weights[:, 1:].var() == pytest.approx(1, abs=0.1)
+
+
+def test_intervals_hold_their_estimates(run):
+    models = (SHORT, replace(SHORT, name="Stump", max_depth=1))
+    found = run(assurance.auc_confidence, models=models).set_index("measure")
+    assert found.estimate["difference"] == pytest.approx(found.estimate["Short"] - found.estimate["Stump"])
+    assert found.estimate.between(found.ci_low, found.ci_high).all() and (found.resamples == 1000).all()
+    assert ((found.ci_high - found.ci_low) / found.std_error).between(3.3, 4.5).all()
+
+
+def test_the_audit_compares_each_band_with_the_most_favoured(spark):
+    owners = [("a", 1, 0.9, "f", 39, 49999.0), ("b", 0, 0.9, "F", 40, 5e4), ("c", 0, 0.2, "M ", 60, 1e5)]
+    columns = "owner_ssn string, target int, score double, owner_gender string, age int, zip_income double"
+    rows = summary_table(spark, [*owners, ("d", 1, 0.1, "M", None, 1e5)], columns)
+    audit = assurance.band_audit(rows.select(rows.columns[:3]), rows.drop("target", "score"), one_in=4)
+    found = {row[:2]: row[2:] for row in audit.collect()}
+    assert len(found) == 10
+    assert found["gender", "F"] == (2, 1, 1, 0.9, 0.5, 1) and found["gender", "unknown"] == (1, 0, 0, 0.2, None, 0)
+    assert found["age", "under_40"] == (1, 1, 1, 0.9, None, 1) and found["income", "high"][4:] == (0, 0)
+
+
+def test_a_campaign_is_followed_to_the_state_after_all_deliveries(spark, rough_dir, tmp_path, prospects):
+    results = follow_up.campaign_results(spark, rough_dir, str(tmp_path), settings=SHORT).toPandas()
+    facts = f"""
+        SELECT owner_ssn, CASE
+            WHEN bool_or(is_target AND issue_date > '2024-01-01') THEN 'bought'
+            WHEN bool_or(is_target AND term_date > '2024-03-31') THEN 'already_holds'
+            WHEN bool_or(term_date > '2024-03-31') THEN 'open' ELSE 'left' END AS outcome
+        FROM (SELECT *, replace(lower(major_product), ' ', '_') = 'dis_inc' AS is_target
+              FROM ({definition("merge_policy_changes")}))
+        WHERE issue_date BETWEEN '2010-01-01' AND '2024-03-31'
+            AND agreement_id IN (SELECT agreement_id FROM ({definition("policy_features")})
+                                 UNION SELECT agreement_id FROM ({definition("di_features")}))
         GROUP BY owner_ssn
     """
-    group_of = dict(zip(*run_sql(memberships, rough_dir).to_pydict().values(), strict=True))
-    households = defaultdict(list)
-    for row in campaigns.score_propensity(spark, rough_dir, rough_output, SHORT).collect():
-        households[group_of.get(row.owner_ssn, row.owner_ssn)].append((-row.score, row.owner_ssn))
-
-    leads = campaigns.household_leads(spark, rough_dir, rough_output, SHORT).collect()
-    expected = {min(members)[1]: len(members) for members in households.values()}
-    assert {row.owner_ssn: row.owners for row in leads} == expected and max(expected.values()) > 1
-    assert all(row.group_id == group_of.get(row.owner_ssn) for row in leads)
+    expected = prospects[["owner_ssn"]].merge(run_sql(facts, rough_dir).to_pandas(), how="left").fillna("left")
+    assert dict(results[["owner_ssn", "outcome"]].values) == dict(expected.values)
+    assert (results.bought_on.notna() == (results.outcome == "bought")).all() and results.outcome.nunique() > 2
+    (remaining,) = tmp_path.glob("campaigns/follow_up/*/remaining_leads/v*")
+    assert spark.read.parquet(str(remaining)).count() == (results.selected & (results.outcome == "open")).sum()
 
 
 def test_every_open_offer_is_ranked_within_its_owner(spark, rough_dir):
@@ -279,6 +388,8 @@ def test_every_open_offer_is_ranked_within_its_owner(spark, rough_dir):
         (modelling.lift_by_decile, 0),
         (modelling.feature_importance, 31),
         (modelling.logistic_baseline, 0),
+        (assurance.auc_confidence, 3),
+        (campaigns.expected_premium, 0),
         (campaigns.score_reasons, 0),
         (campaigns.owner_segments, 0),
         (stream_score_owners, 0),

@@ -2,18 +2,21 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coverlift.learning.metrics import auc, lift_table
-from coverlift.operators import skew
+from coverlift.lines import TERM_LIFE
+from coverlift.operators import neighbours, skew
 from coverlift.operators.components import connected_components
 from coverlift.operators.frames import first_per_key, summary_table
-from coverlift.operators.ordering import SLICE, ordered
-from coverlift.operators.riders import frequent_bundles
+from coverlift.operators.ordering import SLICE, ordered, ranked
+from coverlift.operators.riders import frequent_bundles, rider_counts
 from coverlift.operators.statistics import box_stats
 from coverlift.plans.inputs import raw_model_table
 from coverlift.sources.raw import Sources
@@ -89,7 +92,6 @@ def test_sliced_windows_equal_plain_ones(lopsided, by):
         {
             "weight_through": F.sum("weight").over(window),
             "weight_total": F.sum("weight").over(Window.partitionBy(*by)),
-            "place": F.row_number().over(window).cast("long"),
             "before": F.lag("id").over(window),
             "after": F.lead("id").over(window),
         }
@@ -99,7 +101,6 @@ def test_sliced_windows_equal_plain_ones(lopsided, by):
     actual = (
         rows.where("weight != 3")
         .with_running_totals("weight")
-        .with_rank("place", "size")
         .with_previous("before", "id")
         .with_next("after", "id")
         .rows()
@@ -108,6 +109,38 @@ def test_sliced_windows_equal_plain_ones(lopsided, by):
     assert_same(actual.select(expected.columns), expected)
 
 
+def test_ranks_need_no_shuffle_of_the_rows_after_their_slices_are_cut(lopsided, plan_of):
+    order = ["key", "id"]
+    place = F.row_number().over(Window.orderBy(*order)).cast("long")
+    actual = ranked(lopsided, order, "place", "size")
+    assert "SortMergeJoin" not in plan_of(actual)
+    assert_same(actual, lopsided.withColumns({"place": place, "size": F.lit(lopsided.count()).cast("long")}))
+
+
+def test_nearest_neighbours_equal_brute_force_with_crowded_points_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CANDIDATES_PER_CELL", 8)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 40)
+    points = np.random.default_rng(1).normal(size=(450, 3)).round(1)
+    points[::3] = 0
+    rows = spark.createDataFrame(zip(map(str, range(450)), points.tolist()), "key string, point array<double>")
+    found = neighbours.nearest_neighbours(rows, rows.where("key < 200"), 4).toPandas()
+    found = found.astype({"key": int, "neighbour": int}).sort_values(["key", "rank"])
+
+    distances = np.linalg.norm(points[:, None] - points[:200], axis=2)
+    np.fill_diagonal(distances, np.inf)
+    assert np.allclose(found.distance, np.sort(distances)[:, :4].ravel())
+    assert np.allclose(found.distance, distances[found.key, found.neighbour])
+    assert not found.duplicated(["key", "neighbour"]).any()
+    assert neighbours.nearest_neighbours(rows, rows.limit(0), 4).isEmpty()
+
+
+def test_a_long_rider_code_counts_its_spellings(spark):
+    line = replace(TERM_LIFE, riders={"long": "ACCIDENT", "short": "WP"})
+    codes = ["ACCIDENT", "accident", "accident", "AcCiDeNt", "wp"]
+    riders = raw_frame(spark, "riders", [{"hldg_key": "1", "prod_cd": code} for code in codes])
+    assert rider_counts(riders, [line]).collect() == [(1, 3, 1)]
+
+
 def test_neighbours_are_found_across_emptied_slices(spark):
     ends = ordered(spark.range(1000), [], ["id"]).where("id IN (0, 999)").with_next("after", "id")
     assert dict(ends.rows().selectExpr("id", "after.id AS next").collect()) == {0: 999, 999: None}
