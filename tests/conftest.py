@@ -35,6 +35,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 
