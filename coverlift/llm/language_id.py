@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import in_tasks, slices, structs, text_udf
+from coverlift.llm.batches import slices, structs, text_udf
 from coverlift.llm.frames import unwrap, whole_row
+from coverlift.session import in_tasks
 
 UNDETERMINED = "und"
 MAX_ORDER = 3

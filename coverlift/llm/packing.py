@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import in_tasks, lists, structs
+from coverlift.llm.batches import lists, structs
 from coverlift.llm.frames import stored, unwrap, whole_row
 from coverlift.llm.patterns import Pattern, packing_plan
 from coverlift.llm.tokenizing import ID_BYTES, token_udf
 from coverlift.llm.words import expand
-from coverlift.operators.ordering import ordered
+from coverlift.operators.ordering import ranked
+from coverlift.session import in_tasks
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -93,8 +94,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     def slot(ranks: pa.Array) -> pa.Array:
         return _slots(runs.value, ranks.to_numpy() - 1)
 
-    ranked = ordered(numbered.drop("row"), [], ["length", "draw", "number"]).with_rank("rank", "size").rows()
-    slots = ranked.select("number", slot("rank").alias("slot")).select("number", "slot.*")
+    by_length = ranked(numbered.drop("row"), ["length", "draw", "number"], "rank", "size")
+    slots = by_length.select("number", slot("rank").alias("slot")).select("number", "slot.*")
     return unwrap(numbered.join(slots.hint("shuffle_hash"), "number"), "sequence_id", "offset")
 
 
