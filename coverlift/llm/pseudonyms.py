@@ -7,9 +7,10 @@ values never merge. Whoever holds the key can map back; this is pseudonymisation
 """
 
 import re
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 from string import digits as DIGITS
 
 import pyarrow as pa
@@ -22,6 +23,11 @@ from coverlift.llm.feistel import CHARACTER_CLASSES, Feistel
 from coverlift.llm.frames import unwrap, whole_row
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)})"
+_FIELD = "[0-9A-Za-z]+"
+# Hexadecimal letters are a class of their own, so that a hexadecimal secret stays one.
+_SECRET_CLASSES = (DIGITS, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase)
 _ADDRESS_CLASSES = (*CHARACTER_CLASSES, "àáâãäåæçèéêëìíîïñòóôõöøùúûüýß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ")
 
 
@@ -29,7 +35,7 @@ def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
 
-def _laid_out(value: str, replacement: str, places: str = "[0-9]") -> str:
+def _laid_out(value: str, replacement: Iterable[str], places: str = "[0-9]") -> str:
     """Write ``replacement`` over the ``places`` of ``value``, keeping its separators."""
     characters = iter(replacement)
     return re.sub(places, lambda _: next(characters), value)
@@ -96,16 +102,38 @@ def _ip_address(cipher: Feistel, value: str) -> str | None:
     return ".".join(str(ord(octet)) for octet in address)
 
 
-def _date(layout: str, cipher: Feistel, value: str) -> str | None:
-    fields = dict(zip(re.findall("[Ymd]", layout), map(int, re.findall("[0-9]+", value)), strict=True))
+def _read_date(order: str, fields: list[str]) -> date | None:
+    parts = dict(zip(order, fields, strict=True))
+    month = int(parts["m"]) if parts["m"].isdigit() else [name[:3] for name in MONTHS].index(parts["m"][:3]) + 1
     try:
-        day = date(fields["Y"], fields["m"], fields["d"])
+        return date(int(parts["y"]), month, int(parts["d"]))
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+
+
+def _date(orders: tuple[str, ...], cipher: Feistel, value: str) -> str | None:
+    """Read the fields in the first of the ``orders`` that gives a real day, and move to another day.
+
+    The permutation of all days is repeated until it gives one that fits the same fields. Where any day
+    fits, as with zero-padded numbers, a day therefore has one pseudonym in all layouts.
+    """
+
+    def reading(fields):
+        return next(((order, day) for order in orders if (day := _read_date(order, fields))), (None, None))
+
+    def written(part, field):
+        number = {"y": day.year, "m": day.month, "d": day.day}[part]
+        return f"{number:0{len(field)}}" if field.isdigit() else MONTHS[number - 1][: 3 if len(field) == 3 else None]
+
+    fields = re.findall(_FIELD, value)
+    order, day = reading(fields)
+    if day is None or not FIRST_DAY <= day <= LAST_DAY:
         return None
-    moved = cipher.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date")
-    return date.fromordinal(FIRST_DAY.toordinal() + moved).strftime(layout)
+    while True:
+        day = FIRST_DAY + timedelta(cipher.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+        moved = list(map(written, order, fields))
+        if list(map(len, moved)) == list(map(len, fields)) and reading(moved) == (order, day):
+            return _laid_out(value, moved, _FIELD)
 
 
 def _email(cipher: Feistel, value: str) -> str:
@@ -120,11 +148,11 @@ def _access_key(cipher: Feistel, value: str) -> str:
 
 def _assigned_secret(cipher: Feistel, value: str) -> str:
     name, secret = re.fullmatch("([^=:]+[=:][ \t]*[\"']?)(.+)", value).groups()
-    return name + cipher.characters(secret, "secret", (DIGITS, "abcdef", "ghijklmnopqrstuvwxyz", CHARACTER_CLASSES[2]))
+    return name + cipher.characters(secret, "secret", _SECRET_CLASSES)
 
 
-# Kind -> what a candidate looks like, and its pseudonym or None if it is not valid. Earlier kinds win.
 _END = r"(?![0-9A-Za-z]|[-./][0-9])"
+# Kind -> what a candidate looks like, and its pseudonym or None if it is not valid. Earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "access_key": (r"(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_[0-9A-Za-z]{36}\b", _access_key),
@@ -143,9 +171,11 @@ KINDS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
         _north_american_phone,
     ),
     "international_phone": (r"\+[2-9](?:[ -]?[0-9]){7,14}" + _END, _international_phone),
-    "iso_date": (r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])", partial(_date, "%Y-%m-%d")),
-    "slashed_date": (r"[0-9]{2}/[0-9]{2}/[0-9]{4}" + _END, partial(_date, "%m/%d/%Y")),
-    "dotted_date": (r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}" + _END, partial(_date, "%d.%m.%Y")),
+    "iso_date": (r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9])", partial(_date, ("ymd",))),
+    "slashed_date": (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _END, partial(_date, ("mdy", "dmy"))),
+    "dotted_date": (r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}" + _END, partial(_date, ("dmy",))),
+    "month_first_date": (_MONTH + " [0-9]{1,2},? [0-9]{4}" + _END, partial(_date, ("mdy",))),
+    "day_first_date": ("[0-9]{1,2} " + _MONTH + ",? [0-9]{4}" + _END, partial(_date, ("dmy",))),
 }
 _CANDIDATES = re.compile(
     r"(?<![0-9A-Za-z])(?<![0-9]\.)(?:" + "|".join(f"(?P<{kind}>{look})" for kind, (look, _) in KINDS.items()) + ")"

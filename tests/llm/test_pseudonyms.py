@@ -24,7 +24,11 @@ VALUES = {
     "192.0.2.17": "ip_address",
     "2020-02-29": "iso_date",
     "12/31/1999": "slashed_date",
+    "31/12/1999": "slashed_date",
+    "3/5/1980": "slashed_date",
     "01.03.1980": "dotted_date",
+    "March 3, 1980": "month_first_date",
+    "29 Feb 2000": "day_first_date",
     "AKIA" + "MADEUP0123456789": "access_key",
     'db_password = "made-Up-1"': "secret",
     "TOKEN=" + "0123abcd" * 30: "secret",
