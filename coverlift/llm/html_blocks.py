@@ -8,7 +8,8 @@ from collections import Counter
 from functools import lru_cache
 from html import unescape
 
-ARTICLE, MAIN, UNMARKED, FURNITURE = "A", "M", "U", "F"
+# An inset is an article inside furniture: mostly a teaser or a comment, or else the furniture is misnamed.
+ARTICLE, MAIN, UNMARKED, INSET, FURNITURE = "AMUIF"
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -49,8 +50,8 @@ def _zone(outer: str, tag: str, attributes: str) -> str:
     heads_site = (tag == "header" or "header" in names) and outer == UNMARKED
     if heads_site or tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or _HIDDEN.search(attributes):
         return FURNITURE
-    if outer != FURNITURE and (tag == "article" or "articlebody" in names):
-        return ARTICLE
+    if tag == "article" or "articlebody" in names:
+        return INSET if outer in (FURNITURE, INSET) else ARTICLE
     return outer
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.llm.batches import text_udf
-from coverlift.llm.html_blocks import ARTICLE, MAIN, UNMARKED, token_stream
+from coverlift.llm.html_blocks import ARTICLE, INSET, MAIN, UNMARKED, token_stream
 from coverlift.llm.suffix_arrays import suffix_array
 from coverlift.llm.words import Words, covered, find, split_words
 from coverlift.operators.skew import lookup_small
@@ -42,6 +42,8 @@ class BoilerplateSettings:
         shared_share: Outside a marked article, a substring is boilerplate if it is on this share of the
             host's pages, and on at least two.
         template_share, template_pages: Inside one, it must be on this larger share, and so many pages.
+        max_loss: A page that would lose more than this share is taken for a copy, and keeps its text.
+        max_template_loss: The same for the template of an unmarked page, which may dwarf its article.
         shard_pages: The pages in one suffix array. This bounds memory and does not affect the result.
     """
 
@@ -50,6 +52,8 @@ class BoilerplateSettings:
     shared_share: float = 0.02
     template_share: float = 0.6
     template_pages: int = 5
+    max_loss: float = 0.5
+    max_template_loss: float = 0.98
     shard_pages: int = 256
 
 
@@ -99,41 +103,52 @@ def _count_in_shard(pages: pa.Table, candidates: pa.Table, settings: Boilerplate
     return _substrings(pages, candidates["substring"].to_numpy()[counts > 0], counts[counts > 0])
 
 
+class _Blocks:
+    """The blocks of a shard's pages: the token of each one's marker, its number of tokens, and its page."""
+
+    def __init__(self, tokens: Words):
+        self.tokens = tokens
+        self.markers = np.flatnonzero(tokens.data[tokens.starts - 1] == ord("\n"))
+        self.sizes, self.pages = np.diff(self.markers, append=len(tokens)), tokens.texts[self.markers]
+
+    def page_total(self, chosen: np.ndarray) -> np.ndarray:
+        """For each block, the tokens of the ``chosen`` blocks on its page."""
+        return np.bincount(self.pages, self.sizes * chosen)[self.pages]
+
+    def in_best_zone(self) -> tuple[np.ndarray, np.ndarray]:
+        """The blocks in the likeliest zone for an article that their page has, and those in no zone."""
+        zones = self.tokens.data[self.tokens.starts[self.markers]]
+        best = np.zeros(len(zones), bool)
+        for zone in (ARTICLE, MAIN, UNMARKED, INSET):
+            best |= (zones == ord(zone)) & (self.page_total(best) == 0)
+        return best, zones == ord(UNMARKED)
+
+    def coverage(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return np.add.reduceat(covered(starts, starts + length, len(self.tokens)), self.markers) / self.sizes
+
+    def texts(self, kept: np.ndarray) -> pa.Array:
+        by_page = [[] for _ in self.tokens.counts]
+        starts, ends = self.tokens.starts[self.markers + 1], self.tokens.ends[self.markers + self.sizes - 1]
+        for page, start, end in np.column_stack([self.pages, starts, ends])[kept].tolist():
+            by_page[page].append(self.tokens.data[start:end])
+        return pa.array([b"\n\n".join(own) for own in by_page], pa.string())
+
+
 def _extract_in_shard(pages: pa.Table, repeated: pa.Table, settings: BoilerplateSettings) -> pa.Table:
-    tokens = _tokens(pages)
-    markers = np.flatnonzero(tokens.data[tokens.starts - 1] == ord("\n"))
-    sizes, owners = np.diff(markers, append=len(tokens)), tokens.texts[markers]
-    zones = tokens.data[tokens.starts[markers]]
-    firsts, rows = _occurrences(tokens, repeated, settings)
-    on_pages, host_pages = repeated["pages"].to_numpy()[rows], pages["host_pages"].to_numpy()
-
-    def mostly_on(enough):
-        starts = firsts[on_pages >= enough[tokens.texts[firsts]]]
-        inside = covered(starts, starts + settings.min_tokens, len(tokens))
-        return np.add.reduceat(inside, markers) >= settings.min_covered * sizes
-
-    def page_total(blocks):
-        return np.bincount(owners, sizes * blocks, len(pages))[owners]
-
-    # The narrowest zone that a page marks is where its article is.
-    eligible = zones == ord(ARTICLE)
-    eligible |= (zones == ord(MAIN)) & (page_total(eligible) == 0)
-    unmarked = page_total(eligible) == 0
-    eligible |= (zones == ord(UNMARKED)) & unmarked
-
-    most = settings.template_share * host_pages
-    template = mostly_on(np.maximum(most, settings.template_pages))
-    kept = eligible.copy()
-    # A page that would lose more than the given share is a copy of others, not a frame around its own text.
-    for boilerplate, share in ((template, 0.5), (mostly_on(most) & unmarked, 0.98), (mostly_on(0 * most) & unmarked, 0.5)):
-        kept &= ~(boilerplate & (page_total(kept & boilerplate) <= share * page_total(kept)))
-
-    blocks = [[] for _ in range(len(pages))]
-    starts, ends = tokens.starts[markers[kept] + 1], tokens.ends[(markers + sizes - 1)[kept]]
-    for owner, start, end in zip(owners[kept].tolist(), starts.tolist(), ends.tolist(), strict=True):
-        blocks[owner].append(tokens.data[start:end])
-    texts = pa.array([b"\n\n".join(own) for own in blocks], pa.string())
-    return pages.select(["page_id", "url"]).append_column("text", texts)
+    blocks = _Blocks(_tokens(pages))
+    kept, unmarked = blocks.in_best_zone()
+    firsts, rows = _occurrences(blocks.tokens, repeated, settings)
+    on_pages = repeated["pages"].to_numpy()[rows]
+    on_most = on_pages >= settings.template_share * pages["host_pages"].to_numpy()[blocks.tokens.texts[firsts]]
+
+    def remove(starts, among, max_loss):
+        boilerplate = kept & among & (blocks.coverage(starts, settings.min_tokens) >= settings.min_covered)
+        kept[boilerplate & (blocks.page_total(boilerplate) <= max_loss * blocks.page_total(kept))] = False
+
+    remove(firsts[on_most & (on_pages >= settings.template_pages)], ~unmarked, settings.max_loss)
+    remove(firsts[on_most], unmarked, settings.max_template_loss)
+    remove(firsts, unmarked, settings.max_loss)
+    return pages.select(["page_id", "url"]).append_column("text", blocks.texts(kept))
 
 
 def _sharded(pages: DataFrame, settings: BoilerplateSettings) -> DataFrame:

@@ -24,6 +24,7 @@ SINGLE_PAGES = {
         "own linked words"
     ),
     "<div>outside</div><form><main><p>inside<div class=sidebar><p>no</div>": "inside",
+    "<div class=sidebar-left><article>misnamed</article><div>other</div></div>": "misnamed",
     "<p>before</p>" + "<div>" * 50_000 + "deep" + '<a b="' * 50_000: "before\n\ndeep",
     "<article>" + "<p>long page" * 50_000: "\n\n".join(["long page"] * 50_000),
 }
@@ -62,5 +63,5 @@ def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(
 
 def test_repeated_rows_without_id_or_url_keep_their_text_and_no_rows_give_none(spark, chance):
     text = " ".join(prose(chance, 40).split())
-    assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9)) == Counter({(None, None, text): 9})
+    assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9, shard_pages=1)) == Counter({(None, None, text): 9})
     assert extract(spark, []).isEmpty()
