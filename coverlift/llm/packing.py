@@ -96,7 +96,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     by_length = ranked(numbered.drop("row"), ["length", "draw", "number"], "rank", "size")
     slots = by_length.select("number", slot("rank").alias("slot")).select("number", "slot.*")
-    return unwrap(numbered.join(slots.hint("shuffle_hash"), "number"), "sequence_id", "offset")
+    return unwrap(numbered.join(slots, "number"), "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

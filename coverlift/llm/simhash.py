@@ -112,9 +112,9 @@ def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add ``leader``, the lowest ``key`` that a chain of near fingerprints reaches."""
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("key").alias("leader")))
     links = near_fingerprints(distinct, max_distance).mapInArrow(in_tasks(_spanning_links), "a long, b long")
-    linked = cut_lineage(
-        component_roots(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
-    )
+    # A retried task may choose other links for the same groups, so none is passed on before it is saved.
+    roots = component_roots(cut_lineage(links))
+    linked = cut_lineage(roots.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"))
     leaders = linked.groupBy("root").agg(F.min("leader").alias("reached"))
     reached = lookup(linked.drop("leader"), leaders, ["root"], "inner", "fingerprint")
     groups = distinct.join(reached, "fingerprint", "left").selectExpr(
