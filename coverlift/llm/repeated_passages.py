@@ -231,6 +231,8 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     stays null and has no words. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(document_key(), "text")
+    # Keys come back from tables and tasks with nullable fields. A cast at each join would shuffle the texts anew.
+    rows = rows.withColumn("key", rows["key"].cast(rows.schema["key"].dataType.simpleString()))
     texts = rows.dropDuplicates(["key"])
     ranges = _repeated_ranges(texts, _shared_seeds(rows, settings), settings)
     cut = texts.join(ranges, "key", "left").withColumn("result", text_udf(_remove, _RESULT)("text", "ranges"))
