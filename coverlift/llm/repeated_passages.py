@@ -200,7 +200,8 @@ def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     seeds = stored(texts.select("key", count("text").alias("seeds"))).select("key", F.inline("seeds"))
     totals = seeds.groupBy("seed").agg(F.count("*").alias("documents"), F.sum("suffixes").alias("suffixes"))
     shares = f"if(suffixes > {settings.max_suffixes}, int(ceil(sqrt(suffixes))), 1) AS shares"
-    shared = lookup(seeds.drop("suffixes"), totals.where("documents > 1").selectExpr("seed", shares), ["seed"], "inner", "key")
+    common = totals.where("documents > 1").selectExpr("seed", shares)
+    shared = lookup(seeds.drop("suffixes"), common, ["seed"], "inner", "key")
     return shared.groupBy("key").agg(F.collect_set(F.struct("seed", "shares")).alias("shared"))
 
 

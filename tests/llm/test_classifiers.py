@@ -35,10 +35,8 @@ def test_posteriors_equal_plain_naive_bayes(spark):
 
     taught = {"x": ngrams("abab") + ngrams("abab"), "y": ngrams("bac a")}
     seen = taught["x"] | taught["y"]
-    x, y = (
-        math.prod(((own[gram] + 0.1) / (own.total() + 0.1 * len(seen))) for gram in ngrams("ba").elements() if gram in seen)
-        for own in taught.values()
-    )
+    asked = [gram for gram in ngrams("ba").elements() if gram in seen]
+    x, y = (math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in asked) for own in taught.values())
     model = fit_language_model(documents(spark, [(1, "abab", "x"), (1, "ABAB", "x"), (2, "bac-a", "y")]))
     (found,) = model.predict(pa.array(["ba"])).to_pylist()
     assert found == {"lang_pred": "y", "score": pytest.approx(y / (2 * x + y), rel=1e-6)}
@@ -99,7 +97,8 @@ def test_attention_finds_the_one_bad_passage_of_held_out_documents(spark, chance
     for row in with_quality_score(docs.where("doc_id >= 200"), classifier).collect():
         assert (row.score >= 0.7) == (row.doc_id not in bad_passage) and sum(row.attention) == pytest.approx(1)
         assert row.doc_id not in bad_passage or np.argmax(row.attention) == bad_passage[row.doc_id]
-    assert np.array_equal(fit_quality_classifier(docs.repartition(3), labels, settings).network.head, classifier.network.head)
+    refitted = fit_quality_classifier(docs.repartition(3), labels, settings)
+    assert np.array_equal(refitted.network.head, classifier.network.head)
 
     odd = dict(with_quality_score(documents(spark, enumerate(ODD_TEXTS)), classifier).select("text", "score").collect())
     assert odd[None] == odd[""] and all(0 <= score <= 1 for score in odd.values())
