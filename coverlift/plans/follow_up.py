@@ -26,8 +26,9 @@ OUTCOMES = declare("owner_ssn string, selected boolean, outcome string, bought_o
 def outcomes(members: DataFrame, purchases: DataFrame, campaign_date: date, review: CohortSettings) -> DataFrame:
     """What became of each of a campaign's ``members`` by the review's snapshot date, given their ledger."""
     is_target = f"line = '{review.target}'"
+    is_sale = f"purchased AND {is_target} AND issue_date > DATE '{campaign_date}'"
     facts = on_timeline(purchases, review).groupBy("owner_ssn").agg(
-        F.expr(f"min(if(purchased AND {is_target} AND issue_date > DATE '{campaign_date}', issue_date, NULL)) AS bought_on"),
+        F.expr(f"min(if({is_sale}, issue_date, NULL)) AS bought_on"),
         F.expr(f"bool_or(in_force AND {is_target}) AS holds_target"),
         F.expr("bool_or(in_force) AS is_customer"),
     )
