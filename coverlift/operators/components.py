@@ -9,13 +9,15 @@ a hub costs no more than its edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.operators.skew import lookup
+from coverlift.operators.skew import lookup, lookup_small
 from coverlift.sources.scratch import cut_lineage
 
+# The graph shrinks with every step, and the number of tasks with it.
+EDGES_PER_TASK = 100_000
+
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return cut_lineage(distinct)
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _merges(edges: DataFrame, step: int) -> DataFrame:
@@ -24,12 +26,12 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
         F.expr(f"min_by(neighbour, xxhash64({step}, neighbour)) AS neighbour")
     )
     root = f"if(xxhash64({step}, neighbour) < xxhash64({step}, node), neighbour, node) AS root"
-    return cut_lineage(lowest.selectExpr("node", root))
+    return lowest.selectExpr("node", root)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
     targets = merges.selectExpr(f"node AS {column}", "root AS _merged")
-    joined = lookup(rows, targets, [column], "left", spread_by)
+    joined = lookup_small(rows, targets, [column], "left", spread_by)
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
@@ -38,14 +40,17 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns ``a`` and ``b``.
     """
-    edges = _simple_edges(links)
+    edges = cut_lineage(_simple_edges(links))
     steps = []
-    while not steps or not edges.isEmpty():
-        merges = _merges(edges, len(steps))
-        edges = _simple_edges(_relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a"))
+    while edge_count := edges.count():
+        tasks = edge_count // EDGES_PER_TASK + 2
+        edges = edges.coalesce(tasks)
+        merges = cut_lineage(_merges(edges, len(steps)).coalesce(tasks))
+        contracted = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a")
+        edges = cut_lineage(_simple_edges(contracted).coalesce(tasks))
         steps.append(merges)
 
-    roots = steps.pop()
+    roots = steps.pop() if steps else edges.toDF("node", "root")
     for merges in reversed(steps):
         roots = cut_lineage(_relabel(merges, "root", roots, "node"))
     return roots
