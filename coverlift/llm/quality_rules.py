@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.llm.batches import structs, text_udf
-from coverlift.llm.frames import stored, unwrap, whole_row
+from coverlift.llm.frames import document_key, stored, unwrap, whole_row
 from coverlift.llm.robust import McdSettings, chi_square_quantile, fit_mcd, with_squared_distance
 from coverlift.llm.words import GOLDEN, Words, covered, span_hashes, split_words
 from coverlift.operators.skew import lookup_small
@@ -114,7 +114,8 @@ def _located(measured: DataFrame) -> DataFrame:
 
 def _fit(measured: DataFrame, settings: QualitySettings) -> DataFrame:
     """The estimate that each language and source is held against, with its ``origin`` as ``scope``."""
-    passed = _located(measured.where("NOT base_failed"))
+    distinct_texts = measured.where("NOT base_failed").withColumn("key", F.col("key.digest")).distinct()
+    passed = _located(stored(distinct_texts))
     widening = "posexplode(array(origin, language, '[]')) AS (width, scope)"
     members = cut_lineage(passed.groupBy("origin", "language").count().selectExpr("origin", "count", widening))
     large = members.groupBy("scope").agg(F.sum("count").alias("size"))
@@ -144,12 +145,13 @@ def quality_verdicts(docs: DataFrame, settings: QualitySettings = QualitySetting
     earlier line, and ``n_repeat_words`` the words in three-word windows that the text has more than once.
 
     A null text is empty, so it fails the fixed rules; such rows have no ``distance`` and no part in the
-    estimates. A null ``lang`` or ``source`` is a value of its own. Repeated rows count each time, equal
-    texts of one group get equal verdicts, other columns are ignored, and no rows give no rows.
+    estimates. A null ``lang`` or ``source`` is a value of its own. Equal texts of one group get equal
+    verdicts and count once in its estimate, so that a flood of copies cannot become the usual. Other
+    columns are ignored, and no rows give no rows.
     """
-    measured = stored(_measured(docs, F.col("doc_id"), settings))
+    measured = stored(_measured(docs, document_key(), settings))
     judged = _judged(measured, _fit(measured, settings), settings)
-    return judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
+    return judged.select("key.doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
 
 
 def keep_usual(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -157,5 +159,5 @@ def keep_usual(docs: DataFrame, settings: QualitySettings = QualitySettings()) -
 
     The texts are measured twice, to estimate and to filter, so that they are never shuffled.
     """
-    estimates = _fit(stored(_measured(docs, F.col("doc_id"), settings)), settings)
+    estimates = _fit(stored(_measured(docs, document_key(), settings)), settings)
     return unwrap(_judged(_measured(docs, whole_row(), settings), estimates, settings).where("kept"))

@@ -10,7 +10,7 @@ taken from the inside out, the last in part. So no task sorts or holds the point
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, reduce
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -50,6 +50,7 @@ def chi_square_cdf(value: float, degrees: int) -> float:
     return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in terms)
 
 
+@cache
 def chi_square_quantile(share: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     for _ in range(50):
@@ -73,14 +74,15 @@ def with_squared_distance(points: DataFrame, estimates: DataFrame, dimensions: i
     return centred.selectExpr("*", f"abs({terms}) AS squared_distance")
 
 
-def _concentrate(dimensions: int, settings: McdSettings, whole_at: tuple[str, ...], shells: pa.Table) -> pa.Table:
+def _concentrate(shells: pa.Table, dimensions: int, settings: McdSettings) -> pa.Table:
     """The next estimate of one scope and start, from the moments of its shells."""
     shells = shells.sort_by("shell")
     last = shells.slice(0, 1).to_pylist()[0]
     counts = shells["points"].to_numpy()
     moments = np.stack(shells["moments"].to_numpy())
 
-    support = 1.0 if last["start"] in whole_at else settings.support
+    is_classical = last["start"] == "classical" and math.isinf(last["log_determinant"])
+    support = 1.0 if is_classical else settings.support
     size = math.ceil(support * counts.sum())
     taken = np.clip((size - np.cumsum(counts) + counts) / counts, 0, 1)
     shift, products = np.split(taken @ moments / size, [dimensions])
@@ -125,8 +127,9 @@ def fit_mcd(points: DataFrame, dimensions: int, settings: McdSettings = McdSetti
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in moving.dtypes)
     sums = [*(f"sum(d{i})" for i in axes), *(f"sum(d{i} * d{j})" for i, j in pairs)]
+    concentrate = in_tasks(lambda rows: _concentrate(rows, dimensions, settings))
     settled = []
-    for step in range(settings.max_steps):
+    for _ in range(settings.max_steps):
         shells = (
             with_squared_distance(points, moving, dimensions, "inner")
             .groupBy("scope", "start", F.expr(f"floor({SHELLS} * log1p(squared_distance)) AS shell"))
@@ -137,8 +140,7 @@ def fit_mcd(points: DataFrame, dimensions: int, settings: McdSettings = McdSetti
                 F.expr("max(log_determinant) AS log_determinant"),
             )
         )
-        concentrate = in_tasks(partial(_concentrate, dimensions, settings, () if step else ("classical",)))
-        estimates = cut_lineage(shells.groupBy("scope", "start").applyInArrow(lambda rows: concentrate(rows), schema))
+        estimates = cut_lineage(shells.groupBy("scope", "start").applyInArrow(concentrate, schema))
         settled.append(estimates.where("settled"))
         moving = estimates.where("NOT settled")
         if moving.isEmpty():

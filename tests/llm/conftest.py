@@ -2,6 +2,9 @@ import random
 
 import pytest
 
+from coverlift.llm import robust
+from coverlift.operators import skew
+
 
 @pytest.fixture
 def chance():
@@ -14,3 +17,10 @@ def tiny_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.fixture
+def too_large_to_broadcast(monkeypatch):
+    """Take the salted joins that a large corpus needs."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(robust, "MAX_BROADCAST_ESTIMATES", 0)

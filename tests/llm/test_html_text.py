@@ -61,7 +61,7 @@ def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(
     assert dict(extract(spark, rows, shard_pages=shard_pages).select("page_id", "text").collect()) == expected
 
 
-def test_repeated_rows_without_id_or_url_keep_their_text_and_no_rows_give_none(spark, chance):
+def test_repeated_rows_without_id_keep_their_text_and_no_rows_give_none(spark, chance, too_large_to_broadcast):
     text = " ".join(prose(chance, 40).split())
     assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9, shard_pages=1)) == Counter({(None, None, text): 9})
     assert extract(spark, []).isEmpty()

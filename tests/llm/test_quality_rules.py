@@ -37,6 +37,7 @@ def rows():
     spoilers = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "!!! ")]
     rows += [(1000 + number, spoilers[number % 3](text()), "aa", "blogs") for number in range(30)]
     rows += [(1100, text().upper(), "bb", None), (1101, "again and " * 40), (1102, prose(chance, 49))]
+    rows += [(2000 + number, *rows[-5][1:]) for number in range(300)]
     return rows + rows[:3] + [(None, text) for text in ODD_TEXTS]
 
 
@@ -49,12 +50,12 @@ def test_the_statistics_equal_a_plain_count(rows, verdicts):
     assert Counter(row[:7] for row in verdicts) == Counter((row[0], *counts(row[1])) for row in rows)
 
 
-def test_a_third_of_junk_is_rejected_and_each_source_has_its_own_measure(verdicts):
+def test_junk_is_rejected_however_often_it_is_copied_and_each_source_has_its_own_measure(verdicts):
     assert [row.doc_id for row in verdicts if row.kept != (row.doc_id is not None and row.doc_id < 1000)] == []
     assert all((row.distance is None) == row.base_failed for row in verdicts)
 
 
-def test_the_filter_keeps_those_rows_with_all_their_columns(spark, rows):
+def test_the_filter_keeps_those_rows_with_all_their_columns(spark, rows, too_large_to_broadcast):
     docs = documents(spark, rows)
     kept = keep_usual(docs.repartition(3))
     assert kept.columns == docs.columns and bag(kept) == bag(docs.where("doc_id < 1000"))

@@ -64,5 +64,11 @@ def test_crowded_buckets_lose_no_link(spark, chance, as_if_large, radius):
     assert {frozenset((row.fingerprint, other)) for row in found for other in row.near} == expected
 
 
+def test_a_third_of_the_rows_may_be_one_repeated_row(spark, chance, too_large_to_broadcast):
+    texts = [prose(chance, 20) for _ in range(2000)]
+    kept = drop_near_duplicates(documents(spark, [*enumerate(texts * 2), *[(7, texts[7])] * 2000]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(2000))
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
