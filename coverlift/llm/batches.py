@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.session import in_tasks
@@ -14,6 +14,8 @@ from coverlift.session import in_tasks
 SLICE_BYTES = 1 << 20
 # Every row counts as this many bytes more, which also bounds the rows in a slice of tiny texts.
 ROW_BYTES = 256
+# Executor and worker each hold a batch and its result, and keep that memory. Spark's default is 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -29,13 +31,20 @@ def text_udf(
     """A column function that applies ``compute`` to slices of whole texts; null reads as empty.
 
     Further columns are sliced alike and passed on. The function is declared non-deterministic only
-    so that Spark does not evaluate it a second time for a filter on its result.
+    so that Spark does not evaluate it a second time for a filter on its result. A session without
+    a batch size of its own is given `BATCH_BYTES`.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def over_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
         columns = (texts.fill_null(""), *others)
         parts = slices(texts, max_bytes)
-        return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        results = pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
+        # Workers are reused, and would otherwise sit on their peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(in_tasks(over_slices), returns).asNondeterministic()
 

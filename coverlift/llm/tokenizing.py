@@ -70,7 +70,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self.by_words = self._splits_at_cuts()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
@@ -83,17 +83,24 @@ class Encoder:
             return _unpack(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
         words, bounds = _cut(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        new_words = distinct[known.is_null().to_numpy(zero_copy_only=False)]
-        new_ids = self._word_ids(new_words)
-        # Frequent words turn up early, so a full memory is kept as it is.
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known.update(zip(new_words, new_ids, strict=True))
-        encoded = pc.replace_with_mask(known, known.is_null(), pa.array(new_ids, pa.large_binary()))
-        ids, word_offsets = _unpack(encoded.take(coded.indices))
+        encoded, rows = self._look_up(coded.dictionary)
+        ids, word_offsets = _unpack(encoded.take(rows).take(coded.indices))
         return ids, word_offsets[bounds]
 
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The remembered ids followed by those of new words, and the row of each of the distinct ``words``."""
+        places = pc.index_in(self._known_words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._known_words) + np.arange(len(new))
+        new_ids = self._word_ids(words.take(new).to_numpy(zero_copy_only=False))
+        encoded = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.large_binary())])
+        # Frequent words turn up early, so a full memory is kept as it is.
+        if len(self._known_words) < REMEMBERED_WORDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), encoded
+        return encoded, rows
+
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
