@@ -20,8 +20,8 @@ from coverlift.llm.batches import text_udf
 from coverlift.llm.words import text_bytes
 
 ID_BYTES = 4
-SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 1_000_000
+SLICE_BYTES = 2 << 20
+REMEMBERED_WORDS = 500_000
 WORDS_PER_CALL = 256
 
 
