@@ -1,15 +1,17 @@
 """Finding benchmark items inside documents, by the SimHash of windows as long as the items.
 
 For every length that an item has, each window of so many words is a candidate for the items of that
-length whose fingerprint is within a Hamming radius of its own. The fingerprints are cut into one block
-more than the radius, so two that are that close agree in a whole block and meet in the index. The
-exact weighted similarity of their word shingles then decides.
+length whose fingerprint is within a Hamming radius of its own. The fingerprints are cut into more blocks
+than half the radius, so two that are that close differ by at most one bit in some block. Each block is
+looked up as it is and with each of its bits flipped, and the exact weighted similarity of the word
+shingles then decides.
 
 A window with too many shingles that are in no item at all cannot pass that last test. Such windows
 are skipped before their fingerprint is taken, which saves most of the work and changes no result.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +28,8 @@ from coverlift.llm.words import GOLDEN, expand, find, mix, split_words
 # About so much benchmark text is indexed and broadcast at once. A larger one takes several passes.
 MAX_INDEX_BYTES = 16 << 20
 _WORDS_AT_ONCE = 1 << 15
+# A window's lookups fetch a share of the items of its length. So many items weigh as much as a word.
+_ITEMS_PER_WORD = 32
 _SIEVE_BITS = 22
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 
@@ -39,12 +43,13 @@ class MatchSettings:
             that of the heavier of the two. Words and shingles weigh their length in bytes, so short
             common words count for little.
         radius: The most bits by which the fingerprints may differ. They are taken over single words,
-            so that an edit moves them as little as possible.
+            so that an edit moves them as little as possible. An item that has lost a fifth of its words
+            at one end is still similar enough, and lies 12 bits away, give or take 3.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 9
+    radius: int = 17
 
 
 def _portions(count: int, words_each: int) -> list[slice]:
@@ -92,34 +97,39 @@ class ItemIndex:
         self.settings, self.item_ids = settings, items["item_id"].combine_chunks()
         self.sizes, self.firsts, self.shingles = sizes, plain.words.bounds[:-1], plain.shingles
         self.weights = np.bincount(plain.words.texts, plain.weights, len(sizes))
-        self.window_sizes = np.unique(sizes[sizes >= settings.shingle_words]).tolist()
+        self.items_by_size = Counter(sizes[sizes >= settings.shingle_words].tolist())
 
         self.known = np.unique(plain.shingles[plain.weights > 0])
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.known >> (64 - _SIEVE_BITS)] = True
 
         self.fingerprints = np.zeros(len(sizes), np.uint64)
-        for size in self.window_sizes:
+        for size in self.items_by_size:
             alike = np.flatnonzero(sizes == size)
             for part in _portions(len(alike), size):
                 self.fingerprints[alike[part]] = plain.fingerprints(self.firsts[alike[part]], size)
-        keys = self._block_keys(self.fingerprints, sizes[:, None])
-        order = np.argsort(keys)
-        self.keys, self.filed = keys[order], order // (settings.radius + 1)
+        keys = self._block_keys(self.fingerprints, sizes[:, None], flipped=False)
+        order = np.argsort(keys, axis=None)
+        self.keys, self.filed = keys.ravel()[order], order // keys.shape[1]
 
-    def _block_keys(self, fingerprints: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        n_blocks = self.settings.radius + 1
+    def _block_keys(self, fingerprints: np.ndarray, size: np.ndarray | int, flipped: bool) -> np.ndarray:
+        """A row of keys per fingerprint: one for each block and, if ``flipped``, one for each changed bit."""
+        n_blocks = self.settings.radius // 2 + 1
         borders = [64 * block // n_blocks for block in range(n_blocks + 1)]
         masks = np.array([(1 << end) - (1 << start) for start, end in pairwise(borders)], np.uint64)
-        tables = (size * n_blocks + np.arange(n_blocks)).astype(np.uint64)
-        return (mix(fingerprints[:, None] & masks) + tables * GOLDEN).ravel()
+        blocks, flips = np.arange(n_blocks), np.zeros(n_blocks, np.uint64)
+        if flipped:
+            blocks = np.append(blocks, np.repeat(blocks, np.diff(borders)))
+            flips = np.append(flips, 1 << np.arange(64, dtype=np.uint64))
+        tables = (size * n_blocks + blocks).astype(np.uint64)
+        return mix((fingerprints[:, None] ^ flips) & masks[blocks]) + tables * GOLDEN
 
     def within_radius(self, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a fingerprint and an item of ``size`` words that are near, each pair once."""
-        keys = self._block_keys(fingerprints, size)
-        low = np.searchsorted(self.keys, keys)
-        probes, steps = expand(np.searchsorted(self.keys, keys, "right") - low)
-        windows, items = probes // (self.settings.radius + 1), self.filed[low[probes] + steps]
+        keys = self._block_keys(fingerprints, size, flipped=True)
+        low = np.searchsorted(self.keys, keys.ravel())
+        probes, steps = expand(np.searchsorted(self.keys, keys.ravel(), "right") - low)
+        windows, items = probes // keys.shape[1], self.filed[low[probes] + steps]
         near = np.bitwise_count(fingerprints[windows] ^ self.fingerprints[items]) <= self.settings.radius
         return np.divmod(np.unique(windows[near] * len(self.sizes) + items[near]), len(self.sizes))
 
@@ -143,10 +153,11 @@ class ItemIndex:
         surplus = np.concatenate([[0], np.cumsum(surplus)])
         firsts = np.flatnonzero(np.isin(words.texts, words.texts[known]))
         room = words.bounds[words.texts[firsts] + 1] - firsts
-        for size in self.window_sizes:
+        for size, n_items in self.items_by_size.items():
             fitting = firsts[room >= size]
             possible = fitting[surplus[fitting + size - self.settings.shingle_words + 1] > surplus[fitting] - 0.5]
-            yield from ((size, possible[part]) for part in _portions(len(possible), size))
+            for part in _portions(len(possible), size + n_items // _ITEMS_PER_WORD):
+                yield size, possible[part]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds, each with its most similar and then earliest window."""

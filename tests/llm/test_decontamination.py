@@ -34,7 +34,7 @@ def simhash(words):
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
 
-@pytest.mark.parametrize("radius", [0, 3, 9])
+@pytest.mark.parametrize("radius", [0, 3, 9, 14, 17])
 def test_the_blocks_find_every_fingerprint_within_the_radius(chance, radius):
     index = index_of([prose(chance, 12 + number % 2) for number in range(40)], radius=radius)
     flips = [sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, radius + 2))) for _ in range(400)]
@@ -43,7 +43,8 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(chance, radius):
     assert near.any() and np.array_equal(index.within_radius(probes, 12), np.nonzero(near))
 
 
-def test_the_search_equals_a_test_of_every_window_against_every_item(chance):
+@pytest.mark.parametrize("radius", [9, MatchSettings().radius])
+def test_the_search_equals_a_test_of_every_window_against_every_item(chance, radius):
     items = [re.findall(r"\w+", prose(chance, size)) for size in (5, 9, 20, 30, 30, 45, 70)] + [["la", "di"] * 6]
     texts = []
     for _ in range(60):
@@ -53,17 +54,26 @@ def test_the_search_equals_a_test_of_every_window_against_every_item(chance):
             leak[at : at + chance.randint(0, 1)] = ["edited"] * chance.randint(0, 1)
         texts.append(" ".join([prose(chance, chance.randint(0, 20)), *leak, prose(chance, chance.randint(0, 20))]))
 
-    results = index_of([" ".join(item) for item in items]).search(pa.array(texts)).to_pylist()
+    results = index_of([" ".join(item) for item in items], radius=radius).search(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, results, strict=True):
         words, expected = re.findall(r"\w+", text), {}
         for number, item in enumerate(items):
             for window in zip(*(words[skip:] for skip in range(len(item)))):
-                if (share := similarity(window, item)) >= 0.8 and (simhash(window) ^ simhash(item)).bit_count() <= 9:
+                share = similarity(window, item)
+                if share >= 0.8 and (simhash(window) ^ simhash(item)).bit_count() <= radius:
                     expected[number] = max(share, expected.get(number, 0))
         assert {match["item_id"]: match["similarity"] for match in matches} == pytest.approx(expected)
     assert {match["similarity"] == 1 for matches in results for match in matches} == {True, False}
 
 
+def test_the_radius_lets_through_nearly_all_items_that_have_lost_an_end(chance):
+    items = [re.findall(r"\w+", prose(chance, chance.randint(20, 80))) for _ in range(300)]
+    leaks = [re.findall(r"\w+", prose(chance, len(item) // 7)) + item[len(item) // 7 :] for item in items]
+    results = index_of([" ".join(item) for item in items]).search(pa.array(map(" ".join, leaks))).to_pylist()
+    found = [bool(matches) for matches, leak, item in zip(results, leaks, items) if similarity(leak, item) >= 0.8]
+    assert len(found) > 200 and np.mean(found) >= 0.95
+
+
 @pytest.fixture
 def leaky(spark, chance):
     items = [prose(chance, 30), prose(chance, 300, "cc"), "too short", "", None]
