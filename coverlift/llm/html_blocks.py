@@ -1,6 +1,7 @@
 """Turning a web page into a stream of tokens: one line per block of text, led by a marker.
 
-The marker is the block's zone, as far as the page's own markup tells it, and then its tag.
+The marker is one character for the block's zone, as far as the page's own markup tells it, one for the
+depth of the innermost element that it shares with the block before, and then its tag.
 """
 
 import re
@@ -10,6 +11,8 @@ from html import unescape
 
 # An inset is an article inside furniture: mostly a teaser or a comment, or else the furniture is misnamed.
 ARTICLE, MAIN, UNMARKED, INSET, FURNITURE = "AMUIF"
+# Depths as ascending printable characters. Elements that lie deeper still count as one.
+_DEPTHS = bytes(range(ord("!"), ord("~") + 1)).decode()
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -62,24 +65,27 @@ def token_stream(html: str) -> str:
     there is no such element. Outside an article, a block that is mostly links is furniture.
     """
     parts = _MARKUP.split(html)
-    lines, texts, linked = [], [], 0
+    lines, texts, linked, shared_depth = [], [], 0, 0
     stack, is_open = [("", UNMARKED)], Counter()
     tag, zone = block_tag, block_zone = stack[0]
 
     def end_block():
-        nonlocal linked
+        nonlocal linked, shared_depth
         if words := " ".join("".join(texts).split()):
             is_menu = block_zone != ARTICLE and 3 * linked > 2 * len(words)
-            lines.append(f"{FURNITURE if is_menu else block_zone}{block_tag} {words}")
+            lines.append(f"{FURNITURE if is_menu else block_zone}{_DEPTHS[shared_depth]}{block_tag} {words}")
+            shared_depth = min(len(stack), len(_DEPTHS) - 1)
         texts.clear()
         linked = 0
 
     def close(name):
+        nonlocal shared_depth
         while is_open[name]:
             inner = stack.pop()[0]
             is_open[inner] -= 1
             if inner == name:
                 break
+        shared_depth = min(shared_depth, len(stack))
 
     for text, _, is_end, name, attributes in zip(*[iter([*parts, None, "/", "html", ""])] * 5):
         # Furniture that stands inside a paragraph, such as a button, leaves the paragraph whole.

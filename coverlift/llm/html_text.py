@@ -11,7 +11,8 @@ one array for the whole host.
 
 Repetition alone cannot see an advert that changes with every page, nor anything on a host with one
 page, and it takes a copied article for a template. So the zones that a page marks itself (see
-`html_blocks`) narrow down what may stay, and a page that is mostly a copy keeps its text.
+`html_blocks`) narrow down what may stay, and a page that is mostly a copy keeps its text. On a page that
+marks nothing, the text is the run of unique blocks within the element that holds its unique paragraphs.
 """
 
 from dataclasses import dataclass
@@ -39,11 +40,13 @@ class BoilerplateSettings:
     Attributes:
         min_tokens: The shortest substring that counts as repeated. Tokens are words and block markers.
         min_covered: A block goes if repeated substrings cover this share of its tokens.
-        shared_share: Outside a marked article, a substring is boilerplate if it is on this share of the
+        shared_share: Outside the article, a substring is boilerplate if it is on this share of the
             host's pages, and on at least two.
-        template_share, template_pages: Inside one, it must be on this larger share, and so many pages.
+        template_share, template_pages: Inside it, it must be on this larger share, and so many pages.
         max_loss: A page that would lose more than this share is taken for a copy, and keeps its text.
         max_template_loss: The same for the template of an unmarked page, which may dwarf its article.
+        stray_tokens: Unique blocks beside an unmarked page's run of paragraphs go if they are within
+            ``max_loss`` or have no more than so many tokens together.
         shard_pages: The pages in one suffix array. This bounds memory and does not affect the result.
     """
 
@@ -54,6 +57,7 @@ class BoilerplateSettings:
     template_pages: int = 5
     max_loss: float = 0.5
     max_template_loss: float = 0.98
+    stray_tokens: int = 50
     shard_pages: int = 256
 
 
@@ -123,6 +127,26 @@ class _Blocks:
             best |= (zones == ord(zone)) & (self.page_total(best) == 0)
         return best, zones == ord(UNMARKED)
 
+    def in_run_of(self, chosen: np.ndarray) -> np.ndarray:
+        """The blocks in the smallest element that has all the ``chosen`` paragraphs and headings of a page.
+
+        Fewer than two of those mark out nothing, and all blocks of such a page count as inside.
+        """
+        places = self.tokens.starts[self.markers]
+        depths, first, second = (self.tokens.data[places + step] for step in (1, 2, 3))
+        is_paragraph = (first == ord("p")) & (second == ord(" "))
+        is_heading = (first == ord("h")) & (second >= ord("1")) & (second <= ord("6"))
+        is_prose = chosen & (is_paragraph | is_heading)
+        earlier = np.cumsum(is_prose) - is_prose
+        earlier -= earlier[np.searchsorted(self.pages, self.pages)]
+        between = (earlier > 0) & (earlier < np.bincount(self.pages, is_prose)[self.pages])
+
+        enclosing = np.zeros(len(self.tokens.counts), depths.dtype)
+        enclosing[self.pages[between]] = depths[between]
+        np.minimum.at(enclosing, self.pages[between], depths[between])
+        elements = np.cumsum((depths < enclosing[self.pages]) | (np.diff(self.pages, prepend=-1) != 0))
+        return np.isin(elements, elements[is_prose]) | (enclosing[self.pages] == 0)
+
     def coverage(self, starts: np.ndarray, length: int) -> np.ndarray:
         return np.add.reduceat(covered(starts, starts + length, len(self.tokens)), self.markers) / self.sizes
 
@@ -147,7 +171,12 @@ def _extract_in_shard(pages: pa.Table, repeated: pa.Table, settings: Boilerplate
 
     remove(firsts[on_most & (on_pages >= settings.template_pages)], ~unmarked, settings.max_loss)
     remove(firsts[on_most], unmarked, settings.max_template_loss)
-    remove(firsts, unmarked, settings.max_loss)
+    inside = blocks.in_run_of(kept & (blocks.coverage(firsts, settings.min_tokens) < settings.min_covered))
+    # Within a run that is set apart from the rest of its page, what only some pages share is a quotation.
+    remove(firsts, unmarked & ~(inside & (blocks.page_total(~inside) > 0)), settings.max_loss)
+    strays = kept & unmarked & ~blocks.in_run_of(kept)
+    bearable = np.maximum(settings.max_loss * blocks.page_total(kept), settings.stray_tokens)
+    kept[strays & (blocks.page_total(strays) <= bearable)] = False
     return pages.select(["page_id", "url"]).append_column("text", blocks.texts(kept))
 
 

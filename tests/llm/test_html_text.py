@@ -61,6 +61,28 @@ def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(
     assert dict(extract(spark, rows, shard_pages=shard_pages).select("page_id", "text").collect()) == expected
 
 
+def test_adverts_that_never_repeat_go_when_they_stand_beside_the_unique_paragraphs(spark, chance):
+    def line(n_words):
+        return " ".join(prose(chance, n_words).split())
+
+    terms, quotation, rows, expected = line(20), line(12), [], {}
+    layouts = {
+        "flat": "<div><h1>{}</h1><p>{}<p>{}</p><div>{}</div></div>",
+        "sections": "<div><div><h2>{}</h2><p>{}</div><div><p>{}</div><ul><li>{}</ul></div>",
+    }
+    for number in range(20):
+        host, blocks = list(layouts)[number % 2], [line(5), line(90), line(12), line(6)]
+        if number in (0, 2):
+            blocks[2] = quotation
+        html = f"<div>{line(9)}</div>{layouts[host].format(*blocks)}<div>{line(9)}</div><p>{terms}"
+        rows.append((number, f"//{host}.example", html))
+        expected[number] = "\n\n".join(blocks)
+    blocks = [line(5), line(8), line(60), line(60)]
+    rows.append((20, "//divs.example", "<div><h1>{}</h1><p>{}</div><div>{}</div><div>{}</div>".format(*blocks)))
+    expected[20] = "\n\n".join(blocks)
+    assert dict(extract(spark, rows).select("page_id", "text").collect()) == expected
+
+
 def test_repeated_rows_without_id_keep_their_text_and_no_rows_give_none(spark, chance, too_large_to_broadcast):
     text = " ".join(prose(chance, 40).split())
     assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9, shard_pages=1)) == Counter({(None, None, text): 9})
