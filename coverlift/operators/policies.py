@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import COLUMN_KINDS, parse
+from coverlift.functions.parsing import COLUMN_KINDS, parse, typed
 from coverlift.functions.premiums import resolved_premium
 from coverlift.functions.text import sql_literal
 from coverlift.lines import Line
 from coverlift.operators.frames import first_per_key, with_required
-from coverlift.operators.riders import crowded_holdings, with_riders
-from coverlift.operators.skew import crowded_keys, lookup
+from coverlift.operators.riders import with_riders
+from coverlift.operators.skew import Crowded, crowded_per_join, lookup
 from coverlift.sources.schemas import DATASETS
 
 
@@ -36,7 +36,11 @@ def policy_rows(raw: DataFrame, line: Line) -> DataFrame:
     return rows.selectExpr("agreement_id", "hldg_key", line.label_column, *values)
 
 
-def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line) -> DataFrame:
+def _counts_repeats(line: Line) -> bool:
+    return line.counts_products and not line.one_row_by
+
+
+def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line, crowded: Crowded) -> DataFrame:
     """Spread the label over one column each.
 
     Where the columns count an agreement's rows, only the few agreements with several rows are
@@ -46,7 +50,7 @@ def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line) -> DataFr
         name: f"int({line.label_column} = {sql_literal(label)})"
         for name, label in line.product_columns.items()
     }
-    if line.counts_products and not line.one_row_by:
+    if _counts_repeats(line):
         totals = [F.expr(f"int(sum({value})) AS {name}") for name, value in values.items()]
         repeated = (
             kept_rows(raw, line)
@@ -54,7 +58,6 @@ def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line) -> DataFr
             .agg(F.expr("count(*) AS _rows"), *totals)
             .where("_rows > 1")
         )
-        crowded = crowded_keys(raw, ["agreement_id"])
         rows = lookup(rows, repeated, ["agreement_id"], "left", line.size_column, crowded)
         values = {name: f"coalesce({name}, {value})" for name, value in values.items()}
     if line.counts_products:
@@ -64,10 +67,13 @@ def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line) -> DataFr
 
 def feature_table(raw: DataFrame, line: Line, riders: DataFrame | None = None) -> DataFrame:
     """The line's cleaned table. Lines with rider columns need the raw ``riders``."""
-    rows = policy_rows(raw, line)
+    rows, holdings, agreements = policy_rows(raw, line), {}, {}
+    if line.riders or _counts_repeats(line):
+        keys = typed(raw.select("hldg_key", "agreement_id"))
+        holdings, agreements = crowded_per_join(keys, [["hldg_key"], ["agreement_id"]])
     if line.riders:
-        rows = with_riders(rows, riders, [line], crowded_holdings([raw]))
-    return _with_product_columns(rows, raw, line).selectExpr(*DATASETS[line.dataset].names)
+        rows = with_riders(rows, riders, [line], holdings)
+    return _with_product_columns(rows, raw, line, agreements).selectExpr(*DATASETS[line.dataset].names)
 
 
 def with_first_label(features: DataFrame, line: Line) -> DataFrame:

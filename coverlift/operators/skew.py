@@ -36,24 +36,35 @@ def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowded:
-    """Find, in a sample of ``rows``, the keys that would overload the task that gets them."""
+def crowded_per_join(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Crowded]:
+    """`crowded_keys` for the key columns of each of several joins, from one pass over ``rows``."""
     counts = (
         rows.sample(SAMPLE_SHARE, seed=0)
-        .selectExpr(f"{_fingerprint(keys)} AS fingerprint")
-        .rollup("fingerprint")
+        .selectExpr(f"posexplode(array({', '.join(map(_fingerprint, joins))})) AS (join_no, fingerprint)")
+        .groupingSets([["join_no", "fingerprint"], ["join_no"]], "join_no", "fingerprint")
         .count()
         .where(f"count >= {MIN_SAMPLED_ROWS}")
         .orderBy(F.desc("count"))
-        .limit(MAX_CROWDED_KEYS + 1)
+        .limit((MAX_CROWDED_KEYS + 1) * len(joins))
     )
-    sampled = dict(counts.collect())
-    per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
-    return {
-        fingerprint: math.ceil(SALTS_PER_PARTITION * count / per_partition)
-        for fingerprint, count in sampled.items()
-        if count >= CROWDED_PARTITION_SHARE * per_partition
-    }
+    samples = [{} for _ in joins]
+    for join_no, fingerprint, count in counts.collect():
+        samples[join_no][fingerprint] = count
+
+    def salts(sampled: dict) -> Crowded:
+        per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
+        return {
+            fingerprint: math.ceil(SALTS_PER_PARTITION * count / per_partition)
+            for fingerprint, count in sampled.items()
+            if count >= CROWDED_PARTITION_SHARE * per_partition
+        }
+
+    return list(map(salts, samples))
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowded:
+    """Find, in a sample of ``rows``, the keys that would overload the task that gets them."""
+    return crowded_per_join(rows, [keys])[0]
 
 
 def _salt_count(keys: Sequence[str], crowded: Crowded) -> str:

@@ -60,6 +60,12 @@ def test_lookup_spreads_crowded_keys(spark, lopsided):
     assert largest_share(skew.lookup(lopsided, table, ["key"], "left", "id"), task) < 1 / 5
 
 
+def test_one_sample_finds_the_crowded_keys_of_each_join(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS a", "if(id % 2 = 0, 8, id) AS b")
+    seven, eight = spark.sql("SELECT xxhash64(7L), xxhash64(8L)").first()
+    assert list(map(set, skew.crowded_per_join(rows, [["a"], ["id"], ["b"]]))) == [{seven}, set(), {eight}]
+
+
 def test_lookup_is_right_whichever_keys_are_called_crowded(spark, lopsided):
     table = spark.range(0, 5000, 2).selectExpr("id AS key", "id AS found")
     crowded = dict(spark.range(0, 5000, 3).selectExpr("xxhash64(id)", "id % 70 + 1").collect())
