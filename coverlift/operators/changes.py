@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.operators.clients import CLIENT_KEY, clean_values, with_zip_income
-from coverlift.operators.frames import first_per_key, stack
+from coverlift.operators.frames import first_per_key
 from coverlift.operators.ordering import ordered
 from coverlift.sources.schemas import CLIENT
 
@@ -21,13 +21,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return first_per_key(changes, CLIENT_KEY, [*newest_first(), F.asc("feed_no")])
 
 
-def merge_changes(clients: DataFrame, changes: DataFrame, zipincome: DataFrame) -> DataFrame:
-    """The client table after ``changes``, one per key, with the id of the change that set each row."""
+def merge_changes(changes: DataFrame, zipincome: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For ``changes``, one per key: the client keys to clear, and the rows to put in with their change's id."""
     cleaned = clean_values(changes)
-    same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in CLIENT_KEY))
-    untouched = clients.alias("stored").join(cleaned.alias("changed"), same_key, "left_anti")
     upserts = with_zip_income(cleaned.where(f"NOT {IS_DELETE}"), zipincome)
-    return stack([untouched, upserts.selectExpr(*CLIENT.names, "change_id AS last_change_id")])
+    return cleaned.select(*CLIENT_KEY), upserts.selectExpr(*CLIENT.names, "change_id AS last_change_id")
 
 
 def status_periods(changes: DataFrame) -> DataFrame:

@@ -35,6 +35,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``keys``, in which nulls equal each other."""
+    same_key = F.expr(" AND ".join(f"stored.{name} <=> listed.{name}" for name in keys.columns))
+    return rows.alias("stored").join(keys.alias("listed"), same_key, how)
+
+
 def summary_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A job's few result rows, such as one per table or model, as a DataFrame."""
     schema = declare(columns)

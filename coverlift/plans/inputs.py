@@ -22,8 +22,8 @@ from coverlift.operators.riders import crowded_holdings, with_riders
 from coverlift.operators.skew import Crowded, crowded_keys
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.schemas import MODEL_DATA, SOURCES, require_types
-from coverlift.sources.tables import Workspace, dataset_path
+from coverlift.sources.schemas import SOURCES
+from coverlift.sources.tables import Workspace
 
 
 class CohortMismatch(ValueError):
@@ -108,12 +108,10 @@ def raw_model_table(sources: Sources, cohort: CohortSettings = DEFAULT_COHORT) -
 
 
 def save_model_table(
-    workspace: Workspace, rows: DataFrame, cohort: CohortSettings, file_format: str = "parquet", **notes
+    workspace: Workspace, rows: DataFrame, cohort: CohortSettings, file_format: str = "parquet"
 ) -> DataFrame:
     """Make ``rows`` the workspace's model table, and note the settings that they were built with."""
-    table = workspace.table(dataset_path("model_data"), rows.schema)
-    require_types(table.path, rows.schema, MODEL_DATA)
-    return table.save(rows, file_format, notes={"cohort": asdict(cohort), **notes})
+    return workspace.dataset("model_data").save(rows, file_format, notes={"cohort": asdict(cohort)})
 
 
 def saved_cohort(workspace: Workspace, expected: CohortSettings | None = None) -> CohortSettings:

@@ -1,12 +1,15 @@
 """Jobs that bring saved tables up to date from the change feed."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverlift.lines import MODELLED_LINES
 from coverlift.operators.changes import last_changes, merge_changes, status_periods
-from coverlift.operators.frames import stack
+from coverlift.operators.clients import CLIENT_KEY
+from coverlift.operators.frames import match_keys, stack
 from coverlift.operators.identities import master_keys
 from coverlift.operators.ledger import ledger
 from coverlift.operators.owners import model_table
@@ -17,7 +20,7 @@ from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, POLICY_CHANGES, RAW_TABLES, declare
 from coverlift.sources.scratch import cut_lineage
-from coverlift.sources.tables import Table, Workspace, dataset_path
+from coverlift.sources.tables import Table, Workspace
 
 MERGED_CLIENT = StructType([*CLIENT, *declare("last_change_id bigint")])
 RECORDED_CHANGES = StructType([*POLICY_CHANGES, *declare("feed_no int")])
@@ -36,9 +39,14 @@ class ChangeRecord:
 
     def add(self, feed: DataFrame) -> None:
         self.feed_no += 1
-        earlier = [self._table.read()] if self._table.exists() else []
-        changes = stack([feed.withColumn("feed_no", F.lit(self.feed_no)), *earlier])
-        self._table.save(last_changes(changes), notes={"feed_no": self.feed_no})
+        changes, notes = last_changes(feed.withColumn("feed_no", F.lit(self.feed_no))), {"feed_no": self.feed_no}
+        if not self._table.exists():
+            self._table.save(changes, notes=notes)
+            return
+        changes = cut_lineage(changes)
+        keys = changes.select(*CLIENT_KEY)
+        rivals = match_keys(self._table.read(), keys, "left_semi")
+        self._table.replace(keys, last_changes(stack([changes, rivals])), notes)
 
     def missing_from(self, table: Table) -> DataFrame:
         """The recorded changes that the table does not reflect yet."""
@@ -53,13 +61,12 @@ def saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
 
 def merge_feed(feed: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
     """Record the feed, and bring the client table up to date in the format that it has."""
-    clients = saved_clients(sources, workspace)
-    table, record = workspace.table(dataset_path("client"), MERGED_CLIENT), ChangeRecord(workspace)
-    if "feed_no" in table.notes():
-        clients = table.read()
+    table, record = workspace.dataset("client"), ChangeRecord(workspace)
+    if not table.exists():
+        publish_clients(sources, workspace)
     record.add(feed)
-    merged = merge_changes(clients, record.missing_from(table), sources["zipincome"])
-    return table.save(merged, table.file_format(), notes={"feed_no": record.feed_no})
+    keys, rows = merge_changes(record.missing_from(table), sources["zipincome"])
+    return table.replace(keys, rows.select(*MERGED_CLIENT.names), {"feed_no": record.feed_no})
 
 
 def merge_policy_changes(
@@ -69,7 +76,8 @@ def merge_policy_changes(
 
     Only the last change of each agreement and owner counts, also across successive feeds, and
     ``last_change_id`` names it. The merged rows become the table in one step, and merging the same feed
-    again changes nothing. If ``output_dir`` has no client table yet, it is built first.
+    again changes nothing. Of a Parquet table, a small feed writes only the changed rows. If ``output_dir``
+    has no client table yet, it is built first.
     """
     sources = Sources(spark, source_dir)
     return merge_feed(sources["policy_changes"], sources, Workspace(spark, output_dir))
@@ -83,7 +91,7 @@ def refresh_model_data(
 ) -> DataFrame:
     """Apply the feed to the saved model table, recomputing only the owners that it names.
 
-    Their rows are added, replaced or removed and marked ``touched``. All others are kept as saved,
+    Their rows are added, replaced or removed, and returned as ``touched``. All others are kept as saved,
     unless an earlier feed changed them and never reached this table. The client table is merged along
     the way. Tables missing from ``output_dir`` are built first; a saved model table is refreshed by its
     own settings, and asking for another ``cohort`` is an error.
@@ -108,10 +116,10 @@ def refresh_model_data(
     theirs = cut_lineage(only_keys(merged, stale.select("owner_ssn"), "agreement_id"))
     if agreements is None:
         agreements = recognised_agreements(sources, MODELLED_LINES, theirs.select("agreement_id").distinct())
-    redone = model_table(ledger(theirs, agreements), planning, cohort).join(stale, "owner_ssn")
-    kept = table.read().join(stale, "owner_ssn", "left_anti").withColumn("touched", F.lit(False))
-    refreshed = stack([kept, redone])
-    return save_model_table(workspace, refreshed, cohort, table.file_format(), feed_no=record.feed_no)
+    redone = model_table(ledger(theirs, agreements), planning, cohort)
+    notes = {"cohort": asdict(cohort), "feed_no": record.feed_no}
+    refreshed = table.replace(stale.select("owner_ssn"), redone, notes)
+    return refreshed.join(stale, "owner_ssn", "left").fillna(False, "touched")
 
 
 def policy_status_history(

@@ -4,6 +4,9 @@ Each save goes into a new numbered folder, such as ``client/v000002.csv``, and c
 Spark has marked it finished. Readers take the newest finished folder. So a save replaces the table
 in one step, a stopped job leaves the earlier table as it was, and a job may read the table that it
 is replacing. Nothing is overwritten or deleted; `Versions.superseded` lists what may be cleared.
+
+A small change to a Parquet table is saved as a patch, such as ``client/v000003.patch``. It holds the keys
+that were cleared and the rows that were put in since the last whole version, and readers lay it over that.
 """
 
 import json
@@ -13,13 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coverlift.operators.frames import match_keys, stack
 from coverlift.sources import files
-from coverlift.sources.schemas import DATASETS, require_types
+from coverlift.sources.schemas import DATASETS, declare, require_types
 from coverlift.sources.scratch import scratch_folder
 
 VERSION_PATTERN = "v" + "[0-9]" * 6 + ".*"
 FINISHED_MARK = "_SUCCESS"
 NOTES = "_notes.json"
+# Every reader joins the patch, so a table is saved whole again once this share of it has changed.
+MAX_PATCHED_SHARE = 0.1
 
 # Per format, the options under which values survive a save and a load. CSV alone reads empty text as
 # null; no cleaned table holds any.
@@ -40,6 +46,10 @@ FORMAT_OPTIONS = {
 }
 
 
+def _notes(spark: SparkSession, folder: str) -> dict:
+    return json.loads(files.read_note(spark, f"{folder}/{NOTES}") or "{}")
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path. One job at a time may add to them."""
@@ -72,10 +82,13 @@ class Versions:
         return f"v{number:06d}.{extension}"
 
     def superseded(self) -> list[str]:
-        """The folders older than the current version, for a retention job to clear."""
-        latest = self.latest() or ""
+        """The older folders that the current version does not rest on, for a retention job to clear."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        base = _notes(self.spark, f"{self.path}/{latest}").get("base")
         begun = files.matches(self.spark, self.path, VERSION_PATTERN)
-        return [f"{self.path}/{name}" for name in begun if name < latest]
+        return [f"{self.path}/{name}" for name in begun if name < latest and name != base]
 
 
 @dataclass(frozen=True)
@@ -105,19 +118,27 @@ class Table:
         ``notes`` say how they were made. They are written first, so no finished version lacks its own.
         """
         require_types(self.path, rows.schema, self.schema)
-        version = self.versions.next_name(file_format)
-        if notes:
-            files.write_note(self.spark, f"{self.path}/{version}/{NOTES}", json.dumps(notes, default=str))
-        (
-            rows.selectExpr(*self.schema.names)
-            .write.format(file_format)
-            .options(**FORMAT_OPTIONS[file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*partition_by)
-            .mode("append" if notes else "error")
-            .save(f"{self.path}/{version}")
-        )
-        return self._load(f"{self.path}/{version}")
+        return self._write(rows.selectExpr(*self.schema.names), file_format, file_format, partition_by, notes)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, notes: Mapping) -> DataFrame:
+        """In one step, clear the rows that have one of the ``keys`` and put ``rows`` in. Returns the table.
+
+        Null keys equal each other, and the key columns must be the same each time. ``rows`` may bring
+        further columns, which are null in the rows that stay. CSV and JSON are there for other programs
+        to read, so they are always saved whole, in the format that they have.
+        """
+        require_types(self.path, rows.schema, self.schema)
+        widened, earlier = Table(self.spark, self.path, rows.schema), self.notes()
+        notes = {**notes, "schema": rows.schema.jsonValue()}
+        if self.file_format() == "parquet":
+            base = earlier.get("base", self.versions.latest())
+            patch = stack([rows.selectExpr("*", "false AS _cleared"), keys.selectExpr("*", "true AS _cleared")])
+            if "base" in earlier:
+                patch = stack([patch, match_keys(widened._patch(self.versions.folder()), keys, "left_anti")])
+            if patch.where("_cleared").count() <= MAX_PATCHED_SHARE * self.read(base).count():
+                return widened._write(patch, "patch", "parquet", (), {**notes, "base": base, "key": keys.columns})
+        stored = Table(self.spark, self.path, self._stored_schema(earlier)).read()
+        return widened.save(stack([match_keys(stored, keys, "left_anti"), rows]), self.file_format(), notes=notes)
 
     def read(self, version: str | None = None) -> DataFrame:
         """The current content, or that of an earlier version by its name."""
@@ -125,15 +146,44 @@ class Table:
 
     def notes(self) -> dict:
         """What was noted with the current content."""
-        return json.loads(files.read_note(self.spark, f"{self.versions.folder()}/{NOTES}") or "{}")
+        return _notes(self.spark, self.versions.folder())
 
     def file_format(self) -> str:
-        return self.versions.folder().rsplit(".", 1)[1]
+        return self.notes().get("base", self.versions.folder()).rsplit(".", 1)[1]
+
+    def _write(
+        self, rows: DataFrame, extension: str, file_format: str, partition_by: Sequence[str], notes: Mapping | None
+    ) -> DataFrame:
+        folder = f"{self.path}/{self.versions.next_name(extension)}"
+        if notes:
+            files.write_note(self.spark, f"{folder}/{NOTES}", json.dumps(notes, default=str))
+        (
+            rows.write.format(file_format)
+            .options(**FORMAT_OPTIONS[file_format])
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .partitionBy(*partition_by)
+            .mode("append" if notes else "error")
+            .save(folder)
+        )
+        return self._load(folder)
+
+    def _stored_schema(self, notes: Mapping) -> StructType:
+        return StructType.fromJson(notes["schema"]) if "schema" in notes else self.schema
+
+    def _patch(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, *declare("_cleared boolean")])).parquet(folder)
 
     def _load(self, folder: str) -> DataFrame:
+        notes = _notes(self.spark, folder)
+        if "base" in notes:
+            patch = self._patch(folder)
+            kept = match_keys(self.read(notes["base"]), patch.where("_cleared").select(*notes["key"]), "left_anti")
+            return stack([kept, patch.where("NOT _cleared").drop("_cleared")])
         file_format = folder.rsplit(".", 1)[1]
         reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-        return reader.schema(self.schema).load(folder).selectExpr(*self.schema.names)
+        # Only CSV finds its columns by their place, and so has to be told of all that it holds.
+        schema = self._stored_schema(notes) if file_format == "csv" else self.schema
+        return reader.schema(schema).load(folder).selectExpr(*self.schema.names)
 
 
 def layer_of(dataset: str) -> str:

@@ -186,7 +186,7 @@ def test_a_straggler_in_a_later_feed_undoes_nothing(spark, tmp_path):
     assert dict(merged.select("agreement_id", "last_change_id").collect()) == {1: 5, 3: 9}
 
 
-@pytest.mark.parametrize("stopped_in", ["merge_changes", "save_model_table"])
+@pytest.mark.parametrize("stopped_in", ["merge_changes", "model_table"])
 def test_a_stop_between_two_saves_is_made_good_by_the_next_feed(spark, tiny_dir, tmp_path, monkeypatch, stopped_in):
     def stop(*arguments, **options):
         raise InterruptedError
@@ -205,6 +205,26 @@ def test_a_stop_between_two_saves_is_made_good_by_the_next_feed(spark, tiny_dir,
     clients = Workspace(spark, output).table("primary/client", maintenance.MERGED_CLIENT)
     assert clients.file_format() == "csv"
     assert_as_defined(clients.read(), "merge_policy_changes", tiny_dir)
+    assert_same(Workspace(spark, output).dataset("client").read(), clients.read().drop("last_change_id"))
+    assert_same(Workspace(spark, output).dataset("model_data").read(), refreshed.drop("touched"))
+
+
+def test_small_feeds_write_only_their_own_rows(spark, tiny_dir, tmp_path):
+    tables, output = read_sources(tiny_dir), tmp_path / "output"
+    modelled = {row.owner_ssn for row in model_data(spark, tiny_dir, str(output)).collect()}
+    changes = [change for change in tables["policy_changes"] if change["owner_ssn"] in modelled][:10]
+    first, second, both = (
+        write_sources(tmp_path / str(number), **tables | {"policy_changes": feed})
+        for number, feed in enumerate([changes[:6], changes[4:], changes])
+    )
+    maintenance.refresh_model_data(spark, first, str(output))
+    refreshed = maintenance.refresh_model_data(spark, second, str(output))
+
+    assert_same(refreshed.drop("touched"), maintenance.refresh_model_data(spark, both).drop("touched"))
+    clients = Workspace(spark, str(output)).table("primary/client", maintenance.MERGED_CLIENT)
+    assert_as_defined(clients.read(), "merge_policy_changes", both)
+    for table in ("primary/client", "features/model_data"):
+        assert 0 < spark.read.parquet(f"{output}/{table}/v000003.patch").count() <= 2 * len(changes)
 
 
 def test_a_refresh_equals_a_rebuild_from_the_merged_clients(spark, rough_dir, rough_output, tmp_path):

@@ -65,6 +65,33 @@ def test_a_save_replaces_the_table_and_keeps_earlier_versions(spark, tmp_path):
         table.read("v000009.csv")
 
 
+def test_small_changes_are_patches_until_they_add_up(spark, tmp_path):
+    columns = "id bigint, state string"
+    table = Table(spark, str(tmp_path / "states"), declare(columns))
+    expected = dict.fromkeys([None, *range(49)], "old")
+    table.save(summary_table(spark, expected.items(), columns))
+
+    def replace(cleared, put):
+        for key in cleared:
+            expected.pop(key, None)
+        expected.update(put)
+        keys = summary_table(spark, zip(cleared), "id bigint")
+        saved = table.replace(keys, summary_table(spark, put.items(), columns), {})
+        assert_same(saved, summary_table(spark, expected.items(), columns))
+        return table.versions.latest()
+
+    assert replace([None, 1, 2, 60], {None: "new", 1: "new", 60: "new"}) == "v000002.patch"
+    assert replace([1, 2], {2: "back"}) == "v000003.patch"
+    assert table.versions.superseded() == [f"{table.path}/v000002.patch"]
+    assert table.read("v000002.patch").where("state = 'new'").count() == 3
+
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(1), spark.range(1).selectExpr("id", "string(raise_error('lost')) AS state"), {})
+    assert dict(table.read().collect()) == expected
+    assert replace([3, 4], {}).endswith(".parquet")
+    assert f"{table.path}/v000001.parquet" in table.versions.superseded()
+
+
 def test_a_failed_save_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "numbers"), declare("id bigint"))
     table.save(spark.range(3))
