@@ -7,11 +7,13 @@ values never merge. Whoever holds the key can map back; this is pseudonymisation
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase
 from string import digits as DIGITS
+from unicodedata import ucd_3_2_0
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +30,46 @@ _MONTH = f"(?:{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)})"
 _FIELD = "[0-9A-Za-z]+"
 # Hexadecimal letters are a class of their own, so that a hexadecimal secret stays one.
 _SECRET_CLASSES = (DIGITS, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase)
-_ADDRESS_CLASSES = (*CHARACTER_CLASSES, "àáâãäåæçèéêëìíîïñòóôõöøùúûüýß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ")
+# First and last code points of the Unicode blocks: accented Latin, Greek, Cyrillic, Hebrew, Arabic,
+# Devanagari, Thai, kana, Chinese ideographs and Hangul syllables.
+_SCRIPTS = (
+    (0xC0, 0x24F), (0x370, 0x3FF), (0x400, 0x4FF), (0x590, 0x5FF), (0x600, 0x6FF),
+    (0x900, 0x97F), (0xE00, 0xE7F), (0x3040, 0x30FF), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF),
+)
+# By length, the countries whose IBAN ends with a full group of four, where a next word could pass for more.
+_IBAN_LENGTHS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
+
+
+def _lower(character: str) -> str:
+    """The lower case of a character, if its upper case leads back to it."""
+    return character.lower() if character.lower().upper() == character else character
+
+
+@cache
+def _address_classes() -> tuple[str, ...]:
+    """Digits and, for each script, the small letters that have a capital and the letters that have none."""
+    classes = [DIGITS, ascii_lowercase]
+    for first, last in _SCRIPTS:
+        # A fixed Unicode version, so that pseudonyms do not change with the version of Python.
+        letters = {letter for letter in map(chr, range(first, last + 1)) if ucd_3_2_0.category(letter)[0] == "L"}
+        capitals = {letter for letter in letters if letter != _lower(letter) and _lower(letter) in letters}
+        small = set(map(_lower, capitals))
+        caseless = {letter for letter in letters - small if _lower(letter) == letter != _lower(letter.upper())}
+        caseless |= {letter for letter in letters if letter.lower() == letter.upper()}
+        classes += ["".join(sorted(kind)) for kind in (small, caseless)]
+    return tuple(classes)
+
+
+def _in_any_case(cipher: Feistel, value: str, tweak: str, classes: Sequence[str]) -> str:
+    """Permute the value in lower case and put its capitals back, so that all its spellings stay linked."""
+    lowered = "".join(map(_lower, value))
+    permuted = cipher.characters(lowered, tweak, classes)
+    return "".join(new if old == low else new.upper() for old, low, new in zip(value, lowered, permuted, strict=True))
 
 
 def _digits(value: str) -> str:
@@ -102,6 +143,20 @@ def _ip_address(cipher: Feistel, value: str) -> str | None:
     return ".".join(str(ord(octet)) for octet in address)
 
 
+def _hardware_address(cipher: Feistel, value: str) -> str:
+    permuted = _in_any_case(cipher, re.sub("[:-]", "", value), "hardware address", _SECRET_CLASSES)
+    return _laid_out(value, permuted, "[^:-]")
+
+
+def _ipv6_address(cipher: Feistel, value: str) -> str | None:
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    # Without a digit it is likelier a qualified name in source code.
+    return _in_any_case(cipher, value, "address", _SECRET_CLASSES) if _digits(value) else None
+
+
 def _read_date(order: str, fields: list[str]) -> date | None:
     parts = dict(zip(order, fields, strict=True))
     month = int(parts["m"]) if parts["m"].isdigit() else [name[:3] for name in MONTHS].index(parts["m"][:3]) + 1
@@ -139,7 +194,8 @@ def _date(orders: tuple[str, ...], cipher: Feistel, value: str) -> str | None:
 def _email(cipher: Feistel, value: str) -> str:
     name, domain = value.split("@")
     host, top_level = domain.rsplit(".", 1)
-    return f"{cipher.characters(name, 'mailbox', _ADDRESS_CLASSES)}@{cipher.characters(host, 'host')}.{top_level}"
+    mailbox = _in_any_case(cipher, name, "mailbox", _address_classes())
+    return f"{mailbox}@{_in_any_case(cipher, host, 'host', CHARACTER_CLASSES)}.{top_level}"
 
 
 def _access_key(cipher: Feistel, value: str) -> str:
@@ -152,6 +208,10 @@ def _assigned_secret(cipher: Feistel, value: str) -> str:
 
 
 _END = r"(?![0-9A-Za-z]|[-./][0-9])"
+_IBAN_LAYOUTS = (
+    *(f"(?:{lands})[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{length // 4 - 1}}}" for length, lands in _IBAN_LENGTHS.items()),
+    r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)",
+)
 # Kind -> what a candidate looks like, and its pseudonym or None if it is not valid. Earlier kinds win.
 KINDS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
@@ -161,7 +221,9 @@ KINDS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
         r"(?:=[ \t]*[\"']?|:[ \t]*(?:[\"']|(?=\S{0,40}[0-9])))[^\s\"']{6,}",
         _assigned_secret,
     ),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)" + _END, _iban),
+    "iban": (f"(?:{'|'.join(_IBAN_LAYOUTS)}){_END}", _iban),
+    "hardware_address": (r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:{0,2}[0-9A-Za-z])", _hardware_address),
+    "ipv6_address": (r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:{0,2}[0-9A-Za-z]|\.[0-9])", _ipv6_address),
     "card": (r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _card),
     "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END, _social_security),
     "ip_address": (r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])", _ip_address),

@@ -13,6 +13,9 @@ KEY = b"made-up key"
 VALUES = {
     "ann.lee42@mail.example.com": "email",
     "zoé@example.org": "email",
+    "Иван.Łukasz@example.org": "email",
+    "2001:db8::8a2e:370:7334": "ipv6_address",
+    "00:00:5E:00:53:AF": "hardware_address",
     "4111111111111111": "card",
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
@@ -50,6 +53,24 @@ def test_the_network_permutes_its_range_and_runs_backwards(size):
     assert [Feistel(KEY, backwards=True).number(image, size, "tweak") for image in images] == list(range(size))
 
 
+@pytest.mark.parametrize("value", ["Ann.Lee@Example.com", "ZOÉ@example.org", "2001:DB8::A:1"])
+def test_an_address_stays_linked_in_any_case(value):
+    assert rewritten(value).lower() == rewritten(value.lower())
+
+
+def test_mailboxes_in_other_scripts_are_replaced_and_restored():
+    assert not any(name in rewritten(f"{name}@example.org") for name in ("иван", "νικος", "王伟", "محمد"))
+    for letter in filter(str.isalpha, map(chr, range(0x80, 0x700))):
+        address = f"a{letter}@example.org"
+        assert rewritten(rewritten(address), backwards=True) == address
+
+
+def test_an_account_is_found_before_a_word_that_looks_like_more_of_it():
+    account = "BE68 5390 0754 7034"
+    assert rewritten(f"{account} BIC") == f"{rewritten(account)} BIC" != f"{account} BIC"
+    assert rewritten("at 12:30:45, call add::bad::face") == "at 12:30:45, call add::bad::face"
+
+
 @pytest.mark.parametrize("value", VALUES)
 def test_a_pseudonym_is_a_valid_value_of_the_same_format_and_only_the_key_undoes_it(value):
     text = f"é 😀\nsee {value} now."
