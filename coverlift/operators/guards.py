@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import typed
 from coverlift.lines import WHOLE_LIFE, Line
-from coverlift.operators.policies import kept_rows
 from coverlift.operators.riders import crowded_holdings, rider_codes
 from coverlift.operators.skew import lookup
 from coverlift.sources.schemas import declare
@@ -58,9 +56,9 @@ class Finding:
         return f"{self.line}: {self.guard}: {named}{rest} (all listed in {self.saved_at})"
 
 
-def risk_codes(raw: DataFrame, line: Line) -> DataFrame:
-    """Each risk code on the line's kept rows, with its class, whether it is bad, and its rows."""
-    counts = kept_rows(raw, line).groupBy(line.risk.column).count()
+def risk_codes(kept: DataFrame, line: Line) -> DataFrame:
+    """Each risk code on the line's ``kept`` rows, with its class, whether it is bad, and its rows."""
+    counts = kept.groupBy(line.risk.column).count()
     return counts.select(
         F.col(line.risk.column).alias("code"),
         line.risk.risk_class().alias("risk_class"),
@@ -69,9 +67,9 @@ def risk_codes(raw: DataFrame, line: Line) -> DataFrame:
     )
 
 
-def long_term_care_codes(perm: DataFrame, riders: DataFrame) -> DataFrame:
-    """Each long-term-care rider code on kept whole-life policies, with its number of holdings."""
-    holdings = typed(kept_rows(perm, WHOLE_LIFE).select("hldg_key")).distinct()
+def long_term_care_codes(policies: DataFrame, riders: DataFrame) -> DataFrame:
+    """Each long-term-care rider code on the whole-life `policy_rows`, with its number of holdings."""
+    holdings = policies.select("hldg_key").distinct()
     care = riders.where(F.lower("prod_cd").startswith(LONG_TERM_CARE_PREFIX))
     crowded = crowded_holdings([care])
     attached = lookup(rider_codes(care), holdings, ["hldg_key"], "left_semi", "code", crowded)
@@ -101,17 +99,17 @@ def check_long_term_care(codes: DataFrame, workspace: Workspace | None = None) -
 
 
 def check_line(
-    raw: DataFrame, line: Line, riders: DataFrame | None = None, workspace: Workspace | None = None
+    labelled: DataFrame, line: Line, riders: DataFrame | None = None, workspace: Workspace | None = None
 ) -> list[Finding]:
-    """Run all of a line's guards. Whole life needs the raw ``riders``.
+    """Run all of a line's guards on its `labelled_rows`. Whole life needs the raw ``riders``.
 
     All codes found are saved under ``findings`` in the workspace or, without one, in the scratch space.
     """
     findings = []
     if line.risk:
-        findings.append(check_risk_codes(risk_codes(raw, line), line, workspace))
+        findings.append(check_risk_codes(risk_codes(labelled, line), line, workspace))
     if line is WHOLE_LIFE:
-        findings.append(check_long_term_care(long_term_care_codes(raw, riders), workspace))
+        findings.append(check_long_term_care(long_term_care_codes(labelled, riders), workspace))
     return findings
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.functions.parsing import COLUMN_KINDS, parse, typed
+from coverlift.functions.parsing import COLUMN_KINDS, parse
 from coverlift.functions.premiums import resolved_premium
 from coverlift.functions.text import sql_literal
 from coverlift.lines import Line
@@ -11,6 +11,7 @@ from coverlift.operators.frames import first_per_key, with_required
 from coverlift.operators.riders import with_riders
 from coverlift.operators.skew import Crowded, crowded_per_join, lookup
 from coverlift.sources.schemas import DATASETS
+from coverlift.sources.scratch import stored
 
 
 def kept_rows(raw: DataFrame, line: Line) -> DataFrame:
@@ -21,8 +22,8 @@ def kept_rows(raw: DataFrame, line: Line) -> DataFrame:
     return with_required(raw, line.label_column, line.label())
 
 
-def policy_rows(raw: DataFrame, line: Line) -> DataFrame:
-    """What each kept row says by itself: keys, label, amounts, flags and risk class."""
+def policy_rows(raw: DataFrame, line: Line, *carried: str) -> DataFrame:
+    """What each kept row says by itself: keys, label, amounts, flags, risk class and ``carried`` raw columns."""
     values = {name: parse(name) for name in line.amounts if name in COLUMN_KINDS}
     if line.resolves_premium:
         values[line.premium_column] = resolved_premium(line.floors_premium)
@@ -33,14 +34,24 @@ def policy_rows(raw: DataFrame, line: Line) -> DataFrame:
     if line.risk:
         values[line.risk_column] = line.risk.risk_class()
     rows = kept_rows(raw, line).withColumns({"hldg_key": parse("hldg_key"), **values})
-    return rows.selectExpr("agreement_id", "hldg_key", line.label_column, *values)
+    return rows.selectExpr("agreement_id", "hldg_key", line.label_column, *values, *carried)
 
 
 def _counts_repeats(line: Line) -> bool:
     return line.counts_products and not line.one_row_by
 
 
-def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line, crowded: Crowded) -> DataFrame:
+def labelled_rows(raw: DataFrame, line: Line) -> DataFrame:
+    """The `policy_rows` with their raw risk code: all that a line's guards and features need of it.
+
+    Where several of them read these rows, the rows are stored in the scratch space. The raw table is
+    then scanned, parsed and labelled once, and each reader takes only its own narrow columns.
+    """
+    rows = policy_rows(raw, line, line.risk.column) if line.risk else policy_rows(raw, line)
+    return stored(rows) if line.risk or line.riders or _counts_repeats(line) else rows
+
+
+def _with_product_columns(rows: DataFrame, line: Line, crowded: Crowded) -> DataFrame:
     """Spread the label over one column each.
 
     Where the columns count an agreement's rows, only the few agreements with several rows are
@@ -52,12 +63,7 @@ def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line, crowded:
     }
     if _counts_repeats(line):
         totals = [F.expr(f"int(sum({value})) AS {name}") for name, value in values.items()]
-        repeated = (
-            kept_rows(raw, line)
-            .groupBy("agreement_id")
-            .agg(F.expr("count(*) AS _rows"), *totals)
-            .where("_rows > 1")
-        )
+        repeated = rows.groupBy("agreement_id").agg(F.expr("count(*) AS _rows"), *totals).where("_rows > 1")
         rows = lookup(rows, repeated, ["agreement_id"], "left", line.size_column, crowded)
         values = {name: f"coalesce({name}, {value})" for name, value in values.items()}
     if line.counts_products:
@@ -65,15 +71,16 @@ def _with_product_columns(rows: DataFrame, raw: DataFrame, line: Line, crowded:
     return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
 
-def feature_table(raw: DataFrame, line: Line, riders: DataFrame | None = None) -> DataFrame:
-    """The line's cleaned table. Lines with rider columns need the raw ``riders``."""
-    rows, holdings, agreements = policy_rows(raw, line), {}, {}
+def feature_table(labelled: DataFrame, line: Line, riders: DataFrame | None = None) -> DataFrame:
+    """The line's cleaned table, from its `labelled_rows`. Lines with rider columns need the raw ``riders``."""
+    holdings, agreements = {}, {}
     if line.riders or _counts_repeats(line):
-        keys = typed(raw.select("hldg_key", "agreement_id"))
+        keys = labelled.select("hldg_key", "agreement_id")
         holdings, agreements = crowded_per_join(keys, [["hldg_key"], ["agreement_id"]])
+    rows = _with_product_columns(labelled, line, agreements)
     if line.riders:
         rows = with_riders(rows, riders, [line], holdings)
-    return _with_product_columns(rows, raw, line, agreements).selectExpr(*DATASETS[line.dataset].names)
+    return rows.selectExpr(*DATASETS[line.dataset].names)
 
 
 def with_first_label(features: DataFrame, line: Line) -> DataFrame:

@@ -9,7 +9,7 @@ from coverlift.lines import Line
 from coverlift.operators import guards
 from coverlift.operators.clients import client_table
 from coverlift.operators.frames import summary_table
-from coverlift.operators.policies import feature_table
+from coverlift.operators.policies import feature_table, labelled_rows
 from coverlift.operators.riders import distinct_riders
 from coverlift.session import in_parallel
 from coverlift.sources.raw import Sources
@@ -24,13 +24,20 @@ def publish_clients(
     return workspace.dataset("client").save(clients, table_format)
 
 
-def _check_line(sources: Sources, workspace: Workspace | None, line: Line) -> list[guards.Finding]:
-    return guards.check_line(sources[line.name], line, sources["riders"] if line.riders else None, workspace)
+class _LabelledLine:
+    """A product line, labelled once for both its guards and its cleaned table."""
 
+    def __init__(self, sources: Sources, line: Line) -> None:
+        self.line = line
+        self.riders = sources["riders"] if line.riders else None
+        self.rows = labelled_rows(sources[line.name], line)
 
-def _save_line(sources: Sources, workspace: Workspace, line: Line, table_format: str) -> DataFrame:
-    features = feature_table(sources[line.name], line, sources["riders"] if line.riders else None)
-    return workspace.dataset(line.dataset).save(features, table_format)
+    def check(self, workspace: Workspace | None) -> list[guards.Finding]:
+        return guards.check_line(self.rows, self.line, self.riders, workspace)
+
+    def save(self, workspace: Workspace, table_format: str = "parquet") -> DataFrame:
+        features = feature_table(self.rows, self.line, self.riders)
+        return workspace.dataset(self.line.dataset).save(features, table_format)
 
 
 def publish_line(
@@ -45,12 +52,13 @@ def publish_line(
     Failed guards are logged, and their codes saved under ``findings``. In strict mode they raise
     `GuardError` before anything is written to the workspace; the codes are then in the scratch space.
     """
+    labelled = _LabelledLine(sources, line)
 
     def check() -> None:
-        guards.report(_check_line(sources, None if strict else workspace, line), strict)
+        guards.report(labelled.check(None if strict else workspace), strict)
 
     def save() -> DataFrame:
-        return _save_line(sources, workspace, line, table_format)
+        return labelled.save(workspace, table_format)
 
     if strict:
         check()
@@ -149,10 +157,11 @@ def guarded_publish(
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
 
     def publish(line: Line) -> tuple:
-        findings = _check_line(sources, workspace, line)
+        labelled = _LabelledLine(sources, line)
+        findings = labelled.check(workspace)
         guards.report(findings)
         passed = all(finding.passed for finding in findings)
-        saved_rows = _save_line(sources, workspace, line, "parquet").count() if passed else None
+        saved_rows = labelled.save(workspace).count() if passed else None
         care = [finding for finding in findings if finding.guard == guards.LONG_TERM_CARE_GUARD]
         bad_rows = sum(finding.occurrences for finding in findings if finding not in care)
         return line.name, bad_rows, sum(finding.codes for finding in care), passed, saved_rows

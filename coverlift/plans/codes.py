@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from coverlift.functions.premiums import premium_source, resolved_premium
 from coverlift.functions.products import is_single_premium
 from coverlift.functions.text import position_in
-from coverlift.lines import ALL_LINES, DISABILITY, FIXED_ANNUITY, LIFE_LINES, TERM_LIFE, Line
+from coverlift.lines import ALL_LINES, DISABILITY, FIXED_ANNUITY, LIFE_LINES, TERM_LIFE, WHOLE_LIFE, Line
 from coverlift.operators import guards
 from coverlift.operators.frames import stack
+from coverlift.operators.policies import kept_rows, policy_rows
 from coverlift.sources.raw import Sources
 from coverlift.sources.scratch import cut_lineage
 
@@ -73,7 +74,7 @@ def payment_mode_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _risk_codes(sources: Sources, line: Line, strict: bool) -> DataFrame:
-    codes = guards.risk_codes(sources[line.name], line)
+    codes = guards.risk_codes(kept_rows(sources[line.name], line), line)
     if strict:
         guards.report([guards.check_risk_codes(codes, line)], strict)
     return codes
@@ -113,7 +114,7 @@ def ltc_variant_check(spark: SparkSession, source_dir: str, strict: bool = False
     second code raises `GuardError`.
     """
     sources = Sources(spark, source_dir)
-    codes = cut_lineage(guards.long_term_care_codes(sources["perm"], sources["riders"]))
+    codes = cut_lineage(guards.long_term_care_codes(policy_rows(sources["perm"], WHOLE_LIFE), sources["riders"]))
     finding = guards.check_long_term_care(codes)
     guards.report([finding], strict)
     return codes.withColumn("passed", F.lit(finding.passed))

@@ -27,6 +27,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{scratch_root(spark).rstrip('/')}/coverlift-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the scratch space, and continue from there.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they need.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, and continue from there."""
     scratch_root(rows.sparkSession)

@@ -164,6 +164,20 @@ def test_a_backfill_builds_only_missing_and_named_dates(spark, tiny_dir, tmp_pat
     }
 
 
+def test_a_line_s_raw_table_is_read_once_for_its_guards_and_its_features(spark, tiny_dir, tmp_path, monkeypatch):
+    source, label = write_sources(tmp_path, **read_sources(tiny_dir)), cleaning.labelled_rows
+
+    def label_and_spoil(raw, line):
+        labelled = label(raw, line)
+        # Deliberately corrupted, so that any further read fails.
+        Path(source, "perm.parquet").write_text("no longer Parquet")
+        return labelled
+
+    monkeypatch.setattr(cleaning, "labelled_rows", label_and_spoil)
+    assert_as_defined(cleaning.perm_features(spark, source, str(tmp_path)), "perm_features", tiny_dir)
+    assert {path.name for path in tmp_path.glob("findings/*")} == {"perm_unknown_risk", "perm_ltc_variants"}
+
+
 def test_merging_a_feed_again_changes_nothing(spark, rough_dir, tmp_path):
     merged = maintenance.merge_policy_changes(spark, rough_dir, str(tmp_path))
     assert_same(maintenance.merge_policy_changes(spark, rough_dir, str(tmp_path)), merged)
