@@ -1,5 +1,7 @@
 """Applying the change feed of demographics."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,29 @@ from coverlift.sources.schemas import CLIENT
 IS_DELETE = "op = 'D'"
 
 
+class Delivery(NamedTuple):
+    """The changes that arrived in one month, and a fingerprint that differs as soon as they do."""
+
+    month: str
+    fingerprint: str
+    rows: DataFrame
+
+
+def monthly_deliveries(feed: DataFrame) -> list[Delivery]:
+    """The feed by calendar month of arrival, oldest first, from one pass over two of its columns."""
+    months = feed.groupBy(F.expr("string(trunc(received_at, 'month'))")).agg(
+        F.expr("concat_ws('/', count(*), sum(CAST(xxhash64(change_id) AS decimal(28))))")
+    )
+
+    def arrived_in(month: str | None) -> DataFrame:
+        start = f"TIMESTAMP_NTZ '{month}'"
+        within = f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"
+        return feed.where(within if month else "received_at IS NULL")
+
+    found = (Delivery(month or "undated", fingerprint, arrived_in(month)) for month, fingerprint in months.collect())
+    return sorted(found, key=lambda delivery: delivery.month)
+
+
 def newest_first() -> list[Column]:
     """The order in which changes override one another; when they arrived plays no part."""
     return [F.desc("changed_at"), F.desc("change_id")]

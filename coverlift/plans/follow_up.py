@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverlift.operators.frames import stack
-from coverlift.operators.ledger import ledger
+from coverlift.operators.changes import monthly_deliveries
+from coverlift.operators.ledger import ledger, only_agreements
 from coverlift.operators.owners import on_timeline
 from coverlift.operators.skew import only_keys
 from coverlift.plans.campaigns import CAMPAIGN_DATE, campaign_leads
-from coverlift.plans.inputs import recognised_agreements
-from coverlift.plans.maintenance import ChangeRecord, merge_feed, saved_clients
+from coverlift.plans.inputs import saved_agreements
+from coverlift.plans.maintenance import ChangeRecord, current_clients
 from coverlift.settings import DEFAULT_COHORT, VERSION_2, CohortSettings, ModelSettings, digest
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import declare
@@ -52,28 +52,35 @@ def campaign_results(
     Owners and selection are saved once, before any change is seen. The feed is then merged one month
     of arrival at a time, and after each the owners that it changed are judged anew. Comparing selected
     owners with the others shows what the model is worth. Those selected and still open are saved as
-    the remaining leads. A later run with the same ``output_dir`` and settings goes on with its feed.
+    the remaining leads.
+
+    A later run with the same ``output_dir`` and settings costs only what is new. It skips the months that
+    were merged just as they now are, and with an unchanged feed it writes nothing. A month that has gained
+    a row is taken up again, and so is whatever a stopped run left undone.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     campaign = f"campaigns/follow_up/{campaign_date}-{digest((review_date, settings, cohort))}"
-    table = workspace.table(f"{campaign}/outcomes", OUTCOMES)
-    agreements = cut_lineage(recognised_agreements(sources))
+    table, remaining = (workspace.table(f"{campaign}/{name}", OUTCOMES) for name in ("outcomes", "remaining_leads"))
+    record, review = ChangeRecord(workspace), replace(cohort, snapshot=review_date)
 
-    def judged(members: DataFrame, clients: DataFrame) -> DataFrame:
-        return outcomes(members, ledger(clients, agreements), campaign_date, replace(cohort, snapshot=review_date))
+    def judge_changed_owners() -> None:
+        changed = record.missing_from(table).select("owner_ssn").distinct()
+        members = cut_lineage(table.read().join(changed, "owner_ssn", "left_semi"))
+        keys = members.select("owner_ssn")
+        theirs = cut_lineage(only_keys(current_clients(record, sources, workspace), keys, "agreement_id"))
+        agreements = only_agreements(saved_agreements(sources, workspace), theirs.select("agreement_id").distinct())
+        redone = cut_lineage(outcomes(members, ledger(theirs, agreements), campaign_date, review))
+        table.replace(keys, redone, {"feed_no": record.feed_no})
 
     if not table.exists():
         leads = campaign_leads(spark, source_dir, workspace.folder, campaign_date, settings=settings, cohort=cohort)
-        table.save(judged(leads, saved_clients(sources, workspace)))
-
-    feed, month = sources["policy_changes"], F.trunc("received_at", "month")
-    for (delivered,) in sorted(feed.select(month).distinct().collect()):
-        clients = merge_feed(feed.where(month == delivered), sources, workspace)
-        record = ChangeRecord(workspace)
-        changed = cut_lineage(record.missing_from(table).select("owner_ssn").distinct())
-        stale, kept = (table.read().join(changed, "owner_ssn", how) for how in ("left_semi", "left_anti"))
-        redone = judged(stale, only_keys(clients, changed, "agreement_id"))
-        table.save(stack([kept, redone]), notes={"feed_no": record.feed_no})
-
-    workspace.save(f"{campaign}/remaining_leads", table.read().where("selected AND outcome = 'open'"))
+        purchases = ledger(current_clients(record, sources, workspace), saved_agreements(sources, workspace))
+        table.save(outcomes(leads, purchases, campaign_date, review), notes={"feed_no": record.feed_no})
+    if record.is_ahead_of(table):
+        judge_changed_owners()
+    for delivery in monthly_deliveries(sources["policy_changes"]):
+        if record.add_if_new(delivery):
+            judge_changed_owners()
+    if not remaining.exists() or record.is_ahead_of(remaining):
+        remaining.save(table.read().where("selected AND outcome = 'open'"), notes={"feed_no": record.feed_no})
     return table.read()

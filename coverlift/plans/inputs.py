@@ -22,7 +22,7 @@ from coverlift.operators.riders import crowded_holdings, with_riders
 from coverlift.operators.skew import Crowded, crowded_keys
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.schemas import SOURCES
+from coverlift.sources.schemas import SOURCES, declare
 from coverlift.sources.tables import Workspace
 
 
@@ -65,6 +65,15 @@ def recognised_agreements(
     return agreement_totals(stack(parts), lines)
 
 
+def saved_agreements(sources: Sources, workspace: Workspace) -> DataFrame:
+    """The ids of the `recognised_agreements`, saved in order, and built anew only when a line's files change."""
+    table = workspace.table("primary/recognised_agreements", declare("agreement_id bigint"))
+    notes = {"sources": sources.stamp(line.name for line in ALL_LINES)}
+    if table.exists() and table.notes() == notes:
+        return table.read()
+    return table.save(recognised_agreements(sources).orderBy("agreement_id"), notes=notes)
+
+
 def crowded_agreements(sources: Sources) -> Crowded:
     """The agreements that very many client rows share, found from the raw key column alone."""
     return crowded_keys(sources["demographics"].where("agreement_id IS NOT NULL"), ["agreement_id"])

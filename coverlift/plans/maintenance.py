@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverlift.lines import MODELLED_LINES
-from coverlift.operators.changes import last_changes, merge_changes, status_periods
+from coverlift.operators.changes import Delivery, last_changes, merge_changes, status_periods
 from coverlift.operators.clients import CLIENT_KEY
 from coverlift.operators.frames import match_keys, stack
 from coverlift.operators.identities import master_keys
@@ -30,27 +30,46 @@ class ChangeRecord:
     """The last change seen for each key, deletes included, with the number of the feed that brought it.
 
     It keeps a straggler in a later feed from undoing a newer change. Each table that follows the feeds
-    notes the last ``feed_no`` that it reflects, so one that a stopped job left behind catches up.
+    notes the last ``feed_no`` that it reflects, so one that a stopped job left behind catches up. The
+    fingerprints of the deliveries taken in are saved in the same step as their changes.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         self._table = workspace.table("primary/last_changes", RECORDED_CHANGES)
-        self.feed_no = self._table.notes().get("feed_no", 0) if self._table.exists() else 0
+        notes = self._table.notes() if self._table.exists() else {}
+        self.feed_no, self._deliveries = notes.get("feed_no", 0), notes.get("deliveries", {})
 
     def add(self, feed: DataFrame) -> None:
+        """Take in a feed. Only the changes that are newer than the recorded ones are written."""
         self.feed_no += 1
-        changes, notes = last_changes(feed.withColumn("feed_no", F.lit(self.feed_no))), {"feed_no": self.feed_no}
+        feed = feed.withColumn("feed_no", F.lit(self.feed_no))
+        notes = {"feed_no": self.feed_no, "deliveries": self._deliveries}
         if not self._table.exists():
-            self._table.save(changes, notes=notes)
+            self._table.save(last_changes(feed), notes=notes)
             return
-        changes = cut_lineage(changes)
-        keys = changes.select(*CLIENT_KEY)
-        rivals = match_keys(self._table.read(), keys, "left_semi")
-        self._table.replace(keys, last_changes(stack([changes, rivals])), notes)
+        rivals = match_keys(self._table.read(), feed.select(*CLIENT_KEY).distinct(), "left_semi")
+        newer = cut_lineage(last_changes(stack([feed, rivals])).where(F.col("feed_no") == self.feed_no))
+        self._table.replace(newer.select(*CLIENT_KEY), newer, notes)
+
+    def add_if_new(self, delivery: Delivery) -> bool:
+        """Take in a delivery, unless its month was last taken in with just these rows; tell which."""
+        if self._deliveries.get(delivery.month) == delivery.fingerprint:
+            return False
+        self._deliveries[delivery.month] = delivery.fingerprint
+        self.add(delivery.rows)
+        return True
+
+    def is_ahead_of(self, table: Table) -> bool:
+        return self.feed_no > feed_no_of(table)
 
     def missing_from(self, table: Table) -> DataFrame:
         """The recorded changes that the table does not reflect yet."""
-        return self._table.read().where(F.col("feed_no") > table.notes().get("feed_no", 0))
+        return self._table.read().where(F.col("feed_no") > feed_no_of(table))
+
+
+def feed_no_of(table: Table) -> int:
+    """The last feed that a saved table reflects; 0 if it has seen none."""
+    return table.notes().get("feed_no", 0)
 
 
 def saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
@@ -59,16 +78,22 @@ def saved_clients(sources: Sources, workspace: Workspace) -> DataFrame:
     return table.read() if table.exists() else publish_clients(sources, workspace)
 
 
-def merge_feed(feed: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
-    """Record the feed, and bring the client table up to date in the format that it has."""
-    table, record = workspace.dataset("client"), ChangeRecord(workspace)
-    if not table.exists():
-        publish_clients(sources, workspace)
-    record.add(feed)
+def current_clients(record: ChangeRecord, sources: Sources, workspace: Workspace) -> DataFrame:
+    """The client table, first brought up to the record in the format that it has, if it is behind."""
+    table, clients = workspace.dataset("client"), saved_clients(sources, workspace)
+    if not record.is_ahead_of(table):
+        return clients
     keys, rows = merge_changes(record.missing_from(table), sources["zipincome"])
     return table.replace(keys, rows.select(*MERGED_CLIENT.names), {"feed_no": record.feed_no})
 
 
+def merge_feed(feed: DataFrame, sources: Sources, workspace: Workspace) -> DataFrame:
+    """Record the feed, and bring the client table up to date."""
+    record = ChangeRecord(workspace)
+    record.add(feed)
+    return current_clients(record, sources, workspace)
+
+
 def merge_policy_changes(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:

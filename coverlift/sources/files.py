@@ -29,6 +29,12 @@ def stamp(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(f"{path} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; one that exists is never replaced."""
     file_system, location = _locate(spark, path)

@@ -37,6 +37,11 @@ class Sources:
         """Whether the table comes from an extract job, which lands it anew each time."""
         return self.path(name) != self._delivered(name)
 
+    def stamp(self, names: Iterable[str]) -> dict[str, str]:
+        """For each table, a text that changes when its files do. No rows are read."""
+        paths = {name: self.path(name) for name in names}
+        return {name: f"{files.stamp(self.spark, path)} {files.size(self.spark, path)}" for name, path in paths.items()}
+
     def check(self, names: Iterable[str]) -> None:
         """Open several tables at once, so that a bad one stops a job before any work is done."""
         in_parallel(self.spark, self.__getitem__, [n for n in names if n not in self._opened])

@@ -140,6 +140,15 @@ class Table:
         stored = Table(self.spark, self.path, self._stored_schema(earlier)).read()
         return widened.save(stack([match_keys(stored, keys, "left_anti"), rows]), self.file_format(), notes=notes)
 
+    def compact(self) -> DataFrame:
+        """Save a patched table whole, so that any Parquet reader finds all its rows in the newest folder."""
+        notes = self.notes()
+        if "base" not in notes:
+            return self.read()
+        whole = Table(self.spark, self.path, self._stored_schema(notes))
+        whole.save(whole.read(), notes={name: note for name, note in notes.items() if name not in ("base", "key")})
+        return self.read()
+
     def read(self, version: str | None = None) -> DataFrame:
         """The current content, or that of an earlier version by its name."""
         return self._load(self.versions.folder(version))

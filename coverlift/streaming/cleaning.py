@@ -21,7 +21,7 @@ from coverlift.operators.frames import stack
 from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger, only_agreements
 from coverlift.operators.riders import readable_riders
 from coverlift.operators.skew import only_keys
-from coverlift.plans.inputs import recognised_agreements
+from coverlift.plans.inputs import saved_agreements
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, declare
@@ -111,7 +111,8 @@ def stream_eligible_cohort(
     A late row can displace one that was already counted, so running counts would not do. The job
     keeps the preferred row of every purchase, as far as its columns can decide line and dates, and
     judges the owners of each batch anew. Purchases and agreements are stored in the order of their
-    keys, so a small batch reads only the parts of them that it concerns.
+    keys, so a small batch reads only the parts of them that it concerns. The product tables are read
+    again only when their files have changed.
     """
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     name = f"eligible_owners/{cohort.rules_name}/{cohort.snapshot}"
@@ -121,7 +122,7 @@ def stream_eligible_cohort(
         .where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
         .select(*CLIENT_KEY, *deciding)
     )
-    agreements = Workspace(spark).save("agreements", recognised_agreements(sources).orderBy("agreement_id"))
+    agreements = saved_agreements(sources, workspace)
 
     folder = workspace.path(f"live/{name}")
     by_owner = ("owner_ssn", "agreement_id")

@@ -5,12 +5,14 @@ import math
 import pytest
 
 from coverlift.learning.metrics import auc, lift_table
-from coverlift.plans import assurance, campaigns, modelling
+from coverlift.plans import assurance, campaigns, follow_up, modelling
 from coverlift.plans.cohort import owner_demographics
 from coverlift.plans.model_tables import model_data
 from coverlift.session import in_parallel
 from coverlift.sources.scratch import cut_lineage
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, tmp_path_factory):
@@ -27,6 +29,7 @@ def results(spark, data_dir, tmp_path_factory):
         assurance.auc_confidence: [source, output],
         campaigns.expected_premium: [source, output],
         owner_demographics: [source],
+        follow_up.campaign_results: [source],
     }
     return dict(zip(calls, in_parallel(spark, lambda job: cut_lineage(job(spark, *calls[job])), calls), strict=True))
 
@@ -68,3 +71,9 @@ def test_last_year_s_model_is_calibrated_in_every_large_band(results):
     large = bands[bands.buyers >= 300]
     assert len(large) and ((large.mean_score - large.buyers / large.owners).abs() <= 0.05).all()
     assert bands.impact_ratio["under_40"] > bands.impact_ratio["60_plus"]
+
+
+def test_selected_owners_buy_at_least_twice_as_often_as_the_others(results):
+    rows = results[follow_up.campaign_results].toPandas()
+    bought = rows.outcome == "bought"
+    assert bought.sum() >= 150 and bought[rows.selected].mean() >= 2 * bought[~rows.selected].mean()

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from coverlift.operators.frames import summary_table
 from coverlift.operators.skew import only_keys
+from coverlift.plans import inputs
 from coverlift.plans.extracts import sql_file_extract
 from coverlift.sources.schemas import declare
 from coverlift.streaming import changes, cleaning
@@ -72,6 +73,18 @@ def test_a_second_extract_adds_its_new_rows_and_doubles_none(spark, tiny_dir, tm
         assert_as_defined(result, "stream_life_validation", warehouse)
 
 
+def test_the_product_tables_are_read_again_only_when_their_files_change(spark, tmp_path, monkeypatch):
+    held = {"major_product": "VA", "policy_status": "IF", "issue_date": "2020-01-01"}
+    clients = [held | {"agreement_id": number, "owner_ssn": f"owner {number}"} for number in (1, 2)]
+    source = write_sources(tmp_path / "source", demographics=clients[:1], va=[{"agreement_id": 1}])
+    assert cleaning.stream_eligible_cohort(spark, source, str(tmp_path)).count() == 1
+    with monkeypatch.context() as patch:
+        patch.delattr(inputs, "recognised_agreements")
+        assert cleaning.stream_eligible_cohort(spark, source, str(tmp_path)).count() == 1
+    write_sources(tmp_path / "source", demographics=clients, va=[{"agreement_id": 1}, {"agreement_id": 2}])
+    assert cleaning.stream_eligible_cohort(spark, source, str(tmp_path)).count() == 2
+
+
 def test_a_few_keys_read_only_part_of_a_sorted_table(spark, tmp_path, as_if_large):
     rows = spark.range(80_000).selectExpr("xxhash64(id) AS key")
     table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"], sorted_by=["key"])
