@@ -1,8 +1,9 @@
 """Exact nearest neighbours in a few dimensions, without comparing every query with every candidate.
 
 Median cuts, drawn from a bounded sample, divide space into cells with about equally many candidates.
-A query first meets the candidates of its own cell, which bounds how far its neighbours can be, and
-then those of every cell within that distance. The sample decides only where rows meet.
+A query first meets the candidates of its own cell or, if those are too few, of a full one close by. That
+bounds how far its neighbours can be, and it then meets those of every cell within that distance. The
+sample decides only where rows meet.
 """
 
 import math
@@ -26,10 +27,14 @@ DISTANCES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class Cells:
-    """A complete binary tree of cuts, numbered from 1; node n has the children 2n and 2n + 1."""
+    """A complete binary tree of cuts, numbered from 1; node n has the children 2n and 2n + 1.
+
+    ``fullest`` has, for each node, the sampled points of the fullest cell under it.
+    """
 
     axes: np.ndarray
     cuts: np.ndarray
+    fullest: np.ndarray
 
     @classmethod
     def around(cls, points: np.ndarray, depth: int) -> "Cells":
@@ -42,7 +47,18 @@ class Cells:
                 cuts[node] = np.median(own[:, axes[node]])
             beyond = own[:, axes[node]] > cuts[node]
             members[2 * node], members[2 * node + 1] = own[~beyond], own[beyond]
-        return cls(axes, cuts)
+        fullest = np.array([len(members.get(node, ())) for node in range(2 << depth)])
+        for node in reversed(range(1, 1 << depth)):
+            fullest[node] = max(fullest[2 * node], fullest[2 * node + 1])
+        return cls(axes, cuts, fullest)
+
+    def nearby_with(self, points: np.ndarray, least: int) -> np.ndarray:
+        """For each point, a cell with at ``least`` so many candidates in the smallest subtree around it."""
+        nodes = np.ones(len(points), np.int64)
+        while nodes[0] < len(self.cuts):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+            nodes ^= self.fullest[nodes] < np.minimum(least, self.fullest[nodes ^ 1])
+        return nodes
 
     def within(self, points: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
         """For each point, the cells that may hold something within its radius."""
@@ -94,6 +110,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int) ->
     def cells_within(points: pd.Series, radii: pd.Series) -> pd.Series:
         return pd.Series(cells.value.within(np.stack(points), radii.to_numpy()))
 
+    @F.pandas_udf("bigint")
+    @in_tasks
+    def first_cell(points: pd.Series) -> pd.Series:
+        return pd.Series(cells.value.nearby_with(np.stack(points), count + 1))
+
     def placed(rows: DataFrame, radius: str) -> DataFrame:
         return rows.select("key", "point", F.explode(cells_within("point", F.expr(radius))).alias("cell"))
 
@@ -114,5 +135,6 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int) ->
         rank = F.row_number().over(Window.partitionBy("key").orderBy("distance", "neighbour"))
         return pairs.where("key != neighbour").withColumn("rank", rank).where(f"rank <= {count}")
 
-    bounds = search(placed(queries, "0D")).where(f"rank = {count}").select("key", "distance")
+    first_visits = queries.select("key", "point", first_cell("point").alias("cell"))
+    bounds = search(first_visits).where(f"rank = {count}").select("key", "distance")
     return search(placed(queries.join(bounds, "key", "left"), "coalesce(distance, double('inf'))"))

@@ -140,6 +140,17 @@ def test_nearest_neighbours_equal_brute_force_with_crowded_points_and_cells(spar
     assert neighbours.nearest_neighbours(rows, rows.limit(0), 4).isEmpty()
 
 
+def test_a_query_in_a_sparse_cell_takes_its_bound_from_a_full_one_close_by():
+    chance = np.random.default_rng(2)
+    points, queries = chance.poisson(1, size=(256, 2)).astype(float), chance.uniform(0, 6, size=(300, 2))
+    cells = neighbours.Cells.around(points, 5)
+    sizes = Counter(np.concatenate(cells.within(points, np.zeros(256))).tolist())
+    own, first = np.concatenate(cells.within(queries, np.zeros(300))), cells.nearby_with(queries, 6)
+    is_sparse = np.array([sizes[cell] < 6 for cell in own])
+    assert is_sparse.any() and np.array_equal(first != own, is_sparse)
+    assert all(sizes[cell] >= 6 for cell in first)
+
+
 def test_a_long_rider_code_counts_its_spellings(spark):
     line = replace(TERM_LIFE, riders={"long": "ACCIDENT", "short": "WP"})
     codes = ["ACCIDENT", "accident", "accident", "AcCiDeNt", "wp"]
