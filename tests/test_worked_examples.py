@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from coverlift.operators.clients import OPEN_END
 from coverlift.operators.frames import summary_table
 from coverlift.operators.statistics import stability_index
-from coverlift.plans import audits, cleaning, codes, cohort, diagnostics, maintenance, portfolio
+from coverlift.plans import audits, cleaning, codes, cohort, diagnostics, maintenance, portfolio, reports
 from coverlift.sources.schemas import MODEL_DATA
 from coverlift.sources.tables import Workspace
 from coverlift.streaming import changes
@@ -66,6 +67,20 @@ def hours(count: float) -> datetime:
 
 
 EXPECTED = {
+    cleaning.fa_features: [(1, 50, 0, 1, 0, 1), (1, 1000, 0, 1, 0, 1), (2, None, 1, 0, 0, 0)],
+    cleaning.va_features: [(3, None, None, 0, 1), (8, 9, 1, 1, 0)],
+    cohort.purchase_history: [
+        ("an", 1, "fa", date(2017, 3, 1), OPEN_END, True, True, False),
+        ("an", 2, "fa", date(2017, 3, 11), OPEN_END, True, True, False),
+        ("an", 3, "va", date(2017, 3, 31), OPEN_END, True, True, False),
+        ("an", 4, "dis_inc", date(2022, 4, 1), OPEN_END, False, False, True),
+        ("bo", 5, "term", date(2014, 12, 1), date(2015, 2, 1), True, False, False),
+        ("bo", 6, "term", date(2020, 1, 1), OPEN_END, True, True, False),
+        ("cy", 7, "term", date(2014, 12, 15), date(2017, 12, 14), True, False, False),
+        ("di", 8, "fa", date(2012, 1, 1), OPEN_END, True, True, False),
+    ],
+    cohort.outcome_labels: [("an", 0, 0, 0, 1, 0, 0), ("bo", 0, 0, 0, 0, 0, 0)],
+    cohort.holding_flags: [("an", 0, 0, 0, 0, 1, 1), ("bo", 0, 1, 0, 0, 0, 0)],
     cohort.annuity_rollup: [("an", 1050, "index", 0, None, "nonprop")],
     cohort.cohort_funnel: [
         (1, "history", 4, 1, 0),
@@ -140,6 +155,37 @@ def test_survival_carries_through_years_without_an_end(spark, book):
     assert [row.survival for row in years] == pytest.approx([2 / 3] * 3 + [1 / 3] * 2)
 
 
+def test_third_party_life_policies_lose_their_amounts_and_riders(spark, tmp_path):
+    columns = ("agreement_id", "hldg_key", "minor_prod_cde", "ntl_face_amount", "premium", "risk")
+    policies = [
+        (1, "1", "UL", "250E3", "-5", "SINT"),
+        (2, "1.0", "ONPROP", "100", "10", "SS"),
+        (3, "3", "SVUL II", "n/a", "12", "ST"),
+        (4, "1", "ul", "100", "10", "NT"),
+    ]
+    riders = [{"hldg_key": key, "prod_cd": code} for key, code in (("01", "DBR"), ("1", "vuliii wmc"), ("3", "WP"))]
+    source = write_sources(tmp_path, ntl=[dict(zip(columns, row, strict=True)) for row in policies], riders=riders)
+    assert sorted(cleaning.ntl_features(spark, source).collect()) == [
+        (1, 250_000, 0, "NT", 1, 0, 0, 0, 0, 1),
+        (2, None, None, "T", None, None, None, 1, 0, 0),
+        (3, None, 12, None, None, None, None, 0, 1, 0),
+    ]
+
+
+def test_the_parse_audit_tells_missing_from_unreadable(spark, book):
+    found = {row[:2]: row[2:] for row in audits.parse_audit(spark, book).collect()}
+    assert found["fa", "fa_init_pay"] == ("number", 0, 1, 2) and found["riders", "hldg_key"] == ("key", 0, 0, 3)
+    assert found["demographics", "owner_dob"] == ("date", 5, 0, 3) and found["perm", "premium"] == ("number", 0, 0, 0)
+
+
+def test_each_report_version_has_the_ages_and_labels_of_its_own_date(spark, book):
+    assert sorted(reports.report_version_history(spark, book).collect()) == [
+        (1, date(2020, 1, 1), 0, 1, 40, False),
+        (2, date(2021, 1, 1), 0, 1, 41, False),
+        (3, date(2022, 1, 1), 1, 1, 42, True),
+    ]
+
+
 def test_owner_keys_are_repaired_along_chains(spark, tmp_path):
     rows = [(1, 1, "b"), (2, 1, "b"), (3, 1, "a"), (3, 2, "a"), (4, 2, ""), (3, None, "a"), (6, 3, None)]
     rows += [(7, 4, "x"), (8, 4, "y"), (9, None, "z"), (9, None, None)]
