@@ -15,6 +15,7 @@ from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import best_first
 from coverlift.learning.segments import with_segment
 from coverlift.lines import DISABILITY, MAJOR_PRODUCTS
+from coverlift.operators.allocation import allocate
 from coverlift.operators.clients import preferred_rows
 from coverlift.operators.frames import stack
 from coverlift.operators.identities import households
@@ -193,6 +194,32 @@ def next_best_product(
     return scored.withColumn("offer_rank", F.row_number().over(best_offer_first))
 
 
+def offer_allocation(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    one_in: int = 10,
+    settings: ModelSettings = VERSION_2,
+) -> DataFrame:
+    """Choose among the offers of `next_best_product` so as to expect the most purchases, and save the leads.
+
+    An owner gets at most one offer, and each line may make one for every ``one_in`` owners, rounded up.
+    So an owner may get their second-best line, to leave the best to someone who has no other. The scores
+    of the ``offered`` rows sum to within 0.02% of the most that any choice reaches. They are saved with
+    a folder per line.
+    """
+    workspace = Workspace(spark, output_dir)
+    scored = cut_lineage(next_best_product(spark, source_dir, workspace.folder, settings))
+    capacity = -(-scored.where("offer_rank = 1").count() // one_in)
+    candidates = scored.selectExpr("owner_ssn AS key", "target_line AS option", "score AS value")
+    chosen = allocate(candidates, dict.fromkeys(MAJOR_PRODUCTS, capacity)).withColumnRenamed("key", "owner_ssn")
+    offers = scored.join(chosen, "owner_ssn", "left").selectExpr(
+        "target_line", "owner_ssn", "target", "split", "score", "option <=> target_line AS offered"
+    )
+    workspace.save("campaigns/offers", offers.where("offered"), partition_by=["target_line"])
+    return offers
+
+
 def owner_segments(
     spark: SparkSession,
     source_dir: str,
