@@ -1,8 +1,10 @@
 """A small ridge logistic regression, as a readable yardstick for the trees."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,32 +18,47 @@ OWNER_PREDICTORS = ("age", "zip_income", "client_years", "recent_purchase", "fp_
 PENALTY = 0.005
 
 
-def odds_ratios(model_rows: DataFrame, penalty: float = PENALTY) -> dict[str, float]:
-    """Predictor -> the factor on the odds of buying per standard deviation, and the ``intercept``.
+class Baseline(NamedTuple):
+    """The coefficient of each standardised predictor and the ``intercept``, and the rows with their ``log_odds``."""
 
-    Empty unless there are both buyers and non-buyers.
-    """
-    row_count, buyers = model_rows.agg(F.count("*"), F.expr("count_if(target = 1)")).first()
-    if buyers in (0, row_count):
-        return {}
+    coefficients: dict[str, float]
+    rows: DataFrame
+
+
+def fit_baseline(model_rows: DataFrame, label: str = "target", penalty: float = PENALTY) -> Baseline | None:
+    """Predict a 0/1 column from all the predictors but itself; None unless both its values occur."""
+    row_count, positives = model_rows.agg(F.count("*"), F.expr(f"count_if({label} = 1)")).first()
+    if positives in (0, row_count):
+        return None
 
     holds = {
         f"holds_{line.name}": F.expr(f"int({line.size_column} IS NOT NULL)")
         for line in MODELLED_LINES
     }
-    predictors = [*OWNER_PREDICTORS, *holds]
+    predictors = [name for name in (*OWNER_PREDICTORS, *holds) if name != label]
     rows = model_rows.withColumns(holds)
     points = rows.withColumn(VECTOR, standard_scores(rows, predictors))
     learner = LogisticRegression(
         featuresCol=VECTOR,
-        labelCol="target",
+        labelCol=label,
         # MLlib halves the sum of squares.
         regParam=2 * penalty,
         standardization=False,
         maxIter=500,
         tol=1e-14,
     )
-    fitted = learner.fit(laid_out_for_fitting(points, row_count, "target", VECTOR))
-    coefficients = dict(zip(predictors, fitted.coefficients.toArray(), strict=True))
-    coefficients["intercept"] = fitted.intercept
-    return {name: math.exp(coefficient) for name, coefficient in coefficients.items()}
+    fitted = learner.fit(laid_out_for_fitting(points, row_count, label, VECTOR))
+    weights = fitted.coefficients.toArray().tolist()
+    terms = F.zip_with(vector_to_array(F.col(VECTOR)), F.lit(weights), lambda value, weight: value * weight)
+    log_odds = F.aggregate(terms, F.lit(fitted.intercept), lambda total, term: total + term)
+    coefficients = dict(zip(predictors, weights, strict=True), intercept=fitted.intercept)
+    return Baseline(coefficients, points.select(*model_rows.columns, log_odds.alias("log_odds")))
+
+
+def odds_ratios(model_rows: DataFrame, penalty: float = PENALTY) -> dict[str, float]:
+    """Predictor -> the factor on the odds of buying per standard deviation, and the ``intercept``.
+
+    Empty unless there are both buyers and non-buyers.
+    """
+    fitted = fit_baseline(model_rows, penalty=penalty)
+    return {name: math.exp(coefficient) for name, coefficient in fitted.coefficients.items()} if fitted else {}

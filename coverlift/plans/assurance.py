@@ -1,14 +1,18 @@
-"""Jobs that tell whether a model may be relied on: how certain its quality is, and how even its offers."""
+"""Jobs that tell what may be relied on: a model's quality, the evenness of its offers, an apparent effect."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.functions.text import sql_literal
+from coverlift.learning.baseline import fit_baseline
 from coverlift.learning.bootstrap import resampled_aucs
 from coverlift.learning.metrics import auc_by, best_first
 from coverlift.learning.splits import with_split
-from coverlift.plans.cohort import owner_demographics
+from coverlift.lines import MAJOR_PRODUCTS
+from coverlift.operators.frames import summary_table
+from coverlift.plans.cohort import outcome_labels, owner_demographics
 from coverlift.plans.inputs import saved_model_table
+from coverlift.plans.model_tables import model_data_corrected
 from coverlift.plans.modelling import TEST, fit_all_on_train, out_of_time_backtest
 from coverlift.settings import DEFAULT_COHORT, DEFAULT_MODELS, VERSION_2, CohortSettings, ModelSettings
 from coverlift.sources.scratch import cut_lineage
@@ -20,6 +24,8 @@ BANDS = {
     "income": """CASE WHEN zip_income < 50000 THEN 'low' WHEN zip_income < 100000 THEN 'middle'
                       WHEN zip_income >= 100000 THEN 'high' END""",
 }
+PLANNING_EFFECT = """line string, planners bigint, others bigint, effective_others double, planner_rate double,
+                     other_rate double, adjusted_rate double, lift double"""
 
 
 def auc_confidence(
@@ -90,3 +96,29 @@ def score_fairness(
     """
     scored = out_of_time_backtest(spark, source_dir, settings, cohort)
     return band_audit(scored, owner_demographics(spark, source_dir, cohort), one_in)
+
+
+def planning_effect(spark: SparkSession, source_dir: str, cohort: CohortSettings = DEFAULT_COHORT) -> DataFrame:
+    """For each line, how much more often owners with a financial plan buy it than comparable owners without.
+
+    Planners differ in age, income and holdings, so the plain rates mislead. The logistic baseline gives
+    every owner of `model_data_corrected` their odds of having a plan, and the others are weighted by those
+    odds to resemble the planners. ``lift`` is the planners' rate over that ``adjusted_rate``.
+    ``effective_others`` is the sample that the weights are worth; far below ``others``, a few owners carry
+    the estimate. There are no rows unless both groups occur.
+    """
+    fitted = fit_baseline(cut_lineage(model_data_corrected(spark, source_dir, cohort)), "fp_client")
+    if fitted is None:
+        return summary_table(spark, [], PLANNING_EFFECT)
+    weight = "if(fp_client = 0, exp(log_odds), NULL) AS weight"
+    owners = fitted.rows.selectExpr("owner_ssn", "fp_client", weight)
+    outcomes = owners.join(outcome_labels(spark, source_dir, cohort), "owner_ssn")
+    rates = outcomes.unpivot(["fp_client", "weight"], list(MAJOR_PRODUCTS), "line", "bought").groupBy("line").agg(
+        F.expr("count_if(fp_client = 1) AS planners"),
+        F.expr("count_if(fp_client = 0) AS others"),
+        F.expr("pow(sum(weight), 2) / sum(weight * weight) AS effective_others"),
+        F.expr("avg(if(fp_client = 1, bought, NULL)) AS planner_rate"),
+        F.expr("avg(if(fp_client = 0, bought, NULL)) AS other_rate"),
+        F.expr("sum(weight * bought) / sum(weight) AS adjusted_rate"),
+    )
+    return rates.withColumn("lift", F.try_divide("planner_rate", "adjusted_rate"))

@@ -13,6 +13,7 @@ from coverlift.plans import (
     model_tables,
     portfolio,
     reports,
+    retention,
     runs,
 )
 from tests.comparing import assert_as_defined
@@ -71,6 +72,7 @@ FROM_SOURCES = [
     portfolio.rider_bundles,
     portfolio.linked_person_groups,
     reports.report_version_history,
+    retention.policy_replacements,
     runs.data_processing_run,
 ]
 FROM_MODEL_TABLE = [
@@ -89,6 +91,7 @@ EXPOSED_TO_CROWDED_KEYS = [
     portfolio.next_purchase_paths,
     portfolio.rider_attach_rates,
     portfolio.linked_person_groups,
+    retention.policy_replacements,
 ]
 
 

@@ -20,7 +20,7 @@ from coverlift.learning.splits import with_split
 from coverlift.lines import MODELLED_LINES
 from coverlift.operators.frames import summary_table
 from coverlift.plans import assurance, campaigns, follow_up, modelling
-from coverlift.plans.model_tables import model_data
+from coverlift.plans.model_tables import model_data, model_data_corrected
 from coverlift.settings import DEFAULT_COHORT, FEATURES, VERSION_2
 from coverlift.sources.schemas import MODEL_DATA
 from coverlift.sources.tables import Workspace
@@ -347,6 +347,31 @@ def test_the_audit_compares_each_band_with_the_most_favoured(spark):
     assert found["age", "under_40"] == (1, 1, 1, 0.9, None, 1) and found["income", "high"][4:] == (0, 0)
 
 
+def test_the_planning_effect_equals_weights_from_newton_steps(spark, rough_dir, empty_dir):
+    owners = model_data_corrected(spark, rough_dir).toPandas()
+    owners = owners.merge(run_sql(definition("outcome_labels"), rough_dir).to_pandas(), on="owner_ssn")
+    holds = [owners[line.size_column].notna() for line in MODELLED_LINES]
+    values = np.column_stack([owners[list(OWNER_PREDICTORS[:4])], *holds]).astype(float)
+    points = np.nan_to_num((values - np.nanmean(values, axis=0)) / np.nanstd(values, axis=0))
+    points, ridge = np.column_stack([points, np.ones(len(points))]), np.diag([2 * PENALTY * len(points)] * 9 + [0])
+    plans, coefficients = owners.fp_client.to_numpy() == 1, np.zeros(10)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-points @ coefficients))
+        slope = points.T @ (p - plans) + ridge @ coefficients
+        coefficients -= np.linalg.solve(points.T * (p * (1 - p)) @ points + ridge, slope)
+    weights = (p / (1 - p))[~plans]
+
+    found = assurance.planning_effect(spark, rough_dir)
+    assert len(rows := found.collect()) == 6
+    for line, *figures in rows:
+        bought = owners[line].to_numpy()
+        sizes = [plans.sum(), len(weights), weights.sum() ** 2 / (weights**2).sum()]
+        rates = [bought[plans].mean(), bought[~plans].mean(), np.average(bought[~plans], weights=weights)]
+        assert figures == pytest.approx([*sizes, *rates, rates[0] / rates[2] if rates[2] else None], rel=1e-5)
+    nothing = assurance.planning_effect(spark, empty_dir)
+    assert nothing.dtypes == found.dtypes and nothing.isEmpty()
+
+
 def test_a_campaign_is_followed_to_the_state_after_all_deliveries(spark, rough_dir, tmp_path, prospects):
     results = follow_up.campaign_results(spark, rough_dir, str(tmp_path), settings=SHORT).toPandas()
     facts = f"""
