@@ -95,7 +95,7 @@ def lookup(
         crowded: The result of `crowded_keys`, for callers that can get it from something cheaper
             to compute than ``rows``.
     """
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
     if crowded is None:
         crowded = crowded_keys(rows, keys)

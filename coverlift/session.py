@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Executor and Python worker each hold a batch and its result, and keep that memory. Spark's default is 64m.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # One run generates several hundred classes; evicted ones would be compiled and warmed again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plans does.

@@ -8,17 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coverlift.definitions import definition
-from coverlift.sources.schemas import RAW_TABLES
 
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the raw tables in a folder."""
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in RAW_TABLES:
-            path = Path(source_dir) / f"{name}.parquet"
-            if path.exists():
-                location = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS FROM read_parquet('{location}')")
+        for path in Path(source_dir).glob("*.parquet"):
+            location = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{location}')")
         return pa.table(database.sql(statement).arrow())
 
 
