@@ -1,12 +1,12 @@
 """Running NumPy code over the rows of a DataFrame, a bounded slice at a time."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.session import in_tasks
@@ -14,8 +14,6 @@ from coverlift.session import in_tasks
 SLICE_BYTES = 1 << 20
 # Every row counts as this many bytes more, which also bounds the rows in a slice of tiny texts.
 ROW_BYTES = 256
-# Executor and worker each hold a batch and its result, and keep that memory. Spark's default is 64 MB.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -31,12 +29,8 @@ def text_udf(
     """A column function that applies ``compute`` to slices of whole texts; null reads as empty.
 
     Further columns are sliced alike and passed on. The function is declared non-deterministic only
-    so that Spark does not evaluate it a second time for a filter on its result. A session without
-    a batch size of its own is given `BATCH_BYTES`.
+    so that Spark does not evaluate it a second time for a filter on its result.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
 
     def over_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
         columns = (texts.fill_null(""), *others)
@@ -49,6 +43,19 @@ def text_udf(
     return F.arrow_udf(in_tasks(over_slices), returns).asNondeterministic()
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """Turn each batch of rows into any number of others, which leave the worker one by one."""
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compute(batch)
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(in_tasks(over_batches), returns)
+
+
 def structs(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.sources.scratch import scratch_folder
-
 
 def whole_row() -> Column:
     """All the caller's columns as one struct ``row``, where no working column can clash with them."""
@@ -22,13 +20,3 @@ def document_key() -> Column:
     """``key``: tells documents apart even where ids are null or repeat, and sorts by id, nulls last."""
     unnamed = F.col("doc_id").isNull().alias("unnamed")
     return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("digest")).alias("key")
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table in the shared scratch space, and continue from there.
-
-    Unlike a checkpoint, the table is compressed and later steps read only the columns they need.
-    """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

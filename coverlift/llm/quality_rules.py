@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.llm.batches import structs, text_udf
-from coverlift.llm.frames import document_key, stored, unwrap, whole_row
+from coverlift.llm.frames import document_key, unwrap, whole_row
 from coverlift.llm.robust import McdSettings, chi_square_quantile, fit_mcd, with_squared_distance
 from coverlift.llm.words import GOLDEN, Words, covered, span_hashes, split_words
 from coverlift.operators.skew import lookup_small
-from coverlift.sources.scratch import cut_lineage
+from coverlift.sources.scratch import cut_lineage, stored
 
 # Counts of UTF-8 bytes. A code point has exactly one byte outside 0x80 to 0xBF.
 _BYTE_COUNTS = {

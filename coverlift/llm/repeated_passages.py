@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverlift.llm.batches import lists, structs, text_udf
-from coverlift.llm.frames import document_key, stored
+from coverlift.llm.frames import document_key
 from coverlift.llm.suffix_arrays import sorted_neighbours
 from coverlift.llm.words import GOLDEN, Words, covered, expand, find, mix, split_words
 from coverlift.operators.skew import lookup
 from coverlift.session import in_tasks
+from coverlift.sources.scratch import stored
 
 _SUFFIX = "struct<seed: long, shares: int, position: int, before: array<int>, after: array<int>>"
 _RESULT = "text string, n_words long, n_removed_words long, removed array<struct<start: long, end: long>>"

@@ -21,7 +21,7 @@ from coverlift.llm.words import text_bytes
 
 ID_BYTES = 4
 SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 32 << 20
 WORDS_PER_CALL = 256
 
 
@@ -43,7 +43,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the offsets that delimit the texts among them.
 
     A word takes along the one blank before it. Marks after a letter are a word of their own.
@@ -58,33 +58,46 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, offsets)
 
 
-def _unpack(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The ids between each two ``offsets``, as little-endian unsigned 32-bit integers."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ID_BYTES), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def unpacked_ids(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `packed_ids`."""
     data, offsets = text_bytes(packed.view(pa.large_string()))
     return data.view(np.uint32), offsets // ID_BYTES
 
 
-class Encoder:
-    """Encodes texts without special tokens, truncation or padding."""
+def splits_at_cuts(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer treats the words of `cut_into_words` alike, alone and in their text."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    uncut = len(cut_into_words(pa.array([token.content for token in added], pa.string()))[0]) == len(added)
+    if splitter is None or not uncut or any(token.lstrip or token.rstrip for token in added):
+        return False
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def split(text):
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+    return split(_PROBE) == [part for word in cut_into_words(pa.array([_PROBE]))[0] for part in split(word.as_py())]
+
+
+class WordMemory:
+    """Encodes texts word by word. ``word_ids`` gives the packed ids of the words that it has not met yet."""
+
+    def __init__(self, word_ids: Callable[[pa.Array], pa.Array]):
+        self._word_ids = word_ids
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-        self.by_words = self._splits_at_cuts()
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets that delimit the texts in it."""
-        if not self.by_words:
-            return _unpack(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
-        words, bounds = _cut(texts)
+        words, bounds = cut_into_words(texts)
         coded = words.dictionary_encode()
         encoded, rows = self._look_up(coded.dictionary)
-        ids, word_offsets = _unpack(encoded.take(rows).take(coded.indices))
+        ids, word_offsets = unpacked_ids(encoded.take(rows).take(coded.indices))
         return ids, word_offsets[bounds]
 
     def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -94,17 +107,37 @@ class Encoder:
         rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._known_words) + np.arange(len(new))
-        new_ids = self._word_ids(words.take(new).to_numpy(zero_copy_only=False))
-        encoded = pa.concat_arrays([self._known_ids, pa.array(new_ids, pa.large_binary())])
+        encoded = pa.concat_arrays([self._known_ids, self._word_ids(words.take(new))])
         # Frequent words turn up early, so a full memory is kept as it is.
-        if len(self._known_words) < REMEMBERED_WORDS:
+        if len(self._known_words) < REMEMBERED_WORDS and encoded.nbytes < REMEMBERED_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), encoded
         return encoded, rows
 
+
+class Encoder:
+    """Encodes texts without special tokens, truncation or padding."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._memory = WordMemory(lambda words: self._word_ids(words.to_numpy(zero_copy_only=False)))
+        self.by_words = splits_at_cuts(self._tokenizer)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the offsets that delimit the texts in it."""
+        if not self.by_words:
+            return unpacked_ids(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
+        return self._memory.encode(texts)
+
     def _ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word_ids(self, words: np.ndarray) -> np.ndarray:
+    def _word_ids(self, words: np.ndarray) -> pa.Array:
         """Encode words: many in one call where word-end tokens tell them apart, the rest singly."""
         encoded = np.full(len(words), None)
         if self._ends_word.any():
@@ -117,20 +150,7 @@ class Encoder:
                     encoded[some] = np.array([packed[a:b] for a, b in pairwise([0, *ends.tolist()])], object)
         for place in np.flatnonzero(np.equal(encoded, None)):
             encoded[place] = self._ids(words[place])
-        return encoded
-
-    def _splits_at_cuts(self) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        uncut = len(_cut(pa.array([token.content for token in added], pa.string()))[0]) == len(added)
-        if splitter is None or not uncut or any(token.lstrip or token.rstrip for token in added):
-            return False
-
-        def split(text):
-            normal = normalizer.normalize_str(text) if normalizer else text
-            return [part for part, _ in splitter.pre_tokenize_str(normal)]
-
-        return split(_PROBE) == [part for word in _cut(pa.array([_PROBE]))[0] for part in split(word.as_py())]
+        return pa.array(encoded, pa.large_binary())
 
 
 # Python workers outlive their tasks, and so does what an encoder has remembered.

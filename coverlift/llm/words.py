@@ -93,6 +93,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
+    def strings(self) -> pa.Array:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
+        words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return words_and_gaps.take(np.arange(0, 2 * len(self), 2))
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``width`` words within one text."""
         n_runs = max(len(self) - width + 1, 0)
@@ -108,6 +113,11 @@ def _not_white_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def letter_or_digit(data: np.ndarray) -> np.ndarray:
+    """The bytes of small ASCII letters, digits, and all characters outside ASCII."""
+    return (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts without nulls, and the offsets that delimit the texts."""
     texts = texts.cast(pa.large_string())
@@ -116,6 +126,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A hash of each text, of which none may be null or empty."""
+    data, offsets = text_bytes(texts)
+    return span_hashes(data, offsets[:-1], offsets[1:])
+
+
 def split_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = _not_white_space) -> Words:
     """Find the runs of bytes for which ``in_word`` holds; by default, of all but ASCII white space."""
     data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))

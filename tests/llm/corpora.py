@@ -18,7 +18,8 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "Two WORDS", "É é 中文 😀\x00\x1c x", "\n\nx\n\nx\n", "12 %"]
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """row key count counts fingerprint matches replaced new found score prediction kept scope
-    origin x0 host shard stream rank number draw slot seed n_tokens pieces label size _salt a.b""".split()
+    origin x0 host shard stream rank number draw slot seed n_tokens pieces label size _salt a.b
+    phrase block ids decoded weight drawn digest""".split()
 
 
 def prose(chance: random.Random, n_words: int, lang: str = "aa") -> str:
