@@ -5,10 +5,13 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 """
 
 import logging
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlift.llm.byte_pairs import with_decoded_text, with_token_ids
+from coverlift.llm.collocations import collocations
 from coverlift.llm.decontamination import with_benchmark_matches
 from coverlift.llm.html_text import main_texts
 from coverlift.llm.language_id import fit_language_model, with_language
@@ -17,12 +20,14 @@ from coverlift.llm.pseudonyms import with_pseudonyms
 from coverlift.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from coverlift.llm.quality_rules import quality_verdicts
 from coverlift.llm.repeated_passages import remove_repeated_passages
+from coverlift.llm.resampling import importance_ranks
 from coverlift.llm.simhash import near_duplicate_groups
 from coverlift.llm.token_counts import length_histogram
 from coverlift.llm.tokenizing import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.7
+PHRASES_PER_LANGUAGE = 2000
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.coverlift.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs"
@@ -34,6 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def definition(name: str) -> str:
+    """Plain SQL, in DuckDB's dialect, for the result of the named job; only a few jobs have any."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The session's key for pseudonyms. Without one, a public key is used and a warning is logged."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
@@ -110,3 +120,24 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the passages of 50 words or more that an earlier one has."""
     return remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's firmest phrases, with the counts of the phrase (a), its parts (l, r) and all words (n)."""
+    best = collocations(read_table(spark, sf_dir, "documents")).where(F.col("rank") <= PHRASES_PER_LANGUAGE)
+    counts = ["count AS a", "head_count AS l", "tail_count AS r", "all_words AS n"]
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    path = tokenizer_file(TOKENIZER)
+    encoded = with_token_ids(read_table(spark, sf_dir, "documents").select("doc_id", "text"), path)
+    rows = with_decoded_text(encoded.drop("text"), path)
+    return rows.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's importance weight against the benchmark, and its rank if it is in the tenth drawn."""
+    docs, target = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return importance_ranks(docs, target).drop("n_words")

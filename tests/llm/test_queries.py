@@ -1,5 +1,6 @@
 """The jobs with their production settings on the sample tables, and the pipeline on planted cases."""
 
+import hashlib
 import html
 import re
 import zlib
@@ -14,6 +15,7 @@ from coverlift.llm import queries
 from coverlift.llm.feistel import Feistel
 from coverlift.llm.pseudonyms import pseudonymise_text
 from coverlift.llm.tokenizing import tokenizer_file
+from tests.comparing import assert_same, run_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -60,6 +62,20 @@ def test_every_quoted_benchmark_item_is_found(joined, small_dir):
     assert any(quoted) and list(rows.contaminated) == quoted
 
 
+@pytest.mark.parametrize("job", [queries.phrase_collocations, queries.importance_sample])
+def test_the_result_is_that_of_the_plain_sql(spark, small_dir, job):
+    assert_same(job(spark, small_dir), run_sql(queries.definition(job.__name__), small_dir))
+
+
+def test_the_digests_are_those_of_the_tokenizers_library(joined):
+    rows = joined(queries.token_round_trips, "documents")
+    library = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    for row, encoding in zip(rows.itertuples(), library.encode_batch(rows.text.tolist()), strict=True):
+        decoded = library.decode(encoding.ids, skip_special_tokens=False)
+        digests = [hashlib.sha256(data).hexdigest() for data in (np.array(encoding.ids, "<u4"), decoded.encode())]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(encoding), *digests]
+
+
 def test_the_pipeline_packs_exactly_the_clean_documents_with_their_pseudonyms(spark, chance, tmp_path):
     item, clean = prose(chance, 25), [prose(chance, chance.randint(80, 900)) for _ in range(40)]
     # The address is made up for the test.
