@@ -1,18 +1,20 @@
-"""Turning a web page into a stream of tokens: one line per block of text, led by a marker.
+"""Turning a web page into a stream of tokens, and an outline of the elements that hold its blocks.
 
-The marker is one character for the block's zone, as far as the page's own markup tells it, one for the
-depth of the innermost element that it shares with the block before, and then its tag.
+The stream has one line per block of text, led by the block's tag. The outline says what the page's own
+markup claims about each element; whether to believe it is decided later, in `unique_runs`.
 """
 
 import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
-# An inset is an article inside furniture: mostly a teaser or a comment, or else the furniture is misnamed.
-ARTICLE, MAIN, UNMARKED, INSET, FURNITURE = "AMUIF"
-# Depths as ascending printable characters. Elements that lie deeper still count as one.
-_DEPTHS = bytes(range(ord("!"), ord("~") + 1)).decode()
+# Marks of elements. Furniture never holds the article. A frame, such as a form or a side column, may wrap
+# it, but is no part of it. A suspect element only has a telling word in its name, as "related-work" has.
+PLAIN, ARTICLE, MAIN, SUSPECT, FRAME, FURNITURE = range(6)
+# Leads a block that is mostly links, in place of its tag.
+LINKS = "a"
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -22,7 +24,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 # HTML elements: those that never hold the article, those that break the text, and those without content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table td
@@ -30,83 +32,112 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-# Words by which sites name the parts around an article, in class, id and role attributes.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
+# Words in class, id and role attributes: those for what stands around an article, those for places in the
+# layout, and those that only qualify the others.
+_FURNITURE_WORDS = frozenset(
+    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies newsletter notice promo related replies share social sponsor sponsored
+    subscribe""".split()
 )
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
+_FRAME_WORDS = frozenset("banner dialog footer masthead menu modal nav navbar navigation popup sidebar".split())
+_FILLER_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container inner item items links list main page post
+    posts primary reader section site slot stories text thread top unit user widget wrap wrapper""".split()
+)
+_CONTENT_NAMES = frozenset("article content entry main main-content post story".split())
+_NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
 # A name like "has-sidebar" or "tag-cookies" describes an element's content, not its part in the page.
 _DESCRIPTION = re.compile(r"(?:\b|_)(?:has|with|no|tag|category)[-_]\S*")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none|aria-hidden=.?true""")
 
 
+class Element(NamedTuple):
+    """An element that holds the blocks from ``first`` up to ``end``."""
+
+    first: int
+    end: int
+    mark: int
+
+
+def _mark_of_name(name: str) -> int:
+    words = set(re.findall("[a-z]+", name)) - _FILLER_WORDS
+    if not words & (_FURNITURE_WORDS | _FRAME_WORDS):
+        return PLAIN
+    return FRAME if words <= _FRAME_WORDS else FURNITURE if words <= _FURNITURE_WORDS | _FRAME_WORDS else SUSPECT
+
+
 @lru_cache(maxsize=4096)
-def _zone(outer: str, tag: str, attributes: str) -> str:
+def _mark(tag: str, attributes: str) -> int:
     attributes = attributes.lower()
-    names = set(re.findall("[a-z0-9]+", _DESCRIPTION.sub("", " ".join(_NAMES.findall(attributes)))))
-    if tag in ("html", "body"):
-        return outer
-    if tag == "main":
-        return ARTICLE if outer == ARTICLE else MAIN
-    heads_site = (tag == "header" or "header" in names) and outer == UNMARKED
-    if heads_site or tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or _HIDDEN.search(attributes):
+    # A heading's id is made from its words, and says nothing about its part in the page.
+    values = (value for kind, value in _NAMES.findall(attributes) if kind != "id" or not re.fullmatch("h[1-6]", tag))
+    names = set(re.findall(r"""[^\s"']+""", _DESCRIPTION.sub("", " ".join(values))))
+    if tag in ("html", "body", "main"):
+        return MAIN if tag == "main" else PLAIN
+    if tag in _FURNITURE_TAGS or _HIDDEN.search(attributes):
         return FURNITURE
-    if tag == "article" or "articlebody" in names:
-        return INSET if outer in (FURNITURE, INSET) else ARTICLE
-    return outer
+    named = max(map(_mark_of_name, names), default=PLAIN)
+    if names & _CONTENT_NAMES:
+        named = min(named, SUSPECT)
+    if (tag == "article" or "articlebody" in names) and named <= SUSPECT:
+        return ARTICLE
+    is_header = tag == "header" or any("header" in name for name in names)
+    return max(named, FRAME if tag == "form" else SUSPECT if is_header else PLAIN)
 
 
-def token_stream(html: str) -> str:
-    """The page's blocks in order, with references decoded and all white space reduced to single blanks.
+def parse_page(html: str) -> tuple[str, list[Element]]:
+    """The page's stream, with references decoded and white space reduced to single blanks, and its outline.
 
+    The outline has the marked elements and those with several blocks, inner ones first, at any depth.
     Markup may be broken: an end tag closes whatever was left open inside its element, and is ignored if
-    there is no such element. Outside an article, a block that is mostly links is furniture.
+    there is no such element.
     """
-    parts = _MARKUP.split(html)
-    lines, texts, linked, shared_depth = [], [], 0, 0
-    stack, is_open = [("", UNMARKED)], Counter()
-    tag, zone = block_tag, block_zone = stack[0]
+    lines, outline, texts, linked = [], [], [], 0
+    # For each open element: its tag, its mark, its first block, and whether it is furniture within a block.
+    stack, is_open = [("", PLAIN, 0, False)], Counter()
+    block_tag, is_muted = "body", False
 
     def end_block():
-        nonlocal linked, shared_depth
+        nonlocal linked
         if words := " ".join("".join(texts).split()):
-            is_menu = block_zone != ARTICLE and 3 * linked > 2 * len(words)
-            lines.append(f"{FURNITURE if is_menu else block_zone}{_DEPTHS[shared_depth]}{block_tag} {words}")
-            shared_depth = min(len(stack), len(_DEPTHS) - 1)
+            lines.append(f"{LINKS if 3 * linked > 2 * len(words) else block_tag} {words}")
         texts.clear()
         linked = 0
 
     def close(name):
-        nonlocal shared_depth
         while is_open[name]:
-            inner = stack.pop()[0]
+            inner, mark, first, _ = stack.pop()
             is_open[inner] -= 1
+            if len(lines) - first > (mark == PLAIN) and inner not in ("html", "body"):
+                outline.append(Element(first, len(lines), mark))
             if inner == name:
                 break
-        shared_depth = min(shared_depth, len(stack))
 
-    for text, _, is_end, name, attributes in zip(*[iter([*parts, None, "/", "html", ""])] * 5):
-        # Furniture that stands inside a paragraph, such as a button, leaves the paragraph whole.
-        if text and (zone != FURNITURE or block_zone == FURNITURE):
+    for text, _, is_end, name, attributes in zip(*[iter([*_MARKUP.split(html), None, "/", "html", ""])] * 5):
+        if text and not is_muted:
             texts.append(unescape(text))
             linked += len(text.strip()) if is_open["a"] else 0
         if name is None:
             continue
         name = name.lower()
+        is_block = name in _BLOCK_TAGS
         if name == "br":
             texts.append(" ")
-        elif texts and name in _BLOCK_TAGS:
+        elif texts and is_block:
             end_block()
         if is_end:
             close(name)
-        elif name not in _VOID_TAGS and (name in _BLOCK_TAGS or name == "a" or not attributes.endswith("/")):
-            if name in _BLOCK_TAGS and block_tag == "p" or name == block_tag and name in _CLOSED_BY_SIBLING:
+        elif name not in _VOID_TAGS and (is_block or name == "a" or not attributes.endswith("/")):
+            if is_block and block_tag == "p" or name == block_tag and name in _CLOSED_BY_SIBLING:
                 close(block_tag)
-            stack.append((name, _zone(stack[-1][1], name, "" if name == "a" else attributes)))
+            mark = _mark(name, "" if name == "a" else attributes)
+            first = len(lines) + (mark != PLAIN and any(map(str.strip, texts)))
+            # Furniture that stands inside a paragraph, such as a button, leaves the paragraph whole.
+            stack.append((name, mark, first, not is_block and (is_muted or mark >= FRAME)))
             is_open[name] += 1
-        tag, zone = stack[-1]
-        if name in _BLOCK_TAGS:
-            block_tag, block_zone = tag, zone
-    return "\n".join(lines)
+        tag, _, _, is_muted = stack[-1]
+        if is_block:
+            block_tag = tag if tag in _BLOCK_TAGS else "div"
+    while len(stack) > 1:
+        close(stack[-1][0])
+    return "\n".join(lines), outline

@@ -1,30 +1,27 @@
-"""The main text of web pages: what is left without the substrings that their host repeats.
+"""The main text of web pages: the unique runs that are left without the substrings that their host repeats.
 
 The token streams of a host's pages are concatenated and their suffixes sorted. An interval of the suffix
 array whose suffixes agree for ``min_tokens`` tokens and come from enough distinct pages is boilerplate,
-and so is every block that such substrings mostly cover.
+and so is every block that such substrings mostly cover. `unique_runs` then finds the article in the rest.
 
-A host is cut into shards of a few hundred pages, each with a suffix array of its own. A substring on
-some share of all pages is on that share of the pages of at least one shard, so the shards' findings
-are complete as candidates. These are then counted in every shard, and the result is exactly that of
-one array for the whole host.
-
-Repetition alone cannot see an advert that changes with every page, nor anything on a host with one
-page, and it takes a copied article for a template. So the zones that a page marks itself (see
-`html_blocks`) narrow down what may stay, and a page that is mostly a copy keeps its text. On a page that
-marks nothing, the text is the run of unique blocks within the element that holds its unique paragraphs.
+A large host is cut into shards of bounded size, each with a suffix array of its own. A shard reports the
+substrings that reach half of its part of the pages needed. What goes unreported thus sums to under half of
+those pages, so a substring can only be boilerplate if the reports give it the other half. These few
+candidates are counted in every shard, and the result is exactly that of one array for the whole host.
 """
 
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import text_udf
-from coverlift.llm.html_blocks import ARTICLE, INSET, MAIN, UNMARKED, token_stream
+from coverlift.llm.batches import ROW_BYTES, text_udf
+from coverlift.llm.html_blocks import Element, parse_page
 from coverlift.llm.suffix_arrays import suffix_array
+from coverlift.llm.unique_runs import Block, article_blocks
 from coverlift.llm.words import Words, covered, find, split_words
 from coverlift.operators.skew import lookup_small
 from coverlift.session import in_tasks
@@ -32,22 +29,21 @@ from coverlift.sources.scratch import cut_lineage
 
 _SHARD = ("host", "shard")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_PARSED = pa.struct({"stream": pa.binary(), "stream_bytes": pa.int64(), "outline": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
 class BoilerplateSettings:
     """
     Attributes:
-        min_tokens: The shortest substring that counts as repeated. Tokens are words and block markers.
-        min_covered: A block goes if repeated substrings cover this share of its tokens.
-        shared_share: Outside the article, a substring is boilerplate if it is on this share of the
-            host's pages, and on at least two.
-        template_share, template_pages: Inside it, it must be on this larger share, and so many pages.
-        max_loss: A page that would lose more than this share is taken for a copy, and keeps its text.
-        max_template_loss: The same for the template of an unmarked page, which may dwarf its article.
-        stray_tokens: Unique blocks beside an unmarked page's run of paragraphs go if they are within
-            ``max_loss`` or have no more than so many tokens together.
-        shard_pages: The pages in one suffix array. This bounds memory and does not affect the result.
+        min_tokens: The shortest substring that counts as repeated. Tokens are words and the blocks' tags.
+        min_covered: A block is repeated if such substrings cover this share of its tokens, a headline
+            only if they cover all.
+        shared_share: A substring is boilerplate if it is on this share of the host's pages, and on at
+            least two.
+        template_share, template_pages: To be cut from within an article, where it may be a quotation, it
+            must be on this larger share, and on so many pages.
+        shard_bytes: The html in one suffix array. This bounds memory and does not affect the result.
     """
 
     min_tokens: int = 8
@@ -55,14 +51,21 @@ class BoilerplateSettings:
     shared_share: float = 0.02
     template_share: float = 0.6
     template_pages: int = 5
-    max_loss: float = 0.5
-    max_template_loss: float = 0.98
-    stray_tokens: int = 50
-    shard_pages: int = 256
+    shard_bytes: int = 1 << 20
+
+
+def _parse(htmls: pa.Array) -> pa.Array:
+    """Each page's stream and outline. The stream is compressed, as it is shuffled and then read three times."""
+
+    def packed(stream: str, outline: list[Element]) -> tuple:
+        return pa.compress(data := stream.encode(), "zstd", asbytes=True), len(data), list(chain(*outline))
+
+    return pa.array([packed(*parse_page(html)) for html in htmls.to_pylist()], _PARSED)
 
 
 def _tokens(pages: pa.Table) -> Words:
-    return split_words(pages["stream"].combine_chunks())
+    packed = zip(pages["stream"].to_pylist(), pages["stream_bytes"].to_pylist(), strict=True)
+    return split_words(pa.array([pa.decompress(*stream, "zstd", asbytes=True) for stream in packed], pa.string()))
 
 
 def _on_pages(kinds: np.ndarray, pages: np.ndarray, n_kinds: int) -> np.ndarray:
@@ -77,7 +80,7 @@ def _substrings(pages: pa.Table, hashes: np.ndarray, counts: np.ndarray) -> pa.T
 
 
 def _repeated_in_shard(pages: pa.Table, settings: BoilerplateSettings) -> pa.Table:
-    """The substrings that are on this shard's part of the pages needed, from its suffix array."""
+    """The substrings that are on half of this shard's part of the pages needed, from its suffix array."""
     tokens = _tokens(pages)
     order, opens = suffix_array(tokens.hashes, settings.min_tokens)
     intervals = np.empty(len(order), np.int64)
@@ -86,7 +89,8 @@ def _repeated_in_shard(pages: pa.Table, settings: BoilerplateSettings) -> pa.Tab
     counts = _on_pages(intervals[firsts], tokens.texts[firsts], len(order))[intervals[firsts]]
 
     host_pages = pages["host_pages"][0].as_py()
-    frequent = counts * host_pages >= max(2, settings.shared_share * host_pages) * len(pages)
+    needed = max(2, settings.shared_share * host_pages)
+    frequent = (2 * counts * host_pages >= needed * len(pages)) & (counts + host_pages - len(pages) >= needed)
     hashes, places = np.unique(hashes[frequent], return_index=True)
     return _substrings(pages, hashes, counts[frequent][places])
 
@@ -101,93 +105,73 @@ def _occurrences(tokens: Words, substrings: pa.Table, settings: BoilerplateSetti
 
 
 def _count_in_shard(pages: pa.Table, candidates: pa.Table, settings: BoilerplateSettings) -> pa.Table:
+    if pages["shards"][:1].to_pylist() == [1]:
+        return _substrings(pages, candidates["substring"].to_numpy(), candidates["pages"].to_numpy())
     tokens = _tokens(pages)
     firsts, rows = _occurrences(tokens, candidates, settings)
     counts = _on_pages(rows, tokens.texts[firsts], len(candidates))
     return _substrings(pages, candidates["substring"].to_numpy()[counts > 0], counts[counts > 0])
 
 
-class _Blocks:
-    """The blocks of a shard's pages: the token of each one's marker, its number of tokens, and its page."""
-
-    def __init__(self, tokens: Words):
-        self.tokens = tokens
-        self.markers = np.flatnonzero(tokens.data[tokens.starts - 1] == ord("\n"))
-        self.sizes, self.pages = np.diff(self.markers, append=len(tokens)), tokens.texts[self.markers]
-
-    def page_total(self, chosen: np.ndarray) -> np.ndarray:
-        """For each block, the tokens of the ``chosen`` blocks on its page."""
-        return np.bincount(self.pages, self.sizes * chosen)[self.pages]
-
-    def in_best_zone(self) -> tuple[np.ndarray, np.ndarray]:
-        """The blocks in the likeliest zone for an article that their page has, and those in no zone."""
-        zones = self.tokens.data[self.tokens.starts[self.markers]]
-        best = np.zeros(len(zones), bool)
-        for zone in (ARTICLE, MAIN, UNMARKED, INSET):
-            best |= (zones == ord(zone)) & (self.page_total(best) == 0)
-        return best, zones == ord(UNMARKED)
-
-    def in_run_of(self, chosen: np.ndarray) -> np.ndarray:
-        """The blocks in the smallest element that has all the ``chosen`` paragraphs and headings of a page.
-
-        Fewer than two of those mark out nothing, and all blocks of such a page count as inside.
-        """
-        places = self.tokens.starts[self.markers]
-        depths, first, second = (self.tokens.data[places + step] for step in (1, 2, 3))
-        is_paragraph = (first == ord("p")) & (second == ord(" "))
-        is_heading = (first == ord("h")) & (second >= ord("1")) & (second <= ord("6"))
-        is_prose = chosen & (is_paragraph | is_heading)
-        earlier = np.cumsum(is_prose) - is_prose
-        earlier -= earlier[np.searchsorted(self.pages, self.pages)]
-        between = (earlier > 0) & (earlier < np.bincount(self.pages, is_prose)[self.pages])
-
-        enclosing = np.zeros(len(self.tokens.counts), depths.dtype)
-        enclosing[self.pages[between]] = depths[between]
-        np.minimum.at(enclosing, self.pages[between], depths[between])
-        elements = np.cumsum((depths < enclosing[self.pages]) | (np.diff(self.pages, prepend=-1) != 0))
-        return np.isin(elements, elements[is_prose]) | (enclosing[self.pages] == 0)
-
-    def coverage(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return np.add.reduceat(covered(starts, starts + length, len(self.tokens)), self.markers) / self.sizes
-
-    def texts(self, kept: np.ndarray) -> pa.Array:
-        by_page = [[] for _ in self.tokens.counts]
-        starts, ends = self.tokens.starts[self.markers + 1], self.tokens.ends[self.markers + self.sizes - 1]
-        for page, start, end in np.column_stack([self.pages, starts, ends])[kept].tolist():
-            by_page[page].append(self.tokens.data[start:end])
-        return pa.array([b"\n\n".join(own) for own in by_page], pa.string())
-
-
 def _extract_in_shard(pages: pa.Table, repeated: pa.Table, settings: BoilerplateSettings) -> pa.Table:
-    blocks = _Blocks(_tokens(pages))
-    kept, unmarked = blocks.in_best_zone()
-    firsts, rows = _occurrences(blocks.tokens, repeated, settings)
+    tokens = _tokens(pages)
+    markers = np.flatnonzero(tokens.data[tokens.starts - 1] == ord("\n"))
+    sizes = np.diff(markers, append=len(tokens))
+    lines = [line.partition(" ") for line in tokens.data.tobytes().decode().split("\n") if line]
+    tags = [tag for tag, _, _ in lines]
+
+    firsts, rows = _occurrences(tokens, repeated, settings)
     on_pages = repeated["pages"].to_numpy()[rows]
-    on_most = on_pages >= settings.template_share * pages["host_pages"].to_numpy()[blocks.tokens.texts[firsts]]
+    on_most = on_pages >= settings.template_share * pages["host_pages"].to_numpy()[tokens.texts[firsts]]
+    needed = sizes * np.where([tag == "h1" for tag in tags], 1, settings.min_covered)
+    repetitions = sum(
+        np.add.reduceat(covered(starts, starts + settings.min_tokens, len(tokens)), markers) >= needed
+        for starts in (firsts, firsts[on_most], firsts[on_most & (on_pages >= settings.template_pages)])
+    )
+    blocks = list(map(Block, tags, sizes.tolist(), repetitions.tolist()))
+
+    texts = []
+    for (first, end), flat in zip(pairwise(np.searchsorted(markers, tokens.bounds)), pages["outline"].to_pylist()):
+        outline = list(map(Element, flat[0::3], flat[1::3], flat[2::3]))
+        kept = article_blocks(blocks[first:end], outline, settings.min_tokens)
+        texts.append("\n\n".join(lines[first + at][2] for at in kept))
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+class _Shards:
+    """The parsed pages by host and shard. All passes over them share one shuffle."""
+
+    def __init__(self, pages: DataFrame, settings: BoilerplateSettings):
+        host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+        size = F.sum(F.greatest(F.octet_length("html"), F.lit(ROW_BYTES)))
+        shards = F.least(F.ceil(size / settings.shard_bytes), F.count("*")).alias("shards")
+        hosts = cut_lineage(pages.groupBy(host).agg(F.count("*").alias("host_pages"), shards))
+        parsed = text_udf(_parse, "stream binary, stream_bytes long, outline array<int>")("html").alias("parsed")
+        sized = lookup_small(pages.select("page_id", "url", host, parsed), hosts, ["host"], "inner", "page_id")
+        shard = "pmod(xxhash64(page_id, url, spark_partition_id()), shards) AS shard"
+        self.rows, self.settings = sized.selectExpr("* EXCEPT (parsed)", "parsed.*", shard), settings
+
+    def with_all(self, substrings: DataFrame, compute, returns) -> DataFrame:
+        """Apply ``compute`` to each shard's pages and all the ``substrings`` of their host."""
+        copies = substrings.selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "substring", "pages")
+        together, settings = self.rows.groupBy(*_SHARD).cogroup(copies.groupBy(*_SHARD)), self.settings
+        return together.applyInArrow(lambda pages, own: compute(pages, own, settings), returns)
 
-    def remove(starts, among, max_loss):
-        boilerplate = kept & among & (blocks.coverage(starts, settings.min_tokens) >= settings.min_covered)
-        kept[boilerplate & (blocks.page_total(boilerplate) <= max_loss * blocks.page_total(kept))] = False
+    def repeated(self) -> DataFrame:
+        settings, counted = self.settings, "host string, host_pages long, shards long, substring long, pages long"
+        needed = f"greatest(2, {settings.shared_share}D * host_pages)"
 
-    remove(firsts[on_most & (on_pages >= settings.template_pages)], ~unmarked, settings.max_loss)
-    remove(firsts[on_most], unmarked, settings.max_template_loss)
-    inside = blocks.in_run_of(kept & (blocks.coverage(firsts, settings.min_tokens) < settings.min_covered))
-    # Within a run that is set apart from the rest of its page, what only some pages share is a quotation.
-    remove(firsts, unmarked & ~(inside & (blocks.page_total(~inside) > 0)), settings.max_loss)
-    strays = kept & unmarked & ~blocks.in_run_of(kept)
-    bearable = np.maximum(settings.max_loss * blocks.page_total(kept), settings.stray_tokens)
-    kept[strays & (blocks.page_total(strays) <= bearable)] = False
-    return pages.select(["page_id", "url"]).append_column("text", blocks.texts(kept))
+        def summed(found: DataFrame) -> DataFrame:
+            return found.groupBy("host", "host_pages", "shards", "substring").agg(F.sum("pages").alias("pages"))
 
+        report = in_tasks(lambda pages: _repeated_in_shard(pages, settings))
+        candidates = summed(self.rows.groupBy(*_SHARD).applyInArrow(report, counted)).where(f"2 * pages > {needed}")
+        return summed(self.with_all(candidates, _count_in_shard, counted)).where(f"pages >= {needed}")
 
-def _sharded(pages: DataFrame, settings: BoilerplateSettings) -> DataFrame:
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    counts = pages.groupBy(host).agg(F.count("*").alias("host_pages"))
-    hosts = cut_lineage(counts.withColumn("shards", F.ceil(F.col("host_pages") / settings.shard_pages)))
-    stream = text_udf(lambda htmls: pa.array(map(token_stream, htmls.to_pylist()), pa.string()), "string")
-    streams = pages.select("page_id", "url", host, stream("html").alias("stream"))
-    sized = lookup_small(streams, hosts, ["host"], "inner", "page_id")
-    return sized.withColumn("shard", F.expr("pmod(xxhash64(page_id, url, spark_partition_id()), shards)"))
+
+def repeated_substrings(pages: DataFrame, settings: BoilerplateSettings = BoilerplateSettings()) -> DataFrame:
+    """Each host's boilerplate: the hash of every repeated ``substring``, and on how many ``pages`` it is."""
+    return _Shards(pages, settings).repeated().select("host", "substring", "pages")
 
 
 def main_texts(pages: DataFrame, settings: BoilerplateSettings = BoilerplateSettings()) -> DataFrame:
@@ -195,24 +179,10 @@ def main_texts(pages: DataFrame, settings: BoilerplateSettings = BoilerplateSett
 
     The text has the article's blocks in page order, joined by two line feeds, each with character
     references decoded and white space reduced to single blanks. It is empty if the html is null or has
-    no article. Pages without a host in their url count as one host. Repeated rows count as pages of
-    their own and get equal texts. Other columns are ignored, and no rows give no rows.
+    no article. Pages of any length and depth are read whole. Of runs that tie, the first to end wins.
+    Pages without a host in their url count as one host. Repeated rows count as pages of their own and get
+    equal texts. Other columns are ignored, and no rows give no rows.
     """
-    sharded = _sharded(pages, settings)
-    shards = sharded.groupBy(*_SHARD)
-    counted = "host string, host_pages long, shards long, substring long, pages long"
-
-    def summed(found):
-        return found.groupBy("host", "host_pages", "shards", "substring").agg(F.sum("pages").alias("pages"))
-
-    def to_all_shards(substrings):
-        copies = substrings.selectExpr("host", "explode(sequence(0L, shards - 1)) AS shard", "substring", "pages")
-        return shards.cogroup(copies.groupBy(*_SHARD))
-
-    candidates = shards.applyInArrow(in_tasks(lambda own: _repeated_in_shard(own, settings)), counted)
-    counts = to_all_shards(summed(candidates)).applyInArrow(
-        lambda own, wanted: _count_in_shard(own, wanted, settings), counted
-    )
-    repeated = summed(counts).where(f"pages >= greatest(2, {settings.shared_share}D * host_pages)")
-    result = sharded.selectExpr("page_id", "url", "stream AS text").schema
-    return to_all_shards(repeated).applyInArrow(lambda own, found: _extract_in_shard(own, found, settings), result)
+    shards = _Shards(pages, settings)
+    result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
+    return shards.with_all(shards.repeated(), _extract_in_shard, result)

@@ -1,10 +1,12 @@
 """The sites and pages here are made up for the tests."""
 
 from collections import Counter
+from itertools import product
 
 import pytest
 
-from coverlift.llm.html_text import BoilerplateSettings, main_texts
+from coverlift.llm.html_blocks import parse_page
+from coverlift.llm.html_text import BoilerplateSettings, main_texts, repeated_substrings
 from coverlift.operators.frames import summary_table
 from tests.llm.corpora import bag, prose, with_clashes
 
@@ -26,6 +28,12 @@ SINGLE_PAGES = {
     "<div>outside</div><form><main><p>inside<div class=sidebar><p>no</div>": "inside",
     "<div class=sidebar-left><article>misnamed</article><div>other</div></div>": "misnamed",
     "<p>before</p>" + "<div>" * 50_000 + "deep" + '<a b="' * 50_000: "before\n\ndeep",
+    "<div>" * 200 + "<div>an advert</div><div><p>one<p>two three four five six seven eight</div>": (
+        "one\n\ntwo three four five six seven eight"
+    ),
+    "<nav><a href=/>left open</a><h1>Title</h1><p>body<div class=comment-list><p>a b": "Title\n\nbody",
+    "<p>brief<div id=comments><p>a comment that is many times longer than what it is about</div>": "brief",
+    "<form>sign up</form><div class=ad><p>buy this</div>": "",
     "<article>" + "<p>long page" * 50_000: "\n\n".join(["long page"] * 50_000),
 }
 
@@ -40,8 +48,8 @@ def test_pages_alone_on_their_host_are_read_by_their_markup(spark):
     assert [row.text for row in extract(spark, rows).orderBy("page_id").collect()] == list(SINGLE_PAGES.values())
 
 
-@pytest.mark.parametrize("shard_pages", [1000, 7])
-def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(spark, chance, shard_pages):
+@pytest.mark.parametrize("shard_bytes", [10**6, 7000])
+def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(spark, chance, shard_bytes):
     def line(n_words):
         return " ".join(prose(chance, n_words).split())
 
@@ -58,7 +66,7 @@ def test_what_a_host_repeats_goes_even_without_markup_and_however_it_is_sharded(
         blocks = [line(30), banner if number < 104 else line(20)]
         rows.append((number, "//news.example", f"<article><p>{blocks[0]}<div>{notice}</div><p>{blocks[1]}"))
         expected[number] = "\n\n".join(blocks)
-    assert dict(extract(spark, rows, shard_pages=shard_pages).select("page_id", "text").collect()) == expected
+    assert dict(extract(spark, rows, shard_bytes=shard_bytes).select("page_id", "text").collect()) == expected
 
 
 def test_adverts_that_never_repeat_go_when_they_stand_beside_the_unique_paragraphs(spark, chance):
@@ -83,7 +91,46 @@ def test_adverts_that_never_repeat_go_when_they_stand_beside_the_unique_paragrap
     assert dict(extract(spark, rows).select("page_id", "text").collect()) == expected
 
 
+# Each host hides the article {0} {1} {2} behind misleading markup, and repeats {same} on all its pages.
+MISLEADING = {
+    "form": "<form><div>{same}</div><div><h1>{0}</h1><p>{1}<p>{2}</div><form><p>Write to us</form></form>",
+    "wrapper": '<div class="content sidebar-right"><p>{0}<p>{1}<p>{2}</div><div>{same}</div>',
+    "column": "<div id=sidebar><div>{0}</div><div>{1}</div><div>{2}</div></div><p>{same}",
+    "teaser": "<article><h1>Read on</h1><p>{same}</article><div><p>{0}<p>{1}<p>{2}</div>",
+    "names": '<article><p>{0}<h2 id="social-history">{1}</h2><section id="related-work"><p>{2}</section></article>',
+    "notice": "<article><h1>{0}</h1><p>{1}<p>{same}<p>{2}</article>",
+}
+
+
+def test_repetition_overrules_misleading_markup_for_articles_of_any_length(spark, chance):
+    same, rows, expected = " ".join(prose(chance, 60).split()), [], {}
+    for number, (host, size) in enumerate(product(MISLEADING, [1, 3, 10, 20, 100] * 2)):
+        blocks = [" ".join(prose(chance, n_words).split()) for n_words in (7, size, size)]
+        rows.append((number, f"//{host}", MISLEADING[host].format(*blocks, same=same)))
+        expected[number] = "\n\n".join(blocks)
+    assert dict(extract(spark, rows).select("page_id", "text").collect()) == expected
+
+    by_markup_alone = extract(spark, rows, shared_share=2.0).collect()
+    misread = {row.url[2:] for row in by_markup_alone if row.text != expected[row.page_id]}
+    assert misread == MISLEADING.keys() - {"names"}
+
+
+@pytest.mark.parametrize("shard_bytes", [10**6, 3000])
+def test_the_repeated_substrings_are_those_of_a_plain_count_per_host(spark, chance, shard_bytes):
+    sizes, on_pages, rows = {"large": 150, "small": 6}, Counter(), []
+    for host, size in sizes.items():
+        for _ in range(size):
+            html = " ".join(chance.choices(["a", "b", "c", "<p>"], [5, 3, 2, 1], k=chance.randint(0, 30)))
+            tokens = parse_page(html)[0].split()
+            on_pages.update({(host, *tokens[at : at + 4]) for at in range(len(tokens) - 3)})
+            rows.append((len(rows), f"//{host}", html))
+    needed = {host: max(2, 0.1 * size) for host, size in sizes.items()}
+    settings = BoilerplateSettings(min_tokens=4, shared_share=0.1, shard_bytes=shard_bytes)
+    found = repeated_substrings(summary_table(spark, rows, "page_id bigint, url string, html string"), settings)
+    assert bag(found.drop("substring")) == Counter((key[0], n) for key, n in on_pages.items() if n >= needed[key[0]])
+
+
 def test_repeated_rows_without_id_keep_their_text_and_no_rows_give_none(spark, chance, too_large_to_broadcast):
     text = " ".join(prose(chance, 40).split())
-    assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9, shard_pages=1)) == Counter({(None, None, text): 9})
+    assert bag(extract(spark, [(None, None, f"<p>{text}")] * 9, shard_bytes=100)) == Counter({(None, None, text): 9})
     assert extract(spark, []).isEmpty()
