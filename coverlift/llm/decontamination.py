@@ -1,29 +1,33 @@
 """Finding benchmark items inside documents, by the SimHash of windows as long as the items.
 
 For every length that an item has, each window of so many words is a candidate for the items of that
-length whose fingerprint is within a Hamming radius of its own. The fingerprints are cut into more blocks
-than half the radius, so two that are that close differ by at most one bit in some block. Each block is
-looked up as it is and with each of its bits flipped, and the exact weighted similarity of the word
-shingles then decides.
+length whose fingerprint is within a Hamming radius of its own. A window ends early where its text does.
+The fingerprints are cut into more blocks than half the radius, so two that are that close differ by at
+most one bit in some block. Each block is looked up as it is and with each of its bits flipped, and the
+exact weighted similarity of the word shingles then decides.
 
-A window with too many shingles that are in no item at all cannot pass that last test. Such windows
+A window with too little weight in shingles of any item at all cannot pass that last test. Such windows
 are skipped before their fingerprint is taken, which saves most of the work and changes no result.
 """
 
 import math
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.llm.batches import lists, structs, text_udf
 from coverlift.llm.frames import unwrap, whole_row
-from coverlift.llm.words import GOLDEN, expand, find, mix, split_words
+from coverlift.llm.words import GOLDEN, expand, find, letter_or_digit, mix, split_words, text_bytes
+from coverlift.operators.frames import stack
+from coverlift.operators.skew import MAX_BROADCAST_ROWS, crowded_keys, lookup
 from coverlift.sources.scratch import stored
 
 # About so much benchmark text is indexed and broadcast at once. A larger one takes several passes.
@@ -33,24 +37,35 @@ _WORDS_AT_ONCE = 1 << 15
 _ITEMS_PER_WORD = 32
 _SIEVE_BITS = 22
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
+# The scripts that are written without spaces. All their characters take three or four bytes.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """
     Attributes:
-        shingle_words: The length of the shingles that are compared.
+        shingle_words, item_words_per_shingle_word: An item's shingles are longer the longer it is, from
+            two words up to ``shingle_words``. One edit then spoils about the same share of any item.
         min_similarity: The weight of the shingles that window and item share, repeats included, over
             that of the heavier of the two. Words and shingles weigh their length in bytes, so short
             common words count for little.
         radius: The most bits by which the fingerprints may differ. They are taken over single words,
             so that an edit moves them as little as possible. An item that has lost a fifth of its words
             at one end is still similar enough, and lies 12 bits away, give or take 3.
+        min_quoted_words: Fewer words, such as "Paris", stand in many texts by chance. Such an item matches
+            only a text that has no other words.
     """
 
     shingle_words: int = 5
+    item_words_per_shingle_word: int = 10
     min_similarity: float = 0.8
-    radius: int = 17
+    radius: int = 19
+    min_quoted_words: int = 3
+
+    def width(self, size: int) -> int:
+        """The words in a shingle of an item of ``size`` words."""
+        return min(max(size // self.item_words_per_shingle_word, 2), self.shingle_words, size)
 
 
 def _portions(count: int, words_each: int) -> list[slice]:
@@ -58,57 +73,80 @@ def _portions(count: int, words_each: int) -> list[slice]:
     return [slice(first, first + step) for first in range(0, count, step)]
 
 
-def _letter_or_digit(data: np.ndarray) -> np.ndarray:
-    return (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
+class Shingles(NamedTuple):
+    """The hash and the weight of the shingle that starts at each word; both 0 where its text ends too soon."""
+
+    width: int
+    hashes: np.ndarray
+    weights: np.ndarray
 
 
 class PlainTexts:
     """Texts as runs of lower-case letters and digits, so that case and punctuation hide no match.
 
-    ``shingles`` and ``weights`` have an entry for the shingle that starts at each word.
+    In scripts without spaces, every character is a word.
     """
 
-    def __init__(self, texts: pa.Array, width: int):
+    def __init__(self, texts: pa.Array):
         texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
-        self.words = words = split_words(texts, _letter_or_digit)
-        firsts, hashes = words.shingles(width)
-        bytes_before = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-        self.shingles, self.weights = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
-        self.shingles[firsts], self.weights[firsts] = hashes, bytes_before[firsts + width] - bytes_before[firsts]
-
-    def fingerprints(self, firsts: np.ndarray, size: int) -> np.ndarray:
-        """The SimHash of the ``size`` words from each of the ascending ``firsts``."""
+        if text_bytes(texts)[0].max(initial=0) >= 0xE0:
+            texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+        self.words = split_words(texts, letter_or_digit)
+        self._bytes_before = np.concatenate([[0], np.cumsum(self.words.ends - self.words.starts)])
+
+    def shingles(self, max_width: int) -> Iterator[Shingles]:
+        """The shingles of each width in turn, from one word on."""
+        words, before = self.words, self._bytes_before
+        room = words.bounds[words.texts + 1] - np.arange(len(words))
+        hashes = np.zeros(len(words), np.uint64)
+        for width in range(1, min(max_width, len(words)) + 1):
+            weights, fits = np.zeros(len(words), np.int64), room >= width
+            weights[: len(words) - width + 1] = before[width:] - before[:-width]
+            hashes = hashes * GOLDEN
+            hashes[: len(words) - width + 1] += words.hashes[width - 1 :]
+            yield Shingles(width, hashes * fits, weights * fits)
+
+    def fingerprints(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The SimHash of each window of words; both their ``firsts`` and their ``ends`` ascend."""
         # Overlapping windows share their words, whose votes are summed once.
-        fresh = np.minimum(np.diff(firsts, prepend=-size), size)
+        fresh = np.minimum(np.diff(ends, prepend=0), ends - firsts)
         windows, steps = expand(fresh)
-        used = (firsts + size - fresh)[windows] + steps
+        used = (ends - fresh)[windows] + steps
         signs = 2 * np.unpackbits(self.words.hashes[used].view(np.uint8)).view(np.int8).reshape(-1, 64) - 1
         votes = np.zeros((len(used) + 1, 64), np.int64)
         np.cumsum(signs * (self.words.ends[used] - self.words.starts[used])[:, None], axis=0, out=votes[1:])
-        ends = np.cumsum(fresh)
-        return np.packbits(votes[ends] > votes[ends - size]).view(np.uint64)
+        tops = np.cumsum(fresh)
+        return np.packbits(votes[tops] > votes[tops - (ends - firsts)]).view(np.uint64)
 
 
 class ItemIndex:
     """Benchmark items (``item_id``, ``text``), filed by their length and the blocks of their fingerprint."""
 
     def __init__(self, items: pa.Table, settings: MatchSettings):
-        plain = PlainTexts(items["text"].combine_chunks(), settings.shingle_words)
-        sizes = plain.words.counts
+        plain = PlainTexts(items["text"].combine_chunks())
+        words, sizes = plain.words, plain.words.counts
         self.settings, self.item_ids = settings, items["item_id"].combine_chunks()
-        self.sizes, self.firsts, self.shingles = sizes, plain.words.bounds[:-1], plain.shingles
-        self.weights = np.bincount(plain.words.texts, plain.weights, len(sizes))
-        self.items_by_size = Counter(sizes[sizes >= settings.shingle_words].tolist())
-
-        self.known = np.unique(plain.shingles[plain.weights > 0])
+        self.sizes, self.firsts = sizes, words.bounds[:-1]
+
+        self.shingles, weights = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int64)
+        widths = np.repeat(list(map(settings.width, sizes.tolist())), sizes)
+        for own in plain.shingles(settings.shingle_words):
+            np.copyto(self.shingles, own.hashes, where=widths == own.width)
+            np.copyto(weights, own.weights, where=widths == own.width)
+        self.weights = np.bincount(words.texts, weights, len(sizes))
+        self.known = np.unique(self.shingles[weights > 0])
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.known >> (64 - _SIEVE_BITS)] = True
 
+        # By size: how many items have it, and the weight of the lightest.
+        self.by_size: dict[int, tuple[int, float]] = {}
         self.fingerprints = np.zeros(len(sizes), np.uint64)
-        for size in self.items_by_size:
+        for size in np.unique(sizes[sizes > 0]).tolist():
             alike = np.flatnonzero(sizes == size)
+            self.by_size[size] = len(alike), self.weights[alike].min()
             for part in _portions(len(alike), size):
-                self.fingerprints[alike[part]] = plain.fingerprints(self.firsts[alike[part]], size)
+                firsts = self.firsts[alike[part]]
+                self.fingerprints[alike[part]] = plain.fingerprints(firsts, firsts + size)
         keys = self._block_keys(self.fingerprints, sizes[:, None], flipped=False)
         order = np.argsort(keys, axis=None)
         self.keys, self.filed = keys.ravel()[order], order // keys.shape[1]
@@ -134,60 +172,78 @@ class ItemIndex:
         near = np.bitwise_count(fingerprints[windows] ^ self.fingerprints[items]) <= self.settings.radius
         return np.divmod(np.unique(windows[near] * len(self.sizes) + items[near]), len(self.sizes))
 
-    def _similarities(self, plain: PlainTexts, firsts: np.ndarray, items: np.ndarray, size: int) -> np.ndarray:
-        steps = np.arange(size - self.settings.shingle_words + 1)
+    def _similarities(self, shingles: Shingles, firsts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The exact similarity of each window to its item. The items are of one size."""
+        steps = np.arange(self.sizes[items[0]] - shingles.width + 1)
         pairs = np.arange(len(firsts), dtype=np.uint64)[:, None] * GOLDEN
         window, item = firsts[:, None] + steps, self.firsts[items, None] + steps
-        own, at, own_counts = np.unique(plain.shingles[window] + pairs, return_index=True, return_counts=True)
+        inside = window + shingles.width <= ends[:, None]
+        hashes, weights = (values.take(window, mode="clip") * inside for values in (shingles.hashes, shingles.weights))
+        own, at, own_counts = np.unique(hashes + pairs, return_index=True, return_counts=True)
         other, other_counts = np.unique(self.shingles[item] + pairs, return_counts=True)
-        places, weights = find(other, own), plain.weights[window]
+        places = find(other, own)
         shared = (places >= 0) * np.minimum(own_counts, other_counts[places]) * weights.ravel()[at]
         return np.bincount(at // len(steps), shared) / np.maximum(weights.sum(axis=1), self.weights[items])
 
-    def _possible_windows(self, plain: PlainTexts):
-        """By size, the first words of the windows in which known shingles weigh enough for a match."""
-        words = plain.words
-        known = np.flatnonzero(self.sieve[(plain.shingles >> (64 - _SIEVE_BITS)).view(np.int64)])
-        known = known[find(self.known, plain.shingles[known]) >= 0]
-        surplus = -self.settings.min_similarity * plain.weights
-        surplus[known] += plain.weights[known]
-        surplus = np.concatenate([[0], np.cumsum(surplus)])
-        firsts = np.flatnonzero(np.isin(words.texts, words.texts[known]))
-        room = words.bounds[words.texts[firsts] + 1] - firsts
-        for size, n_items in self.items_by_size.items():
-            fitting = firsts[room >= size]
-            possible = fitting[surplus[fitting + size - self.settings.shingle_words + 1] > surplus[fitting] - 0.5]
-            for part in _portions(len(possible), size + n_items // _ITEMS_PER_WORD):
-                yield size, possible[part]
+    def _possible_windows(self, plain: PlainTexts, shingles: Shingles, sizes: list[int]) -> Iterator[tuple]:
+        """By size, the first words and the ends of the windows in which known shingles weigh enough."""
+        words, share = plain.words, self.settings.min_similarity
+        hits = np.flatnonzero(self.sieve[(shingles.hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
+        hits = hits[find(self.known, shingles.hashes[hits]) >= 0]
+        known = np.concatenate([[0], np.cumsum(shingles.weights[hits])])
+
+        def known_weight(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return known[np.searchsorted(hits, ends - shingles.width, "right")] - known[np.searchsorted(hits, firsts)]
+
+        for _, alike in groupby(sizes, int.bit_length):
+            alike = list(alike)
+            # The first known shingle of a matching window has enough of the others close behind it.
+            least = share * min(self.by_size[size][1] for size in alike) - 0.5
+            leads = hits[known_weight(hits, hits + alike[-1]) > least]
+            reaches = np.minimum(np.diff(leads, prepend=-1), alike[-1])
+            owners, steps = expand(reaches)
+            firsts = (leads - reaches + 1)[owners] + steps
+            for size in alike if len(firsts) else ():
+                n_items, lightest = self.by_size[size]
+                ends = np.minimum(firsts + size, words.bounds[words.texts[firsts] + 1])
+                is_possible = known_weight(firsts, ends) > share * lightest - 0.5
+                if size < self.settings.min_quoted_words:
+                    is_possible &= words.counts[words.texts[firsts]] == size
+                possible = np.flatnonzero(is_possible)
+                for part in _portions(len(possible), size + n_items // _ITEMS_PER_WORD):
+                    yield size, firsts[possible[part]], ends[possible[part]]
+
+    def _verified(self, plain: PlainTexts) -> Iterator[tuple[np.ndarray, ...]]:
+        """The first words, ends, items and similarities of all matching windows, in portions."""
+        for shingles in plain.shingles(self.settings.shingle_words):
+            sizes = [size for size in self.by_size if self.settings.width(size) == shingles.width]
+            for size, firsts, ends in self._possible_windows(plain, shingles, sizes) if sizes else ():
+                near, items = self.within_radius(plain.fingerprints(firsts, ends), size)
+                for part in _portions(len(near), size):
+                    pairs = (firsts[near[part]], ends[near[part]], items[part])
+                    similarities = self._similarities(shingles, *pairs)
+                    verified = similarities >= self.settings.min_similarity
+                    yield tuple(values[verified] for values in (*pairs, similarities))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds, each with its most similar and then earliest window."""
-        plain = PlainTexts(texts, self.settings.shingle_words)
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for size, windows in self._possible_windows(plain):
-            near, items = self.within_radius(plain.fingerprints(windows, size), size)
-            for part in _portions(len(near), size):
-                pairs = (windows[near[part]], items[part])
-                similarities = self._similarities(plain, *pairs, size)
-                verified = similarities >= self.settings.min_similarity
-                found.append(tuple(values[verified] for values in (*pairs, similarities)))
-
-        firsts, items, similarities = map(np.concatenate, zip(*found, strict=True))
+        plain = PlainTexts(texts)
+        found = [(*np.empty((3, 0), np.int64), np.empty(0)), *self._verified(plain)]
+        firsts, ends, items, similarities = map(np.concatenate, zip(*found, strict=True))
         owners = plain.words.texts[firsts]
         order = np.lexsort((firsts, -similarities))
         best = order[np.unique((owners * len(self.sizes) + items)[order], return_index=True)[1]]
         matches = {
             "item_id": self.item_ids.take(items[best]),
             "first_word": (firsts - plain.words.bounds[owners])[best],
-            "n_words": self.sizes[items[best]],
+            "n_words": (ends - firsts)[best],
             "similarity": similarities[best],
         }
         return lists(owners[best], len(texts), structs(matches))
 
 
-def _matches(items: DataFrame, settings: MatchSettings) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(ItemIndex(items.toArrow(), settings))
-    return text_udf(lambda texts: index.value.search(texts), _MATCHES)("row.text")
+def _matches(index: Broadcast) -> Column:
+    return text_udf(lambda texts: index.value.search(texts), _MATCHES)("text").alias("matches")
 
 
 def with_benchmark_matches(
@@ -198,19 +254,38 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Add ``matches``: for each item found, ``item_id``, ``first_word``, ``n_words`` and ``similarity``.
 
-    Null and empty documents have no matches, and neither has any document if the benchmark is empty.
-    Items that are null or shorter than a shingle cannot be told from chance and match nothing. Items
-    with equal texts count once, under their lowest id. Every row of ``docs`` is judged by its text
-    alone and keeps its columns, except that one named ``matches`` is replaced.
+    Of an item's windows in one text, the most similar is given, and of those that tie the earliest. Texts
+    of any length are searched whole. Null and empty documents have no matches, and neither has any document
+    if the benchmark is empty. Items without a word match nothing, and items with equal texts count once,
+    under their lowest id. Every row of ``docs`` is judged by its text alone and keeps its columns, except
+    that one named ``matches`` is replaced. No rows give no rows.
+
+    A large benchmark is indexed in parts, and the texts are read once for each. All but the last pass save
+    only their matches and then free their index.
     """
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = math.ceil(total_bytes / max_index_bytes)
-    rows = docs.select(whole_row(), F.array().cast(_MATCHES).alias("matches"))
-    for number in range(passes):
-        found = _matches(items.where(f"pmod(xxhash64(text), {passes}) = {number}"), settings)
-        rows = (stored(rows) if number else rows).withColumn("matches", F.sort_array(F.concat("matches", found)))
-    return unwrap(rows, "matches")
+    passes = max(math.ceil(total_bytes / max_index_bytes), 1)
+
+    def index_of(number: int) -> Broadcast:
+        own = items.where(f"pmod(xxhash64(text), {passes}) = {number}").toArrow()
+        return docs.sparkSession.sparkContext.broadcast(ItemIndex(own, settings))
+
+    digest, earlier = F.md5("text").alias("digest"), []
+    for number in range(1, passes):
+        index = index_of(number)
+        earlier.append(stored(docs.select(digest, _matches(index)).selectExpr("digest", "explode(matches) AS match")))
+        index.destroy()
+    rows = docs.select(whole_row(), digest, _matches(index_of(0)))
+    if earlier:
+        found = stack(earlier)
+        by_text = found.groupBy("digest").agg(F.collect_set("match").alias("earlier"))
+        if found.count() <= MAX_BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(by_text), "digest", "left")
+        else:
+            rows = lookup(rows, by_text, ["digest"], "left", "digest", crowded_keys(docs.select(digest), ["digest"]))
+        rows = rows.withColumn("matches", F.coalesce(F.concat("matches", "earlier"), "matches"))
+    return unwrap(rows.withColumn("matches", F.sort_array("matches")), "matches")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:

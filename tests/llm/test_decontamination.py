@@ -1,10 +1,12 @@
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from coverlift.llm import decontamination
 from coverlift.llm.decontamination import (
     ItemIndex,
     MatchSettings,
@@ -13,6 +15,7 @@ from coverlift.llm.decontamination import (
     with_benchmark_matches,
 )
 from coverlift.operators.frames import summary_table
+from coverlift.sources.scratch import scratch_root
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
 
 
@@ -24,12 +27,13 @@ def similarity(window, item):
     def weight(shingles):
         return sum(len("".join(shingle).encode()) * times for shingle, times in shingles.items())
 
-    ours, theirs = (Counter(zip(*(words[skip:] for skip in range(5)))) for words in (window, item))
+    width = min(max(len(item) // 10, 2), 5)
+    ours, theirs = (Counter(zip(*(words[skip:] for skip in range(width)))) for words in (window, item))
     return weight(ours & theirs) / max(weight(ours), weight(theirs))
 
 
 def simhash(words):
-    hashes = PlainTexts(pa.array([" ".join(words)]), 5).words.hashes.tolist()
+    hashes = PlainTexts(pa.array([" ".join(words)])).words.hashes.tolist()
     votes = [sum(len(word) * (2 * (own >> bit & 1) - 1) for word, own in zip(words, hashes)) for bit in range(64)]
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
@@ -45,20 +49,21 @@ def test_the_blocks_find_every_fingerprint_within_the_radius(chance, radius):
 
 @pytest.mark.parametrize("radius", [9, MatchSettings().radius])
 def test_the_search_equals_a_test_of_every_window_against_every_item(chance, radius):
-    items = [re.findall(r"\w+", prose(chance, size)) for size in (5, 9, 20, 30, 30, 45, 70)] + [["la", "di"] * 6]
+    items = [re.findall(r"\w+", prose(chance, size)) for size in (3, 5, 9, 20, 30, 30, 45, 70)] + [["la", "di"] * 6]
     texts = []
-    for _ in range(60):
+    for _ in range(120):
         leak = list(chance.choice(items))
         for _ in range(chance.randint(0, 2)):
             at = chance.randrange(len(leak))
             leak[at : at + chance.randint(0, 1)] = ["edited"] * chance.randint(0, 1)
-        texts.append(" ".join([prose(chance, chance.randint(0, 20)), *leak, prose(chance, chance.randint(0, 20))]))
+        before, after = (prose(chance, chance.choice([0, 0, 1, 20])) for _ in range(2))
+        texts.append(" ".join([before, *leak[: chance.choice([None, -1])], after]))
 
     results = index_of([" ".join(item) for item in items], radius=radius).search(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, results, strict=True):
         words, expected = re.findall(r"\w+", text), {}
         for number, item in enumerate(items):
-            for window in zip(*(words[skip:] for skip in range(len(item)))):
+            for window in (words[first : first + len(item)] for first in range(len(words))):
                 share = similarity(window, item)
                 if share >= 0.8 and (simhash(window) ^ simhash(item)).bit_count() <= radius:
                     expected[number] = max(share, expected.get(number, 0))
@@ -74,6 +79,31 @@ def test_the_radius_lets_through_nearly_all_items_that_have_lost_an_end(chance):
     assert len(found) > 200 and np.mean(found) >= 0.95
 
 
+@pytest.mark.parametrize("replaced, put_in", [(1, 1), (0, 1), (1, 0)])
+def test_items_are_found_after_a_word_is_changed_put_in_or_left_out_and_other_texts_are_not(chance, replaced, put_in):
+    items = [re.findall(r"\w+", prose(chance, chance.randint(14, 80))) for _ in range(300)]
+    index, leaks = index_of([" ".join(item) for item in items]), []
+    for item in items:
+        at = chance.randrange(len(item))
+        leaks.append(" ".join([*item[:at], *["edited"] * put_in, *item[at + replaced :]]))
+    assert np.mean([bool(matches) for matches in index.search(pa.array(leaks)).to_pylist()]) >= 0.95
+    assert not any(index.search(pa.array([prose(chance, 500) for _ in range(300)])).to_pylist())
+
+
+def test_short_items_unspaced_scripts_and_texts_shorter_than_their_item():
+    question, sentence = "法国的首都是哪一座城市", "one two three four five six seven eight"
+    index = index_of(["Who wrote the Iliad?", f"{question}？", sentence, "Paris"])
+    cases = {
+        "Ask: who wrote the ILIAD, and when?": [(0, 1, 4)],
+        f"请问{question}呢": [(1, 2, 11)],
+        sentence.removesuffix(" eight"): [(2, 0, 7)],
+        "Paris.": [(3, 0, 1)],
+        "who wrote the Odyssey in Paris 法国的城市": [],
+    }
+    found = index.search(pa.array(list(cases))).to_pylist()
+    assert [[tuple(match.values())[:3] for match in matches] for matches in found] == list(cases.values())
+
+
 @pytest.fixture
 def leaky(spark, chance):
     items = [prose(chance, 30), prose(chance, 300, "cc"), "too short", "", None]
@@ -94,6 +124,16 @@ def test_items_are_found_anywhere_in_any_case_and_in_any_number_of_passes(leaky,
     assert bag(found) == {(1, 0, 200_000, 30, 1): 1, (2, 0, 300, 30, 1): 2, (2, 1, 0, 300, 1): 2}
 
 
+def test_further_passes_save_their_matches_and_no_text(spark, leaky, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
+    scratch_root(spark)
+    scratch = Path(scratch_root(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*.parquet"))
+    assert bag(with_benchmark_matches(*leaky, max_index_bytes=700).selectExpr("inline(matches)")).total() == 5
+    saved = spark.read.parquet(*map(str, set(scratch.rglob("*.parquet")) - before))
+    assert saved.columns == ["digest", "match"] and 0 < saved.count() <= 5
+
+
 def test_clean_rows_stay_as_they_are(leaky):
     docs, benchmark = leaky
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id IS NULL OR doc_id >= 10"))
