@@ -1,7 +1,9 @@
 """Running NumPy code over the rows of a DataFrame, a bounded slice at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,11 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverlift.llm.words import Words, split_words
 from coverlift.session import in_tasks
 
 SLICE_BYTES = 1 << 20
 # Every row counts as this many bytes more, which also bounds the rows in a slice of tiny texts.
 ROW_BYTES = 256
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+class Chunk(NamedTuple):
+    """The words of some ``rows`` of a batch; or of a stretch of one row's text, after ``skipped`` words."""
+
+    rows: slice
+    skipped: int
+    words: Words
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -23,6 +35,27 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
+def word_chunks(texts: pa.Array, overlap: int, max_bytes: int = SLICE_BYTES) -> Iterator[Chunk]:
+    """The words of texts without nulls, about ``max_bytes`` at a time, in order.
+
+    A longer text is cut at white space, and each of its chunks repeats the last ``overlap`` words of the one
+    before. So every run of one word more lies in exactly one chunk.
+    """
+    for rows in slices(texts, max_bytes):
+        data = texts[rows.start].as_buffer()
+        if len(data) > max_bytes:
+            start = end = skipped = 0
+            while end < len(data):
+                end = _WORD_END.search(data, end + max_bytes).start()
+                words = split_words(pa.array([data[start:end].to_pybytes()], pa.string()))
+                yield Chunk(slice(rows.start, rows.start + 1), skipped, words)
+                done = max(len(words) - overlap, 0)
+                start, skipped = start + int(words.starts[done]) if done < len(words) else end, skipped + done
+            rows = slice(rows.start + 1, rows.stop)
+        if rows.start < rows.stop:
+            yield Chunk(rows, 0, split_words(texts[rows]))
+
+
 def text_udf(
     compute: Callable[..., pa.Array], returns: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:

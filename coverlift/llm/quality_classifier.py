@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from coverlift.llm.attention import Network, NetworkSettings, train
 from coverlift.llm.batches import lists, structs, text_udf
 from coverlift.llm.frames import document_key, unwrap, whole_row
-from coverlift.llm.words import GOLDEN, split_words
+from coverlift.llm.words import GOLDEN, Words, byte_counts, expand, span_hashes, split_words
 from coverlift.sources.scratch import cut_lineage
 
 WORD_BUCKETS = 256
 N_FEATURES = 256 + WORD_BUCKETS + 3
+PASSAGES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,23 @@ class QualityClassifier:
         return structs({"score": found.scores, "attention": weights})
 
 
-def _root_shares(owners: np.ndarray, kinds: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    counts = np.bincount(owners * shape[1] + kinds, minlength=shape[0] * shape[1]).reshape(shape)
+def _root_shares(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1), dtype=np.float32)
 
 
+def _features(words: Words, word_borders: np.ndarray, byte_borders: np.ndarray) -> np.ndarray:
+    """The rows of the consecutive passages that the borders delimit."""
+    n_words, own, base = np.diff(word_borders), slice(word_borders[0], word_borders[-1]), byte_borders[0]
+    passages = np.repeat(np.arange(len(n_words)), n_words)
+    hashes = span_hashes(words.data[base : byte_borders[-1]], words.starts[own] - base, words.ends[own] - base)
+    cells = passages * WORD_BUCKETS + (hashes % WORD_BUCKETS).view(np.int64)
+    word_counts = np.bincount(cells, minlength=len(n_words) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    distinct = np.unique(hashes + passages.astype(np.uint64) * GOLDEN, return_index=True)[1]
+    repeated = (n_words - np.bincount(passages[distinct], minlength=len(n_words))) / np.maximum(n_words, 1)
+    shape = np.array([np.log1p(n_words) / 5, repeated, np.log(np.diff(byte_borders) / (n_words + 1)) / 2], np.float32)
+    return np.hstack([_root_shares(byte_counts(words.data, byte_borders)), _root_shares(word_counts), shape.T])
+
+
 def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """A row for every passage, and the number of passages of each text; one even if it has no word.
 
@@ -63,21 +76,16 @@ def passage_features(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, n
     """
     words = split_words(texts)
     sizes = np.maximum(-(-words.counts // passage_words), 1)
-    firsts, total, owners = np.cumsum(sizes) - sizes, int(sizes.sum()), words.texts
-    passages = firsts[owners] + (np.arange(len(words)) - words.bounds[owners]) * sizes[owners] // words.counts[owners]
-
-    borders = np.append(words.starts, 0)[np.searchsorted(passages, np.arange(total))]
-    borders[firsts] = words.offsets[:-1]
-    n_bytes, n_words = np.diff(borders, append=len(words.data)), np.bincount(passages, minlength=total)
-    distinct = np.unique(words.hashes + passages.astype(np.uint64) * GOLDEN, return_index=True)[1]
-    n_repeats = n_words - np.bincount(passages[distinct], minlength=total)
-    shape = [np.log1p(n_words) / 5, n_repeats / np.maximum(n_words, 1), np.log(n_bytes / (n_words + 1)) / 2]
-    features = [
-        _root_shares(np.repeat(np.arange(total), n_bytes), words.data, (total, 256)),
-        _root_shares(passages, (words.hashes % WORD_BUCKETS).view(np.int64), (total, WORD_BUCKETS)),
-        np.array(shape, np.float32).T,
-    ]
-    return np.hstack(features), sizes
+    owners, numbers = expand(sizes)
+    word_borders = np.append(words.bounds[owners] - (-numbers * words.counts[owners] // sizes[owners]), len(words))
+    byte_borders, inner = np.append(words.offsets[owners], len(words.data)), np.flatnonzero(numbers)
+    byte_borders[inner] = words.starts[word_borders[inner]]
+
+    features = np.empty((len(owners), N_FEATURES), np.float32)
+    for first in range(0, len(owners), PASSAGES_AT_ONCE):
+        end = first + PASSAGES_AT_ONCE
+        features[first:end] = _features(words, word_borders[first : end + 1], byte_borders[first : end + 1])
+    return features, sizes
 
 
 def _flat_features(passage_words: int, texts: pa.Array) -> pa.Array:
@@ -117,7 +125,8 @@ def with_quality_score(docs: DataFrame, classifier: QualityClassifier) -> DataFr
     """Add ``score``, the chance of label 1, and ``attention``, the weights of the passages in order.
 
     Both depend on the whole ``text`` alone. A null text scores as an empty one, which is a single
-    passage without words. Other columns stay, unless they have the added names.
+    passage without words. A very long text has all its passages counted, a thousand at a time. Repeated rows
+    get equal scores, and no rows give no rows. Other columns stay, unless they have the added names.
     """
     score = text_udf(classifier.score, "score double, attention array<double>")
     scored = docs.select(whole_row(), score("text").alias("found"))

@@ -10,29 +10,35 @@ window, whatever other suffixes lie between the two.
 Suffixes whose seed no other document has cannot match, so their words are never shuffled. A seed with
 very many suffixes is spread over several tasks, and the windows that come first within their task are
 then compared once more across tasks.
+
+A text that repeats itself with a short period has a minimiser in every period, all with the same words
+around them. Such a run is carried as one suffix. Long texts are read in overlapping chunks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import lists, structs, text_udf
+from coverlift.llm.batches import Chunk, lists, map_batches, structs, text_udf, word_chunks
 from coverlift.llm.frames import document_key
 from coverlift.llm.suffix_arrays import sorted_neighbours
-from coverlift.llm.words import GOLDEN, Words, covered, expand, find, mix, split_words
+from coverlift.llm.words import GOLDEN, Words, expand, find, mix, split_words
+from coverlift.operators.frames import stack
 from coverlift.operators.skew import lookup
 from coverlift.session import in_tasks
 from coverlift.sources.scratch import stored
 
-_SUFFIX = "struct<seed: long, shares: int, position: int, before: array<int>, after: array<int>>"
+# So many hashes of keys are broadcast at most.
+MAX_BROADCAST_KEYS = 2_000_000
+_SUFFIX = "seed long, shares int, position int, stretch int, before array<int>, after array<int>"
 _RESULT = "text string, n_words long, n_removed_words long, removed array<struct<start: long, end: long>>"
-# Texts that repeat one word have a minimiser at every word, each with its context.
-_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,11 +48,13 @@ class PassageSettings:
         min_words: The shortest passage that counts as repeated. The others do not affect the result.
         seed_words: Shorter seeds keep fewer suffixes, but more of them meet by chance.
         max_suffixes: A seed with more suffixes, n, is spread over the square root of n tasks.
+        chunk_bytes: So much text is worked on at once. At worst it has a suffix at nearly every word.
     """
 
     min_words: int = 50
     seed_words: int = 12
     max_suffixes: int = 64
+    chunk_bytes: int = 1 << 17
 
     @property
     def reach(self) -> int:
@@ -75,39 +83,65 @@ def _in_text(seeds: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return seeds.view(np.uint64) + texts.astype(np.uint64) * GOLDEN
 
 
-def _seed_counts(settings: PassageSettings, texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    positions, seeds, _, _ = minimisers(words, settings)
-    _, firsts, counts = np.unique(_in_text(seeds, words.texts[positions]), return_index=True, return_counts=True)
-    order = np.argsort(firsts)
-    found = structs({"seed": seeds[firsts[order]].view(np.int64), "suffixes": counts[order]})
-    return lists(words.texts[positions[firsts[order]]], len(texts), found)
+def _periodic_runs(words: Words, settings: PassageSettings) -> tuple[np.ndarray, ...]:
+    """The `minimisers`, with each run of like ones as its first, followed by how far that run stretches.
+
+    Like minimisers have the same text around them, so their windows are repeated or not together. Those
+    of a run lie at most a window apart, so the ranges of their repeated windows join up.
+    """
+    positions, seeds, firsts, lasts = found = minimisers(words, settings)
+    # A polynomial hash of the words that each one's windows reach, brought to one power wherever they stand.
+    powers = np.cumprod(np.full(len(words), GOLDEN))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * powers)])
+    around = (sums[lasts + settings.min_words] - sums[firsts]) * powers[-1 - firsts]
+    kinds = _in_text(mix(around + (positions - firsts).view(np.uint64)), words.texts[positions])
+
+    order = np.argsort(kinds, kind="stable")
+    opens = np.ones(len(order) + 1, bool)
+    opens[1:-1] = (np.diff(kinds[order]) != 0) | (np.diff(positions[order]) > settings.min_words)
+    heads, tails = order[opens[:-1]], order[opens[1:]]
+    return *(values[heads] for values in found), positions[tails] - positions[heads]
+
+
+def _chunks(texts: pa.RecordBatch, settings: PassageSettings) -> Iterator[Chunk]:
+    return word_chunks(texts["text"].fill_null(""), settings.min_words - 1, settings.chunk_bytes)
+
+
+def _seeds(settings: PassageSettings, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The seeds of each text's suffixes; a long text has a row for each chunk."""
+    for rows, _, words in _chunks(texts, settings):
+        positions, seeds, *_ = _periodic_runs(words, settings)
+        order = np.argsort(positions)
+        by_text = lists(words.texts[positions[order]], len(words.counts), pa.array(seeds[order].view(np.int64)))
+        yield pa.record_batch({"key": texts["key"][rows], "seeds": by_text})
 
 
-def _suffixes(settings: PassageSettings, texts: pa.Array, shared: pa.ListArray) -> pa.Array:
+def _context(words: Words, nearest: np.ndarray, direction: int, lengths: np.ndarray) -> pa.Array:
+    owners, steps = expand(lengths)
+    return lists(owners, len(nearest), pa.array(words.hashes[nearest[owners] + direction * steps].astype(np.int32)))
+
+
+def _suffixes(settings: PassageSettings, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The suffixes at each text's ``shared`` seeds, with the words that their windows reach, nearest first."""
-    words = split_words(texts)
-    positions, seeds, first_windows, last_windows = minimisers(words, settings)
-    wanted = shared.flatten()
-    keys = _in_text(wanted.field("seed").to_numpy(), shared.value_parent_indices().to_numpy())
-    order = np.argsort(keys)
-    places = find(keys[order], _in_text(seeds, words.texts[positions]))
-    kept = places >= 0
-    positions = positions[kept]
-
-    def context(nearest, direction, lengths):
-        owners, steps = expand(lengths)
-        codes = words.hashes[nearest[owners] + direction * steps].astype(np.int32)
-        return lists(owners, len(nearest), pa.array(codes))
-
-    found = {
-        "seed": seeds[kept].view(np.int64),
-        "shares": wanted.field("shares").take(order[places[kept]]),
-        "position": (positions - words.bounds[words.texts[positions]]).astype(np.int32),
-        "before": context(positions - 1, -1, positions - first_windows[kept]),
-        "after": context(positions + settings.seed_words, 1, last_windows[kept] + settings.reach - positions),
-    }
-    return lists(words.texts[positions], len(texts), structs(found))
+    for rows, chunks in groupby(_chunks(texts, settings), lambda chunk: chunk.rows):
+        shared = texts["shared"][rows]
+        wanted = _in_text(shared.flatten().field("seed").to_numpy(), shared.value_parent_indices().to_numpy())
+        order = np.argsort(wanted)
+        wanted, shares = wanted[order], shared.flatten().field("shares").take(order)
+        for _, skipped, words in chunks:
+            runs = _periodic_runs(words, settings)
+            places = find(wanted, _in_text(runs[1], words.texts[runs[0]]))
+            positions, seeds, firsts, lasts, stretches = (values[places >= 0] for values in runs)
+            found = {
+                "key": texts["key"][rows].take(words.texts[positions]),
+                "seed": seeds.view(np.int64),
+                "shares": shares.take(places[places >= 0]),
+                "position": (skipped + positions - words.bounds[words.texts[positions]]).astype(np.int32),
+                "stretch": stretches.astype(np.int32),
+                "before": _context(words, positions - 1, -1, positions - firsts),
+                "after": _context(words, positions + settings.seed_words, 1, lasts + settings.reach - positions),
+            }
+            yield pa.record_batch(found)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +195,7 @@ def _compare(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> It
             unsettled.append((rows, positions[rows] - left, hashes.view(np.int64)))
 
         def ranges(rows, firsts, lasts, window):
-            ends = (lasts + settings.min_words).astype(np.int32)
+            ends = (lasts + batch["stretch"].to_numpy()[rows] + settings.min_words).astype(np.int32)
             keys = batch["key"].take(rows)
             return pa.record_batch({"key": keys, "start": firsts.astype(np.int32), "end": ends, "window": window})
 
@@ -174,53 +208,71 @@ def _compare(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _remove(texts: pa.Array, ranges: pa.ListArray) -> pa.Array:
-    words = split_words(texts)
-    bases, flat = words.bounds[ranges.value_parent_indices().to_numpy()], ranges.flatten()
-    gone = covered(bases + flat.field("start").to_numpy(), bases + flat.field("end").to_numpy(), len(words))
-    marks = np.where(gone, words.texts, -1)
-    firsts, lasts = gone & (np.diff(marks, prepend=-1) != 0), gone & (np.diff(marks, append=-1) != 0)
-    owners, starts = words.texts[firsts], words.starts[firsts]
-    following = np.append(words.starts[1:], len(words.data))[: len(words)]
-    ends = np.minimum(following[lasts], words.offsets[owners + 1] - 1)
-
-    stays = ~covered(starts, ends, len(words.data))
-    stays[words.offsets[1:] - 1] = False
-    offsets = np.concatenate([[0], np.cumsum(stays, dtype=np.int32)])[words.offsets].astype(np.int32)
-    left = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(words.data[stays]))
-    code_points = np.cumsum(words.data >> 6 != 2, dtype=np.int32)
-    origins = code_points[words.offsets[owners]].astype(np.int64)
-    spans = structs({"start": code_points[starts] - origins, "end": code_points[ends] - origins})
-    n_removed = np.bincount(words.texts[gone], minlength=len(texts))
-    removed = lists(owners, len(texts), spans)
-    return structs({"text": left, "n_words": words.counts, "n_removed_words": n_removed, "removed": removed})
+    words, flat, owners = split_words(texts), ranges.flatten(), ranges.value_parent_indices().to_numpy()
+    # Sorted apart, starts and ends still cover the same words, and a cut ends wherever the next start lies beyond.
+    firsts, ends = (np.sort(words.bounds[owners] + flat.field(side).to_numpy()) for side in ("start", "end"))
+    opens = np.ones(len(owners) + 1, bool)
+    opens[1:-1] = (firsts[1:] > ends[:-1]) | (np.diff(owners) != 0)
+    owners, firsts, ends = owners[opens[:-1]], firsts[opens[:-1]], ends[opens[1:]]
+    following, has_more = words.offsets[owners + 1] - 1, ends < words.bounds[owners + 1]
+    following[has_more] = words.starts[ends[has_more]]
+
+    # Between these edges lie, in turn, a piece that stays and either a cut or the line feed after a text.
+    edges = np.sort(np.concatenate([words.offsets, words.offsets[1:] - 1, words.starts[firsts], following]))
+    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(words.data))
+    piece_owners = np.sort(np.append(owners, np.arange(len(texts))))
+    staying = pieces.take(np.arange(0, len(pieces), 2)).cast(pa.string())
+    code_points = np.concatenate([[0], np.cumsum(pc.utf8_length(pieces).to_numpy())])
+    cuts, origins = 2 * (np.arange(len(owners)) + owners) + 1, code_points[2 * np.searchsorted(piece_owners, owners)]
+    spans = structs({"start": code_points[cuts] - origins, "end": code_points[cuts + 1] - origins})
+    result = {
+        "text": pc.binary_join(lists(piece_owners, len(texts), staying), ""),
+        "n_words": words.counts,
+        "n_removed_words": np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
+        "removed": lists(owners, len(texts), spans),
+    }
+    return structs(result)
+
+
+def _keyed(texts: DataFrame, columns: str) -> str:
+    return f"key {dict(texts.dtypes)['key']}, {columns}"
 
 
 def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """By ``key``, the list ``shared`` of a document's seeds that others have too, and over how many tasks."""
-    count = text_udf(partial(_seed_counts, settings), "array<struct<seed: long, suffixes: long>>")
-    seeds = stored(texts.select("key", count("text").alias("seeds"))).select("key", F.inline("seeds"))
-    totals = seeds.groupBy("seed").agg(F.count("*").alias("documents"), F.sum("suffixes").alias("suffixes"))
+    listed = stored(map_batches(texts, partial(_seeds, settings), _keyed(texts, "seeds array<long>")))
+    seeds = listed.select("key", F.explode("seeds").alias("seed"))
+    is_shared = F.expr("min(xxhash64(key)) != max(xxhash64(key)) AS is_shared")
+    totals = seeds.groupBy("seed").agg(is_shared, F.count("*").alias("suffixes"))
     shares = f"if(suffixes > {settings.max_suffixes}, int(ceil(sqrt(suffixes))), 1) AS shares"
-    common = totals.where("documents > 1").selectExpr("seed", shares)
-    shared = lookup(seeds.drop("suffixes"), common, ["seed"], "inner", "key")
-    return shared.groupBy("key").agg(F.collect_set(F.struct("seed", "shares")).alias("shared"))
+    shared = lookup(seeds, totals.where("is_shared").selectExpr("seed", shares), ["seed"], "inner", "key")
+    return stored(shared.groupBy("key").agg(F.collect_set(F.struct("seed", "shares")).alias("shared")))
 
 
 def _repeated_ranges(texts: DataFrame, shared: DataFrame, settings: PassageSettings) -> DataFrame:
     """By ``key``, the list ``ranges`` of a document's words that lie in a repeated window."""
-    cut = text_udf(partial(_suffixes, settings), f"array<{_SUFFIX}>", _SLICE_BYTES)
-    suffixes = texts.join(shared, "key").select("key", cut("text", "shared").alias("found"))
+    suffixes = map_batches(texts.join(shared, "key"), partial(_suffixes, settings), _keyed(texts, _SUFFIX))
     bucket = "xxhash64(seed, pmod(xxhash64(key, position), shares)) AS bucket"
-    dealt = suffixes.select("key", F.inline("found")).selectExpr("*", bucket).repartition("bucket")
+    dealt = suffixes.selectExpr("*", bucket).repartition("bucket")
     ordered = dealt.sortWithinPartitions("bucket", "key").withColumn("document", F.xxhash64("key"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int, window long"
-    found = ordered.mapInArrow(in_tasks(partial(_compare, settings)), schema)
+    found = ordered.mapInArrow(in_tasks(partial(_compare, settings)), _keyed(texts, "start int, end int, window long"))
 
     twins = Window.partitionBy(F.expr("coalesce(window, xxhash64(key))")).orderBy("key")
     repeated = found.withColumn("place", F.rank().over(twins)).where("window IS NULL OR place > 1")
     return repeated.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
+def _involved_and_others(rows: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Set apart the rows that have neither a shared seed nor a twin, if that can be done without shuffling them."""
+    code = F.xxhash64("key").alias("code")
+    twins = rows.groupBy(code).count().where("count > 1")
+    codes = stored(stack([shared.select(code), twins.select("code")]))
+    if codes.count() > MAX_BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    coded = rows.select("*", code)
+    return tuple(coded.join(F.broadcast(codes), "code", how).drop("code") for how in ("left_semi", "left_anti"))
+
+
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Cut from each text every run of at least ``min_words`` words that an earlier document has too.
 
@@ -230,14 +282,17 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
 
     Documents are ordered by id, nulls last, and then by a hash of the text; the first keeps a passage,
     however often it has it. Rows equal in id and text are one document and give one row. A null text
-    stays null and has no words. Other columns are ignored, and no rows give no rows.
+    stays null and has no words. A very long text is searched whole, in memory that grows with it and with
+    nothing else. Other columns are ignored, and no rows give no rows.
     """
     rows = docs.select(document_key(), "text")
     # Keys come back from tables and tasks with nullable fields. A cast at each join would shuffle the texts anew.
     rows = rows.withColumn("key", rows["key"].cast(rows.schema["key"].dataType.simpleString()))
-    texts = rows.dropDuplicates(["key"])
-    ranges = _repeated_ranges(texts, _shared_seeds(rows, settings), settings)
-    cut = texts.join(ranges, "key", "left").withColumn("result", text_udf(_remove, _RESULT)("text", "ranges"))
+    shared = _shared_seeds(rows, settings)
+    involved, bystanders = _involved_and_others(rows, shared)
+    texts = involved.dropDuplicates(["key"])
+    with_ranges = stack([texts.join(_repeated_ranges(texts, shared, settings), "key", "left"), bystanders])
+    cut = with_ranges.withColumn("result", text_udf(_remove, _RESULT)("text", "ranges"))
     return cut.selectExpr(
         "key.doc_id",
         "if(text IS NULL, NULL, result.text) AS text",

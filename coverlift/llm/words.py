@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_SPANS_AT_ONCE = 1 << 18
+_BYTES_AT_ONCE = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -50,11 +52,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """Hash non-empty byte ranges of any length, eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
-    spans, steps = expand((ends - starts + 7) >> 3)
-    places = starts[spans] + 8 * steps
-    left = (ends[spans] - places).astype(np.uint64)
-    lanes = eight_bytes_from[places] << (64 - 8 * np.minimum(left, 8))
-    return np.add.reduceat(mix(lanes + left * GOLDEN), np.flatnonzero(steps == 0))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        spans, steps = expand((ends[part] - starts[part] + 7) >> 3)
+        places = starts[part][spans] + 8 * steps
+        left = (ends[part][spans] - places).astype(np.uint64)
+        lanes = eight_bytes_from[places] << (64 - 8 * np.minimum(left, 8))
+        hashes[part] = np.add.reduceat(mix(lanes + left * GOLDEN), np.flatnonzero(steps == 0))
+    return hashes
+
+
+def byte_counts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """How often each of the 256 bytes occurs between each two of the ascending ``borders``."""
+    counts = np.zeros(256 * (len(borders) - 1), np.int64)
+    for start in range(borders[0], borders[-1], _BYTES_AT_ONCE):
+        near = np.clip(borders, start, start + _BYTES_AT_ONCE)
+        cells = np.repeat(np.arange(0, len(counts), 256), np.diff(near)) + data[start : near[-1]]
+        counts += np.bincount(cells, minlength=len(counts))
+    return counts.reshape(-1, 256)
 
 
 @dataclass(frozen=True)
@@ -109,7 +125,7 @@ class Words:
         return firsts, mix(hashes[firsts])
 
 
-def _not_white_space(data: np.ndarray) -> np.ndarray:
+def not_white_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
@@ -132,7 +148,7 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
     return span_hashes(data, offsets[:-1], offsets[1:])
 
 
-def split_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = _not_white_space) -> Words:
+def split_words(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = not_white_space) -> Words:
     """Find the runs of bytes for which ``in_word`` holds; by default, of all but ASCII white space."""
     data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n"))
     return Words(data, offsets, *runs(in_word(data)))

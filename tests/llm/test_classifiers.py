@@ -1,16 +1,18 @@
 """Language identification and the quality classifier."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from coverlift.llm import language_id
+from coverlift.llm import language_id, quality_classifier
 from coverlift.llm.attention import NetworkSettings, train
 from coverlift.llm.language_id import fit_language_model, with_language
 from coverlift.llm.quality_classifier import ClassifierSettings, fit_quality_classifier, with_quality_score
+from coverlift.llm.words import text_hashes
 from coverlift.operators.frames import summary_table
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, documents, prose
 
@@ -24,7 +26,8 @@ def test_held_out_texts_get_their_language_from_the_whole_text(spark, chance):
     assert model.languages == tuple(SYLLABLES)
     long = (1, f"{prose(chance, 20_000, 'aa')} {prose(chance, 150_000, 'bb').upper()}", "bb")
     letterless = [(None, text, "und") for text in (None, "", " \n", "12 % 😀")]
-    found = with_language(documents(spark, [*sample(50), long, *letterless]), model).collect()
+    found = with_language(documents(spark, [*sample(50), long, *letterless] * 2), model).collect()
+    assert all(times % 2 == 0 for times in Counter(found).values())
     assert all(row.lang_pred == row.lang and row.prediction == "own" for row in found)
     assert all(row.score == 0 if row.lang == "und" else 0.99 < row.score <= 1 for row in found)
 
@@ -81,6 +84,34 @@ def test_the_gradient_equals_finite_differences():
             assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-5)
 
 
+def test_scores_equal_a_plain_loop_over_the_passages(chance, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "PASSAGES_AT_ONCE", 3)
+    noise = np.random.default_rng(0).random((8, quality_classifier.N_FEATURES))
+    network = train(noise, np.array([3, 5]), np.array([0, 1]), NetworkSettings(steps=3))
+
+    def features(passage):
+        words = passage.split()
+        buckets = Counter(text_hashes(pa.array(words, pa.string())) % 256)
+        shares = [passage.count(byte) / len(passage) for byte in range(256)]
+        shares += [buckets[bucket] / max(len(words), 1) for bucket in range(256)]
+        repeated = (len(words) - len(set(words))) / max(len(words), 1)
+        return [*np.sqrt(shares), math.log1p(len(words)) / 5, repeated, math.log(len(passage) / (len(words) + 1)) / 2]
+
+    texts = [*ODD_TEXTS[1:], *(f" {prose(chance, size, 'cc')} " for size in (10, 11, 95)), "x" * 1_500_000 + " y"]
+    results = quality_classifier.QualityClassifier(network, 10).score(pa.array(texts)).to_pylist()
+    for text, found in zip(texts, results, strict=True):
+        words = re.findall(rb"\s*\S+\s*", f"{text}\n".encode()) or [f"{text}\n".encode()]
+        passages = [b""] * math.ceil(len(words) / 10)
+        for at, word in enumerate(words):
+            passages[at * len(passages) // len(words)] += word
+        encoded = [np.tanh(features(passage) @ network.encoder + network.encoder_bias) for passage in passages]
+        gated = [np.tanh(own @ network.content) / (1 + np.exp(-own @ network.gate)) for own in encoded]
+        weights = np.exp([own @ network.attention for own in gated])
+        logit = np.average(encoded, axis=0, weights=weights) @ network.head + network.head_bias
+        assert found["attention"] == pytest.approx(weights / weights.sum(), rel=1e-4)
+        assert found["score"] == pytest.approx(1 / (1 + np.exp(-logit.item())), rel=1e-4)
+
+
 def test_attention_finds_the_one_bad_passage_of_held_out_documents(spark, chance):
     rows, bad_passage = [], {}
     for number in range(300):

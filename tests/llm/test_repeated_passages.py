@@ -1,5 +1,6 @@
 import pytest
 
+from coverlift.llm import repeated_passages
 from coverlift.llm.repeated_passages import PassageSettings, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -39,6 +40,32 @@ def test_every_repeated_window_is_found_among_many_partial_matches(spark, chance
     assert any(0 < row.n_removed_words < row.n_words for row in found)
 
 
+@pytest.mark.parametrize("settings", [PassageSettings(12, 3, 2, 60), PassageSettings(12, 5, 10**6, 10**6)], ids=str)
+def test_periodic_texts_in_any_number_of_chunks(spark, chance, monkeypatch, settings):
+    monkeypatch.setattr(repeated_passages, "MAX_BROADCAST_KEYS", 0)
+
+    def run():
+        return chance.choices(["é ", "b\n", "c  "], k=chance.choice([1, 2, 3, 7, 13])) * chance.randint(1, 14)
+
+    texts = ["".join(word for _ in range(chance.randint(1, 5)) for word in run()) for _ in range(40)]
+    found = assert_as_brute_force(spark, [*texts, " " * 200 + "x" * 200 + " " + texts[0]], settings)
+    assert any(0 < row.n_removed_words < row.n_words for row in found)
+
+
+def test_texts_that_share_nothing_pass_through_beside_those_that_do(spark, chance):
+    quoted, own = prose(chance, 60), prose(chance, 60) * 2
+    docs = documents(spark, [(1, quoted), (2, quoted), (3, own), (4, None), (5, "twin"), (5, "twin")])
+    found = remove_repeated_passages(docs).select("doc_id", "text", "n_words").collect()
+    assert sorted(found) == [(1, quoted, 60), (2, "", 60), (3, own, 119), (4, None, 0), (5, "twin", 1)]
+
+
+@pytest.mark.slow
+def test_two_texts_of_twenty_megabytes_that_repeat_one_word(spark):
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat('first', id, repeat(' la', 7000000), ' last', id) AS text")
+    found = remove_repeated_passages(docs).selectExpr("doc_id", "n_removed_words", "length(text)", "right(text, 12)")
+    assert sorted(found.collect()) == [(0, 0, 21_000_012, " la la last0"), (1, 7_000_000, 12, "first1 last1")]
+
+
 def test_null_ids_come_last_and_an_empty_corpus_gives_no_rows(spark, chance):
     text = prose(chance, 60)
     docs = documents(spark, [(None, text), (7, text)])

@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from coverlift.llm.batches import ROW_BYTES, slices
+from coverlift.llm.batches import ROW_BYTES, slices, word_chunks
 from coverlift.llm.suffix_arrays import suffix_array
 from coverlift.llm.words import split_words
 from tests.llm.corpora import words_of
@@ -34,6 +34,19 @@ def test_the_suffix_array_is_sorted_and_its_intervals_are_the_equal_prefixes(tok
     assert same_classes(prefixes, np.cumsum(opens).tolist())
 
 
+@quick
+@given(st.lists(st.text("abé \n", max_size=60), min_size=1, max_size=4), st.integers(1, 4), st.integers(1, 600))
+def test_every_run_of_words_is_in_exactly_one_chunk(texts, width, max_bytes):
+    def runs(chunks):
+        for rows, skipped, words in chunks:
+            firsts, hashes = words.shingles(width)
+            owners = words.texts[firsts]
+            yield from zip(rows.start + owners, skipped + firsts - words.bounds[owners], hashes)
+
+    whole = (slice(0, len(texts)), 0, split_words(pa.array(texts)))
+    assert list(runs(word_chunks(pa.array(texts), width - 1, max_bytes))) == list(runs([whole]))
+
+
 def test_slices_cover_a_batch_and_hold_one_long_text_at_most():
     texts = pa.array(["x" * 5000, None, "y" * 5000, *["z"] * 20])
     parts = [texts[part].to_pylist() for part in slices(texts, 4 * ROW_BYTES)]
