@@ -3,23 +3,27 @@
 Two fixed rules first reject very short and mostly repeated texts. The others become vectors of
 transformed statistics. A robust centre and scatter is estimated for each language and source, which
 junk cannot drag along unless it is over two fifths of the group, and documents at too large a
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected. Each estimate is blended with that of the whole language, and that with
+the corpus's, so a source earns a measure of its own gradually as it grows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import NormalDist
 from string import ascii_uppercase, digits, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import structs, text_udf
+from coverlift.llm.batches import structs, text_udf, word_chunks
 from coverlift.llm.frames import document_key, unwrap, whole_row
-from coverlift.llm.robust import McdSettings, chi_square_quantile, fit_mcd, with_squared_distance
-from coverlift.llm.words import GOLDEN, Words, covered, span_hashes, split_words
+from coverlift.llm.robust import McdSettings, chi_square_quantile, fit_mcd, shrunk, with_squared_distance
+from coverlift.llm.words import GOLDEN, byte_counts, find, not_white_space, span_hashes, text_bytes
 from coverlift.operators.skew import lookup_small
-from coverlift.sources.scratch import cut_lineage, stored
+from coverlift.sources.scratch import stored
 
 # Counts of UTF-8 bytes. A code point has exactly one byte outside 0x80 to 0xBF.
 _BYTE_COUNTS = {
@@ -34,17 +38,21 @@ STATISTICS = (
     "n_lines", "n_punctuation", "n_capitals", "n_digits",
 )
 
-# The square root steadies the variance of a share. The divisors put all on one scale, on which a
-# difference of `McdSettings.min_spread` is negligible. Length is left out: it is no fault.
-_COORDINATES = (
-    "ln(word_chars / n_words) / 3",
-    "sqrt(n_symbols / word_chars) * 1.25",
-    "sqrt(n_punctuation / word_chars)",
-    "sqrt(n_capitals / word_chars) / 1.5",
-    "sqrt(n_digits / word_chars) / 2.5",
-    "sqrt(n_dup_lines / n_lines) / 4",
-    "sqrt(n_repeat_words / n_words) / 4",
-)
+# Coordinate -> the count that it is a share of. The square root steadies the variance of a share. Length is
+# left out: it is no fault.
+_COORDINATES = {
+    "ln(word_chars / n_words)": "word_chars",
+    "sqrt(n_symbols / word_chars)": "word_chars",
+    "sqrt(n_punctuation / word_chars)": "word_chars",
+    "sqrt(n_capitals / word_chars)": "word_chars",
+    "sqrt(n_digits / word_chars)": "word_chars",
+    "sqrt(n_dup_lines / n_lines)": "n_lines",
+    "sqrt(n_repeat_words / n_words)": "n_words",
+}
+_LENGTHS = ("n_words", "word_chars", "n_lines")
+# Medians are taken of values rounded to so many steps per unit. All lie between 0 and 22, which bounds the counts.
+_STEPS = 10_000
+_ORIGIN = "to_json(array(string(lang), string(source))) AS origin"
 
 
 @dataclass(frozen=True)
@@ -53,88 +61,126 @@ class QualitySettings:
     Attributes:
         min_words, max_repeat_percent: The fixed rules.
         confidence: Documents beyond this chi-square quantile of the squared distance are rejected.
-        min_group: A language and source with fewer documents cannot tell what is usual. It is held
-            against its whole language or, if that is as small, against the whole corpus.
+        ridge: The least spread of a coordinate, as a share of its robust spread in the whole corpus.
+        tied_steps: Most texts have no digit or no repeated line at all, so the supporting points show no
+            spread there. It is then taken as so many times what one occurrence adds to a text of median
+            length, in proportion to the texts that tie.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     confidence: float = 1 - 1e-7
-    min_group: int = 30
+    ridge: float = 0.1
+    tied_steps: float = 1.5
     estimator: McdSettings = McdSettings()
 
 
-def _line_counts(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its lines that have a word, and how many of those equal an earlier one."""
-    ends = np.flatnonzero(words.data == ord("\n"))
-    starts = np.concatenate([[0], ends + 1])[:-1]
-    has_word = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
-    starts, ends = starts[has_word], ends[has_word]
-    texts = np.searchsorted(words.offsets, starts, "right") - 1
-    lines = span_hashes(words.data, starts, ends) + texts.astype(np.uint64) * GOLDEN
-    firsts = np.unique(lines, return_index=True)[1]
-    n_lines = np.bincount(texts, minlength=len(words.counts))
-    return n_lines, n_lines - np.bincount(texts[firsts], minlength=len(words.counts))
+class Scales(NamedTuple):
+    """What the whole corpus shows: each coordinate's unit and least spread, and the median text's words."""
 
+    units: np.ndarray
+    min_spreads: np.ndarray
+    usual_words: float
 
-def _repeat_counts(words: Words) -> np.ndarray:
-    firsts, windows = words.shingles(3)
-    windows += words.texts[firsts].astype(np.uint64) * GOLDEN
-    _, kinds, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated = firsts[counts[kinds] > 1]
-    return np.bincount(words.texts[covered(repeated, repeated + 3, len(words))], minlength=len(words.counts))
+
+def _line_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, which ends with a line feed: its lines with a word, and how many equal an earlier one."""
+    ends = np.flatnonzero(data == ord("\n"))
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    has_word = np.logical_or.reduceat(not_white_space(data), starts)
+    starts, ends = starts[has_word], ends[has_word]
+    n_lines = np.diff(np.searchsorted(starts, offsets))
+    texts = np.repeat(np.arange(len(n_lines), dtype=np.uint32), n_lines)
+    firsts = np.unique(span_hashes(data, starts, ends) + texts * GOLDEN, return_index=True)[1]
+    return n_lines, n_lines - np.bincount(texts[firsts], minlength=len(n_lines))
+
+
+def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, its words, and how many lie in a three-word window that it has more than once."""
+    (n_words, n_repeats), chunks = np.zeros((2, len(texts)), np.int64), []
+    for rows, skipped, words in word_chunks(texts, overlap=2):
+        firsts, windows = words.shingles(3)
+        owners = (rows.start + words.texts[firsts]).astype(np.uint32)
+        chunks.append((owners, (skipped + firsts).astype(np.int32), windows + owners * GOLDEN))
+        n_words[rows] = skipped + words.counts
+
+    windows = np.concatenate([windows for _, _, windows in chunks])
+    windows.sort()
+    is_later = windows[1:] == windows[:-1]
+    repeated = windows[1:][np.diff(is_later, prepend=False) & is_later]
+    last = -3
+    for owners, firsts, windows in chunks:
+        found = find(repeated, windows) >= 0
+        places = owners[found].astype(np.int64) << 32 | firsts[found]
+        # A repeated window adds the words that the one before it has not covered.
+        np.add.at(n_repeats, owners[found], np.minimum(np.diff(places, prepend=last), 3))
+        last = places[-1] if len(places) else last
+    return n_words, n_repeats
 
 
 def _statistics(texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    cells = np.repeat(np.arange(len(texts)) * 256, np.diff(words.offsets)) + words.data
-    byte_counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
-    found = {name: byte_counts[:, members].sum(axis=1) for name, members in _BYTE_COUNTS.items()}
-    found["n_words"], found["n_repeat_words"] = words.counts, _repeat_counts(words)
-    found["n_lines"], found["n_dup_lines"] = _line_counts(words)
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts, "", "\n"))
+    counts = byte_counts(data, offsets)
+    found = {name: counts[:, members].sum(axis=1) for name, members in _BYTE_COUNTS.items()}
+    found["n_lines"], found["n_dup_lines"] = _line_counts(data, offsets)
+    found["n_words"], found["n_repeat_words"] = _word_counts(texts)
     return structs({name: found[name] for name in STATISTICS})
 
 
-def _measured(docs: DataFrame, carried: Column, settings: QualitySettings) -> DataFrame:
+def _measured(docs: DataFrame, settings: QualitySettings) -> DataFrame:
     statistics = text_udf(_statistics, ", ".join(f"{name} long" for name in STATISTICS))
-    counted = docs.select(
-        carried,
-        F.expr("to_json(array(string(lang))) AS language"),
-        F.expr("to_json(array(string(lang), string(source))) AS origin"),
-        statistics("text").alias("counts"),
-    )
+    language = F.expr("to_json(array(string(lang))) AS language")
+    counted = docs.select(document_key(), language, F.expr(_ORIGIN), statistics("text").alias("counts"))
     too_repetitive = f"100 * counts.n_repeat_words > {settings.max_repeat_percent} * counts.n_words"
     failed = f"counts.n_words < {max(settings.min_words, 1)} OR {too_repetitive} AS base_failed"
     return counted.selectExpr("* EXCEPT (counts)", "counts.*", failed)
 
 
-def _located(measured: DataFrame) -> DataFrame:
-    return measured.selectExpr("*", *(f"if(base_failed, NULL, {x}) AS x{i}" for i, x in enumerate(_COORDINATES)))
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=counts, method="inverted_cdf") if len(values) else 0.0
 
 
-def _fit(measured: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The estimate that each language and source is held against, with its ``origin`` as ``scope``."""
-    distinct_texts = measured.where("NOT base_failed").withColumn("key", F.col("key.digest")).distinct()
-    passed = _located(stored(distinct_texts))
-    widening = "posexplode(array(origin, language, '[]')) AS (width, scope)"
-    members = cut_lineage(passed.groupBy("origin", "language").count().selectExpr("origin", "count", widening))
-    large = members.groupBy("scope").agg(F.sum("count").alias("size"))
-    usable = members.join(large.where(f"size >= {settings.min_group} OR scope = '[]'"), "scope")
-    chosen = cut_lineage(usable.groupBy("origin").agg(F.min_by("scope", "width").alias("scope")))
+def _scales(passed: DataFrame, settings: QualitySettings) -> Scales:
+    """Medians and median absolute deviations, from exact counts of the rounded values."""
+    measures = [*_COORDINATES, *(f"ln({length})" for length in _LENGTHS)]
+    listed = passed.selectExpr(f"posexplode(array({', '.join(measures)})) AS (measure, value)")
+    counted = listed.groupBy("measure", F.rint(F.col("value") * _STEPS) / _STEPS).count().toArrow()
+    numbers, values, counts = (column.to_numpy() for column in counted.columns)
+    histograms = {name: (values[numbers == number], counts[numbers == number]) for number, name in enumerate(measures)}
+    usual = {length: np.exp(_median(*histograms[f"ln({length})"])) for length in _LENGTHS}
 
-    needed = cut_lineage(members.join(chosen, "scope", "left_semi").select("origin", "scope"))
-    points = lookup_small(passed, needed, ["origin"], "inner", "x0")
-    return chosen.join(fit_mcd(points, len(_COORDINATES), settings.estimator), "scope").selectExpr(
-        "origin AS scope", "* EXCEPT (scope, origin)"
-    )
+    spreads, floors = [], []
+    for coordinate, length in _COORDINATES.items():
+        values, counts = histograms[coordinate]
+        deviations = np.abs(values - _median(values, counts))
+        tied = np.average(deviations == 0, weights=counts) if len(values) else 1
+        spreads.append(_median(deviations, counts) / NormalDist().inv_cdf(0.75))
+        floors.append(tied * settings.tied_steps / np.sqrt(usual[length]))
+    return Scales(np.add(spreads, floors), np.multiply(spreads, settings.ridge) + floors, usual["n_words"])
 
 
-def _judged(measured: DataFrame, estimates: DataFrame, settings: QualitySettings) -> DataFrame:
-    points = _located(measured).withColumnRenamed("origin", "scope")
-    limit = chi_square_quantile(settings.confidence, len(_COORDINATES))
-    return with_squared_distance(points, cut_lineage(estimates), len(_COORDINATES), "left").selectExpr(
-        "*", f"NOT base_failed AND squared_distance <= {limit} AS kept", "sqrt(squared_distance) AS distance"
-    )
+def _located(measured: DataFrame, scales: Scales) -> DataFrame:
+    scaled = (f"{coordinate} / {unit}D" for coordinate, unit in zip(_COORDINATES, scales.units, strict=True))
+    return measured.selectExpr("*", *(f"if(base_failed, NULL, {x}) AS x{i}" for i, x in enumerate(scaled)))
+
+
+def _judged(docs: DataFrame, settings: QualitySettings) -> DataFrame:
+    measured, dimensions = stored(_measured(docs, settings)), len(_COORDINATES)
+    passed = stored(measured.where("NOT base_failed").withColumn("key", F.col("key.digest")).distinct())
+    scales = _scales(passed, settings)
+    estimator = replace(settings.estimator, min_spread=tuple(scales.min_spreads / scales.units))
+
+    widening = "posexplode(array(origin, language, '[]')) AS (width, scope)"
+    estimates = fit_mcd(_located(passed, scales).selectExpr("*", widening), dimensions, estimator)
+    chains = passed.select("origin", "language").distinct().selectExpr("origin AS member", widening)
+    blended = shrunk(estimates, chains, dimensions, estimator)
+
+    points = _located(measured, scales).selectExpr("*", "origin AS scope")
+    points = with_squared_distance(points, blended, dimensions, "left")
+    # The variance of a share grows as its text gets shorter than those that the scatter rests on.
+    distance = F.expr(f"sqrt(squared_distance * least(n_words / {scales.usual_words}D, 1))")
+    limit = chi_square_quantile(settings.confidence, dimensions) ** 0.5
+    return points.withColumn("distance", distance).selectExpr("*", f"NOT base_failed AND distance <= {limit}D AS kept")
 
 
 def quality_verdicts(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -146,18 +192,19 @@ def quality_verdicts(docs: DataFrame, settings: QualitySettings = QualitySetting
 
     A null text is empty, so it fails the fixed rules; such rows have no ``distance`` and no part in the
     estimates. A null ``lang`` or ``source`` is a value of its own. Equal texts of one group get equal
-    verdicts and count once in its estimate, so that a flood of copies cannot become the usual. Other
-    columns are ignored, and no rows give no rows.
+    verdicts and count once in its estimate, so that a flood of copies cannot become the usual. Points
+    that tie for the last place in an estimate's support share it. A very long text is measured whole, in
+    chunks. Other columns are ignored, and no rows give no rows.
     """
-    measured = stored(_measured(docs, document_key(), settings))
-    judged = _judged(measured, _fit(measured, settings), settings)
+    judged = _judged(docs, settings)
     return judged.select("key.doc_id", *STATISTICS[:5], "base_failed", "kept", "distance", *STATISTICS[5:])
 
 
 def keep_usual(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """The rows that `quality_verdicts` keeps, with all their columns.
 
-    The texts are measured twice, to estimate and to filter, so that they are never shuffled.
+    The texts are measured once. They are shuffled only if the rejected keys are too many to broadcast.
     """
-    estimates = _fit(stored(_measured(docs, document_key(), settings)), settings)
-    return unwrap(_judged(_measured(docs, whole_row(), settings), estimates, settings).where("kept"))
+    rejected = stored(_judged(docs, settings).where("NOT kept").select("key", "origin").distinct())
+    rows = docs.select(document_key(), F.expr(_ORIGIN), whole_row())
+    return unwrap(lookup_small(rows, rejected, ["key", "origin"], "left_anti", "key"))

@@ -6,9 +6,13 @@ the classical estimate and a ball around the medians, and the lower determinant
 
 A step is one aggregation: the moments of the points in thin shells of equal distance. Shells are
 taken from the inside out, the last in part. So no task sorts or holds the points of a scope.
+
+A few points cannot tell what is usual. `shrunk` therefore blends a scope's estimate with those of the wider
+scopes around it, by weights that grow smoothly with its size.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import combinations_with_replacement
@@ -32,16 +36,19 @@ class McdSettings:
     """
     Attributes:
         support: The share of a scope's points that its estimate rests on.
-        min_spread: Its square is added to every variance. Without it the scatter is singular as soon
-            as the supporting points agree in one coordinate, and any other value is infinitely far.
-        tolerance: Steps end when the logarithm of the determinant changes by less,
-        max_steps: or after so many.
+        min_spread: Its square is added to every variance, or one to each. Without it the scatter is
+            singular as soon as the supporting points agree in one coordinate.
+        tolerance: Steps go on while the logarithm of the determinant falls by this much. They end, since
+            ``min_spread`` bounds it from below.
+        centre_points, scatter_points: With so many points, a scope's own centre or scatter weighs as
+            much as that of the wider scope. A scatter has far more terms to estimate.
     """
 
     support: float = 0.6
-    min_spread: float = 0.04
+    min_spread: float | Sequence[float] = 0.1
     tolerance: float = 0.02
-    max_steps: int = 30
+    centre_points: int = 8
+    scatter_points: int = 50
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -74,6 +81,24 @@ def with_squared_distance(points: DataFrame, estimates: DataFrame, dimensions: i
     return centred.selectExpr("*", f"abs({terms}) AS squared_distance")
 
 
+def _columns(centre: np.ndarray, scatter: np.ndarray) -> dict[str, float]:
+    precision = np.linalg.inv(scatter)
+    weights = {f"weight{i}_{j}": precision[i, j] * (1 + (i != j)) for i, j in _pairs(len(centre))}
+    return {**{f"centre{i}": value for i, value in enumerate(centre)}, **weights}
+
+
+def _of_eigenvalues(function: np.ufunc, symmetric: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(symmetric)
+    return vectors * function(values) @ vectors.T
+
+
+def _centre_and_log_scatter(estimate: dict, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    terms = np.zeros((dimensions, dimensions))
+    terms[np.triu_indices(dimensions)] = [estimate[f"weight{i}_{j}"] for i, j in _pairs(dimensions)]
+    centre = np.array([estimate[f"centre{i}"] for i in range(dimensions)])
+    return centre, -_of_eigenvalues(np.log, (terms + terms.T) / 2)
+
+
 def _concentrate(shells: pa.Table, dimensions: int, settings: McdSettings) -> pa.Table:
     """The next estimate of one scope and start, from the moments of its shells."""
     shells = shells.sort_by("shell")
@@ -81,7 +106,7 @@ def _concentrate(shells: pa.Table, dimensions: int, settings: McdSettings) -> pa
     counts = shells["points"].to_numpy()
     moments = np.stack(shells["moments"].to_numpy())
 
-    is_classical = last["start"] == "classical" and math.isinf(last["log_determinant"])
+    is_classical = last["start"] == "classical" and last["log_determinant"] is None
     support = 1.0 if is_classical else settings.support
     size = math.ceil(support * counts.sum())
     taken = np.clip((size - np.cumsum(counts) + counts) / counts, 0, 1)
@@ -91,17 +116,19 @@ def _concentrate(shells: pa.Table, dimensions: int, settings: McdSettings) -> pa
     scatter[upper] = scatter.T[upper] = products
     # The factor makes up for the trimmed tails of a normal distribution.
     factor = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
-    scatter = factor * (scatter - np.outer(shift, shift)) + settings.min_spread**2 * np.eye(dimensions)
+    ridge = np.eye(dimensions) * np.square(settings.min_spread)
+    scatter = factor * (scatter - np.outer(shift, shift)) + ridge
 
     log_determinant = np.linalg.slogdet(scatter).logabsdet
-    weights = (np.linalg.inv(scatter) * (2 - np.eye(dimensions)))[upper]
+    fall = math.inf if last["log_determinant"] is None else last["log_determinant"] - log_determinant
     estimate = {
         "scope": last["scope"],
         "start": last["start"],
-        "log_determinant": log_determinant,
-        "settled": bool(abs(last["log_determinant"] - log_determinant) < settings.tolerance),
-        **{f"centre{i}": last["centre"][i] + shift[i] for i in range(dimensions)},
-        **{f"weight{i}_{j}": weight for (i, j), weight in zip(_pairs(dimensions), weights, strict=True)},
+        # The classical estimate is only a start: it has no determinant that a step could be held against.
+        "log_determinant": math.inf if is_classical else log_determinant,
+        "settled": not fall >= settings.tolerance,
+        **_columns(last["centre"] + shift, scatter),
+        "size": counts.sum(),
     }
     return pa.Table.from_pylist([estimate])
 
@@ -109,8 +136,9 @@ def _concentrate(shells: pa.Table, dimensions: int, settings: McdSettings) -> pa
 def fit_mcd(points: DataFrame, dimensions: int, settings: McdSettings = McdSettings()) -> DataFrame:
     """One estimate per ``scope`` (a string) of points with finite coordinates ``x0``, ``x1``...
 
-    Returns ``scope``, ``log_determinant``, ``centre<i>``, and the terms ``weight<i>_<j>`` of the squared
-    Mahalanobis distance. The points are read once per step, so they should be cheap to read.
+    Returns ``scope``, ``log_determinant``, ``centre<i>``, the terms ``weight<i>_<j>`` of the squared
+    Mahalanobis distance, and the scope's ``size``. The coordinates should spread by about one. The points are
+    read once per step, so they should be cheap to read.
     """
     axes, pairs = range(dimensions), _pairs(dimensions)
     # Rounding bounds the distinct values that an exact median has to count.
@@ -119,17 +147,18 @@ def fit_mcd(points: DataFrame, dimensions: int, settings: McdSettings = McdSetti
         medians.selectExpr(
             "scope",
             "explode(array('classical', 'medians')) AS start",
-            "double('inf') AS log_determinant",
+            "double(NULL) AS log_determinant",
             "false AS settled",
             *(f"centre{i}" for i in axes),
-            *(f"double({(i == j) / settings.min_spread**2}) AS weight{i}_{j}" for i, j in pairs),
+            *(f"double({i == j}) AS weight{i}_{j}" for i, j in pairs),
+            "0L AS size",
         )
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in moving.dtypes)
     sums = [*(f"sum(d{i})" for i in axes), *(f"sum(d{i} * d{j})" for i, j in pairs)]
     concentrate = in_tasks(lambda rows: _concentrate(rows, dimensions, settings))
     settled = []
-    for _ in range(settings.max_steps):
+    while not moving.isEmpty():
         shells = (
             with_squared_distance(points, moving, dimensions, "inner")
             .groupBy("scope", "start", F.expr(f"floor({SHELLS} * log1p(squared_distance)) AS shell"))
@@ -143,9 +172,30 @@ def fit_mcd(points: DataFrame, dimensions: int, settings: McdSettings = McdSetti
         estimates = cut_lineage(shells.groupBy("scope", "start").applyInArrow(concentrate, schema))
         settled.append(estimates.where("settled"))
         moving = estimates.where("NOT settled")
-        if moving.isEmpty():
-            break
 
     finished = reduce(DataFrame.union, settled, moving).drop("settled")
     best = finished.groupBy("scope").agg(F.expr("min_by(struct(*), (log_determinant, start)) AS best"))
     return cut_lineage(best.select("best.*").drop("start"))
+
+
+def _blend(chain: pa.Table, dimensions: int, settings: McdSettings) -> pa.Table:
+    widest, *narrower = chain.sort_by([("width", "descending")]).to_pylist()
+    centre, log_scatter = _centre_and_log_scatter(widest, dimensions)
+    for estimate in narrower:
+        own_centre, own_log_scatter = _centre_and_log_scatter(estimate, dimensions)
+        centre += (own_centre - centre) / (1 + (settings.centre_points / estimate["size"]) ** 2)
+        log_scatter += (own_log_scatter - log_scatter) / (1 + (settings.scatter_points / estimate["size"]) ** 2)
+    return pa.Table.from_pylist([{"scope": widest["member"], **_columns(centre, _of_eigenvalues(np.exp, log_scatter))}])
+
+
+def shrunk(estimates: DataFrame, chains: DataFrame, dimensions: int, settings: McdSettings) -> DataFrame:
+    """One blended estimate per ``member`` of the ``chains``, which list the scopes that it is in by ``width``.
+
+    Starting from the widest, each narrower scope of n points takes over a share of n² / (n² + k²), with k
+    from the settings. Scatters are blended by their logarithms: a wide scope that mixes unlike sources has a
+    huge one, which would swamp a plain mean. The member becomes the result's ``scope``.
+    """
+    columns = ", ".join(f"{name} double" for name in _columns(np.zeros(dimensions), np.eye(dimensions)))
+    blend = in_tasks(lambda chain: _blend(chain, dimensions, settings))
+    linked = lookup(chains, estimates, ["scope"], "inner", "member")
+    return cut_lineage(linked.groupBy("member").applyInArrow(blend, f"scope string, {columns}"))

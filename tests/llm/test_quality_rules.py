@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from coverlift.llm.quality_rules import keep_usual, quality_verdicts
-from coverlift.llm.robust import McdSettings, chi_square_quantile, fit_mcd
+from coverlift.llm.robust import McdSettings, chi_square_cdf, chi_square_quantile, fit_mcd
 from coverlift.operators.frames import summary_table
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, words_of
 
@@ -37,8 +38,9 @@ def rows():
     spoilers = [str.upper, lambda text: text.replace(" ", " | "), lambda text: text.replace(" ", "!!! ")]
     rows += [(1000 + number, spoilers[number % 3](text()), "aa", "blogs") for number in range(30)]
     rows += [(1100, text().upper(), "bb", None), (1101, "again and " * 40), (1102, prose(chance, 49))]
+    rows.insert(0, (1200, f"{prose(chance, 150_000)}\n" * 2 + prose(chance, 1000)))
     rows += [(2000 + number, *rows[-5][1:]) for number in range(300)]
-    return rows + rows[:3] + [(None, text) for text in ODD_TEXTS]
+    return rows + rows[1:4] + [(None, text) for text in ODD_TEXTS]
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,76 @@ def test_junk_is_rejected_however_often_it_is_copied_and_each_source_has_its_own
     assert all((row.distance is None) == row.base_failed for row in verdicts)
 
 
+def concentrated(points, ridge):
+    """The centre and scatter that plain concentration steps reach from the better of the two starts."""
+    size, factor = math.ceil(0.6 * len(points)), 0.6 / chi_square_cdf(chi_square_quantile(0.6, 7), 9)
+    classical = (points.mean(axis=0), np.cov(points.T, bias=True) + ridge)
+    ends = []
+    for centre, scatter in [classical, (np.median(points.round(2), axis=0), np.eye(7))]:
+        determinants = [math.inf]
+        while len(determinants) < 2 or determinants[-2] - determinants[-1] >= 0.02:
+            shells = np.floor(100 * np.log1p(((points - centre) @ np.linalg.inv(scatter) * (points - centre)).sum(1)))
+            weights = [np.clip((size - (shells < own).sum()) / (shells == own).sum(), 0, 1) for own in shells]
+            centre = np.average(points, axis=0, weights=weights)
+            scatter = factor * np.cov(points.T, aweights=weights, bias=True) + ridge
+            determinants.append(np.linalg.slogdet(scatter).logabsdet)
+        ends.append((determinants[-1], centre, scatter))
+    return min(ends, key=lambda end: end[0])[1:]
+
+
+def of_matrix(function, matrix):
+    values, vectors = np.linalg.eigh(matrix)
+    return vectors @ np.diag(function(values)) @ vectors.T
+
+
+def test_distances_and_verdicts_equal_plain_concentration_steps(rows, verdicts):
+    given = pd.DataFrame(rows, columns=["doc_id", "text", "lang", "source"]).drop_duplicates("doc_id").fillna("none")
+    docs = pd.DataFrame(row.asDict() for row in verdicts if not row.base_failed).astype({"doc_id": object}).merge(given)
+    is_first = ~docs.duplicated(["text", "lang", "source"]).to_numpy()
+    lengths = docs[["word_chars"] * 5 + ["n_lines", "n_words"]].to_numpy()
+    counts = docs[["n_symbols", "n_punctuation", "n_capitals", "n_digits", "n_dup_lines", "n_repeat_words"]]
+    points = np.column_stack([np.log(docs.word_chars / docs.n_words), np.sqrt(counts / lengths[:, 1:])])
+
+    def median(values):
+        return np.quantile(values[is_first], 0.5, axis=0, method="inverted_cdf")
+
+    usual, deviations = np.exp(median(np.log(lengths).round(4))), abs(points.round(4) - median(points.round(4)))
+    spread, floor = 1.482602218505602 * median(deviations), 1.5 * (deviations[is_first] == 0).mean(axis=0) / usual**0.5
+    points, ridge = points / (spread + floor), np.diag((0.1 * spread + floor) / (spread + floor)) ** 2
+    for (lang, source), own in docs.groupby(["lang", "source"]):
+        centre, scatter = concentrated(points[is_first], ridge)
+        for members in (docs.lang == lang, (docs.lang == lang) & (docs.source == source)):
+            near = points[is_first & members]
+            (own_centre, own_scatter), square = concentrated(near, ridge), len(near) ** 2
+            centre = (square * own_centre + 8**2 * centre) / (square + 8**2)
+            logarithm = square * of_matrix(np.log, own_scatter) + 50**2 * of_matrix(np.log, scatter)
+            scatter = of_matrix(np.exp, logarithm / (square + 50**2))
+        gaps = points[own.index] - centre
+        squares = (gaps @ np.linalg.inv(scatter) * gaps).sum(axis=1) * np.minimum(own.n_words / usual[-1], 1)
+        assert list(own.distance**2) == pytest.approx(list(squares), rel=1e-4)
+        assert list(own.kept) == list(squares <= chi_square_quantile(1 - 1e-7, 7))
+
+
+def test_a_source_earns_its_own_measure_gradually(spark, chance):
+    tables, sizes = [prose(chance, 150).replace(" ", " | ") for _ in range(60)], [2, 10, 15, 20, 29, 30, 60]
+    rows = [(0, prose(chance, 150), "aa", "blogs") for _ in range(500)]
+    rows += [(size, text, "aa", f"{size} tables") for size in sizes for text in tables[:size]]
+    by_size = quality_verdicts(documents(spark, rows)).toPandas().groupby("doc_id")[["kept", "distance"]].mean()
+    assert by_size.distance[sizes].is_monotonic_decreasing and list(by_size.kept[[0, 2, 60]]) == [1, 0, 1]
+    assert list(by_size.loc[29]) == pytest.approx(list(by_size.loc[30]), rel=0.1)
+
+
+def test_a_text_is_rejected_that_only_breaks_a_correlation(spark, chance):
+    def text(stops, capitals):
+        words = prose(chance, 400).replace(".", "").replace(",", "").split()
+        marked = (word + "." * (at < stops) for at, word in enumerate(words))
+        return " ".join(word.capitalize() if at < capitals else word for at, word in enumerate(marked))
+
+    counts = [(sentences, sentences + chance.randint(-2, 2)) for sentences in chance.choices(range(20, 80), k=200)]
+    rows = [(number, text(*own), "aa", "blogs") for number, own in enumerate([*counts, (35, 65)])]
+    assert [row.doc_id for row in quality_verdicts(documents(spark, rows)).where("NOT kept").collect()] == [200]
+
+
 def test_the_filter_keeps_those_rows_with_all_their_columns(spark, rows, too_large_to_broadcast):
     docs = documents(spark, rows)
     kept = keep_usual(docs.repartition(3))
