@@ -1,41 +1,32 @@
 """Replacing personal data by keyed pseudonyms of the same format.
 
 Each value that passes its validation is mapped by a Feistel permutation to another valid value of its
-kind: a card number keeps a right check digit, a date stays a real day. So texts keep their length and
-look, equal values get equal pseudonyms in every document without any table or shuffle, and different
+kind: a card number keeps a right check digit, a date stays a real day. So texts keep their look, equal
+values get equal pseudonyms in every document and layout without any table or shuffle, and different
 values never merge. Whoever holds the key can map back; this is pseudonymisation, not anonymisation.
+
+Where a candidate fails its validation, the other layouts are tried from the same start, with their shorter
+or longer spans. Digits that could be anything count only after a word that says what they are.
 """
 
+import hashlib
 import re
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
-from functools import cache, partial
-from ipaddress import IPv6Address
-from string import ascii_lowercase, ascii_uppercase
-from string import digits as DIGITS
-from unicodedata import ucd_3_2_0
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlift.llm import value_formats as formats
 from coverlift.llm.batches import structs, text_udf
-from coverlift.llm.feistel import CHARACTER_CLASSES, Feistel
+from coverlift.llm.feistel import Feistel
 from coverlift.llm.frames import unwrap, whole_row
 
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?:{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)})"
-_FIELD = "[0-9A-Za-z]+"
-# Hexadecimal letters are a class of their own, so that a hexadecimal secret stays one.
-_SECRET_CLASSES = (DIGITS, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase)
-# First and last code points of the Unicode blocks: accented Latin, Greek, Cyrillic, Hebrew, Arabic,
-# Devanagari, Thai, kana, Chinese ideographs and Hangul syllables.
-_SCRIPTS = (
-    (0xC0, 0x24F), (0x370, 0x3FF), (0x400, 0x4FF), (0x590, 0x5FF), (0x600, 0x6FF),
-    (0x900, 0x97F), (0xE00, 0xE7F), (0x3040, 0x30FF), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF),
-)
+# So many characters before a candidate are its context.
+CONTEXT = 40
 # By length, the countries whose IBAN ends with a full group of four, where a next word could pass for more.
 _IBAN_LENGTHS = {
     16: "BE",
@@ -43,225 +34,122 @@ _IBAN_LENGTHS = {
     24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
     28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
 }
+# By the digits that follow them, the country codes whose telephone numbers have one length.
+_PHONE_LENGTHS = {9: "31|33|34|41|48|61", 10: "7|44|91"}
 
 
-def _lower(character: str) -> str:
-    """The lower case of a character, if its upper case leads back to it."""
-    return character.lower() if character.lower().upper() == character else character
-
-
-@cache
-def _address_classes() -> tuple[str, ...]:
-    """Digits and, for each script, the small letters that have a capital and the letters that have none."""
-    classes = [DIGITS, ascii_lowercase]
-    for first, last in _SCRIPTS:
-        # A fixed Unicode version, so that pseudonyms do not change with the version of Python.
-        letters = {letter for letter in map(chr, range(first, last + 1)) if ucd_3_2_0.category(letter)[0] == "L"}
-        capitals = {letter for letter in letters if letter != _lower(letter) and _lower(letter) in letters}
-        small = set(map(_lower, capitals))
-        caseless = {letter for letter in letters - small if _lower(letter) == letter != _lower(letter.upper())}
-        caseless |= {letter for letter in letters if letter.lower() == letter.upper()}
-        classes += ["".join(sorted(kind)) for kind in (small, caseless)]
-    return tuple(classes)
-
-
-def _in_any_case(cipher: Feistel, value: str, tweak: str, classes: Sequence[str]) -> str:
-    """Permute the value in lower case and put its capitals back, so that all its spellings stay linked."""
-    lowered = "".join(map(_lower, value))
-    permuted = cipher.characters(lowered, tweak, classes)
-    return "".join(new if old == low else new.upper() for old, low, new in zip(value, lowered, permuted, strict=True))
-
-
-def _digits(value: str) -> str:
-    return re.sub("[^0-9]", "", value)
-
-
-def _laid_out(value: str, replacement: Iterable[str], places: str = "[0-9]") -> str:
-    """Write ``replacement`` over the ``places`` of ``value``, keeping its separators."""
-    characters = iter(replacement)
-    return re.sub(places, lambda _: next(characters), value)
-
-
-def _luhn_digit(payload: str) -> str:
-    doubled = (int(digit) * (2 - place % 2) for place, digit in enumerate(reversed(payload)))
-    return str(-sum(sum(divmod(number, 10)) for number in doubled) % 10)
-
-
-def _card(cipher: Feistel, value: str) -> str | None:
-    number = _digits(value)
-    if not 13 <= len(number) <= 19 or _luhn_digit(number[:-1]) != number[-1]:
-        return None
-    payload = number[0] + cipher.characters(number[1:-1], "card" + number[0])
-    return _laid_out(value, payload + _luhn_digit(payload))
-
-
-def _iban_digits(country: str, account: str) -> str:
-    number = int("".join(str(int(character, 36)) for character in account + country + "00"))
-    return f"{98 - number % 97:02}"
-
-
-def _iban(cipher: Feistel, value: str) -> str | None:
-    country, check, account = value[:2], value[2:4], value[4:].replace(" ", "")
-    if len(account) < 11 or check != _iban_digits(country, account):
-        return None
-    account = cipher.characters(account, "iban" + country)
-    return _laid_out(value, country + _iban_digits(country, account) + account, "[0-9A-Z]")
-
-
-def _social_security(cipher: Feistel, value: str) -> str | None:
-    area, group, serial = map(int, value.split("-"))
-    if area == 666 or not (0 < area < 900 and group and serial):
-        return None
-    rank = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
-    rest, serial = divmod(cipher.number(rank, 898 * 99 * 9999, "social security"), 9999)
-    area, group = divmod(rest, 99)
-    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
-
-
-def _north_american_phone(cipher: Feistel, value: str) -> str:
-    prefix, number = _digits(value)[:-10], _digits(value)[-10:]
-    # Area codes and exchanges in service start with 2 to 9; a pseudonym is in service if its value is.
-    leading = ["01" if number[place] in "01" else DIGITS[2:] for place in (0, 3)]
-    alphabets = [leading[0], DIGITS, DIGITS, leading[1], *[DIGITS] * 6]
-    return _laid_out(value, prefix + cipher.symbols(number, alphabets, "phone"))
-
-
-def _international_phone(cipher: Feistel, value: str) -> str | None:
-    number = _digits(value)
-    if not 8 <= len(number) <= 15:
-        return None
-    return _laid_out(value, number[:3] + cipher.characters(number[3:], "phone" + number[:3]))
-
-
-def _ip_address(cipher: Feistel, value: str) -> str | None:
-    octets = value.split(".")
-    if any(int(octet) > 255 or str(int(octet)) != octet for octet in octets):
-        return None
-    as_wide = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-    alphabets = ["".join(map(chr, as_wide[len(octet)])) for octet in octets]
-    address = cipher.symbols("".join(chr(int(octet)) for octet in octets), alphabets, "address")
-    return ".".join(str(ord(octet)) for octet in address)
+class Layout(NamedTuple):
+    """One way of writing a ``kind`` of value. Its context must end with the ``cue``, and not with the ``veto``."""
 
+    kind: str
+    look: str
+    pseudonym: Callable[[Feistel, str], str | None]
+    cue: str = ""
+    veto: str = "(?!)"
 
-def _hardware_address(cipher: Feistel, value: str) -> str:
-    permuted = _in_any_case(cipher, re.sub("[:-]", "", value), "hardware address", _SECRET_CLASSES)
-    return _laid_out(value, permuted, "[^:-]")
 
+def _date(kind: str, look: str, *orders: str) -> Layout:
+    return Layout(kind, look, partial(formats.calendar_day, orders))
 
-def _ipv6_address(cipher: Feistel, value: str) -> str | None:
-    try:
-        IPv6Address(value)
-    except ValueError:
-        return None
-    # Without a digit it is likelier a qualified name in source code.
-    return _in_any_case(cipher, value, "address", _SECRET_CLASSES) if _digits(value) else None
 
-
-def _read_date(order: str, fields: list[str]) -> date | None:
-    parts = dict(zip(order, fields, strict=True))
-    month = int(parts["m"]) if parts["m"].isdigit() else [name[:3] for name in MONTHS].index(parts["m"][:3]) + 1
-    try:
-        return date(int(parts["y"]), month, int(parts["d"]))
-    except ValueError:
-        return None
-
-
-def _date(orders: tuple[str, ...], cipher: Feistel, value: str) -> str | None:
-    """Read the fields in the first of the ``orders`` that gives a real day, and move to another day.
-
-    The permutation of all days is repeated until it gives one that fits the same fields. Where any day
-    fits, as with zero-padded numbers, a day therefore has one pseudonym in all layouts.
-    """
-
-    def reading(fields):
-        return next(((order, day) for order in orders if (day := _read_date(order, fields))), (None, None))
-
-    def written(part, field):
-        number = {"y": day.year, "m": day.month, "d": day.day}[part]
-        return f"{number:0{len(field)}}" if field.isdigit() else MONTHS[number - 1][: 3 if len(field) == 3 else None]
-
-    fields = re.findall(_FIELD, value)
-    order, day = reading(fields)
-    if day is None or not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    while True:
-        day = FIRST_DAY + timedelta(cipher.number((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
-        moved = list(map(written, order, fields))
-        if list(map(len, moved)) == list(map(len, fields)) and reading(moved) == (order, day):
-            return _laid_out(value, moved, _FIELD)
-
-
-def _email(cipher: Feistel, value: str) -> str:
-    name, domain = value.split("@")
-    host, top_level = domain.rsplit(".", 1)
-    mailbox = _in_any_case(cipher, name, "mailbox", _address_classes())
-    return f"{mailbox}@{_in_any_case(cipher, host, 'host', CHARACTER_CLASSES)}.{top_level}"
-
-
-def _access_key(cipher: Feistel, value: str) -> str:
-    return value[:4] + cipher.characters(value[4:], "access key")
-
-
-def _assigned_secret(cipher: Feistel, value: str) -> str:
-    name, secret = re.fullmatch("([^=:]+[=:][ \t]*[\"']?)(.+)", value).groups()
-    return name + cipher.characters(secret, "secret", _SECRET_CLASSES)
-
-
-_END = r"(?![0-9A-Za-z]|[-./][0-9])"
-_IBAN_LAYOUTS = (
+_END, _DIGITS_END = r"(?![0-9A-Za-z]|[-.][0-9])", "(?![0-9])"
+_MONTH = rf"(?ai:{'|'.join(f'{name}|{name[:3]}' for name in formats.MONTHS)}|Sept)\.?"
+_DAY, _YEAR = "[0-9]{1,2}(?ai:st|nd|rd|th)?", "[0-9]{4}" + _DIGITS_END
+_NUMBER_FOLLOWS = r"(?:\W+(?:number|no|is|at|on|me|us))*\W*"
+_SOCIAL_SECURITY_CUE = r"(?:ssn|social security)" + _NUMBER_FOLLOWS
+_PHONE_CUE = r"(?:phone|\b(?:tel|fax|cell|mobile|call))" + _NUMBER_FOLLOWS
+_ASSIGNMENT = r"""\w{0,40}?(?i:password|passwd|token|secret|(?:api|access|secret)_?key)["']?[ \t]*[=:][ \t]*"""
+_IBAN_LOOKS = (
     *(f"(?:{lands})[0-9]{{2}}(?: [0-9A-Z]{{4}}){{{length // 4 - 1}}}" for length, lands in _IBAN_LENGTHS.items()),
     r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)",
 )
-# Kind -> what a candidate looks like, and its pseudonym or None if it is not valid. Earlier kinds win.
-KINDS: dict[str, tuple[str, Callable[[Feistel, str], str | None]]] = {
-    "email": (r"\w[\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "access_key": (r"(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_[0-9A-Za-z]{36}\b", _access_key),
-    "secret": (
-        r"\w{0,40}?(?i:password|passwd|token|secret|api_?key)[\"']?[ \t]*"
-        r"(?:=[ \t]*[\"']?|:[ \t]*(?:[\"']|(?=\S{0,40}[0-9])))[^\s\"']{6,}",
-        _assigned_secret,
+_CARD_LOOKS = (
+    "[0-9]{13,19}",
+    "[0-9]{4}(?:[ .-][0-9]{4}){3}",
+    "[0-9]{4}(?:[ .-][0-9]{4}){2,3}[ .-][0-9]{1,3}",
+    "[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{4,5}",
+)
+_PHONE_LOOKS = (
+    r"\+1[ .-]?[0-9]{10}",
+    r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ -]?|[0-9]{3}[.-]|(?<=\+1 )[0-9]{3} )[0-9]{3}[ .-][0-9]{4}",
+    "[2-9][0-9]{2} [2-9][0-9]{2}[ -][0-9]{4}",
+)
+_INTERNATIONAL_LOOKS = (
+    *(rf"\+(?:{codes})(?: ?\(0\))?+(?:[ .()-]{{0,2}}[0-9]){{{length}}}" for length, codes in _PHONE_LENGTHS.items()),
+    r"\+[2-9](?:(?: ?\(0\))?+[ .()-]{0,2}[0-9]){7,14}",
+)
+# Earlier layouts are tried first.
+LAYOUTS = (
+    Layout("email", r"\w[\w.%+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", formats.email),
+    Layout("access_key", r"(?:AKIA|ASIA)[0-9A-Z]{16}\b|gh[pousr]_[0-9A-Za-z]{36}\b", formats.access_key),
+    Layout(
+        "secret",
+        _ASSIGNMENT + r"""(?:["'][^\s"']{6,}+(?=["'])|\w[^\s"'`,;&()[\]{}<>\\]{5,}+(?![([]))""",
+        formats.assigned_secret,
     ),
-    "iban": (f"(?:{'|'.join(_IBAN_LAYOUTS)}){_END}", _iban),
-    "hardware_address": (r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:{0,2}[0-9A-Za-z])", _hardware_address),
-    "ipv6_address": (r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:{0,2}[0-9A-Za-z]|\.[0-9])", _ipv6_address),
-    "card": (r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _card),
-    "social_security": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END, _social_security),
-    "ip_address": (r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])", _ip_address),
-    "phone": (
-        r"(?:\+1[0-9]{10}|(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-]|(?<=\+1 )[0-9]{3} )[0-9]{3}[ .-][0-9]{4})"
-        + _END,
-        _north_american_phone,
+    *(Layout("iban", look + "(?![0-9A-Za-z])", formats.iban) for look in _IBAN_LOOKS),
+    Layout("hardware_address", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:{0,2}[0-9A-Za-z])", formats.hardware_address),
+    Layout(
+        "ipv6_address",
+        r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!:{0,2}[0-9A-Za-z]|\.[0-9])",
+        formats.ipv6_address,
     ),
-    "international_phone": (r"\+[2-9](?:[ -]?[0-9]){7,14}" + _END, _international_phone),
-    "iso_date": (r"[0-9]{4}(?:-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}(?![0-9])", partial(_date, ("ymd",))),
-    "slashed_date": (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _END, partial(_date, ("mdy", "dmy"))),
-    "dotted_date": (r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}" + _END, partial(_date, ("dmy",))),
-    "month_first_date": (_MONTH + " [0-9]{1,2},? [0-9]{4}" + _END, partial(_date, ("mdy",))),
-    "day_first_date": ("[0-9]{1,2} " + _MONTH + ",? [0-9]{4}" + _END, partial(_date, ("dmy",))),
-}
-_CANDIDATES = re.compile(
-    r"(?<![0-9A-Za-z])(?<![0-9]\.)(?:" + "|".join(f"(?P<{kind}>{look})" for kind, (look, _) in KINDS.items()) + ")"
+    *(Layout("card", look + _DIGITS_END, formats.card) for look in _CARD_LOOKS),
+    Layout("social_security", "[0-9]{3}(?:-[0-9]{2}-| [0-9]{2} )[0-9]{4}" + _END, formats.social_security),
+    Layout("social_security", r"[0-9]{3}\.?[0-9]{2}\.?[0-9]{4}" + _END, formats.social_security, _SOCIAL_SECURITY_CUE),
+    Layout(
+        "ip_address",
+        r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9A-Za-z]|\.[0-9])",
+        formats.ip_address,
+        veto=r"(?:version|release|section|clause|§)[\W_]*",
+    ),
+    *(Layout("phone", look + _END, formats.north_american_phone) for look in _PHONE_LOOKS),
+    Layout("phone", "1?[0-9]{10}" + _END, formats.north_american_phone, _PHONE_CUE),
+    *(
+        Layout("international_phone", r"(?!\+[0-9]+\.[0-9]+(?![ .-]?[0-9]))" + look + _END, formats.international_phone)
+        for look in _INTERNATIONAL_LOOKS
+    ),
+    _date("iso_date", r"[0-9]{4}(?:-[0-9]{1,2}-|/[0-9]{1,2}/|\.[0-9]{2}\.(?=[0-9]{2}))[0-9]{1,2}" + _DIGITS_END, "ymd"),
+    _date("slashed_date", "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR, "mdy", "dmy"),
+    _date("dashed_date", "[0-9]{1,2}-[0-9]{1,2}-" + _YEAR, "dmy", "mdy"),
+    _date("dotted_date", r"[0-9]{1,2}\.[0-9]{1,2}\." + _YEAR + r"(?!\.[0-9])", "dmy", "mdy"),
+    _date("month_first_date", f"{_MONTH} {_DAY},? {_YEAR}", "mdy"),
+    _date("day_first_date", f"{_DAY}(?: of |[ -]){_MONTH},?[ -]{_YEAR}", "dmy"),
 )
+_LOOKS = [re.compile(layout.look) for layout in LAYOUTS]
+_CANDIDATES = re.compile(r"(?<![0-9A-Za-z])(?<![0-9]\.)(?:" + "|".join(f"({own.look})" for own in LAYOUTS) + ")")
 # Every candidate has one of these characters, and none spans lines.
 _TELLTALE = "[0-9@=:_]|AKIA|ASIA"
 _HAS_TELLTALE = re.compile(_TELLTALE).search
 
 
+def _first_valid(candidate: re.Match, cipher: Feistel) -> tuple[str, int, str] | None:
+    """The kind, end and pseudonym of the first layout that is valid at the candidate's start."""
+    line, start, first = candidate.string, candidate.start(), candidate.lastindex - 1
+    context = line[max(start - CONTEXT, 0) : start].lower()
+    for layout, look in zip(LAYOUTS[first:], _LOOKS[first:], strict=True):
+        match = look.match(line, start)
+        if match and re.search(layout.cue + "$", context) and not re.search(layout.veto + "$", context):
+            if (pseudonym := layout.pseudonym(cipher, match[0])) is not None:
+                return layout.kind, match.end(), pseudonym
+    return None
+
+
 def pseudonymise_text(text: str, cipher: Feistel) -> tuple[str, list[dict]]:
-    """The text with its pseudonyms, and the ``kind``, ``start`` and ``end`` of each in code points."""
-    pieces, spans, done, line_start = [], [], 0, 0
+    """The text with its pseudonyms, and the ``kind``, ``start`` and ``end`` of each in it, in code points."""
+    pieces, spans, written = [], [], 0
     for line in text.split("\n"):
-        line_end = line_start + len(line)
-        match = _HAS_TELLTALE(line) and _CANDIDATES.search(text, line_start, line_end)
-        while match:
-            pseudonym = KINDS[match.lastgroup][1](cipher, match[0])
-            if pseudonym is not None:
-                pieces += [text[done : match.start()], pseudonym]
-                spans.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
-                done = match.end()
-            match = _CANDIDATES.search(text, max(done, match.start() + 1), line_end)
-        line_start = line_end + 1
-    return "".join([*pieces, text[done:]]), spans
+        done, candidate = 0, _HAS_TELLTALE(line) and _CANDIDATES.search(line)
+        while candidate:
+            if valid := _first_valid(candidate, cipher):
+                (kind, end, pseudonym), start = valid, written + candidate.start() - done
+                pieces += [line[done : candidate.start()], pseudonym]
+                done, written = end, start + len(pseudonym)
+                spans.append({"kind": kind, "start": start, "end": written})
+            candidate = _CANDIDATES.search(line, max(done, candidate.start() + 1))
+        pieces += [line[done:], "\n"]
+        written += len(line) - done + 1
+    return "".join(pieces[:-1]), spans
 
 
 def _pseudonymise_slice(cipher: Feistel, texts: pa.Array) -> pa.Array:
@@ -272,14 +160,20 @@ def _pseudonymise_slice(cipher: Feistel, texts: pa.Array) -> pa.Array:
     return structs({"text": changed, "spans": pa.array([spans for _, spans in results], pa.list_(span))})
 
 
+def key_fingerprint(key: bytes) -> str:
+    """A short name for a key, to be kept with pseudonyms: it tells which can be linked, and with what key."""
+    return hashlib.sha256(b"fingerprint of " + key).hexdigest()[:12]
+
+
 def with_pseudonyms(docs: DataFrame, key: bytes, backwards: bool = False) -> DataFrame:
     """Rewrite ``text`` and add ``replaced``, the ``kind``, ``start`` and ``end`` of each pseudonym.
 
-    `KINDS` lists what is found. Candidates that fail validation, and dates outside the years 1900 to
+    `LAYOUTS` lists what is found. Candidates that fail validation, and dates outside the years 1900 to
     2099, stay as they are. With ``backwards`` and the same key, pseudonyms turn back into their values.
 
     A null text stays null, with nothing replaced. Each row is rewritten by its text alone, so repeated
-    rows stay equal. Other columns stay, except that one named ``replaced`` gives way.
+    rows stay equal, and no rows give no rows. A text of any length is searched whole, and only the name of
+    a month can change its length. Other columns stay, except that one named ``replaced`` gives way.
     """
     if not key:
         raise ValueError("the pseudonym key is empty")
@@ -290,7 +184,11 @@ def with_pseudonyms(docs: DataFrame, key: bytes, backwards: bool = False) -> Dat
     return unwrap(rows.select(rewritten.alias("row"), F.col("new.spans").alias("replaced")), "replaced")
 
 
-def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
-    """`with_pseudonyms` without the report: the same rows and columns, and texts of the same lengths."""
+def pseudonymise(docs: DataFrame, key: bytes, length_column: str = "n_chars") -> DataFrame:
+    """`with_pseudonyms` without the report. The ``length_column``, if there is one, follows the text's length."""
     rows = with_pseudonyms(docs.select(whole_row(), "text"), key)
-    return unwrap(rows.select(rows["row"].withField("text", rows["text"]).alias("row")))
+    rewritten = rows["row"].withField("text", rows["text"])
+    if length_column in docs.columns:
+        growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
+        rewritten = rewritten.withField(length_column, rows["row"][length_column] + growth)
+    return unwrap(rows.select(rewritten.alias("row")))

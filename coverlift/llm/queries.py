@@ -16,7 +16,7 @@ from coverlift.llm.decontamination import with_benchmark_matches
 from coverlift.llm.html_text import main_texts
 from coverlift.llm.language_id import fit_language_model, with_language
 from coverlift.llm.packing import pack, token_pieces
-from coverlift.llm.pseudonyms import with_pseudonyms
+from coverlift.llm.pseudonyms import key_fingerprint, with_pseudonyms
 from coverlift.llm.quality_classifier import fit_quality_classifier, with_quality_score
 from coverlift.llm.quality_rules import quality_verdicts
 from coverlift.llm.repeated_passages import remove_repeated_passages
@@ -52,6 +52,11 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (_TRIAL_KEY if key is None else key).encode()
 
 
+def key_mark(key: bytes) -> Column:
+    """``key_fingerprint``, which reads ``public`` where anyone can reverse the pseudonyms."""
+    return F.lit("public" if key == _TRIAL_KEY.encode() else key_fingerprint(key)).alias("key_fingerprint")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id leaves that remainder; a null id is in no fold."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")
@@ -75,9 +80,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's text with pseudonyms for its personal data, and where they stand."""
-    rewritten = with_pseudonyms(read_table(spark, sf_dir, "documents"), pseudonym_key(spark))
-    return rewritten.selectExpr("doc_id", "text", "size(replaced) AS n_replaced", "replaced")
+    """Each document's text with pseudonyms for its personal data, where they stand, and whose key made them."""
+    key = pseudonym_key(spark)
+    rewritten = with_pseudonyms(read_table(spark, sf_dir, "documents"), key)
+    return rewritten.select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced", key_mark(key))
 
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,20 @@
 """Every address, number and credential here is made up for the tests, or a published example value."""
 
+import getpass
+import inspect
+import netrc
 import re
-from datetime import datetime
+import shlex
+import tokenize
+from contextlib import suppress
+from datetime import date, datetime, timedelta
+from ipaddress import IPv4Address
 
 import pytest
 
 from coverlift.llm.feistel import Feistel
 from coverlift.llm.pseudonyms import pseudonymise, pseudonymise_text, with_pseudonyms
+from coverlift.llm.value_formats import MONTHS
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
 
 KEY = b"made-up key"
@@ -32,6 +40,13 @@ VALUES = {
     "01.03.1980": "dotted_date",
     "March 3, 1980": "month_first_date",
     "29 Feb 2000": "day_first_date",
+    "212 555 0147": "phone",
+    "+44 (0)20 7946 0958": "international_phone",
+    "078 05 1120": "social_security",
+    "25-12-1980": "dashed_date",
+    "6011 0000 0000 0000 001": "card",
+    "MARCH 5TH, 1980": "month_first_date",
+    "2nd of may 1980": "day_first_date",
     "AKIA" + "MADEUP0123456789": "access_key",
     'db_password = "made-Up-1"': "secret",
     "TOKEN=" + "0123abcd" * 30: "secret",
@@ -43,6 +58,8 @@ def rewritten(text, key=KEY, backwards=False):
 
 
 def shape(text):
+    """The kinds of the characters. A month's name may have any length."""
+    text = re.sub(f"(?i){'|'.join(MONTHS)}", lambda name: name[0][:3], text)
     return re.sub(r"[^\W\d]", lambda letter: "A" if letter[0].isupper() else "a", re.sub(r"\d", "9", text))
 
 
@@ -75,9 +92,10 @@ def test_an_account_is_found_before_a_word_that_looks_like_more_of_it():
 def test_a_pseudonym_is_a_valid_value_of_the_same_format_and_only_the_key_undoes_it(value):
     text = f"é 😀\nsee {value} now."
     changed, spans = pseudonymise_text(text, Feistel(KEY))
-    assert spans == [{"kind": VALUES[value], "start": 8, "end": 8 + len(value.rstrip('"'))}]
+    span = {"kind": VALUES[value], "start": 8, "end": 8 + len(value.rstrip('"'))}
+    assert spans == [span | {"end": span["end"] + len(changed) - len(text)}]
     assert value not in changed and shape(changed) == shape(text)
-    assert pseudonymise_text(changed, Feistel(KEY, backwards=True)) == (text, spans)
+    assert pseudonymise_text(changed, Feistel(KEY, backwards=True)) == (text, [span])
     assert rewritten(text, b"another key") != changed
 
 
@@ -88,8 +106,13 @@ def test_a_pseudonym_is_a_valid_value_of_the_same_format_and_only_the_key_undoes
         "DE88 3704 0044 0532 0130 00",
         "666-05-1120",
         "300.1.2.3 and 1.2.3.4.5",
+        "bind 0.0.0.0 or 127.0.0.1, mask 255.255.255.0",
         "2021-02-29 or 1492-10-12",
         "version 4.0, page 1234567, the secret: nobody knows",
+        "order 078051120 of 2125550147 pieces at 1700000000004, version 1.2.3.4, offset +3.14159265",
+        "token = tokenizer.encode(text)\nself.token = args.token2; f(password=new_value1, secret=values[12])",
+        """eos_token = "<|end2|>"; pad_token=128009; token = 'newline'; PASSWORD = "${DB_PASS1}"; token==other12""",
+        inspect.getsource(getpass),
         "x" * 100_000 + "@" + "1." * 50_000,
     ],
     ids=lambda text: text[:20],
@@ -98,6 +121,18 @@ def test_what_fails_validation_stays(text):
     assert rewritten(text) == text
 
 
+@pytest.mark.parametrize("module", [tokenize, shlex, netrc])
+def test_source_code_about_tokens_and_passwords_has_no_secret(module):
+    assert "secret" not in {span["kind"] for span in pseudonymise_text(inspect.getsource(module), Feistel(KEY))[1]}
+
+
+@pytest.mark.parametrize(
+    "line", ["passwd='made$up'", "PASSWORD=madeupword", "password: madeup22", "?token=made4up", '"api_key": "madeup9"']
+)
+def test_credentials_are_found_in_code_settings_and_addresses(line):
+    assert rewritten(line) != line == rewritten(rewritten(line), backwards=True)
+
+
 def test_equal_values_stay_linked_across_their_spellings():
     def digits(text):
         return re.sub(r"\D", "", rewritten(text))
@@ -107,6 +142,58 @@ def test_equal_values_stay_linked_across_their_spellings():
     assert datetime.strptime(rewritten("31.12.1999"), "%d.%m.%Y") == datetime.fromisoformat(rewritten("1999-12-31"))
 
 
+@pytest.mark.parametrize("after", ["/12", " 12/29", " 123", "-01", ".5", "exp", " 1234"])
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111"])
+def test_a_card_is_replaced_whatever_follows_it(card, after):
+    assert rewritten(card + after) == rewritten(card) + after != card + after
+
+
+def test_bare_digits_count_after_a_word_that_says_what_they_are():
+    assert rewritten("SSN: 078051120") == "SSN: " + rewritten("078-05-1120").replace("-", "")
+    assert rewritten("Call me at 2125550147") == "Call me at " + rewritten("212 555 0147").replace(" ", "")
+    assert rewritten("+44 (0)20 7946 0958").replace("(0)", "") == rewritten("+44 20 7946 0958")
+
+
+def test_a_day_has_one_pseudonym_in_every_layout(chance):
+    layouts = ["%Y-%m-%d", "%-m/%-d/%Y", "%m/%d/%Y", "%d.%m.%Y", "%-d-%-m-%Y", "%B %-d, %Y", "%d %b %Y", "%d-%b-%Y"]
+    days, moved = {date(1900, 1, 1) + timedelta(chance.randrange(73_000)) for _ in range(300)}, set()
+    for day in days:
+        moved.add(other := date.fromisoformat(rewritten(str(day))))
+        for layout in layouts + ["%d/%m/%Y"] * (day.day > 12):
+            assert rewritten(day.strftime(layout)) == other.strftime(layout)
+            assert rewritten(other.strftime(layout), backwards=True) == day.strftime(layout)
+    assert len(moved) == len(days) and len(moved & days) < 10
+
+
+def test_exactly_the_words_change_that_a_separate_check_finds_valid(spark, chance):
+    def kind(word):
+        if word.isdigit():
+            doubled = "".join(str(int(digit) * (1 + at % 2)) for at, digit in enumerate(word[::-1]))
+            return "card" if sum(map(int, doubled)) % 10 == 0 else None
+        if re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", word):
+            return "social_security"
+        for name, parse in (("ip_address", IPv4Address), ("iso_date", date.fromisoformat)):
+            with suppress(ValueError):
+                return parse(word) and name
+        return None
+
+    forms = ["4###############", "###-0#-####", "1#.2##.#.##", "19##-0#-##", "word"]
+    words = [re.sub("#", lambda _: chance.choice("0012369"), form) for form in chance.choices(forms, k=3000)]
+    (row,) = with_pseudonyms(documents(spark, [(1, ", ".join(words))]), KEY).collect()
+    pairs = list(zip(words, row.text.split(", "), strict=True))
+    assert all(kind(old) == kind(new) and (kind(old) or old == new) for old, new in pairs)
+    assert [span.kind for span in row.replaced] == list(filter(None, map(kind, words)))
+    assert len(set(pairs)) == len(set(words)) == len({new for _, new in pairs})
+    assert sum(old != new for old, new in pairs) >= 0.995 * len(row.replaced)
+
+
+def test_the_length_column_follows_the_names_of_months(spark):
+    texts = [f"born {month} 1, 1980" for month in MONTHS]
+    docs = documents(spark, enumerate([*texts, None])).selectExpr("text", "bigint(length(text)) AS n_chars")
+    rows = pseudonymise(docs.selectExpr("*", "n_chars AS before"), KEY).where("n_chars <=> length(text)").collect()
+    assert len(rows) == 13 and any(row.n_chars != row.before for row in rows)
+
+
 def test_neighbouring_values_are_each_replaced():
     assert rewritten(" ".join(VALUES)) == " ".join(map(rewritten, VALUES))
 

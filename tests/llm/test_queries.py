@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
+from xxhash import xxh64_hexdigest
 
 import corpus_pipeline
 from coverlift.llm import queries
@@ -31,6 +32,55 @@ def joined(spark, small_dir):
     return run
 
 
+COLUMNS = {
+    queries.quality_outliers: """doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint,
+        n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, distance double""",
+    queries.benchmark_contamination: "doc_id bigint, contaminated boolean, n_items int, similarity double",
+    queries.pseudonymised_documents: "doc_id bigint, text string, n_replaced int",
+    queries.token_length_histogram: "n_tokens bigint, n_docs bigint",
+    queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
+    queries.packed_pieces: """doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint,
+        sequence_id bigint, offset bigint""",
+    queries.simhash_groups: "doc_id bigint, fingerprint string, component_id bigint",
+    queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.predicted_languages: "doc_id bigint, held_out boolean, lang_pred string, score double",
+    queries.deduplicated_passages: "doc_id bigint, text string, n_words bigint, n_removed_words bigint",
+    queries.phrase_collocations: """lang string, rank bigint, phrase string, a bigint, l bigint, r bigint,
+        n bigint, score bigint""",
+    queries.token_round_trips: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
+    queries.importance_sample: "doc_id bigint, n_features bigint, weight bigint, score bigint, rank bigint",
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    """All four tables, with the odd texts in them and extra columns of clashing names."""
+    folder, docs = tmp_path_factory.mktemp("odd"), documents(spark, enumerate([*ODD_TEXTS, "so be it. " * 30]))
+    docs = docs.selectExpr("*", "doc_id AS item_id", "doc_id AS page_id", "lang AS url", "text AS html", "1 AS quality")
+    for name in ("documents", "benchmark", "pages", "labels"):
+        docs.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", COLUMNS)
+def test_every_job_gives_its_columns_on_odd_tables(spark, odd_dir, job):
+    result, expected = job(spark, odd_dir), [tuple(column.split()) for column in COLUMNS[job].split(",")]
+    assert result.dtypes[: len(expected)] == expected and result.collect()
+
+
+def test_fingerprints_have_sixteen_hexadecimal_digits(spark, odd_dir):
+    found = dict(queries.simhash_groups(spark, odd_dir).select("doc_id", "fingerprint").collect())
+    assert [found[0], found[3], found[4]] == ["0" * 16, xxh64_hexdigest(b"one", 42), xxh64_hexdigest(b"two words", 42)]
+
+
+def test_pseudonyms_say_whose_key_made_them(spark, odd_dir):
+    assert queries.pseudonymised_documents(spark, odd_dir).first().key_fingerprint == "public"
+    spark.conf.set(queries.PSEUDONYM_KEY_SETTING, "a key made up for the test")
+    own = queries.pseudonymised_documents(spark, odd_dir)
+    spark.conf.unset(queries.PSEUDONYM_KEY_SETTING)
+    assert re.fullmatch("[0-9a-f]{12}", own.first().key_fingerprint)
+
+
 def test_held_out_languages_are_predicted(joined):
     rows = joined(queries.predicted_languages, "documents")
     assert list(rows.held_out) == [zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in rows.doc_id]
