@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before has kept, and the folder of source
 tables. All but the last return rows with the columns of ``documents``.
+
+In every stage, a very long text is worked on whole, no rows give no rows, and further columns may have any
+name. The first four stages pass such columns on unchanged, and the last ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +14,54 @@ from coverlift.llm.decontamination import drop_contaminated
 from coverlift.llm.packing import pack, token_pieces
 from coverlift.llm.pseudonyms import pseudonymise
 from coverlift.llm.quality_rules import keep_usual
-from coverlift.llm.queries import TOKENIZER, pseudonym_key, read_table
+from coverlift.llm.queries import TOKENIZER, key_mark, pseudonym_key, read_table
 from coverlift.llm.simhash import drop_near_duplicates
 from coverlift.llm.tokenizing import tokenizer_file
 from coverlift.sources.scratch import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, mostly repeated, or outliers in their language and source."""
+    """Drop documents that are too short, mostly repeated, or outliers in their language and source.
+
+    Null and empty texts are too short. A null language or source is one of its own. Repeated rows count
+    once in the estimates, and stay or go together.
+    """
     return keep_usual(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents with near SimHash fingerprints."""
+    """Keep the lowest id of each group of documents with near SimHash fingerprints.
+
+    Texts without a word, null ones too, have the fingerprint 0. A null id loses to any other, and of
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.
+
+    Each row is judged by its text alone. Null and empty texts stay, and so does all with an empty benchmark.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as the values, so ``n_chars`` stays right."""
+    """Replace personal data by pseudonyms, and keep ``n_chars`` in step with the text.
+
+    Every row stays, repeated ones too. A null text or ``n_chars`` stays null.
+    """
     return pseudonymise(docs, pseudonym_key(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
-    return pack(token_pieces(docs, tokenizer_file(TOKENIZER))).withColumn("ids_crc32", F.crc32("ids"))
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end token, and repeated rows are packed each. ``key_fingerprint`` names
+    the key of the pseudonyms.
+    """
+    pieces = pack(token_pieces(docs, tokenizer_file(TOKENIZER)))
+    return pieces.select("*", F.crc32("ids").alias("ids_crc32"), key_mark(pseudonym_key(spark)))
 
 
 STAGES = [
