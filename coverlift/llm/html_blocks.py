@@ -32,12 +32,12 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-# Words in class, id and role attributes: those for what stands around an article, those for places in the
-# layout, and those that only qualify the others.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies newsletter notice promo related replies share social sponsor sponsored
-    subscribe""".split()
+# Words in class, id and role attributes: those for other people's text, for all that stands around an
+# article, for places in the layout, and those that only qualify the others.
+_FOREIGN_WORDS = frozenset("ad ads advert advertisement adverts comment comments replies sponsored".split())
+_FURNITURE_WORDS = _FOREIGN_WORDS.union(
+    """breadcrumb breadcrumbs complementary consent contentinfo cookie cookies newsletter notice promo related
+    share social sponsor subscribe""".split()
 )
 _FRAME_WORDS = frozenset("banner dialog footer masthead menu modal nav navbar navigation popup sidebar".split())
 _FILLER_WORDS = frozenset(
@@ -59,30 +59,36 @@ class Element(NamedTuple):
     mark: int
 
 
-def _mark_of_name(name: str) -> int:
+def _mark_of_name(attribute: str, name: str) -> int:
     words = set(re.findall("[a-z]+", name)) - _FILLER_WORDS
     if not words & (_FURNITURE_WORDS | _FRAME_WORDS):
         return PLAIN
-    return FRAME if words <= _FRAME_WORDS else FURNITURE if words <= _FURNITURE_WORDS | _FRAME_WORDS else SUSPECT
+    # An id is often made from a section's heading, such as "Cookies" or "Navigation".
+    if not words <= _FURNITURE_WORDS | _FRAME_WORDS or attribute == "id" and not words & _FOREIGN_WORDS:
+        return SUSPECT
+    return FRAME if words <= _FRAME_WORDS else FURNITURE
 
 
 @lru_cache(maxsize=4096)
-def _mark(tag: str, attributes: str) -> int:
+def _mark(tag: str, attributes: str, in_content: bool) -> int:
     attributes = attributes.lower()
-    # A heading's id is made from its words, and says nothing about its part in the page.
-    values = (value for kind, value in _NAMES.findall(attributes) if kind != "id" or not re.fullmatch("h[1-6]", tag))
-    names = set(re.findall(r"""[^\s"']+""", _DESCRIPTION.sub("", " ".join(values))))
+    names = {
+        name: _mark_of_name(attribute, name)
+        for attribute, value in sorted(_NAMES.findall(attributes), reverse=True)
+        if attribute != "id" or tag in _BLOCK_TAGS and not re.fullmatch("h[1-6]", tag)
+        for name in re.findall(r"""[^\s"']+""", _DESCRIPTION.sub("", value))
+    }
     if tag in ("html", "body", "main"):
         return MAIN if tag == "main" else PLAIN
     if tag in _FURNITURE_TAGS or _HIDDEN.search(attributes):
         return FURNITURE
-    named = max(map(_mark_of_name, names), default=PLAIN)
-    if names & _CONTENT_NAMES:
+    named = max(names.values(), default=PLAIN)
+    if names.keys() & _CONTENT_NAMES:
         named = min(named, SUSPECT)
     if (tag == "article" or "articlebody" in names) and named <= SUSPECT:
         return ARTICLE
-    is_header = tag == "header" or any("header" in name for name in names)
-    return max(named, FRAME if tag == "form" else SUSPECT if is_header else PLAIN)
+    heads_site = not in_content and (tag == "header" or tag == "div" and any("header" in name for name in names))
+    return max(named, FRAME if tag == "form" else SUSPECT if heads_site else PLAIN)
 
 
 def parse_page(html: str) -> tuple[str, list[Element]]:
@@ -130,7 +136,9 @@ def parse_page(html: str) -> tuple[str, list[Element]]:
         elif name not in _VOID_TAGS and (is_block or name == "a" or not attributes.endswith("/")):
             if is_block and block_tag == "p" or name == block_tag and name in _CLOSED_BY_SIBLING:
                 close(block_tag)
-            mark = _mark(name, "" if name == "a" else attributes)
+            # Within source code, classes such as "comment" only colour the text.
+            is_unnamed = name == "a" or is_open["pre"] or is_open["code"]
+            mark = _mark(name, "" if is_unnamed else attributes, is_open["article"] + is_open["main"] > 0)
             first = len(lines) + (mark != PLAIN and any(map(str.strip, texts)))
             # Furniture that stands inside a paragraph, such as a button, leaves the paragraph whole.
             stack.append((name, mark, first, not is_block and (is_muted or mark >= FRAME)))

@@ -26,6 +26,10 @@ class Block(NamedTuple):
     tokens: int
     repetition: int
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and self.repetition < TEMPLATE
+
 
 def _totals(values: Iterable[int]) -> Callable[[Element], int]:
     """A function that sums the blocks' ``values`` within any element."""
@@ -46,15 +50,17 @@ class _Page:
     def __init__(self, blocks: Sequence[Block], outline: Sequence[Element], min_tokens: int):
         self.blocks, self.outline, self.min_tokens = blocks, outline, min_tokens
         self.in_article, self.in_main = self.marked(ARTICLE), self.marked(MAIN)
-        self.headline = next((at for at, own in enumerate(blocks) if own.tag == "h1" and own.repetition < TEMPLATE), -1)
+        self.headline = next((at for at, own in enumerate(blocks) if own.is_headline), -1)
         self.is_out = self._furniture()
 
     def marked(self, *marks: int) -> list[int]:
         return _within((element for element in self.outline if element.mark in marks), len(self.blocks))
 
     def _furniture(self) -> list[bool]:
-        """Furniture and menus. An element is none that was left open around ``<main>``, or around the page's
-        headline and most of its unique text."""
+        """For each block, whether it is a menu or in furniture.
+
+        An element was only left open if it holds ``<main>``, or the headline and most of the unique text.
+        """
         unique = _totals(own.tokens * (own.repetition == UNIQUE) for own in self.blocks)
         page, furniture, last_main = Element(0, len(self.blocks), PLAIN), [], -1
         for element in self.outline:
@@ -89,7 +95,7 @@ class _Page:
             at, blocks = run[0], [self.blocks[at] for at in run]
             factor = MARKUP_FACTOR ** ((self.in_article[at] > 0) + (self.in_main[at] > 0) - doubts[at])
             length = sum(own.tokens * WEIGHTS[own.repetition] for own in blocks)
-            is_titled_article = self.in_article[at] > 0 and self.headline in run
+            is_titled_article = self.in_article[at] > 0 and any(own.is_headline for own in blocks)
             return is_titled_article, factor * length, factor * sum(own.tokens for own in blocks)
 
         return max((run for run in self.runs() if any(map(is_text, run))), key=merit, default=[])
@@ -112,8 +118,11 @@ class _Page:
         return kept if level == TEMPLATE else self._without_template(kept)
 
     def _extent(self, own: list[int], anchor: int) -> list[int]:
-        """The marked articles with ``own`` blocks or else the smallest element with all their prose and long
-        blocks. Where only the page or its main part is that, it is cut to the stretch of its own blocks."""
+        """For each block, whether it is where the article is.
+
+        That is in the marked articles with ``own`` blocks, or else in the smallest element that has all the
+        prose and the long ones among them. A main part or a whole page is cut to the stretch of its own blocks.
+        """
         blocks = self.blocks
         if self.in_article[anchor]:
             count = _totals(map(set(own).__contains__, range(len(blocks))))

@@ -33,6 +33,10 @@ SINGLE_PAGES = {
     ),
     "<nav><a href=/>left open</a><h1>Title</h1><p>body<div class=comment-list><p>a b": "Title\n\nbody",
     "<p>brief<div id=comments><p>a comment that is many times longer than what it is about</div>": "brief",
+    """<header><h1>Site</h1><p>its motto</header><article><h1>Title</h1><section id=cookies><p>bake</section>
+    <pre>x <span class=comment># why</span></pre><table><tr class=header><th>top</table></article>""": (
+        "Title\n\nbake\n\nx # why\n\ntop"
+    ),
     "<form>sign up</form><div class=ad><p>buy this</div>": "",
     "<article>" + "<p>long page" * 50_000: "\n\n".join(["long page"] * 50_000),
 }
