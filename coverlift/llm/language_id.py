@@ -131,8 +131,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, judged by the whole ``text`` alone.
 
     A text that is null or has no letter is `UNDETERMINED` with score 0, and so is every text if the
-    model has learnt no language. A tie goes to the language that sorts first. Other columns stay,
-    unless they have the added names.
+    model has learnt no language. A tie goes to the language that sorts first. A very long text is
+    counted in full, a part at a time. Repeated rows get equal results, and no rows give no rows. Other
+    columns stay, unless they have the added names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predict = text_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

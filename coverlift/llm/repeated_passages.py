@@ -238,9 +238,8 @@ def _keyed(texts: DataFrame, columns: str) -> str:
     return f"key {dict(texts.dtypes)['key']}, {columns}"
 
 
-def _shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _shared_seeds(listed: DataFrame, settings: PassageSettings) -> DataFrame:
     """By ``key``, the list ``shared`` of a document's seeds that others have too, and over how many tasks."""
-    listed = stored(map_batches(texts, partial(_seeds, settings), _keyed(texts, "seeds array<long>")))
     seeds = listed.select("key", F.explode("seeds").alias("seed"))
     is_shared = F.expr("min(xxhash64(key)) != max(xxhash64(key)) AS is_shared")
     totals = seeds.groupBy("seed").agg(is_shared, F.count("*").alias("suffixes"))
@@ -262,10 +261,10 @@ def _repeated_ranges(texts: DataFrame, shared: DataFrame, settings: PassageSetti
     return repeated.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
-def _involved_and_others(rows: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _involved_and_others(rows: DataFrame, listed: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Set apart the rows that have neither a shared seed nor a twin, if that can be done without shuffling them."""
     code = F.xxhash64("key").alias("code")
-    twins = rows.groupBy(code).count().where("count > 1")
+    twins = listed.groupBy(code).count().where("count > 1")
     codes = stored(stack([shared.select(code), twins.select("code")]))
     if codes.count() > MAX_BROADCAST_KEYS:
         return rows, rows.limit(0)
@@ -288,8 +287,9 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     rows = docs.select(document_key(), "text")
     # Keys come back from tables and tasks with nullable fields. A cast at each join would shuffle the texts anew.
     rows = rows.withColumn("key", rows["key"].cast(rows.schema["key"].dataType.simpleString()))
-    shared = _shared_seeds(rows, settings)
-    involved, bystanders = _involved_and_others(rows, shared)
+    listed = stored(map_batches(rows, partial(_seeds, settings), _keyed(rows, "seeds array<long>")))
+    shared = _shared_seeds(listed, settings)
+    involved, bystanders = _involved_and_others(rows, listed, shared)
     texts = involved.dropDuplicates(["key"])
     with_ranges = stack([texts.join(_repeated_ranges(texts, shared, settings), "key", "left"), bystanders])
     cut = with_ranges.withColumn("result", text_udf(_remove, _RESULT)("text", "ranges"))

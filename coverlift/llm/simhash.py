@@ -135,7 +135,8 @@ def near_duplicate_groups(
 
     That is the lowest id reached through fingerprints at most ``max_distance`` bits apart, and null if
     the group has only null ids. Texts without words share the fingerprint 0 and link like any other.
-    A shared id links nothing. Other columns are ignored, and no rows give no rows.
+    A very long text has all its shingles counted. Repeated rows each get a row, and a shared id links
+    nothing. Other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id")

@@ -160,8 +160,11 @@ def ipv6_address(cipher: Feistel, value: str) -> str | None:
 
 
 def _day_class(day: date) -> tuple[bool, ...]:
-    """What a layout can show of a day besides its value: whether month and day need padding, whether they
-    could be swapped, and whether the month's name has a short form. Days are permuted within such a class."""
+    """Days are permuted among those that fit the same layouts and read alike in them.
+
+    That depends on whether month and day need padding, whether the day could be a month, and whether the
+    month's name has a short form.
+    """
     return day.month < 10, day.day < 10, day.day <= 12, day.month == 5
 
 

@@ -127,7 +127,8 @@ def test_source_code_about_tokens_and_passwords_has_no_secret(module):
 
 
 @pytest.mark.parametrize(
-    "line", ["passwd='made$up'", "PASSWORD=madeupword", "password: madeup22", "?token=made4up", '"api_key": "madeup9"']
+    "line",
+    ["passwd='made$up'", "PASSWORD=madeupword", "password: madeup22", "?token=made4up", '"api_key": "madeup9"'],
 )
 def test_credentials_are_found_in_code_settings_and_addresses(line):
     assert rewritten(line) != line == rewritten(rewritten(line), backwards=True)
