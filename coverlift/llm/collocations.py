@@ -11,6 +11,9 @@ stretch of text between punctuation marks. Each length takes four steps:
 
 A relation is kept in blocks of whole texts, so the merge join needs no shuffle and no sort. Only partial
 counts are shuffled, and a word that fills a third of the corpus sends one row from each task.
+
+Nearly all groups are rare, so they go by a short hash in place of their text. Groups that share a hash can
+only seem too frequent, and the few that pass the semi join are counted once more by their text.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -23,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import map_batches, slices, text_udf
+from coverlift.llm.batches import map_batches, slices
 from coverlift.llm.words import find, split_words, text_hashes
 from coverlift.operators.frames import stack
 from coverlift.operators.ordering import ordered
@@ -32,10 +35,10 @@ from coverlift.sources.scratch import stored
 
 UNDETERMINED = "und"
 BLOCK_BYTES = 2 << 20
-# So many frequent phrases are broadcast, at eight bytes each. With more, the semi join shuffles.
+# The keys of so many frequent groups are broadcast, at eight bytes each. With more, the semi join shuffles.
 MAX_BROADCAST_PHRASES = 4_000_000
-# No phrase is empty, so this one can carry the count of all occurrences.
-_ANY_PHRASE = ""
+KEY_BITS = 48
+_BLOCK = "lang string, all_words long, gaps binary, codes binary, phrases array<string>, counts array<int>"
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
@@ -61,6 +64,7 @@ class Occurrences(NamedTuple):
     """
 
     lang: str
+    all_words: int
     places: np.ndarray
     codes: np.ndarray
     phrases: pa.Array
@@ -70,7 +74,8 @@ class Occurrences(NamedTuple):
         words = split_words(pc.ascii_lower(texts), _IN_WORD.__getitem__)
         pieces = np.cumsum(_ENDS_PIECE[words.data], dtype=np.int32)[words.starts]
         coded = words.strings().dictionary_encode()
-        return cls(lang, pieces + np.arange(len(words), dtype=np.int32), coded.indices.to_numpy(), coded.dictionary)
+        places = pieces + np.arange(len(words), dtype=np.int32)
+        return cls(lang, len(words), places, coded.indices.to_numpy(), coded.dictionary)
 
     def extended(self) -> "Occurrences":
         """The merge join. Both sides are this sorted block, so a row's only possible partner is the next."""
@@ -80,24 +85,36 @@ class Occurrences(NamedTuple):
         parts = pc.split_pattern(self.phrases, " ", max_splits=1, reverse=True)
         last_words = parts.flatten().take(parts.offsets.to_numpy()[rights + 1] - 1)
         phrases = pc.binary_join_element_wise(self.phrases.take(lefts), last_words, " ")
-        return Occurrences(self.lang, self.places[joined], coded.indices.to_numpy(), phrases)
+        return self._replace(places=self.places[joined], codes=coded.indices.to_numpy(), phrases=phrases)
 
     def only(self, codes: np.ndarray) -> "Occurrences":
         """The semi join: the occurrences of the phrases with these codes."""
         renumbered = np.full(len(self.phrases), -1, np.int32)
         renumbered[codes] = np.arange(len(codes))
         own = renumbered[self.codes]
-        return Occurrences(self.lang, self.places[own >= 0], own[own >= 0], self.phrases.take(codes))
+        return self._replace(places=self.places[own >= 0], codes=own[own >= 0], phrases=self.phrases.take(codes))
+
+    def keys(self) -> np.ndarray:
+        """The key of each phrase's group."""
+        hashes = text_hashes(self.phrases) + text_hashes(pa.array([f"{self.lang}\n"]))
+        return (hashes >> (64 - KEY_BITS)).view(np.int64)
 
-    def counts(self) -> pa.RecordBatch:
-        phrases = pa.concat_arrays([self.phrases, pa.array([_ANY_PHRASE])])
-        counts = np.append(np.bincount(self.codes), len(self.codes))
-        return pa.record_batch({"lang": pa.repeat(self.lang, len(counts)), "phrase": phrases, "count": counts})
+    def groups(self) -> pa.RecordBatch:
+        return pa.record_batch({"key": self.keys(), "count": np.bincount(self.codes)})
 
     def row(self) -> pa.RecordBatch:
-        gaps, codes = np.diff(self.places, prepend=np.int32(0)).tobytes(), self.codes.tobytes()
-        phrases = pa.ListArray.from_arrays([0, len(self.phrases)], self.phrases)
-        return pa.record_batch({"lang": [self.lang], "gaps": [gaps], "codes": [codes], "phrases": phrases})
+        def listed(values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays([0, len(values)], values)
+
+        columns = {
+            "lang": [self.lang],
+            "all_words": [self.all_words],
+            "gaps": [np.diff(self.places, prepend=np.int32(0)).tobytes()],
+            "codes": [self.codes.tobytes()],
+            "phrases": listed(self.phrases),
+            "counts": listed(pa.array(np.bincount(self.codes), pa.int32())),
+        }
+        return pa.record_batch(columns)
 
 
 def _word_blocks(texts: pa.RecordBatch) -> Iterator[Occurrences]:
@@ -108,9 +125,24 @@ def _word_blocks(texts: pa.RecordBatch) -> Iterator[Occurrences]:
 
 
 def _saved_blocks(rows: pa.RecordBatch) -> Iterator[Occurrences]:
-    for lang, gaps, codes, phrases in zip(rows["lang"], rows["gaps"], rows["codes"], rows["phrases"], strict=True):
-        places = np.cumsum(np.frombuffer(gaps.as_buffer(), np.int32), dtype=np.int32)
-        yield Occurrences(lang.as_py(), places, np.frombuffer(codes.as_buffer(), np.int32), phrases.values)
+    columns = rows.select(["lang", "all_words", "gaps", "codes", "phrases"]).columns
+    for lang, all_words, *packed, phrases in zip(*columns, strict=True):
+        gaps, codes = (np.frombuffer(values.as_buffer(), np.int32) for values in packed)
+        yield Occurrences(lang.as_py(), all_words.as_py(), np.cumsum(gaps, dtype=np.int32), codes, phrases.values)
+
+
+def _extended_blocks(rows: pa.RecordBatch) -> Iterator[Occurrences]:
+    return map(Occurrences.extended, _saved_blocks(rows))
+
+
+def _kept_blocks(rows: pa.RecordBatch) -> Iterator[Occurrences]:
+    return (block.only(kept.values.to_numpy()) for block, kept in zip(_saved_blocks(rows), rows["kept"], strict=True))
+
+
+def _listed_keys(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for block, number in zip(_saved_blocks(rows), rows["block"], strict=True):
+        keys = block.keys()
+        yield pa.record_batch({"block": pa.repeat(number, len(keys)), "code": np.arange(len(keys)), "key": keys})
 
 
 class _Relation(NamedTuple):
@@ -119,47 +151,32 @@ class _Relation(NamedTuple):
     rows: DataFrame
     blocks: Callable[[pa.RecordBatch], Iterable[Occurrences]]
 
-    def frequent(self, min_count: int) -> DataFrame:
+    def frequent_keys(self, min_count: int) -> DataFrame:
         rows, blocks = self
-        schema = "lang string, phrase string, count long"
-        counts = map_batches(rows, lambda batch: map(Occurrences.counts, blocks(batch)), schema)
-        return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(f"count >= {min_count}")
+        groups = map_batches(rows, lambda batch: map(Occurrences.groups, blocks(batch)), "key long, count long")
+        totals = groups.groupBy("key").agg(F.sum("count").alias("count"))
+        return stored(totals.where(f"count >= {min_count}").select("key"))
 
     def saved(self) -> DataFrame:
         rows, blocks = self
-        schema = "lang string, gaps binary, codes binary, phrases array<string>"
-        packed = map_batches(rows, lambda batch: (block.row() for block in blocks(batch) if len(block.codes)), schema)
+        packed = map_batches(rows, lambda batch: map(Occurrences.row, blocks(batch)), _BLOCK)
         return stored(packed.withColumn("block", F.monotonically_increasing_id()))
 
-    def among(self, frequent: DataFrame) -> "_Relation":
-        """The semi join with the ``frequent`` groups.
-
-        A broadcast holds their hashes. A rare phrase that slips through by an equal hash does no harm,
-        for groups are counted by their text, and none of its extensions can be frequent.
-        """
+    def among(self, keys: DataFrame) -> "_Relation":
+        """The semi join with the groups of these ``keys``."""
         rows, blocks = self
-        if frequent.count() <= MAX_BROADCAST_PHRASES:
-            hashed = text_udf(lambda phrases, langs: pa.array(_hashes(phrases, langs)), "long")("phrase", "lang")
-            known = rows.sparkSession.sparkContext.broadcast(np.sort(frequent.select(hashed).toArrow()[0].to_numpy()))
+        if keys.count() <= MAX_BROADCAST_PHRASES:
+            known = rows.sparkSession.sparkContext.broadcast(np.sort(keys.toArrow()["key"].to_numpy()))
 
             def known_only(block: Occurrences) -> Occurrences:
-                return block.only(np.flatnonzero(find(known.value, _hashes(block.phrases, block.lang)) >= 0))
+                return block.only(np.flatnonzero(find(known.value, block.keys()) >= 0))
 
             return _Relation(rows, lambda batch: map(known_only, blocks(batch)))
 
         saved = self.saved()
-        listed = saved.select("block", "lang", F.posexplode("phrases").alias("code", "phrase"))
-        kept = lookup(listed, frequent, ["lang", "phrase"], "left_semi", "block")
-        by_block = kept.groupBy("block").agg(F.collect_list("code").alias("kept"))
-        return _Relation(saved.join(by_block, "block"), _kept_only)
-
-
-def _hashes(phrases: pa.Array, lang: pa.Array | str) -> np.ndarray:
-    return text_hashes(pc.binary_join_element_wise(phrases, lang, "\n")).view(np.int64)
-
-
-def _kept_only(rows: pa.RecordBatch) -> Iterator[Occurrences]:
-    return (block.only(kept.values.to_numpy()) for block, kept in zip(_saved_blocks(rows), rows["kept"], strict=True))
+        listed = map_batches(saved, _listed_keys, "block long, code long, key long")
+        kept = lookup(listed, keys, ["key"], "left_semi", "block").groupBy("block")
+        return _Relation(saved.join(kept.agg(F.collect_list("code").alias("kept")), "block"), _kept_blocks)
 
 
 def frequent_phrases(docs: DataFrame, settings: CollocationSettings = CollocationSettings()) -> DataFrame:
@@ -168,15 +185,16 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
     The empty phrase, of no words, counts all the words of its language.
     """
     texts = docs.where("text IS NOT NULL").selectExpr(f"coalesce(string(lang), '{UNDETERMINED}') AS lang", "text")
-    candidates = _Relation(texts, _word_blocks)
-    frequent = stored(candidates.frequent(settings.min_count))
-    found = [frequent.selectExpr("*", f"int(phrase != '{_ANY_PHRASE}') AS n_words")]
-    for length in range(2, settings.max_words + 1):
-        occurrences = candidates.among(frequent).saved()
-        candidates = _Relation(occurrences, lambda rows: map(Occurrences.extended, _saved_blocks(rows)))
-        frequent = stored(candidates.frequent(settings.min_count).where(f"phrase != '{_ANY_PHRASE}'"))
-        found.append(frequent.withColumn("n_words", F.lit(length)))
-    return stack(found)
+    candidates, counts = _Relation(texts, _word_blocks), []
+    for length in range(1, settings.max_words + 1):
+        occurrences = candidates.among(candidates.frequent_keys(settings.min_count)).saved()
+        candidates = _Relation(occurrences, _extended_blocks)
+        listed = "inline(arrays_zip(phrases, counts)) AS (phrase, count)"
+        counts.append(occurrences.selectExpr("lang", listed, f"{length} AS n_words"))
+        if length == 1:
+            counts.append(occurrences.selectExpr("lang", "'' AS phrase", "all_words AS count", "0 AS n_words"))
+    totals = stack(counts).groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
+    return stored(totals.where(f"count >= {settings.min_count}"))
 
 
 def _part(first: str, length: str) -> str:

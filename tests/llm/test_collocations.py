@@ -53,7 +53,12 @@ def test_either_semi_join_gives_the_plain_count(spark, chance, request, monkeypa
     assert {len(row[2].split(" ")) for row in found} == {2, 3, 4} and "new york" not in {row[2] for row in found}
 
 
-def test_counts_and_nesting_at_their_exact_limits(spark):
+def test_counts_and_nesting_at_their_exact_limits_even_if_groups_share_keys(spark, monkeypatch):
+    def all_keys(relation, min_count):
+        return frequent_keys(relation, 1)
+
+    frequent_keys = mining._Relation.frequent_keys
+    monkeypatch.setattr(mining._Relation, "frequent_keys", all_keys)
     texts = {"aa": "x y z. " * 32 + "x y. " * 8 + "y z. " * 9, "bb": "p q, " * 29 + "r s; " * 30}
     assert mined(spark, [(None, text, lang) for lang, text in texts.items()]) == [
         ("aa", 1, "y z", 41, 49, 41, 130, 911111, 1),
