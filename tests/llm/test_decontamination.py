@@ -1,6 +1,5 @@
 import re
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,8 @@ from coverlift.llm.decontamination import (
     drop_contaminated,
     with_benchmark_matches,
 )
-from coverlift.operators.frames import summary_table
-from coverlift.sources.scratch import scratch_root
+from coverlift.operators.frames import stack, summary_table
+from coverlift.sources.scratch import stored
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
 
 
@@ -124,14 +123,17 @@ def test_items_are_found_anywhere_in_any_case_and_in_any_number_of_passes(leaky,
     assert bag(found) == {(1, 0, 200_000, 30, 1): 1, (2, 0, 300, 30, 1): 2, (2, 1, 0, 300, 1): 2}
 
 
-def test_further_passes_save_their_matches_and_no_text(spark, leaky, monkeypatch):
+def test_further_passes_save_their_matches_and_no_text(leaky, monkeypatch):
+    saved = []
+
+    def store(rows):
+        saved.append(stored(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(decontamination, "stored", store)
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
-    scratch_root(spark)
-    scratch = Path(scratch_root(spark).removeprefix("file:"))
-    before = set(scratch.rglob("*.parquet"))
     assert bag(with_benchmark_matches(*leaky, max_index_bytes=700).selectExpr("inline(matches)")).total() == 5
-    saved = spark.read.parquet(*map(str, set(scratch.rglob("*.parquet")) - before))
-    assert saved.columns == ["digest", "match"] and 0 < saved.count() <= 5
+    assert stack(saved).columns == ["digest", "match"] and 0 < stack(saved).count() <= 5
 
 
 def test_clean_rows_stay_as_they_are(leaky):
