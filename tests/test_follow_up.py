@@ -78,7 +78,11 @@ def test_a_rerun_costs_only_what_is_new(spark, tmp_path, monkeypatch):
     assert settled(results) == OUTCOMES | {("di", "bought", date(2024, 3, 31))}
     patches = {path.parent.name: path for path in set(output.rglob("*.patch")) - written}
     assert patches.keys() == {"client", "outcomes"}
-    assert all(spark.read.parquet(str(path)).where("owner_ssn != 'di'").isEmpty() for path in patches.values())
+    # A patch has all that changed since the last whole version, and the record tells what this run added.
+    for path in patches.values():
+        assert {row.owner_ssn for row in spark.read.parquet(str(path)).collect()} == set(OWNERS[:4])
+    record = Workspace(spark, str(output)).table("primary/last_changes", maintenance.RECORDED_CHANGES)
+    assert [row.change_id for row in record.read().where("feed_no > 2").collect()] == [LATE["change_id"]]
     leads = [spark.read.parquet(str(path)) for path in sorted(output.glob("campaigns/follow_up/*/remaining_leads/v*"))]
     assert [[row.owner_ssn for row in version.collect()] for version in leads] == [["di"], []]
 
@@ -95,3 +99,10 @@ def test_a_stop_after_any_save_is_made_good_by_the_next_run(spark, tmp_path, mon
             patch.setattr(module, step, stop)
             follow_up.campaign_results(spark, source, output)
     assert settled(follow_up.campaign_results(spark, source, output)) == {row for row in OUTCOMES if row[0] != "an"}
+
+
+@pytest.mark.slow
+def test_selected_owners_buy_at_least_twice_as_often_as_the_others(spark, data_dir):
+    rows = follow_up.campaign_results(spark, f"{data_dir}/sf0.1").toPandas()
+    bought = rows.outcome == "bought"
+    assert bought.sum() >= 150 and bought[rows.selected].mean() >= 2 * bought[~rows.selected].mean()
