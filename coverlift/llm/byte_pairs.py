@@ -8,6 +8,7 @@ by `merge_trees`, and a worker remembers the words that it has merged. Rows are
 import json
 import re
 from functools import lru_cache
+from unicodedata import combining
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 0x100))
 # Small Latin and Cyrillic letters. A word of these alone is normal as it is, and needs no splitting.
 _PLAIN_LETTERS = "[a-zß-öø-ÿа-я]"
+# The library takes over a hundred bytes of memory for each that it splits, so it gets about so many characters.
+CHARACTERS_PER_SPLIT = 1 << 14
+_LOOK_AHEAD = 64
 
 
 def _bytes_of(spelling: str) -> bytes:
@@ -57,7 +61,7 @@ class Codec:
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._merges = Merges([pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]], ids)
         letters = [chr(point) for point in sorted(_BYTE_OF, key=_BYTE_OF.get)]
-        self._inner, self._final = (np.array([ids[letter + end] for letter in letters]) for end in ("", suffix))
+        self._inner, self._final = (np.int32([ids[letter + end] for letter in letters]) for end in ("", suffix))
 
         self._memory = WordMemory(self._word_ids)
         rules = Tokenizer.from_str(json.dumps(file | {"model": model | {"vocab": {}, "merges": []}}))
@@ -99,13 +103,42 @@ class Codec:
     def _split(self, word: str) -> list[bytes]:
         return [_bytes_of(part) for part, _ in self._pre_tokenize(self._normalise(word))]
 
+    def _split_in_parts(self, word: str) -> list[bytes]:
+        """`_split` for a stretch of any length without blanks, such as Chinese prose or encoded data."""
+        pieces, unfinished, start = [], [], 0
+        while start < len(word):
+            start, part, goes_on = self._next_part(word, start)
+            if unfinished and len(part) > goes_on:
+                part[0], unfinished = b"".join([*unfinished, part[0]]), []
+            if goes_on:
+                unfinished.append(part.pop())
+            pieces += part
+        return pieces
+
+    def _next_part(self, word: str, start: int) -> tuple[int, list[bytes], bool]:
+        """Where the part from ``start`` can end, its pieces, and whether the last of them goes on in the next part.
+
+        It can end where splitting it together with what follows gives the same pieces, or only joins those two.
+        """
+        end = first_try = start + CHARACTERS_PER_SPLIT
+        while end < len(word):
+            if not combining(word[end]):
+                ahead = word[end : end + _LOOK_AHEAD]
+                part, following, both = map(self._split, (word[start:end], ahead, word[start:end] + ahead))
+                if both == part + following:
+                    return end, part, False
+                if part and following and both == [*part[:-1], part[-1] + following[0], *following[1:]]:
+                    return end, part, True
+            end += 1 + (end - first_try) // 4
+        return end, self._split(word[start:]), False
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words, each of which may bring a blank or punctuation along."""
         is_plain = pc.match_substring_regex(words, f"^ ?{_PLAIN_LETTERS}+$").to_numpy(zero_copy_only=False)
         is_added = pc.is_in(words, pa.array(list(self._added), words.type)).to_numpy(zero_copy_only=False)
         plain, other, added = map(np.flatnonzero, (is_plain & ~is_added, ~is_plain & ~is_added, is_added))
         whole = pc.ascii_ltrim(words.take(plain), " " if self._drops_blank else "").view(pa.large_binary())
-        split = pa.array(map(self._split, words.take(other).to_pylist()), pa.list_(pa.large_binary()))
+        split = pa.array(map(self._split_in_parts, words.take(other).to_pylist()), pa.list_(pa.large_binary()))
 
         data, offsets = text_bytes(pa.concat_arrays([whole, split.flatten()]).view(pa.large_string()))
         symbols = self._inner[data]
@@ -136,9 +169,9 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, the tokens of ``text`` as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     No special tokens are added, but those that a text spells out get their ids. Null and empty texts have
-    no tokens, and a text or word of any length is encoded whole. Each row is encoded by its text alone, so
-    repeated rows stay equal and no rows give no rows. Other columns stay, unless they have the added
-    names. Raises `ValueError` for a tokenizer that is not plain byte-level BPE.
+    no tokens, and a text or word of any length gets all its tokens, a part at a time. Each row is encoded by its
+    text alone, so repeated rows stay equal and no rows give no rows. Other columns stay, unless they have the
+    added names. Raises `ValueError` for a tokenizer that is not plain byte-level BPE.
     """
     rows = docs.select(whole_row(), _applied(Codec.encode, docs, tokenizer_path, "text", "binary").alias("ids"))
     return unwrap(rows.withColumn("n_tokens", F.expr("length(ids) div 4")), "ids", "n_tokens")

@@ -6,11 +6,16 @@ changes three leaves, each by a walk up to the root, and this goes on until the
 n bytes thus takes n log n steps.
 
 Words of like length have their trees side by side in one array and merge in step, so that NumPy does the
-walking. Those too rare for that, the very long ones above all, are merged one at a time.
+walking. Those too rare for that are merged one at a time.
+
+A very long word is merged in stretches, so that its trees stay small, and the seams are then mended. That is
+exact. Tokens are the encoding of their text if each two neighbours are the encoding of theirs, because the
+first merge across a border between two tokens would also happen if those two stood alone.
 """
 
 from array import array
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -19,7 +24,10 @@ from coverlift.llm.words import expand, find
 # Stands where a symbol was merged into its left neighbour, and after the end of a word.
 GONE = -1
 MIN_WORDS_IN_STEP = 32
-_LEAVES_IN_STEP = 1 << 16
+# With the leaf after its end, a stretch fills a tree.
+STRETCH = (1 << 10) - 1
+_LEAVES_IN_STEP = 1 << 18
+_REMEMBERED_SEAMS = 1 << 10
 _POSITION_BITS = 32
 
 
@@ -99,9 +107,8 @@ def _merge_alone(symbols: np.ndarray, merges: Merges) -> None:
             update(preceding[left])
 
 
-def merged(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
-    """Merge within each of the words that the ``offsets`` delimit. Returns the tokens and their offsets."""
-    symbols, lengths = symbols.copy(), np.diff(offsets)
+def _merge_stretches(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, merges: Merges) -> None:
+    """Merge each stretch by itself, in place."""
     widths = 1 << np.frexp(lengths)[1].astype(np.int64)
     for width in np.unique(widths[lengths > 1]).tolist():
         alike = np.flatnonzero(widths == width)
@@ -109,11 +116,53 @@ def merged(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> tuple[np
         if min(len(alike), step) < MIN_WORDS_IN_STEP:
             step, merge = 1, _merge_alone
         for first in range(0, len(alike), step):
-            words = alike[first : first + step]
-            rows, columns = expand(lengths[words])
-            padded, places = np.full((len(words), width), GONE), offsets[words][rows] + columns
+            some = alike[first : first + step]
+            rows, columns = expand(lengths[some])
+            padded, places = np.full((len(some), width), GONE), starts[some][rows] + columns
             padded[rows, columns] = symbols[places]
             merge(padded, merges)
             symbols[places] = padded[rows, columns]
-    stays = symbols != GONE
-    return symbols[stays], np.concatenate([[0], np.cumsum(stays)])[offsets]
+
+
+def _mend_seams(word: np.ndarray, tokens: np.ndarray, merges: Merges) -> None:
+    """Turn the ``tokens`` of a word's stretches into those of the whole ``word``, in place, from left to right.
+
+    The tokens around a seam are merged anew, and more of them until the outermost ones come out as they were.
+    In a repetitive word that can take the whole next stretch, but then the same cases recur.
+    """
+
+    @lru_cache(_REMEMBERED_SEAMS)
+    def anew(packed: bytes) -> np.ndarray:
+        symbols = np.frombuffer(packed, word.dtype)
+        padded = np.full((1, 1 << len(symbols).bit_length()), GONE)
+        padded[0, : len(symbols)] = symbols
+        _merge_alone(padded, merges)
+        return padded[0, : len(symbols)].astype(word.dtype)
+
+    def token_start(place: int, step: int, limit: int) -> int:
+        while place != limit and tokens[place] == GONE:
+            place += step
+        return place
+
+    for seam in range(STRETCH, len(word), STRETCH):
+        end, reach = min(seam + STRETCH, len(word)), 6
+        while True:
+            low, high = token_start(max(seam - reach, 0), -1, 0), token_start(min(seam + reach, end), 1, end)
+            last, mended = token_start(high - 1, -1, 0), anew(word[low:high].tobytes())
+            if (low == 0 or mended[0] == tokens[low]) and (high == end or mended[last - low] == tokens[last]):
+                break
+            reach *= 2
+        tokens[low:high] = mended
+
+
+def merged(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Merge within each of the words that the ``offsets`` delimit. Returns the tokens and their offsets."""
+    tokens, lengths = symbols.copy(), np.diff(offsets)
+    words, numbers = expand(-(-lengths // STRETCH))
+    starts = offsets[words] + numbers * STRETCH
+    _merge_stretches(tokens, starts, np.minimum(offsets[words + 1] - starts, STRETCH), merges)
+    for word in np.flatnonzero(lengths > STRETCH):
+        places = slice(offsets[word], offsets[word + 1])
+        _mend_seams(symbols[places], tokens[places], merges)
+    stays = np.flatnonzero(tokens != GONE)
+    return tokens[stays], np.searchsorted(stays, offsets)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coverlift.llm import merge_trees
+from coverlift.llm import byte_pairs, merge_trees
 from coverlift.llm.byte_pairs import Codec, with_decoded_text, with_token_ids
 from coverlift.llm.merge_trees import Merges, merged
 from coverlift.llm.tokenizing import tokenizer_file
@@ -34,9 +34,11 @@ def assert_as_library(name, texts):
     assert codec.decode(packed).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7, 31, merge_trees.STRETCH])
 @pytest.mark.parametrize("words_in_step", [1, 10**9])
-def test_the_trees_merge_as_a_search_for_the_leftmost_lowest_pair_does(chance, monkeypatch, words_in_step):
+def test_the_trees_merge_as_a_search_for_the_leftmost_lowest_pair_does(chance, monkeypatch, words_in_step, stretch):
     monkeypatch.setattr(merge_trees, "MIN_WORDS_IN_STEP", words_in_step)
+    monkeypatch.setattr(merge_trees, "STRETCH", stretch)
     tokens, pairs = ["a", "b"], []
     while len(pairs) < 25:
         pair = tuple(chance.choices(tokens[:8], k=2))
@@ -53,6 +55,7 @@ def test_the_trees_merge_as_a_search_for_the_leftmost_lowest_pair_does(chance, m
         return parts
 
     words = [chance.choices("ab", k=size) for size in [*range(70), *range(18), 128, 300] * 3]
+    words += [list(lead + unit * 60) for lead in ("", "a", "b", "bb") for unit in ("a", "b", "ab", "aab")]
     merges = Merges(pairs, {token: id_ for id_, token in enumerate(tokens)})
     ids, offsets = merged(np.array(list(map(tokens.index, sum(words, [])))), np.cumsum([0, *map(len, words)]), merges)
     assert [[tokens[id_] for id_ in ids[start:end]] for start, end in pairwise(offsets)] == list(map(plainly, words))
@@ -65,6 +68,14 @@ def test_any_text_gets_the_ids_and_the_decoding_of_the_tokenizers_library(name,
     assert_as_library(name, texts)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+@pytest.mark.parametrize("characters", [1, 2, 5, 40])
+def test_splitting_in_parts_changes_no_token_wherever_the_parts_end(chance, monkeypatch, name, characters):
+    monkeypatch.setattr(byte_pairs, "CHARACTERS_PER_SPLIT", characters)
+    fragments = [*AWKWARD, *"今天，。9/\u1100\u1161\u11a8\u0301\u0323", "'re", "WORD" * 20, " " * 70, "\u0301" * 70]
+    assert_as_library(name, ["".join(chance.choices(fragments, k=size)) for size in range(120)])
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_long_texts_and_words_and_every_character(chance, name):
     characters = "".join(f"{chr(point)}a " for point in [*range(0xD800), *range(0x1F000, 0x1FB00)])
@@ -72,6 +83,21 @@ def test_long_texts_and_words_and_every_character(chance, name):
     assert_as_library(name, [characters, long_word, "=" * 5000, *(prose(chance, 9000, lang) for lang in ("bb", "cc"))])
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_long_words_need_only_small_trees_even_if_one_letter_shifts_all_tokens(chance, monkeypatch, name):
+    plant, widths = merge_trees._plant, set()
+
+    def watched(symbols, merges):
+        widths.add(symbols.shape[1])
+        return plant(symbols, merges)
+
+    monkeypatch.setattr(merge_trees, "_plant", watched)
+    runs = [lead + unit * 9000 for lead in ("", "b") for unit in ("a", "ha", "lol", "я", "中文")]
+    marks = ["+" + "=" * 30_000, "".join(chance.choices("=-", [50, 1], k=30_000))]
+    assert_as_library(name, [*runs, *marks, "".join(chance.choices("acgt", k=200_000))])
+    assert max(widths) <= 4 * (merge_trees.STRETCH + 1)
+
+
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_any_ids_are_decoded_as_by_the_library(chance, name):
     codec, library = codec_and_library(name)
