@@ -35,11 +35,14 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)])]
 
 
-def word_chunks(texts: pa.Array, overlap: int, max_bytes: int = SLICE_BYTES) -> Iterator[Chunk]:
+def word_chunks(
+    texts: pa.Array, overlap: int, max_bytes: int = SLICE_BYTES, split: Callable[[pa.Array], Words] = split_words
+) -> Iterator[Chunk]:
     """The words of texts without nulls, about ``max_bytes`` at a time, in order.
 
     A longer text is cut at white space, and each of its chunks repeats the last ``overlap`` words of the one
-    before. So every run of one word more lies in exactly one chunk.
+    before. So every run of one word more lies in exactly one chunk. ``split`` must end words at white space,
+    and leave every byte in its place.
     """
     for rows in slices(texts, max_bytes):
         data = texts[rows.start].as_buffer()
@@ -47,13 +50,21 @@ def word_chunks(texts: pa.Array, overlap: int, max_bytes: int = SLICE_BYTES) ->
             start = end = skipped = 0
             while end < len(data):
                 end = _WORD_END.search(data, end + max_bytes).start()
-                words = split_words(pa.array([data[start:end].to_pybytes()], pa.string()))
+                words = split(pa.array([data[start:end].to_pybytes()], pa.string()))
                 yield Chunk(slice(rows.start, rows.start + 1), skipped, words)
                 done = max(len(words) - overlap, 0)
                 start, skipped = start + int(words.starts[done]) if done < len(words) else end, skipped + done
             rows = slice(rows.start + 1, rows.stop)
         if rows.start < rows.stop:
-            yield Chunk(rows, 0, split_words(texts[rows]))
+            yield Chunk(rows, 0, split(texts[rows]))
+
+
+def with_overlaps(chunks: Iterable[Chunk]) -> Iterator[tuple[slice, int, Words]]:
+    """The rows of each chunk, how many of its first words the one before had too, and its words."""
+    seen = {}
+    for rows, skipped, words in chunks:
+        yield rows, seen.get(rows.start, 0) - skipped, words
+        seen = {rows.start: skipped + len(words)}
 
 
 def text_udf(

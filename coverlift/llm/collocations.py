@@ -9,8 +9,9 @@ stretch of text between punctuation marks. Each length takes four steps:
 3. A semi join keeps the occurrences of the frequent groups.
 4. What is left is saved in the scratch space, and the next length starts from there.
 
-A relation is kept in blocks of whole texts, so the merge join needs no shuffle and no sort. Only partial
-counts are shuffled, and a word that fills a third of the corpus sends one row from each task.
+A relation is kept in blocks of whole texts, or of overlapping chunks of a long one, so the merge join needs no
+shuffle and no sort. Only partial counts are shuffled, and a word that fills a third of the corpus sends one
+row from each task.
 
 Nearly all groups are rare, so they go by a short hash in place of their text. Groups that share a hash can
 only seem too frequent, and the few that pass the semi join are counted once more by their text.
@@ -18,6 +19,7 @@ only seem too frequent, and the few that pass the semi join are counted once mor
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,15 +28,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import map_batches, slices
-from coverlift.llm.words import find, split_words, text_hashes
+from coverlift.llm.batches import map_batches, with_overlaps, word_chunks
+from coverlift.llm.words import Words, find, split_words, text_hashes
 from coverlift.operators.frames import stack
 from coverlift.operators.ordering import ordered
 from coverlift.operators.skew import crowded_per_join, lookup, lookup_small
 from coverlift.sources.scratch import stored
 
 UNDETERMINED = "und"
-BLOCK_BYTES = 2 << 20
 # The keys of so many frequent groups are broadcast, at eight bytes each. With more, the semi join shuffles.
 MAX_BROADCAST_PHRASES = 4_000_000
 KEY_BITS = 48
@@ -50,17 +51,21 @@ class CollocationSettings:
         max_words: The longest phrase.
         min_count: How often a phrase must occur in its language.
         nested_percent: A phrase is dropped if a longer one around it has this percentage of its count.
+        block_bytes: About so much text makes one block. It bounds memory, and never changes the result.
     """
 
     max_words: int = 4
     min_count: int = 30
     nested_percent: int = 80
+    block_bytes: int = 2 << 20
 
 
 class Occurrences(NamedTuple):
     """One block of a relation: the ascending ``places`` of the occurrences, and their ``codes`` in ``phrases``.
 
     Places number the words and skip at the end of a piece, so only neighbours within a piece differ by one.
+    An occurrence has the place of its last word. Words that a chunk repeats have negative places: what ends
+    there can still be extended, but was counted in the block before.
     """
 
     lang: str
@@ -70,12 +75,13 @@ class Occurrences(NamedTuple):
     phrases: pa.Array
 
     @classmethod
-    def of_words(cls, lang: str, texts: pa.Array) -> "Occurrences":
-        words = split_words(pc.ascii_lower(texts), _IN_WORD.__getitem__)
+    def of_words(cls, lang: str, words: Words, repeated: int) -> "Occurrences":
         pieces = np.cumsum(_ENDS_PIECE[words.data], dtype=np.int32)[words.starts]
         coded = words.strings().dictionary_encode()
         places = pieces + np.arange(len(words), dtype=np.int32)
-        return cls(lang, len(words), places, coded.indices.to_numpy(), coded.dictionary)
+        if repeated:
+            places -= places[repeated - 1] + 1
+        return cls(lang, len(words) - repeated, places, coded.indices.to_numpy(), coded.dictionary)
 
     def extended(self) -> "Occurrences":
         """The merge join. Both sides are this sorted block, so a row's only possible partner is the next."""
@@ -85,7 +91,7 @@ class Occurrences(NamedTuple):
         parts = pc.split_pattern(self.phrases, " ", max_splits=1, reverse=True)
         last_words = parts.flatten().take(parts.offsets.to_numpy()[rights + 1] - 1)
         phrases = pc.binary_join_element_wise(self.phrases.take(lefts), last_words, " ")
-        return self._replace(places=self.places[joined], codes=coded.indices.to_numpy(), phrases=phrases)
+        return self._replace(places=self.places[joined + 1], codes=coded.indices.to_numpy(), phrases=phrases)
 
     def only(self, codes: np.ndarray) -> "Occurrences":
         """The semi join: the occurrences of the phrases with these codes."""
@@ -99,8 +105,11 @@ class Occurrences(NamedTuple):
         hashes = text_hashes(self.phrases) + text_hashes(pa.array([f"{self.lang}\n"]))
         return (hashes >> (64 - KEY_BITS)).view(np.int64)
 
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.codes[np.searchsorted(self.places, np.int32(0)) :], minlength=len(self.phrases))
+
     def groups(self) -> pa.RecordBatch:
-        return pa.record_batch({"key": self.keys(), "count": np.bincount(self.codes)})
+        return pa.record_batch({"key": self.keys(), "count": self.counts()})
 
     def row(self) -> pa.RecordBatch:
         def listed(values: pa.Array) -> pa.Array:
@@ -112,16 +121,20 @@ class Occurrences(NamedTuple):
             "gaps": [np.diff(self.places, prepend=np.int32(0)).tobytes()],
             "codes": [self.codes.tobytes()],
             "phrases": listed(self.phrases),
-            "counts": listed(pa.array(np.bincount(self.codes), pa.int32())),
+            "counts": listed(pa.array(self.counts(), pa.int32())),
         }
         return pa.record_batch(columns)
 
 
-def _word_blocks(texts: pa.RecordBatch) -> Iterator[Occurrences]:
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.ascii_lower(texts), _IN_WORD.__getitem__)
+
+
+def _word_blocks(settings: CollocationSettings, texts: pa.RecordBatch) -> Iterator[Occurrences]:
     for lang in texts["lang"].unique().to_pylist():
         own = texts["text"].filter(pc.equal(texts["lang"], lang))
-        for part in slices(own, BLOCK_BYTES):
-            yield Occurrences.of_words(lang, own[part])
+        for _, repeated, words in with_overlaps(word_chunks(own, settings.max_words - 1, settings.block_bytes, _words)):
+            yield Occurrences.of_words(lang, words, repeated)
 
 
 def _saved_blocks(rows: pa.RecordBatch) -> Iterator[Occurrences]:
@@ -185,7 +198,7 @@ def frequent_phrases(docs: DataFrame, settings: CollocationSettings = Collocatio
     The empty phrase, of no words, counts all the words of its language.
     """
     texts = docs.where("text IS NOT NULL").selectExpr(f"coalesce(string(lang), '{UNDETERMINED}') AS lang", "text")
-    candidates, counts = _Relation(texts, _word_blocks), []
+    candidates, counts = _Relation(texts, partial(_word_blocks, settings)), []
     for length in range(1, settings.max_words + 1):
         occurrences = candidates.among(candidates.frequent_keys(settings.min_count)).saved()
         candidates = _Relation(occurrences, _extended_blocks)
@@ -237,8 +250,7 @@ def collocations(docs: DataFrame, settings: CollocationSettings = CollocationSet
     phrase's bytes. ``all_words`` counts the words of the language.
 
     A null ``lang`` reads as ``und``. Null and empty texts add nothing, and repeated rows count each time.
-    A very long text is a block of its own, and counts in full. Other columns are ignored, and no rows give
-    no rows.
+    A very long text counts in full, a chunk at a time. Other columns are ignored, and no rows give no rows.
     """
     frequent = frequent_phrases(docs, settings)
     candidates = frequent.where("n_words > 1")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlift.llm.batches import slices, structs, text_udf
+from coverlift.llm.batches import SLICE_BYTES, structs, text_udf, with_overlaps, word_chunks
 from coverlift.llm.brackets import cutoff
 from coverlift.llm.frames import document_key, unwrap, whole_row
 from coverlift.llm.words import Words, letter_or_digit, split_words
@@ -54,24 +54,26 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), letter_or_digit)
 
 
-def _features(words: Words, settings: ResamplingSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of n-gram, the text and the bucket of every feature."""
-    ngrams = singles = words.strings()
-    for extra in range(min(settings.max_ngram, len(words))):
-        if extra:
-            ngrams = pc.binary_join_element_wise(ngrams[:-1], singles[extra:], " ")
-        coded = ngrams.view(pa.binary()).dictionary_encode()
-        checksums = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-        within = words.texts[: len(ngrams)] == words.texts[extra:]
-        yield words.texts[extra:][within], (checksums % settings.buckets)[coded.indices.to_numpy()[within]]
+def _features(texts: pa.Array, settings: ResamplingSettings) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each chunk of the texts and each length of n-gram: the length, and the text and bucket of every feature."""
+    for rows, repeated, words in with_overlaps(word_chunks(texts, settings.max_ngram - 1, SLICE_BYTES, _words)):
+        ngrams = singles = words.strings()
+        for extra in range(min(settings.max_ngram, len(words))):
+            if extra:
+                ngrams = pc.binary_join_element_wise(ngrams[:-1], singles[extra:], " ")
+            coded = ngrams.view(pa.binary()).dictionary_encode()
+            checksums = np.fromiter(map(zlib.crc32, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+            is_new = words.texts[: len(ngrams)] == words.texts[extra:]
+            is_new[: max(repeated - extra, 0)] = False
+            buckets = (checksums % settings.buckets)[coded.indices.to_numpy()[is_new]]
+            yield extra + 1, rows.start + words.texts[extra:][is_new], buckets
 
 
 def _count_buckets(settings: ResamplingSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(settings.buckets, np.int64)
     for batch in batches:
-        for part in slices(batch["text"]):
-            for _, buckets in _features(_words(batch["text"][part]), settings):
-                counts += np.bincount(buckets, minlength=settings.buckets)
+        for _, _, buckets in _features(batch["text"], settings):
+            counts += np.bincount(buckets, minlength=settings.buckets)
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "features": counts[counts > 0]})
 
 
@@ -92,13 +94,13 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def _weigh(gains: np.ndarray, settings: ResamplingSettings, texts: pa.Array) -> pa.Array:
-    words = _words(texts)
-    n_features, weights = np.zeros((2, len(texts)), np.int64)
-    for owners, buckets in _features(words, settings):
+    n_words, n_features, weights = np.zeros((3, len(texts)), np.int64)
+    for length, owners, buckets in _features(texts, settings):
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        n_words += np.diff(bounds) * (length == 1)
         n_features += np.diff(bounds)
         weights += np.diff(np.concatenate([[0], np.cumsum(gains[buckets])])[bounds])
-    return structs({"n_words": words.counts, "n_features": n_features, "weight": weights})
+    return structs({"n_words": n_words, "n_features": n_features, "weight": weights})
 
 
 def _scores(docs: DataFrame, target: DataFrame, settings: ResamplingSettings) -> DataFrame:
@@ -132,10 +134,10 @@ def importance_ranks(
     ``rank`` numbers the drawn rows from 1, by descending score and then by id; it is null for the others.
     Words are runs of ASCII letters and digits and all other than ASCII, with only A to Z lower-cased.
 
-    A null or empty text has no features and weighs 0, and a very long one counts in full. An empty
-    ``target`` has equal shares in all buckets. A null id hashes as empty text and loses ties. Repeated rows
-    count each time, get equal scores and take successive ranks. Other columns are ignored, and no rows give
-    no rows.
+    A null or empty text has no features and weighs 0, and a very long one counts in full, a chunk at a
+    time. An empty ``target`` has equal shares in all buckets. A null id hashes as empty text and loses ties.
+    Repeated rows count each time, get equal scores and take successive ranks. Other columns are ignored, and
+    no rows give no rows.
     """
     rows = _drawn(docs, target, settings)
     drawn = ranked(rows.where("drawn").selectExpr("*", "-score AS descending"), ["descending", *_TIES], "rank", "size")

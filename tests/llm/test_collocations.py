@@ -53,6 +53,13 @@ def test_either_semi_join_gives_the_plain_count(spark, chance, request, monkeypa
     assert {len(row[2].split(" ")) for row in found} == {2, 3, 4} and "new york" not in {row[2] for row in found}
 
 
+def test_no_phrase_is_lost_or_doubled_where_a_text_is_cut_into_blocks(spark, chance):
+    fragments = ["a ", "B ", "c\t", "new york city hall ", ". ", "\n", " " * 50]
+    rows = [(number, "".join(chance.choices(fragments, [9, 9, 9, 3, 2, 1, 1], k=150)), "aa") for number in range(6)]
+    settings = CollocationSettings(min_count=3, block_bytes=16)
+    assert mined(spark, rows, settings) == list(by_brute_force(rows, settings))
+
+
 def test_counts_and_nesting_at_their_exact_limits_even_if_groups_share_keys(spark, monkeypatch):
     def all_keys(relation, min_count):
         return frequent_keys(relation, 1)

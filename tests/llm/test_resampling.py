@@ -4,9 +4,10 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from coverlift.llm import brackets
+from coverlift.llm import brackets, resampling
 from coverlift.llm.brackets import confirmed_bracket, cutoff
 from coverlift.llm.resampling import ResamplingSettings, importance_ranks, resample
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
@@ -48,6 +49,18 @@ def test_weights_scores_and_ranks_equal_a_plain_computation(spark, chance, setti
     assert bag(found) == by_brute_force(rows, targets, settings)
 
 
+@pytest.mark.parametrize("max_ngram", [1, 2, 4])
+def test_no_feature_is_lost_or_doubled_where_a_text_is_cut_into_chunks(chance, monkeypatch, max_ngram):
+    def features():
+        parts = resampling._features(texts, ResamplingSettings(max_ngram))
+        return Counter((length, *feature) for length, *columns in parts for feature in zip(*columns, strict=True))
+
+    texts = pa.array([prose(chance, 200), *ODD_TEXTS[1:], "a-b-c-d-e-f" + " - " * 20 + "G", prose(chance, 50, "cc")])
+    whole = features()
+    monkeypatch.setattr(resampling, "SLICE_BYTES", 9)
+    assert features() == whole
+
+
 def test_the_drawn_rows_resemble_the_target_and_keep_their_columns(spark, chance, too_large_to_broadcast):
     languages = ["aa", "bb", "cc"] * 50
     docs = documents(spark, [(number, prose(chance, 60, lang), lang) for number, lang in enumerate(languages)])
