@@ -26,31 +26,40 @@ SMOOTHING = 0.1
 # The bound on the broadcast matrix: 1,024 languages at the default number of buckets.
 MAX_MODEL_CELLS = 1 << 26
 _CELLS_PER_TASK = 1 << 23
-_CHARACTERS_AT_ONCE = 1 << 20
+# Few enough that the arrays of one part stay in the processor's cache.
+_CHARACTERS_AT_ONCE = 1 << 15
 # An odd number near 2^32 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def ngram_counts(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sparse counts (text, bucket, count) of the n-grams of lower-case texts, in parts of bounded size.
+def ngram_cells(texts: pa.Array, bucket_bits: int) -> Iterator[np.ndarray]:
+    """A cell for each n-gram of the lower-case texts, in parts of bounded size.
 
-    ASCII characters other than letters read as a blank, and one blank frames each text.
+    The low bits of a cell hold the bucket, and the others the number of the text. ASCII characters other
+    than letters read as a blank, and one blank frames each text.
     """
     texts = pc.utf8_lower(texts)
-    points = np.frombuffer(f" {'  '.join(texts.to_pylist())} ".encode("utf-32-le"), "<u4")
-    points = np.where((points >= 0x80) | (points - ord("a") < 26), points, ord(" "))
-    owners = np.repeat(np.arange(len(texts), dtype=np.uint32), pc.utf8_length(texts).to_numpy() + 2)
-    cell_type = np.min_scalar_type(len(texts) << bucket_bits)
-    for first in range(0, len(owners), _CHARACTERS_AT_ONCE):
+    framed = "".join(f" {text} " for text in texts.to_pylist())
+    bounds = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy() + 2)])
+    numbers = np.arange(len(texts), dtype=np.uint32 if len(texts) << bucket_bits <= 1 << 32 else np.int64)
+    for first in range(0, len(framed), _CHARACTERS_AT_ONCE):
+        points = np.frombuffer(framed[first : first + _CHARACTERS_AT_ONCE + MAX_ORDER - 1].encode("utf-32-le"), "<u4")
+        points = np.where((points >= 0x80) | (points - ord("a") < 26), points, ord(" "))
+        owners = np.repeat(numbers << bucket_bits, np.diff(np.clip(bounds, first, first + len(points))))
         hashes, cells = np.full(_CHARACTERS_AT_ONCE, _MULTIPLIER), []
         for order in range(MAX_ORDER):
-            ahead = slice(first + order, first + order + _CHARACTERS_AT_ONCE)
+            ahead = slice(order, order + _CHARACTERS_AT_ONCE)
             rows = owners[ahead]
             hashes = (hashes[: len(rows)] ^ points[ahead]) * _MULTIPLIER
-            cell = rows.astype(cell_type) << bucket_bits | (hashes >> (32 - bucket_bits)).astype(cell_type)
-            cells.append(cell[rows == owners[first : first + len(rows)]])
-        distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        yield *np.divmod(distinct.astype(np.int64), 1 << bucket_bits), counts
+            cells.append((rows | hashes >> (32 - bucket_bits))[rows == owners[: len(rows)]])
+        yield np.concatenate(cells)
+
+
+def ngram_counts(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each part of `ngram_cells` as a sparse matrix of counts: (text, bucket, count), sorted by text."""
+    for cells in ngram_cells(texts, bucket_bits):
+        distinct, counts = np.unique(cells, return_counts=True)
+        yield distinct >> bucket_bits, (distinct & (1 << bucket_bits) - 1).astype(np.intp), counts
 
 
 @dataclass(frozen=True)
@@ -65,9 +74,9 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         scores = np.repeat(self.log_priors[:, None], len(texts), axis=1)
         for rows, buckets, counts in ngram_counts(texts, self.bucket_bits):
-            firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+            firsts, counts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])), counts.astype(float)
             for language, weights in enumerate(self.log_probabilities):
-                scores[language, rows[firsts]] += np.add.reduceat(counts * weights[buckets], firsts)
+                scores[language, rows[firsts]] += np.add.reduceat(counts * weights.take(buckets), firsts)
         best, posterior = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -90,8 +99,8 @@ def _count_by_language(bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> I
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             total = totals.setdefault(language, np.zeros(1 << bucket_bits, np.int64))
             for part in slices(texts):
-                for _, buckets, counts in ngram_counts(texts[part], bucket_bits):
-                    np.add.at(total, buckets, counts)
+                for cells in ngram_cells(texts[part], bucket_bits):
+                    np.add.at(total, cells & len(total) - 1, 1)
             if len(totals) << bucket_bits > _CELLS_PER_TASK:
                 yield from flushed()
     yield from flushed()

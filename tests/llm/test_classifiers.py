@@ -58,6 +58,15 @@ def test_counting_in_parts_loses_no_ngram_at_a_border(chance, monkeypatch):
     assert totals() == whole
 
 
+@pytest.mark.parametrize("bucket_bits", [4, 16, 26])
+def test_every_ngram_counts_for_its_own_text_with_any_number_of_buckets(bucket_bits):
+    lengths, found = np.arange(300), np.zeros(300, int)
+    for rows, buckets, counts in language_id.ngram_counts(pa.array(["é" * n for n in lengths]), bucket_bits):
+        np.add.at(found, rows, counts)
+        assert buckets.max() < 1 << bucket_bits
+    assert np.array_equal(found, 3 * lengths + 3)
+
+
 def test_ties_empty_tables_and_too_many_languages(spark):
     twins = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     for taught, expected in ((twins, ("a", 0.5)), (twins.limit(0), ("und", 0))):
