@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from coverlift.operators.clients import CLIENT_KEY, clean_values, with_zip_income
 from coverlift.operators.frames import first_per_key
 from coverlift.operators.ordering import ordered
-from coverlift.sources.schemas import CLIENT
+from coverlift.operators.skew import pair_up
+from coverlift.sources.schemas import CLIENT, declare
 
 IS_DELETE = "op = 'D'"
+LAPSED, IN_FORCE = "LP", "IF"
+PERIODS_PER_WINDOW = 3
+REINSTATEMENTS = declare(
+    "lapse_change_id bigint, return_change_id bigint, agreement_id bigint, owner_ssn string,"
+    " lapsed_at timestamp_ntz, returned_at timestamp_ntz"
+)
 
 
 class Delivery(NamedTuple):
@@ -72,3 +79,31 @@ def status_periods(changes: DataFrame) -> DataFrame:
             *CLIENT_KEY, "policy_status", "changed_at AS valid_from", "after.changed_at AS valid_to"
         )
     )
+
+
+def reinstatements(changes: DataFrame, within_days: int, is_new: str = "true") -> DataFrame:
+    """Each lapse among distinct ``changes`` with each return to force of its policy within ``within_days``.
+
+    Only those pairs come out of which at least one change meets the condition ``is_new``. The period is part
+    of the join key, so a lapse is compared only with the returns near it, and the changes of a policy that is
+    busy within one period are spread over tasks.
+    """
+
+    def with_status(status: str, change_id: str, changed_at: str) -> DataFrame:
+        named = f"change_id AS {change_id}", f"changed_at AS {changed_at}", f"{is_new} AS is_new"
+        return changes.where(f"policy_status = '{status}'").selectExpr(*CLIENT_KEY, *named)
+
+    def period(moment: str) -> str:
+        return f"floor(unix_date(date({moment})) * {PERIODS_PER_WINDOW} / {within_days})"
+
+    deadline = f"lapsed_at + INTERVAL {24 * within_days} HOURS"
+    lapses = (
+        with_status(LAPSED, "lapse_change_id", "lapsed_at")
+        .selectExpr("*", f"explode(sequence({period('lapsed_at')}, {period(deadline)})) AS period")
+        .selectExpr("* EXCEPT (is_new)", "explode(if(is_new, array(true, false), array(true))) AS return_is_new")
+    )
+    returns = with_status(IN_FORCE, "return_change_id", "returned_at").selectExpr(
+        "* EXCEPT (is_new)", f"{period('returned_at')} AS period", "is_new AS return_is_new"
+    )
+    near = pair_up(lapses, returns, [*CLIENT_KEY, "period", "return_is_new"], ("lapse_change_id", "return_change_id"))
+    return near.where(f"returned_at > lapsed_at AND returned_at <= {deadline}").select(*REINSTATEMENTS.names)

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the data.
+"""Joins that stay balanced when a few keys hold much of the data.
 
 An employer's holding or a group agreement can carry a large part of a table. Adaptive execution
 splits such a partition only when both sides of the join come straight from a shuffle, which is not
@@ -77,6 +77,11 @@ def _salt_count(keys: Sequence[str], crowded: Crowded) -> str:
     return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -95,8 +100,7 @@ def lookup(
         crowded: The result of `crowded_keys`, for callers that can get it from something cheaper
             to compute than ``rows``.
     """
-    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
-        raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
+    _require_same_types(rows, table, keys)
     if crowded is None:
         crowded = crowded_keys(rows, keys)
     if not crowded:
@@ -108,6 +112,27 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may be crowded on either side, or on both.
+
+    Such a key becomes a grid. Each left row picks a row of it and is copied to all its cells, and each right
+    row does so with a column, so every pair meets in exactly one cell. ``spread_by`` names a column of each
+    side that varies within a key. The ``keys`` must have the same types on both sides.
+    """
+    _require_same_types(left, right, keys)
+    crowds = crowded_keys(left, keys), crowded_keys(right, keys)
+    # The sides of a grid multiply, so each needs only the root of the salts that it would have alone.
+    in_both = crowds[0].keys() & crowds[1].keys()
+    sides, columns = [left, right], list(keys)
+    for own, crowded in enumerate(crowds):
+        if crowded:
+            salts = _salt_count(keys, {key: math.isqrt(n) if key in in_both else n for key, n in crowded.items()})
+            sides[own] = sides[own].selectExpr("*", f"pmod(hash({spread_by[own]}), {salts}) AS _salt{own}")
+            sides[1 - own] = sides[1 - own].selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt{own}")
+            columns.append(f"_salt{own}")
+    return sides[0].join(sides[1], columns).drop("_salt0", "_salt1")
+
+
 def lookup_small(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str
 ) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.lines import listed_line
-from coverlift.operators.changes import IS_DELETE, newest_first
+from coverlift.operators.changes import IN_FORCE, IS_DELETE, LAPSED, REINSTATEMENTS, newest_first, reinstatements
 from coverlift.operators.clients import CLIENT_KEY
+from coverlift.operators.skew import only_keys
 from coverlift.sources.raw import Sources
 from coverlift.sources.tables import Workspace
-from coverlift.streaming.feeds import append_all, catch_up, follow_source
+from coverlift.streaming.feeds import catch_up, follow_source
 from coverlift.streaming.upserts import UpsertTable
 
 LATE_AFTER_HOURS = 24
-PERIODS_PER_WINDOW = 3
 
 
 def stream_policy_upsert(
@@ -77,31 +77,30 @@ def stream_reinstatements(
 ) -> DataFrame:
     """Append every lapse that is followed by a return to force within ``within_days``.
 
-    Offers made because of the lapse can then be withdrawn. Either change may arrive first.
+    Offers made because of the lapse can then be withdrawn. Either change may arrive first. Lapses and returns
+    are kept in the order of their agreements, and each batch is paired with the part of them that it concerns.
+    A join of two streams would instead tie all changes of a busy policy to one task for good.
     """
     workspace = Workspace(spark, output_dir)
-    changes = follow_source(Sources(spark, source_dir), "policy_changes", workspace)
+    arriving = (
+        follow_source(Sources(spark, source_dir), "policy_changes", workspace)
+        .where(f"NOT {IS_DELETE} AND policy_status IN ('{LAPSED}', '{IN_FORCE}')")
+        .select(*CLIENT_KEY, "change_id", "changed_at", "policy_status")
+        .dropDuplicates(["change_id"])
+    )
 
-    def with_status(status: str, change_id: str, changed_at: str) -> DataFrame:
-        chosen = changes.where(f"NOT {IS_DELETE} AND policy_status = '{status}'")
-        once = chosen.select(*CLIENT_KEY, "change_id", "changed_at").dropDuplicates(["change_id"])
-        return once.withColumnsRenamed({"change_id": change_id, "changed_at": changed_at})
+    def stamped(rows: DataFrame, batch: int) -> DataFrame:
+        return rows.selectExpr("*", f"{batch}L AS arrived_in")
 
-    # The period is part of the join key. A busy policy's changes are then spread over tasks, and a
-    # lapse is compared only with the returns near it rather than with the policy's whole past.
-    def period(moment: str) -> str:
-        return f"floor(unix_date(date({moment})) * {PERIODS_PER_WINDOW} / {within_days})"
+    name = f"reinstatements_within_{within_days}_days"
+    folder, schema = workspace.path(f"live/{name}"), stamped(arriving, 0).schema
+    history = UpsertTable(spark, f"{folder}/changes", schema, ["change_id"], sorted_by=["agreement_id", "change_id"])
+    pairs = UpsertTable(spark, f"{folder}/pairs", REINSTATEMENTS, ["lapse_change_id", "return_change_id"])
 
-    deadline = f"lapsed_at + INTERVAL {24 * within_days} HOURS"
-    lapses = with_status("LP", "lapse_change_id", "lapsed_at").selectExpr(
-        "*", f"explode(sequence({period('lapsed_at')}, {period(deadline)})) AS period"
-    )
-    returns = with_status("IF", "return_change_id", "returned_at").selectExpr(
-        "*", f"{period('returned_at')} AS period"
-    )
-    pairs = (
-        lapses.join(returns, [*CLIENT_KEY, "period"])
-        .where(f"returned_at > lapsed_at AND returned_at <= {deadline}")
-        .select("lapse_change_id", "return_change_id", *CLIENT_KEY, "lapsed_at", "returned_at")
-    )
-    return append_all(workspace, {"reinstatements": pairs})[0]
+    def append_pairs(rows: DataFrame, batch: int) -> None:
+        touched = history.upsert(stamped(rows, batch), batch).select("agreement_id").distinct()
+        theirs = only_keys(history.log(), touched, "change_id")
+        pairs.upsert(reinstatements(theirs, within_days, f"arrived_in = {batch}"), batch)
+
+    catch_up(workspace, {name: arriving.writeStream.foreachBatch(append_pairs)})
+    return pairs.read()

@@ -73,6 +73,18 @@ def test_lookup_is_right_whichever_keys_are_called_crowded(spark, lopsided):
     assert_same(salted, lopsided.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("crowds", [(30_000, 3), (3, 30_000), (2500, 2500)], ids=str)
+def test_pairing_up_spreads_a_key_that_is_crowded_on_either_side(spark, as_if_large, crowds):
+    left, right = (
+        spark.range(crowd + 2000).selectExpr(f"nullif(greatest(id - {crowd}, 0), 5) AS key", f"id AS {name}")
+        for name, crowd in zip(("a", "b"), crowds, strict=True)
+    )
+    pairs, totals = skew.pair_up(left, right, ["key"], ("a", "b")), (F.count("*"), F.expr("sum(hash(key, a, b))"))
+    _, sizes, sums = zip(*pairs.groupBy(F.spark_partition_id()).agg(*totals).collect(), strict=True)
+    assert pairs.columns == ["key", "a", "b"] and max(sizes) < sum(sizes) / 3
+    assert (sum(sizes), sum(sums)) == left.join(right, "key").agg(*totals).first()
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark, lopsided):
     with pytest.raises(TypeError):
         skew.lookup(lopsided, spark.range(3).selectExpr("int(id) AS key"), ["key"], "left", "id")

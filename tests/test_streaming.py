@@ -3,7 +3,7 @@
 import os
 import random
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -95,7 +95,24 @@ def test_a_few_keys_read_only_part_of_a_sorted_table(spark, tmp_path, as_if_larg
     assert scan.metrics().apply("numOutputRows").value() < 30_000
 
 
-@pytest.mark.parametrize("job", [cleaning.stream_eligible_cohort, changes.stream_daily_changes])
+def test_a_policy_with_nearly_all_changes_gets_each_of_its_pairs_once(spark, tmp_path):
+    def change(number, status, after):
+        moment = datetime(2024, 1, 20) + after
+        times = {"changed_at": moment, "received_at": moment}
+        return times | {"change_id": number, "op": "U", "agreement_id": 1, "owner_ssn": "busy", "policy_status": status}
+
+    second, window = timedelta(seconds=1), timedelta(hours=720)
+    returns = [change(number, "IF", number * second) for number in range(9000)]
+    lapses = [change(-1, "LP", 0 * second), change(-2, "LP", 99 * second - window), change(-3, "LP", window)]
+    source = write_sources(tmp_path / "source", policy_changes=returns + lapses * 2)
+    pairs = changes.stream_reinstatements(spark, source, str(tmp_path))
+    assert dict(pairs.groupBy("lapse_change_id").count().collect()) == {-1: 8999, -2: 100}
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 9099
+
+
+@pytest.mark.parametrize(
+    "job", [cleaning.stream_eligible_cohort, changes.stream_daily_changes, changes.stream_reinstatements]
+)
 def test_a_batch_saved_just_before_a_crash_is_not_doubled(spark, tiny_dir, tmp_path, monkeypatch, job):
     upsert = UpsertTable.upsert
 
