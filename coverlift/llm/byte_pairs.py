@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from coverlift.llm.batches import text_udf
 from coverlift.llm.frames import unwrap, whole_row
 from coverlift.llm.merge_trees import Merges, merged
-from coverlift.llm.tokenizing import SLICE_BYTES, WordMemory, packed_ids, splits_at_cuts, unpacked_ids
+from coverlift.llm.word_memory import SLICE_BYTES, WordMemory, packed_ids, splits_at_cuts, unpacked_ids
 from coverlift.llm.words import text_bytes
 
 # Byte-level vocabularies spell the printable Latin-1 bytes as themselves, and the others from U+0100 on.
@@ -33,6 +33,10 @@ CHARACTERS_PER_SPLIT = 1 << 14
 _LOOK_AHEAD = 64
 
 
+class UnsupportedTokenizer(ValueError):
+    """The file describes something other than plain byte-level BPE."""
+
+
 def _bytes_of(spelling: str) -> bytes:
     return spelling.translate(_BYTE_OF).encode("latin-1")
 
@@ -56,11 +60,13 @@ class Codec:
     def __init__(self, definition: str):
         file = json.loads(definition)
         if features := _unsupported(file):
-            raise ValueError(f"this tokenizer needs what is not supported: {', '.join(features)}")
+            raise UnsupportedTokenizer(f"this tokenizer needs what is not supported: {', '.join(features)}")
         model, self._added = file["model"], {token["content"]: token["id"] for token in file["added_tokens"]}
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self._merges = Merges([pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]], ids)
         letters = [chr(point) for point in sorted(_BYTE_OF, key=_BYTE_OF.get)]
+        if any(letter + end not in ids for letter in letters for end in ("", suffix)):
+            raise UnsupportedTokenizer("this vocabulary does not have a token for every byte")
         self._inner, self._final = (np.int32([ids[letter + end] for letter in letters]) for end in ("", suffix))
 
         self._memory = WordMemory(self._word_ids)
@@ -70,7 +76,7 @@ class Codec:
         plain = " " + "".join(re.findall(_PLAIN_LETTERS, "".join(map(chr, range(0x500)))))
         self._drops_blank = self._split(plain) == [plain[1:].encode()]
         if not (splits_at_cuts(rules) and (self._drops_blank or self._split(plain) == [plain.encode()])):
-            raise ValueError("this tokenizer does not split texts into words at their blanks")
+            raise UnsupportedTokenizer("this tokenizer does not split texts into words at their blanks")
 
         # Without a decoder, tokens are decoded as the vocabulary spells them, with blanks between.
         spell, self._separator = (_bytes_of, b"") if file["decoder"] else (str.encode, b" ")
@@ -171,7 +177,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added, but those that a text spells out get their ids. Null and empty texts have
     no tokens, and a text or word of any length gets all its tokens, a part at a time. Each row is encoded by its
     text alone, so repeated rows stay equal and no rows give no rows. Other columns stay, unless they have the
-    added names. Raises `ValueError` for a tokenizer that is not plain byte-level BPE.
+    added names. Raises `UnsupportedTokenizer` for a tokenizer that is not plain byte-level BPE.
     """
     rows = docs.select(whole_row(), _applied(Codec.encode, docs, tokenizer_path, "text", "binary").alias("ids"))
     return unwrap(rows.withColumn("n_tokens", F.expr("length(ids) div 4")), "ids", "n_tokens")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from coverlift.llm.batches import lists, structs
 from coverlift.llm.frames import unwrap, whole_row
 from coverlift.llm.patterns import Pattern, packing_plan
-from coverlift.llm.tokenizing import ID_BYTES, token_udf
+from coverlift.llm.tokenizing import token_udf
+from coverlift.llm.word_memory import ID_BYTES
 from coverlift.llm.words import expand
 from coverlift.operators.ordering import ranked
 from coverlift.session import in_tasks

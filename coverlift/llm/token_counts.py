@@ -25,7 +25,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     - ``total_docs``, ``total_tokens``: of the whole corpus.
 
     No special tokens are added. Null and empty texts have length 0, repeated rows count each time,
-    and a very long text is encoded whole. Other columns are ignored, and an empty corpus gives no rows.
+    and a very long text gets all its tokens, a part at a time (see `tokenizing`). Other columns are ignored,
+    and an empty corpus gives no rows.
     """
     length = token_udf(docs.sparkSession, tokenizer_path, lambda _, ends: pa.array(np.diff(ends)), "long")
     counts = docs.select(length("text").alias("n_tokens")).groupBy("n_tokens").count()

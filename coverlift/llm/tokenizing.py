@@ -1,41 +1,27 @@
-"""Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
+"""Token ids of whole texts, by any tokenizer file of the ``tokenizers`` library.
 
-Most tokenizers split a text into words before they do anything else. For those, each distinct word
-is encoded once and remembered, which gives the same ids many times faster than encoding every text.
+The library is given each distinct word only once where `word_memory` allows that. It needs over a hundred bytes
+of memory for each that it encodes, so a long stretch without blanks goes to `byte_pairs` instead, which finds
+the same ids a part at a time. Only a tokenizer that is not plain byte-level BPE gets such a stretch whole.
 """
 
 import os
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from coverlift.llm.batches import text_udf
-from coverlift.llm.words import text_bytes
+from coverlift.llm.byte_pairs import Codec, UnsupportedTokenizer
+from coverlift.llm.word_memory import ID_BYTES, SLICE_BYTES, WordMemory, splits_at_cuts, unpacked_ids
 
-ID_BYTES = 4
-SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 32 << 20
-WORDS_PER_CALL = 256
-
-
-def _byte_set(members) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_BLANK = _byte_set(b" \t\n\r")
-# Control characters, the space, and the UTF-8 lead bytes of all other Unicode white space.
-_MAY_BE_BLANK = _byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_LETTER = _byte_set([*range(0x41, 0x5B), *range(0x61, 0x7B)])
-_MARK = _byte_set(b'.,;:!?")#$%&*')
-# A tokenizer must split this alike as a whole and word by word, or it is given whole texts.
-_PROBE = "It's one of  the 1,200 000 (or so).\n\nÉté:\t\"ok\" \n    in the end .\r\nNew York!\n- 中文 x; "
+# What the library is given at once. Both bound memory, and neither changes an id.
+WORDS_PER_CALL, CHARACTERS_PER_CALL = 256, 1 << 17
 
 
 def tokenizer_file(name: str) -> str:
@@ -43,82 +29,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the offsets that delimit the texts among them.
-
-    A word takes along the one blank before it. Marks after a letter are a word of their own.
-    """
-    data, offsets = text_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    at = np.flatnonzero(data[1:-1] < 0x40) + 1
-    is_cut[at] = _BLANK[data[at]] & ~_MAY_BE_BLANK[data[at + 1]] | _MARK[data[at]] & _LETTER[data[at - 1]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, offsets)
-
-
-def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
-    """The ids between each two ``offsets``, as little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * ID_BYTES), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def unpacked_ids(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """Undo `packed_ids`."""
-    data, offsets = text_bytes(packed.view(pa.large_string()))
-    return data.view(np.uint32), offsets // ID_BYTES
-
-
-def splits_at_cuts(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer treats the words of `cut_into_words` alike, alone and in their text."""
-    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    uncut = len(cut_into_words(pa.array([token.content for token in added], pa.string()))[0]) == len(added)
-    if splitter is None or not uncut or any(token.lstrip or token.rstrip for token in added):
-        return False
-
-    def split(text):
-        normal = normalizer.normalize_str(text) if normalizer else text
-        return [part for part, _ in splitter.pre_tokenize_str(normal)]
-
-    return split(_PROBE) == [part for word in cut_into_words(pa.array([_PROBE]))[0] for part in split(word.as_py())]
-
-
-class WordMemory:
-    """Encodes texts word by word. ``word_ids`` gives the packed ids of the words that it has not met yet."""
-
-    def __init__(self, word_ids: Callable[[pa.Array], pa.Array]):
-        self._word_ids = word_ids
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets that delimit the texts in it."""
-        words, bounds = cut_into_words(texts)
-        coded = words.dictionary_encode()
-        encoded, rows = self._look_up(coded.dictionary)
-        ids, word_offsets = unpacked_ids(encoded.take(rows).take(coded.indices))
-        return ids, word_offsets[bounds]
-
-    def _look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The remembered ids followed by those of new words, and the row of each of the distinct ``words``."""
-        places = pc.index_in(self._known_words, words)
-        rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known_words) + np.arange(len(new))
-        encoded = pa.concat_arrays([self._known_ids, self._word_ids(words.take(new))])
-        # Frequent words turn up early, so a full memory is kept as it is.
-        if len(self._known_words) < REMEMBERED_WORDS and encoded.nbytes < REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, words.take(new)]), encoded
-        return encoded, rows
-
-
 class Encoder:
     """Encodes texts without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memory = WordMemory(lambda words: self._word_ids(words.to_numpy(zero_copy_only=False)))
@@ -134,14 +49,24 @@ class Encoder:
             return unpacked_ids(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
         return self._memory.encode(texts)
 
+    @cached_property
+    def _codec(self) -> Codec | None:
+        try:
+            return Codec(self._definition)
+        except UnsupportedTokenizer:
+            return None
+
     def _ids(self, text: str) -> bytes:
+        if len(text) > CHARACTERS_PER_CALL and self._codec:
+            return self._codec.encode(pa.array([text]))[0].as_py()
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _word_ids(self, words: np.ndarray) -> pa.Array:
         """Encode words: many in one call where word-end tokens tell them apart, the rest singly."""
         encoded = np.full(len(words), None)
         if self._ends_word.any():
-            plain = np.flatnonzero([word[0] <= " " and word[1:].isalpha() for word in words])
+            longest = CHARACTERS_PER_CALL // WORDS_PER_CALL
+            plain = np.flatnonzero([len(word) <= longest and word[0] <= " " and word[1:].isalpha() for word in words])
             for some in np.array_split(plain, len(plain) // WORDS_PER_CALL + 1):
                 (joined,) = self._tokenizer.encode_batch_fast([" ".join(words[some])], add_special_tokens=False)
                 ids = np.array(joined.ids, np.uint32)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from coverlift.llm import patterns
+from coverlift.llm import patterns, tokenizing
 from coverlift.llm.packing import pack, sequences, token_pieces
 from coverlift.llm.token_counts import context_totals, length_histogram, length_quantiles
 from coverlift.llm.tokenizing import Encoder, tokenizer_file
@@ -50,6 +51,28 @@ def test_a_tokenizer_that_keeps_marks_with_their_word_gets_whole_texts():
     assert Encoder(tokenizer.to_str()).encode(pa.array(["the end."]))[0].tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_stretches_without_blanks_get_their_ids_without_reaching_the_library_whole(chance, monkeypatch, name):
+    monkeypatch.setattr(tokenizing, "CHARACTERS_PER_CALL", 2048)
+    encoder = tools(name)[1]
+    monkeypatch.setattr(encoder, "_tokenizer", library := Mock(wraps=encoder._tokenizer))
+    alphabets = ["今天的气很好，。", "acgt", "aZ09+/=", ["Ab", "'s", "É", "😀", "<|endoftext|>"]]
+    stretches = ["".join(chance.choices(alphabet, k=20_000)) for alphabet in alphabets]
+    long_words = " ".join("".join(chance.choices("acgt", k=1500)) for _ in range(20))
+    texts = [*stretches, f"It says {stretches[1]}, and\n{stretches[0]} too.", long_words]
+
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [ids_of(text, name) for text in texts]
+    assert max(len("".join(call.args[0])) for call in library.method_calls) <= 2048
+
+
+def test_a_vocabulary_that_lacks_bytes_still_encodes_a_long_stretch(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CHARACTERS_PER_CALL", 16)
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert Encoder(tokenizer.to_str()).encode(pa.array(["ab" * 50 + "a"]))[0].tolist() == [2] * 50 + [0]
+
+
 @pytest.fixture(scope="module")
 def rows():
     chance = random.Random(2)
