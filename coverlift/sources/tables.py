@@ -1,7 +1,7 @@
 """Saved tables and reports.
 
 Each save goes into a new numbered folder, such as ``client/v000002.csv``, and counts only once
-Spark has marked it finished. Readers take the newest finished folder. So a save replaces the table
+it has been marked finished. Readers take the newest finished folder. So a save replaces the table
 in one step, a stopped job leaves the earlier table as it was, and a job may read the table that it
 is replacing. Nothing is overwritten or deleted; `Versions.superseded` lists what may be cleared.
 
@@ -10,7 +10,7 @@ that were cleared and the rows that were put in since the last whole version, an
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,13 +112,15 @@ class Table:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         notes: Mapping | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back.
 
         ``notes`` say how they were made. They are written first, so no finished version lacks its own.
+        ``check`` sees the written rows before any reader can. If it raises, the table stays as it was.
         """
         require_types(self.path, rows.schema, self.schema)
-        return self._write(rows.selectExpr(*self.schema.names), file_format, file_format, partition_by, notes)
+        return self._write(rows.selectExpr(*self.schema.names), file_format, file_format, partition_by, notes, check)
 
     def replace(self, keys: DataFrame, rows: DataFrame, notes: Mapping) -> DataFrame:
         """In one step, clear the rows that have one of the ``keys`` and put ``rows`` in. Returns the table.
@@ -161,7 +163,13 @@ class Table:
         return self.notes().get("base", self.versions.folder()).rsplit(".", 1)[1]
 
     def _write(
-        self, rows: DataFrame, extension: str, file_format: str, partition_by: Sequence[str], notes: Mapping | None
+        self,
+        rows: DataFrame,
+        extension: str,
+        file_format: str,
+        partition_by: Sequence[str],
+        notes: Mapping | None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         folder = f"{self.path}/{self.versions.next_name(extension)}"
         if notes:
@@ -169,12 +177,16 @@ class Table:
         (
             rows.write.format(file_format)
             .options(**FORMAT_OPTIONS[file_format])
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", check is None)
             .partitionBy(*partition_by)
             .mode("append" if notes else "error")
             .save(folder)
         )
-        return self._load(folder)
+        saved = self._load(folder)
+        if check:
+            check(saved)
+            files.write_note(self.spark, f"{folder}/{FINISHED_MARK}", "")
+        return saved
 
     def _stored_schema(self, notes: Mapping) -> StructType:
         return StructType.fromJson(notes["schema"]) if "schema" in notes else self.schema

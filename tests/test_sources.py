@@ -1,6 +1,7 @@
 """Reading sources, and saving tables so that nothing is lost, doubled or half seen."""
 
 import uuid
+from contextlib import closing
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from coverlift.operators.frames import summary_table
 from coverlift.plans.cleaning import clean_clients
 from coverlift.plans.extracts import POLICY_OWNERS, database_extract, sql_file_extract, warehouse_extract
-from coverlift.sources.database import Database, stored_query
+from coverlift.sources.database import Database, RowCountMismatch, stored_query
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import SOURCES, SchemaError, conform, declare
 from coverlift.sources.scratch import scratch_folder, scratch_root
@@ -183,6 +184,47 @@ def test_connections_share_a_read_evenly_despite_outlying_and_text_keys(spark, d
     assert_same(rows, database.read(spark, query))
 
 
+@pytest.mark.parametrize("times", [0, 2])
+def test_an_extract_that_misses_or_repeats_a_range_is_not_published(spark, database_url, tmp_path, monkeypatch, times):
+    database, key_ranges = Database(database_url, connections=2), Database.key_ranges
+    earlier = database_extract(spark, database, str(tmp_path))
+
+    def faulty(*arguments):
+        first, *others = key_ranges(*arguments)
+        return [first] * times + others
+
+    table = Workspace(spark, str(tmp_path)).table("raw/policy_owners", POLICY_OWNERS)
+    with monkeypatch.context() as patch, pytest.raises(RowCountMismatch, match=f"had {earlier.count()} before"):
+        patch.setattr(Database, "key_ranges", faulty)
+        database_extract(spark, database, str(tmp_path))
+    assert_same(table.read(), earlier)
+    database_extract(spark, database, str(tmp_path))
+    assert table.versions.finished() == ["v000001.parquet", "v000003.parquet"]
+
+
+@pytest.mark.parametrize(
+    ("change", "left"),
+    [
+        ("INSERT INTO demographics VALUES (40, 'FA', '2021-03-01', 'b')", 41),
+        ("DELETE FROM demographics WHERE agreement_id >= 35", 35),
+    ],
+)
+def test_a_source_may_grow_or_shrink_during_its_extract(spark, database_url, monkeypatch, change, left):
+    url, key_ranges = database_url.replace("test_", f"changing_{left}_"), Database.key_ranges
+    rows = spark.range(40).selectExpr("id", "'TERM'", "'2020-01-05'", "'a'")
+    rows.toDF(*map(str.upper, POLICY_OWNERS.names)).write.jdbc(url, "demographics")
+
+    def then_changed(*arguments):
+        conditions = key_ranges(*arguments)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+            connection.createStatement().execute(change)
+        return conditions
+
+    monkeypatch.setattr(Database, "key_ranges", then_changed)
+    landed = database_extract(spark, Database(url, connections=2))
+    assert sorted(row.agreement_id for row in landed.collect()) == list(range(left))
+
+
 def test_the_whole_warehouse_is_landed_from_a_database(spark, tiny_dir, database_url):
     assert_as_defined(warehouse_extract(spark, Database(database_url)), "sql_file_extract", tiny_dir)
 
