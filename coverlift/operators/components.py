@@ -4,13 +4,16 @@ In each step every node merges into the member of its neighbourhood that hashes
 shrinks any graph by a constant factor, long chains included (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). A node's neighbours are only ever aggregated, never listed, so
 a hub costs no more than its edges.
+
+Each step is stored as a table. A checkpoint would keep its plan's estimated size, which every join
+multiplies; the digits of that number triple with each step, until planning takes longer than any run.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.operators.skew import lookup, lookup_small
-from coverlift.sources.scratch import cut_lineage
+from coverlift.sources.scratch import stored
 
 # The graph shrinks with every step, and the number of tasks with it.
 EDGES_PER_TASK = 100_000
@@ -40,19 +43,19 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns ``a`` and ``b``.
     """
-    edges = cut_lineage(_simple_edges(links))
+    edges = stored(_simple_edges(links))
     steps = []
     while edge_count := edges.count():
         tasks = edge_count // EDGES_PER_TASK + 2
         edges = edges.coalesce(tasks)
-        merges = cut_lineage(_merges(edges, len(steps)).coalesce(tasks))
+        merges = stored(_merges(edges, len(steps)).coalesce(tasks))
         contracted = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a")
-        edges = cut_lineage(_simple_edges(contracted).coalesce(tasks))
+        edges = stored(_simple_edges(contracted).coalesce(tasks))
         steps.append(merges)
 
     roots = steps.pop() if steps else edges.toDF("node", "root")
     for merges in reversed(steps):
-        roots = cut_lineage(_relabel(merges, "root", roots, "node"))
+        roots = stored(_relabel(merges, "root", roots, "node"))
     return roots
 
 
