@@ -1,7 +1,8 @@
 """Groups of people that take many steps to find."""
 
 from coverlift.operators.identities import households
-from tests.building import raw_frame
+from coverlift.plans.portfolio import linked_person_groups
+from tests.building import raw_frame, write_sources
 
 CHAIN = [{"owner_id": person, "insured_id": person + 1, "owner_ssn": f"owner {person}"} for person in range(40)]
 
@@ -15,3 +16,9 @@ def test_the_steps_to_a_household_do_not_inflate_later_plans(spark):
     found = households(raw_frame(spark, "demographics", CHAIN))
     assert dict(found.collect()) == {row["owner_ssn"]: 0 for row in CHAIN}
     assert estimated_digits(found) < 60
+
+
+def test_the_steps_along_a_chain_of_people_do_not_inflate_later_plans(spark, tmp_path):
+    found = linked_person_groups(spark, write_sources(tmp_path, demographics=CHAIN))
+    assert sorted(found.collect()) == [(person, 0, 41) for person in range(41)]
+    assert estimated_digits(found) < 60
