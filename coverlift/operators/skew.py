@@ -23,6 +23,8 @@ MAX_CROWDED_KEYS = 10_000
 SALTS_PER_PARTITION = 16
 MAX_BROADCAST_ROWS = 500_000
 MAX_LISTED_KEYS = 1_000
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 1_000_000
 
 # The fingerprint of a crowded key -> the number of salts to spread it over.
 Crowded = Mapping[int, int]
@@ -142,13 +144,25 @@ def lookup_small(
     return lookup(rows, table, keys, how, spread_by)
 
 
+def _likely_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """All rows that have one of the ``keys`` and a few that do not, by a broadcast Bloom filter of 64-bit words."""
+    hashed = _fingerprint(keys.columns)
+    word = f"pmod(shiftright({hashed}, 18), {min(key_count // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    marked = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(marked), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def only_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
     """The rows that have one of the distinct values in the single column of ``keys``.
 
     A few values become a filter that reaches the scan, so a table stored in their order is read in part.
+    If there are too many to broadcast, only the rows that pass a filter of them are shuffled for the exact join.
     """
     (column,) = keys.columns
     listed = keys.where(f"{column} IS NOT NULL").limit(MAX_LISTED_KEYS + 1).collect()
     if len(listed) <= MAX_LISTED_KEYS:
         return rows.where(F.col(column).isin([key for (key,) in listed]))
-    return lookup_small(rows, keys, [column], "left_semi", spread_by)
+    if (key_count := keys.count()) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), column, "left_semi")
+    return lookup(_likely_among(rows, keys, key_count), keys, [column], "left_semi", spread_by)

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.operators.changes import monthly_deliveries
-from coverlift.operators.ledger import ledger, only_agreements
+from coverlift.operators.clients import CLIENT_KEY
+from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger, only_agreements
 from coverlift.operators.owners import on_timeline
-from coverlift.operators.skew import only_keys
 from coverlift.plans.campaigns import CAMPAIGN_DATE, campaign_leads
 from coverlift.plans.inputs import saved_agreements
 from coverlift.plans.maintenance import ChangeRecord, current_clients
 from coverlift.settings import DEFAULT_COHORT, VERSION_2, CohortSettings, ModelSettings, digest
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import declare
-from coverlift.sources.scratch import cut_lineage
+from coverlift.sources.scratch import stored
 from coverlift.sources.tables import Workspace
 
 REVIEW_DATE = date(2024, 3, 31)
@@ -65,11 +65,13 @@ def campaign_results(
 
     def judge_changed_owners() -> None:
         changed = record.missing_from(table).select("owner_ssn").distinct()
-        members = cut_lineage(table.read().join(changed, "owner_ssn", "left_semi"))
+        members = stored(table.read().join(changed, "owner_ssn", "left_semi"))
         keys = members.select("owner_ssn")
-        theirs = cut_lineage(only_keys(current_clients(record, sources, workspace), keys, "agreement_id"))
+        current_clients(record, sources, workspace)
+        clients = workspace.dataset("client").rows_of(keys, "agreement_id")
+        theirs = stored(clients.select(*CLIENT_KEY, *PURCHASE_COLUMNS))
         agreements = only_agreements(saved_agreements(sources, workspace), theirs.select("agreement_id").distinct())
-        redone = cut_lineage(outcomes(members, ledger(theirs, agreements), campaign_date, review))
+        redone = stored(outcomes(members, ledger(theirs, agreements), campaign_date, review))
         table.replace(keys, redone, {"feed_no": record.feed_no})
 
     if not table.exists():

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coverlift.operators.frames import match_keys, stack
+from coverlift.operators.skew import only_keys
 from coverlift.sources import files
 from coverlift.sources.schemas import DATASETS, declare, require_types
 from coverlift.sources.scratch import scratch_folder
@@ -50,6 +51,11 @@ def _notes(spark: SparkSession, folder: str) -> dict:
     return json.loads(files.read_note(spark, f"{folder}/{NOTES}") or "{}")
 
 
+def _patched(base: DataFrame, patch: DataFrame, key: Sequence[str], added: DataFrame) -> DataFrame:
+    kept = match_keys(base, patch.where("_cleared").select(*key), "left_anti")
+    return stack([kept, added.drop("_cleared")])
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders under one path. One job at a time may add to them."""
@@ -155,6 +161,15 @@ class Table:
         """The current content, or that of an earlier version by its name."""
         return self._load(self.versions.folder(version))
 
+    def rows_of(self, keys: DataFrame, spread_by: str) -> DataFrame:
+        """`only_keys` of the current content. Rows are picked before they meet a patch, which may take a shuffle."""
+        notes = self.notes()
+        base = only_keys(self.read(notes.get("base")), keys, spread_by)
+        if "base" not in notes:
+            return base
+        patch = self._patch(self.versions.folder())
+        return _patched(base, patch, notes["key"], only_keys(patch.where("NOT _cleared"), keys, spread_by))
+
     def notes(self) -> dict:
         """What was noted with the current content."""
         return _notes(self.spark, self.versions.folder())
@@ -198,8 +213,7 @@ class Table:
         notes = _notes(self.spark, folder)
         if "base" in notes:
             patch = self._patch(folder)
-            kept = match_keys(self.read(notes["base"]), patch.where("_cleared").select(*notes["key"]), "left_anti")
-            return stack([kept, patch.where("NOT _cleared").drop("_cleared")])
+            return _patched(self.read(notes["base"]), patch, notes["key"], patch.where("NOT _cleared"))
         file_format = folder.rsplit(".", 1)[1]
         reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
         # Only CSV finds its columns by their place, and so has to be told of all that it holds.
