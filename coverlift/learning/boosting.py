@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverlift.learning.binned_trees import MAX_DEPTH, fit_binned
 from coverlift.learning.encoding import VECTOR, fit_encoder
 from coverlift.learning.splits import laid_out_for_fitting
 from coverlift.operators.frames import summary_table
@@ -23,6 +24,9 @@ MODEL_MARK = f"settings/{FINISHED_MARK}"
 # Keeps the log loss of a certain but wrong prediction finite.
 SMALLEST_PROBABILITY = 1e-15
 
+# With fewer rows a fit's time goes into starting tasks, and packing the rows for `fit_binned` gains nothing.
+MIN_BINNED_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class PropensityModel:
@@ -116,7 +120,11 @@ class TrainingSet:
             minInfoGain=16 * share * (1 - share) * settings.min_split_gain / self.row_count,
             seed=settings.seed,
         )
-        return PropensityModel(settings, self.encoder, learner.fit(self.examples), share)
+        if self.row_count >= MIN_BINNED_ROWS and settings.max_depth <= MAX_DEPTH:
+            trees = fit_binned(learner, self.examples, self.row_count)
+        else:
+            trees = learner.fit(self.examples)
+        return PropensityModel(settings, self.encoder, trees, share)
 
 
 def fit_model(train: DataFrame, settings: ModelSettings) -> PropensityModel:
