@@ -75,3 +75,8 @@ def two_lines(spark, monkeypatch):
 def test_offers_are_ranked_by_trees_fitted_from_totals(spark, two_lines):
     best = campaigns.next_best_product(spark, "/no/sources", settings=BRIEF).where("offer_rank = 1")
     assert best.count() == 3000 and auc(best) > 0.58
+
+
+def test_offers_are_allocated_by_trees_fitted_from_totals(spark, two_lines):
+    offered = campaigns.offer_allocation(spark, "/no/sources", settings=BRIEF).where("offered").toPandas()
+    assert offered.owner_ssn.is_unique and dict(offered.target_line.value_counts()) == {"perm": 300, "term": 300}
