@@ -10,9 +10,10 @@ from coverlift.learning import binned_trees, boosting
 from coverlift.learning.boosting import PropensityModel, fit_model
 from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import auc
-from coverlift.plans import campaigns
+from coverlift.plans import campaigns, modelling
 from coverlift.settings import VERSION_2
 from coverlift.sources.schemas import MODEL_DATA
+from coverlift.sources.tables import Workspace
 
 SETTINGS = replace(VERSION_2, rounds=6, learning_rate=0.2, features=("age", "zip_income", "client_years", "term_prod"))
 BRIEF = replace(SETTINGS, rounds=2, max_depth=2)
@@ -80,3 +81,15 @@ def test_offers_are_ranked_by_trees_fitted_from_totals(spark, two_lines):
 def test_offers_are_allocated_by_trees_fitted_from_totals(spark, two_lines):
     offered = campaigns.offer_allocation(spark, "/no/sources", settings=BRIEF).where("offered").toPandas()
     assert offered.owner_ssn.is_unique and dict(offered.target_line.value_counts()) == {"perm": 300, "term": 300}
+
+
+@pytest.fixture
+def output(spark, monkeypatch, tmp_path):
+    Workspace(spark, str(tmp_path)).dataset("model_data").save(owners(spark, 3000))
+    always_binned(monkeypatch)
+    return str(tmp_path)
+
+
+def test_folds_are_scored_by_trees_fitted_from_totals(spark, output):
+    scored = modelling.cross_validate_model(spark, "/no/sources", output, BRIEF, folds=2)
+    assert scored.count() == 3000 and auc(scored) > 0.55
