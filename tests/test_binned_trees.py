@@ -93,3 +93,9 @@ def output(spark, monkeypatch, tmp_path):
 def test_folds_are_scored_by_trees_fitted_from_totals(spark, output):
     scored = modelling.cross_validate_model(spark, "/no/sources", output, BRIEF, folds=2)
     assert scored.count() == 3000 and auc(scored) > 0.55
+
+
+def test_compared_models_share_their_rows_when_fitted_from_totals(spark, output):
+    models = [BRIEF, replace(BRIEF, name="Deeper", max_depth=4)]
+    compared = modelling.compare_models(spark, "/no/sources", output, models).toPandas()
+    assert list(compared.max_depth) == [2, 4] and (compared.auc > 0.52).all() and compared.auc.is_unique
