@@ -19,6 +19,7 @@ from coverlift.operators.skew import Crowded, lookup, only_keys
 # The cleaned client columns that place a purchase, and those that describe its owner.
 PURCHASE_COLUMNS = ("major_product", "issue_date", "term_date")
 PROFILE_COLUMNS = ("owner_gender", "owner_dob", "owner_zip")
+LEDGER_COLUMNS = (*CLIENT_KEY, *PURCHASE_COLUMNS, *PROFILE_COLUMNS, "zip_income")
 
 
 def _line_totals(line: Line) -> list[Column]:
@@ -56,10 +57,9 @@ def ledger(
     clients: DataFrame, agreements: DataFrame, crowded: Crowded | None = None
 ) -> DataFrame:
     """The client rows that have an owner and one of the ``agreements``, with their product line."""
-    carried = (*CLIENT_KEY, *PURCHASE_COLUMNS, *PROFILE_COLUMNS, "zip_income")
     owned = (
         clients.where("owner_ssn IS NOT NULL AND agreement_id IS NOT NULL")
-        .selectExpr(*(name for name in carried if name in clients.columns))
+        .selectExpr(*(name for name in LEDGER_COLUMNS if name in clients.columns))
         .withColumn("line", slug("major_product"))
         .drop("major_product", "owner_zip")
     )

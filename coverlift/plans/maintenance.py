@@ -11,15 +11,14 @@ from coverlift.operators.changes import Delivery, last_changes, merge_changes, s
 from coverlift.operators.clients import CLIENT_KEY
 from coverlift.operators.frames import match_keys, stack
 from coverlift.operators.identities import master_keys
-from coverlift.operators.ledger import ledger
+from coverlift.operators.ledger import LEDGER_COLUMNS, ledger, only_agreements
 from coverlift.operators.owners import model_table
-from coverlift.operators.skew import only_keys
 from coverlift.plans.cleaning import publish_clients
 from coverlift.plans.inputs import recognised_agreements, save_model_table, saved_cohort
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import CLIENT, POLICY_CHANGES, RAW_TABLES, declare
-from coverlift.sources.scratch import cut_lineage
+from coverlift.sources.scratch import cut_lineage, stored
 from coverlift.sources.tables import Table, Workspace
 
 MERGED_CLIENT = StructType([*CLIENT, *declare("last_change_id bigint")])
@@ -129,18 +128,22 @@ def refresh_model_data(
         cohort = saved_cohort(workspace, cohort)
     else:
         cohort = cohort or DEFAULT_COHORT
-        agreements = cut_lineage(recognised_agreements(sources, MODELLED_LINES))
+        agreements = stored(recognised_agreements(sources, MODELLED_LINES))
         purchases = ledger(saved_clients(sources, workspace), agreements)
         save_model_table(workspace, model_table(purchases, planning, cohort), cohort)
 
-    merged = merge_feed(sources["policy_changes"], sources, workspace)
+    merge_feed(sources["policy_changes"], sources, workspace)
     record = ChangeRecord(workspace)
     named = sources["policy_changes"].selectExpr("owner_ssn", "true AS touched")
     stale = stack([named, record.missing_from(table).selectExpr("owner_ssn", "false AS touched")])
-    stale = cut_lineage(stale.groupBy("owner_ssn").agg(F.max("touched").alias("touched")))
-    theirs = cut_lineage(only_keys(merged, stale.select("owner_ssn"), "agreement_id"))
+    stale = stored(stale.groupBy("owner_ssn").agg(F.max("touched").alias("touched")))
+    clients = workspace.dataset("client").rows_of(stale.select("owner_ssn"), "agreement_id")
+    theirs = stored(clients.select(*LEDGER_COLUMNS))
+    held = stored(theirs.select("agreement_id").distinct())
     if agreements is None:
-        agreements = recognised_agreements(sources, MODELLED_LINES, theirs.select("agreement_id").distinct())
+        agreements = recognised_agreements(sources, MODELLED_LINES, held)
+    else:
+        agreements = only_agreements(agreements, held)
     redone = model_table(ledger(theirs, agreements), planning, cohort)
     notes = {"cohort": asdict(cohort), "feed_no": record.feed_no}
     refreshed = table.replace(stale.select("owner_ssn"), redone, notes)

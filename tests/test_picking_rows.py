@@ -3,6 +3,7 @@
 import pytest
 
 from coverlift.operators import skew
+from coverlift.plans import maintenance
 from coverlift.sources.tables import Workspace
 
 
@@ -29,3 +30,15 @@ def test_picking_owners_from_a_patched_table_does_not_shuffle_the_others(spark,
     found = sorted(table.rows_of(keys, "id").select(rows.columns).collect())
     assert 0 < shuffled_bytes(spark) - before < 1e6
     assert found == sorted(table.read().where("owner < 1500").collect()) and len(found) == 2990
+
+
+def test_a_refresh_joins_only_the_agreements_of_the_changed_owners(spark, tiny_dir, monkeypatch):
+    def watched(clients, agreements):
+        joined.append([{key for (key,) in side.select("agreement_id").collect()} for side in (clients, agreements)])
+        return ledger(clients, agreements)
+
+    ledger, joined = maintenance.ledger, []
+    monkeypatch.setattr(maintenance, "ledger", watched)
+    assert not maintenance.refresh_model_data(spark, tiny_dir).where("touched").isEmpty()
+    (_, recognised), (held, redone) = joined
+    assert redone == recognised & held != recognised
