@@ -99,3 +99,8 @@ def test_compared_models_share_their_rows_when_fitted_from_totals(spark, output)
     models = [BRIEF, replace(BRIEF, name="Deeper", max_depth=4)]
     compared = modelling.compare_models(spark, "/no/sources", output, models).toPandas()
     assert list(compared.max_depth) == [2, 4] and (compared.auc > 0.52).all() and compared.auc.is_unique
+
+
+def test_owners_are_valued_by_trees_fitted_from_totals(spark, empty_dir, output):
+    valued = campaigns.expected_premium(spark, empty_dir, output, BRIEF)
+    assert valued.where("expected_premium = 0").count() == 3000 and auc(valued) > 0.58
