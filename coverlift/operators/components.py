@@ -5,14 +5,22 @@ shrinks any graph by a constant factor, long chains included (Bögeholz, Brand a
 connected component analysis", 2020). A node's neighbours are only ever aggregated, never listed, so
 a hub costs no more than its edges.
 
+A step is a dozen Spark jobs however few edges it has, and a single long chain needs twenty steps. So
+once the steps have left at most `EDGES_PER_TASK` edges, a task follows those to their ends.
+
 Each step is stored as a table. A checkpoint would keep its plan's estimated size, which every join
 multiplies; the digits of that number triple with each step, until planning takes longer than any run.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlift.operators.skew import lookup, lookup_small
+from coverlift.session import in_tasks
 from coverlift.sources.scratch import stored
 
 # The graph shrinks with every step, and the number of tasks with it.
@@ -38,6 +46,20 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) ->
     return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
+def _remaining_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang every root under the lowest one that it has an edge to, until no edge joins two roots."""
+    if not (parts := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]):
+        return
+    nodes, places = np.unique(np.hstack(parts), return_inverse=True)
+    ends, roots = places.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """For every node with a link to another, some member of its component: ``node``, ``root``.
 
@@ -45,13 +67,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     edges = stored(_simple_edges(links))
     steps = []
-    while edge_count := edges.count():
+    while (edge_count := edges.count()) > (EDGES_PER_TASK if steps else 0):
         tasks = edge_count // EDGES_PER_TASK + 2
         edges = edges.coalesce(tasks)
         merges = stored(_merges(edges, len(steps)).coalesce(tasks))
         contracted = _relabel(_relabel(edges, "a", merges, "b"), "b", merges, "a")
         edges = stored(_simple_edges(contracted).coalesce(tasks))
         steps.append(merges)
+    if edge_count:
+        steps.append(stored(edges.coalesce(1).mapInArrow(in_tasks(_remaining_roots), "node bigint, root bigint")))
 
     roots = steps.pop() if steps else edges.toDF("node", "root")
     for merges in reversed(steps):

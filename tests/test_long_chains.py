@@ -1,7 +1,12 @@
 """Groups of people that take many steps to find."""
 
+from itertools import pairwise
+
+from coverlift.operators import components
+from coverlift.operators.frames import summary_table
 from coverlift.operators.identities import households
 from coverlift.plans.portfolio import linked_person_groups
+from coverlift.sources.scratch import stored
 from tests.building import raw_frame, write_sources
 
 CHAIN = [{"owner_id": person, "insured_id": person + 1, "owner_ssn": f"owner {person}"} for person in range(40)]
@@ -22,3 +27,29 @@ def test_the_steps_along_a_chain_of_people_do_not_inflate_later_plans(spark, tmp
     found = linked_person_groups(spark, write_sources(tmp_path, demographics=CHAIN))
     assert sorted(found.collect()) == [(person, 0, 41) for person in range(41)]
     assert estimated_digits(found) < 60
+
+
+def test_a_long_chain_does_not_take_a_step_for_each_halving(spark, tmp_path, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda rows: tables.append(rows) or stored(rows))
+    chain = [{"owner_id": person, "insured_id": person + 1} for person in range(3000)]
+    found = linked_person_groups(spark, write_sources(tmp_path, demographics=chain))
+    assert sorted(found.collect()) == [(person, 0, 3001) for person in range(3001)]
+    assert len(tables) <= 5
+
+
+def test_more_edges_than_a_task_may_hold_are_contracted_first(spark, monkeypatch):
+    finish = components._remaining_roots
+
+    def finish_few(batches):
+        batches = list(batches)
+        assert sum(batch.num_rows for batch in batches) <= 20
+        return finish(iter(batches))
+
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
+    monkeypatch.setattr(components, "_remaining_roots", finish_few)
+    chains = [range(-40, 40), range(2**62, 2**62 + 30), range(100, 102)]
+    links = summary_table(spark, [link for chain in chains for link in pairwise(chain)], "a bigint, b bigint")
+    found = components.connected_components(links)
+    assert sorted(found.collect()) == sorted((node, chain[0], len(chain)) for chain in chains for node in chain)
+    assert estimated_digits(found) < 60
