@@ -8,12 +8,13 @@ Bins, draws, loss and rules for splitting are MLlib's, and the result is an MLli
 exactly the same, the first drawn is taken, whereas MLlib leaves that to its rounding errors.
 """
 
+import gc
 import json
 import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from operator import add
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from coverlift.learning.binning import CODE_VALUES, Bins, Block, binned_blocks,
 from coverlift.learning.draws import feature_subsets
 from coverlift.sources.scratch import scratch_folder
 
-# A task holds the totals by code of a whole level, about 50 MB at this depth.
+# A task holds the totals by code of a whole level, about 50 MB at this depth. A row's path fits a byte.
 MAX_DEPTH = 8
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 250_000, 2_000_000
 # A pass applies the newest trees itself. After so many, their output is added to the cached blocks.
@@ -66,35 +67,53 @@ class Node:
         return self.squares / self.rows - self.mean**2
 
 
-class Tree(NamedTuple):
-    weight: float
-    nodes: list[Node]
+class Router(NamedTuple):
+    """What a task needs of a tree. A row's path has a bit per level, which is 1 where it turns right.
 
-    def router(self, bins: Bins) -> Callable[[Block], np.ndarray]:
-        """A function that finds the number of each row's leaf."""
-        groups = np.zeros(len(self.nodes), np.intp)
-        moves = np.arange(len(self.nodes)).repeat(CODE_VALUES).reshape(-1, CODE_VALUES)
-        for number, node in enumerate(self.nodes):
-            if split := node.split:
-                children = np.full(bins.sizes[split.position], split.left + 1)
-                children[split.left_bins] = split.left
-                groups[number], digits = bins.digits(split.position)
-                moves[number] = children[digits]
+    ``levels`` has each split's path so far, its position, and its last left bin or, for a category, a flag per
+    bin that goes right. ``outputs`` has a value for each whole path.
+    """
 
-        def leaves(block: Block) -> np.ndarray:
-            rows, starts = np.arange(len(block.signs)), groups * len(block.signs)
-            reached = moves[0].take(block.codes[groups[0]])
-            for _ in range(1, self.nodes[-1].depth):
-                reached = moves.take(reached * CODE_VALUES + block.codes.take(starts.take(reached) + rows))
-            return reached
+    levels: list[list[tuple[int, int, int | bytes]]]
+    outputs: np.ndarray
 
-        return leaves
+    def route(self, digits: Callable[[int], np.ndarray], row_count: int) -> np.ndarray:
+        """The output of each row's leaf. Comparing whole columns is far cheaper than looking up each row's node."""
+        paths = np.zeros(row_count, np.uint8)
+        for splits in self.levels:
+            turns = np.zeros(row_count, bool)
+            for path, position, rule in splits:
+                own = digits(position)
+                is_right = own > rule if isinstance(rule, int) else np.frombuffer(rule, bool).take(own)
+                turns |= (paths == path) & is_right
+            paths += paths + turns.view(np.uint8)
+        return self.outputs.take(paths)
 
 
-def _with_trees(bins: Bins, trees: Sequence[Tree], blocks: Iterator[Block]) -> Iterator[Block]:
-    outputs = [(tree.router(bins), tree.weight * np.array([node.mean for node in tree.nodes])) for tree in trees]
+class Tree(NamedTuple):
+    weight: float
+    nodes: list[Node]
+
+    def router(self, bins: Bins, values: np.ndarray) -> Router:
+        """The way from a row to its leaf's entry in ``values``, which has one per node."""
+        depth = self.nodes[-1].depth
+        levels, outputs, paths = [[] for _ in range(depth)], np.zeros(2**depth, values.dtype), {0: 0}
+        for number, node in enumerate(self.nodes):
+            path = paths[number]
+            if node.split is None:
+                outputs[path << (depth - node.depth)] = values[number]
+                continue
+            position, left_bins, _, left = node.split
+            paths[left], paths[left + 1] = 2 * path, 2 * path + 1
+            flags = (own not in left_bins for own in range(bins.sizes[position]))
+            levels[node.depth].append((path, position, bytes(flags) if bins.is_category[position] else left_bins[-1]))
+        return Router(levels, outputs)
+
+
+def _with_trees(bins: Bins, routers: Sequence[Router], blocks: Iterator[Block]) -> Iterator[Block]:
     for block in blocks:
-        yield block._replace(margins=sum((values.take(leaves(block)) for leaves, values in outputs), block.margins))
+        digits = bins.reader(block.codes)
+        yield block._replace(margins=sum((own.route(digits, len(block.signs)) for own in routers), block.margins))
 
 
 def _labels(block: Block) -> np.ndarray:
@@ -108,24 +127,37 @@ def _residuals(row_count: int, block: Block) -> np.ndarray:
     return np.rint(4 * units * signs / (1 + np.exp(2 * signs * block.margins))) / units
 
 
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Walking its modules each time would take longer than the pass."""
+    gc.collect()
+    gc.freeze()
+
+
 def _level_totals(
-    bins: Bins, tree: Tree, level: list[int], aim: Callable[[Block], np.ndarray], blocks: Iterator[Block]
+    bins: Bins, level: Router, newest: Sequence[Router], aim: Callable[[Block], np.ndarray], blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
-    """A row per node of the ``level``: its rows by bin, their totals by bin, and their sum of squares."""
-    size, leaves, slot_of = len(level), tree.router(bins), np.full(len(tree.nodes), -1)
-    slot_of[level] = np.arange(size)
-    by_code, squares = [np.zeros((2, size * bins.width(group))) for group in bins.groups], np.zeros(size)
+    """A row per counted node: its rows by bin, their totals by bin, and their sum of squares.
+
+    ``level`` numbers the counted nodes from 0, and gives -1 to other rows. Only the counted rows are sent
+    through the ``newest`` trees, which the margins of the blocks still lack.
+    """
+    _freeze_imports()
+    size = int(level.outputs.max()) + 1
+    # Rows are the real part and totals the imaginary one, so that one step adds to both.
+    by_code, squares = [np.zeros(bins.width(group) * size, complex) for group in bins.groups], np.zeros(size)
     for block in blocks:
-        slots = slot_of.take(leaves(block))
+        slots = level.route(bins.reader(block.codes), len(block.signs))
         if len(inside := np.flatnonzero(slots >= 0)) < len(slots):
             slots, block = slots.take(inside), Block(*(part.take(inside, axis=-1) for part in block))
-        values = aim(block)
+        (values,) = map(aim, _with_trees(bins, newest, [block]))
         squares += np.bincount(slots, values**2, size)
-        for (rows, totals), codes in zip(by_code, block.codes, strict=True):
-            cells = slots * (len(rows) // size) + codes
-            rows += np.bincount(cells, minlength=len(rows))
-            totals += np.bincount(cells, values, len(rows))
-    yield np.column_stack([*bins.by_bin([own.reshape(2, size, -1) for own in by_code]), squares])
+        weights = 1 + 1j * values
+        for sums, codes in zip(by_code, block.codes, strict=True):
+            cells = codes.astype(np.intp)
+            np.add.at(sums, cells if size == 1 else cells * size + slots, weights)
+    by_bin = bins.by_bin([sums.reshape(-1, size) for sums in by_code]).T
+    yield np.column_stack([by_bin.real, by_bin.imag, squares])
 
 
 def _split(tree: Tree, node: Node, bins: Bins, table: np.ndarray, drawn: list[int], learner: GBTClassifier) -> None:
@@ -156,15 +188,17 @@ def fit_binned(learner: GBTClassifier, examples: DataFrame, row_count: int) -> G
     merge_depth = math.ceil(math.log(tasks, 100))
     trees: list[Tree] = []
 
-    def grow(blocks: RDD) -> Tree:
+    def grow(blocks: RDD, newest: Sequence[Router]) -> Tree:
         tree = Tree(learner.getStepSize() if trees else 1.0, [Node(0)])
         aim = partial(_residuals, row_count) if trees else _labels
         subsets = feature_subsets(spark, learner.getSeed() + len(trees), size, per_node, 2**depth - 1)
         # Of two children only the smaller is counted. The other has what is left of their parent.
         level, counted, remainders = [0], [0], {}
         while level:
-            added = blocks.mapPartitions(partial(_level_totals, bins, tree, counted, aim)).treeReduce(add, merge_depth)
-            found = dict(zip(counted, added, strict=True))
+            slots = np.full(len(tree.nodes), -1)
+            slots[counted] = np.arange(len(counted))
+            totals = blocks.mapPartitions(partial(_level_totals, bins, tree.router(bins, slots), newest, aim))
+            found = dict(zip(counted, totals.treeReduce(add, merge_depth), strict=True))
             found |= {larger: parent - found[smaller] for larger, (parent, smaller) in remainders.items()}
             counted, remainders = [], {}
             for number in level:
@@ -182,15 +216,15 @@ def fit_binned(learner: GBTClassifier, examples: DataFrame, row_count: int) -> G
 
     cached = [binned_blocks(examples.coalesce(tasks), bins).persist(StorageLevel.MEMORY_AND_DISK_DESER)]
     try:
-        applied = 0
+        newest: tuple[Router, ...] = ()
         while len(trees) < learner.getMaxIter():
-            blocks = cached[-1].mapPartitions(partial(_with_trees, bins, trees[applied:]))
-            if len(trees) - applied == TREES_PER_CACHE:
+            if len(newest) == TREES_PER_CACHE:
+                blocks, newest = cached[-1].mapPartitions(partial(_with_trees, bins, newest)), ()
                 cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                applied = len(trees)
-                if applied % TREES_PER_CHECKPOINT == 0:
+                if len(trees) % TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
-            trees.append(grow(blocks))
+            trees.append(tree := grow(cached[-1], newest))
+            newest += (tree.router(bins, tree.weight * np.array([node.mean for node in tree.nodes])),)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:

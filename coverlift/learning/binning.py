@@ -5,8 +5,8 @@ totals by code give the totals by bin of all of them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -50,6 +50,11 @@ class Bins:
                 roomy[0].append(position)
             else:
                 self.groups.append([position])
+        self.places = {
+            position: (number, self.width(group[place + 1 :]), self.width([position]))
+            for number, group in enumerate(self.groups)
+            for place, position in enumerate(group)
+        }
 
     def width(self, positions: list[int]) -> int:
         """How many values a code of these positions has."""
@@ -64,19 +69,26 @@ class Bins:
                 code[:] = code * self.sizes[position] + digits
         return codes
 
-    def digits(self, position: int) -> tuple[int, np.ndarray]:
-        """The number of a position's group, and its bin for each value of that group's code."""
-        number, group = next(found for found in enumerate(self.groups) if position in found[1])
-        return number, np.arange(CODE_VALUES) // self.width(group[group.index(position) + 1 :]) % self.sizes[position]
+    def reader(self, codes: np.ndarray) -> Callable[[int], np.ndarray]:
+        """A function from a position to the bin of each row, which takes each digit out of the ``codes`` once."""
+
+        @cache
+        def digits(position: int) -> np.ndarray:
+            number, unit, size = self.places[position]
+            leading = codes[number] // unit
+            # NumPy divides by a constant many times faster than it takes a remainder.
+            return leading - leading // size * size
+
+        return digits
 
     def by_bin(self, by_code: Sequence[np.ndarray]) -> np.ndarray:
-        """From each group's totals by code to the totals of all bins, position after position, on the last axis."""
+        """From each group's totals with a row per code to totals with a row per bin, position after position."""
         found = {}
         for totals, group in zip(by_code, self.groups, strict=True):
             for position in group:
-                parted = totals.reshape(*totals.shape[:-1], self.sizes[position], -1)
-                found[position], totals = parted.sum(axis=-1), parted.sum(axis=-2)
-        return np.concatenate([found[position] for position in sorted(found)], axis=-1)
+                parted = totals.reshape(self.sizes[position], -1, totals.shape[-1])
+                found[position], totals = np.einsum("ijk->ik", parted), parted.sum(axis=0)
+        return np.concatenate([found[position] for position in sorted(found)])
 
     def by_position(self, by_bin: np.ndarray) -> np.ndarray:
         """The same totals with a row per position, filled up with zeros."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverlift.operators.frames import with_required
 from coverlift.operators.ordering import distribution, ranked
 from coverlift.sources.scratch import cut_lineage
 
@@ -34,7 +35,8 @@ def auc_by(rows: DataFrame, by: Sequence[str], score: str = "score") -> DataFram
 
 def auc(rows: DataFrame, score: str = "score") -> float | None:
     """The area under the ROC curve of all rows; None if a class is missing."""
-    return auc_by(rows, [], score).first().auc
+    # The filter for null scores would otherwise run the model a second time.
+    return auc_by(with_required(rows, score, F.col(score)), [], score).first().auc
 
 
 def roc_points(rows: DataFrame, score: str = "score") -> DataFrame:

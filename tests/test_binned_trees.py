@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from coverlift.learning import binned_trees, boosting
+from coverlift.learning.binned_trees import Node, Split, Tree
+from coverlift.learning.binning import Bins
 from coverlift.learning.boosting import PropensityModel, fit_model
 from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import auc
@@ -104,3 +107,25 @@ def test_compared_models_share_their_rows_when_fitted_from_totals(spark, output)
 def test_owners_are_valued_by_trees_fitted_from_totals(spark, empty_dir, output):
     valued = campaigns.expected_premium(spark, empty_dir, output, BRIEF)
     assert valued.where("expected_premium = 0").count() == 3000 and auc(valued) > 0.58
+
+
+def test_comparing_whole_columns_finds_the_leaf_that_a_walk_down_the_tree_finds():
+    chance, sizes = np.random.default_rng(1), [32, 7, 2, 32, 32]
+    bins = Bins(sizes, {position: np.arange(sizes[position] - 1) + 0.5 for position in (0, 2, 3, 4)})
+    nodes = [Node(0)]
+    for number, node in enumerate(nodes):
+        if node.depth < binned_trees.MAX_DEPTH and number % 7 != 5:
+            position = int(chance.integers(len(sizes)))
+            left_bins = [5, 0, 3] if position == 1 else list(range(chance.integers(1, sizes[position])))
+            node.split = Split(position, left_bins, 1.0, len(nodes))
+            nodes += [Node(node.depth + 1), Node(node.depth + 1)]
+
+    def walk(row) -> int:
+        number = 0
+        while split := nodes[number].split:
+            number = split.left + (row[split.position] not in split.left_bins)
+        return number
+
+    rows = chance.integers(sizes, size=(2000, len(sizes)))
+    router = Tree(1.0, nodes).router(bins, np.arange(len(nodes)))
+    assert router.route(bins.reader(bins.codes(rows)), len(rows)).tolist() == list(map(walk, rows))
