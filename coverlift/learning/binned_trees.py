@@ -177,13 +177,19 @@ def _split(tree: Tree, node: Node, bins: Bins, table: np.ndarray, drawn: list[in
         tree.nodes.append(Node(node.depth + 1, float(right_rows[best]), float(right_totals[best])))
 
 
-def fit_binned(learner: GBTClassifier, examples: DataFrame, row_count: int) -> GBTClassificationModel:
-    """Fit the ``learner``, whose feature subset is a share, to all ``row_count`` encoded and labelled rows."""
+def fit_binned(
+    learner: GBTClassifier, examples: DataFrame, row_count: int, side_by_side: int = 1
+) -> GBTClassificationModel:
+    """Fit the ``learner``, whose feature subset is a share, to all ``row_count`` encoded and labelled rows.
+
+    Starting a task costs as much as counting several hundred thousand rows. So the fits that run
+    ``side_by_side`` divide the cores among them. The trees are the same for any number of tasks.
+    """
     spark = examples.sparkSession
     bins = fit_bins(examples, row_count, learner.getMaxBins(), learner.getSeed())
     size, depth = len(bins.sizes), learner.getMaxDepth()
     per_node = math.ceil(float(learner.getFeatureSubsetStrategy()) * size)
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    busy_cores = min(spark.sparkContext.defaultParallelism // side_by_side, row_count // MIN_ROWS_PER_TASK)
     tasks = max(2, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
     merge_depth = math.ceil(math.log(tasks, 100))
     trees: list[Tree] = []

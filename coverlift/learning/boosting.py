@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlift.learning.binned_trees import MAX_DEPTH, fit_binned
-from coverlift.learning.encoding import VECTOR, fit_encoder
+from coverlift.learning.encoding import VECTOR, fit_encoder, with_vector
 from coverlift.learning.splits import laid_out_for_fitting
 from coverlift.operators.frames import summary_table
 from coverlift.settings import ModelSettings
@@ -94,11 +94,11 @@ class TrainingSet:
         self.encoder = fit_encoder(train, features)
         self.examples = None
         if 0 < buyers < self.row_count:
-            encoded = self.encoder.transform(train)
+            encoded = with_vector(self.encoder, train)
             self.examples = laid_out_for_fitting(encoded, self.row_count, "target", VECTOR)
 
-    def fit(self, settings: ModelSettings) -> PropensityModel:
-        """Fit the trees, however few rows of either class there are.
+    def fit(self, settings: ModelSettings, side_by_side: int = 1) -> PropensityModel:
+        """Fit the trees, however few rows of either class there are, as one of ``side_by_side`` fits.
 
         MLlib limits leaves by their rows and splits by their drop in variance, whereas the settings
         weigh each row by p(1 - p). For leaves that is taken at its largest, a quarter. For the split
@@ -121,12 +121,15 @@ class TrainingSet:
             seed=settings.seed,
         )
         if self.row_count >= MIN_BINNED_ROWS and settings.max_depth <= MAX_DEPTH:
-            trees = fit_binned(learner, self.examples, self.row_count)
+            trees = fit_binned(learner, self.examples, self.row_count, side_by_side)
         else:
             trees = learner.fit(self.examples)
         return PropensityModel(settings, self.encoder, trees, share)
 
 
-def fit_model(train: DataFrame, settings: ModelSettings) -> PropensityModel:
-    """Fit the encoding and the trees on the labelled ``train`` rows, and on nothing else."""
-    return TrainingSet(train, settings.features).fit(settings)
+def fit_model(train: DataFrame, settings: ModelSettings, side_by_side: int = 1) -> PropensityModel:
+    """Fit the encoding and the trees on the labelled ``train`` rows, and on nothing else.
+
+    ``side_by_side`` is the number of fits that share the cluster meanwhile. It does not affect the model.
+    """
+    return TrainingSet(train, settings.features).fit(settings, side_by_side)

@@ -14,8 +14,12 @@ VECTOR = "features"
 MISSING = -1e30
 
 
-def _finite(column: str) -> str:
-    return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"
+def _is_finite(column: str) -> str:
+    return f"abs(double({column})) < double('Infinity')"
+
+
+def _finite(column: str, otherwise: str = "NULL") -> str:
+    return f"if({_is_finite(column)}, double({column}), {otherwise})"
 
 
 def position_features(features: Sequence[str], rows: DataFrame) -> list[int]:
@@ -34,8 +38,8 @@ def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
     slots = {name: f"{name}__encoded" for name in features}
     numeric = [features[place] for place in position_features(features, train)[len(features) :]]
     texts = [name for name in features if name not in numeric]
-    numbers = [f"coalesce({_finite(name)}, {MISSING}D) AS {slots[name]}" for name in numeric]
-    flags = [f"double({_finite(name)} IS NULL) AS {name}__missing" for name in numeric]
+    numbers = [f"{_finite(name, f'{MISSING}D')} AS {slots[name]}" for name in numeric]
+    flags = [f"if({_is_finite(name)}, 0D, 1D) AS {name}__missing" for name in numeric]
     stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *numbers, *flags])} FROM __THIS__")]
     if texts:
         options = {"handleInvalid": "keep", "stringOrderType": "alphabetAsc"}
@@ -45,6 +49,21 @@ def fit_encoder(train: DataFrame, features: Sequence[str]) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def with_vector(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the vector that the ``encoder`` would, by SQL expressions in place of its functions on whole rows."""
+    numbers, *indexers, assembler = encoder.stages
+    positions = {slot: F.col(slot) for slot in assembler.getInputCols()}
+    for indexer in indexers:
+        texts = zip(indexer.getInputCols(), indexer.getOutputCols(), indexer.labelsArray, strict=True)
+        for name, slot, labels in texts:
+            place = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col(name))
+            # Null and unseen texts have place 0, and so get the index after the last label.
+            positions[slot] = F.pmod(F.coalesce(place, F.lit(0)) - 1, F.lit(len(labels) + 1)).cast("double")
+    vector = array_to_vector(F.array(*positions.values()))
+    described = encoder.transform(rows).schema[VECTOR].metadata
+    return numbers.transform(rows).select(*rows.columns, vector.alias(VECTOR, metadata=described))
+
+
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> Column:
     """A vector of the columns' distances from their means, in population standard deviations.
 

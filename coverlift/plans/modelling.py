@@ -51,7 +51,11 @@ def fit_all_on_train(model_rows: DataFrame, models: Sequence[ModelSettings]) ->
         (split, features): TrainingSet(with_split(model_rows, split).where(TRAIN), features)
         for split, features in {(settings.split, settings.features) for settings in models}
     }
-    return in_parallel(model_rows.sparkSession, lambda own: prepared[own.split, own.features].fit(own), models)
+
+    def fit(settings: ModelSettings) -> PropensityModel:
+        return prepared[settings.split, settings.features].fit(settings, side_by_side=len(models))
+
+    return in_parallel(model_rows.sparkSession, fit, models)
 
 
 def publish_model(model: PropensityModel, workspace: Workspace) -> PropensityModel:
@@ -175,7 +179,7 @@ def cross_validate_model(
     rows = with_fold(saved_model_table(spark, source_dir, output_dir), folds, settings.split.seed)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_model(rows.where(f"fold != {fold}"), settings)
+        model = fit_model(rows.where(f"fold != {fold}"), settings, side_by_side=folds)
         return model.score(rows.where(f"fold = {fold}"))
 
     scored = stack(in_parallel(spark, score_fold, range(1, folds + 1)))

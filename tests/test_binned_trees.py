@@ -4,12 +4,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from coverlift.learning import binned_trees, boosting
 from coverlift.learning.binned_trees import Node, Split, Tree
-from coverlift.learning.binning import Bins
+from coverlift.learning.binning import Bins, binned_blocks
 from coverlift.learning.boosting import PropensityModel, fit_model
 from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import auc
@@ -129,3 +130,25 @@ def test_comparing_whole_columns_finds_the_leaf_that_a_walk_down_the_tree_finds(
     rows = chance.integers(sizes, size=(2000, len(sizes)))
     router = Tree(1.0, nodes).router(bins, np.arange(len(nodes)))
     assert router.route(bins.reader(bins.codes(rows)), len(rows)).tolist() == list(map(walk, rows))
+
+
+@pytest.fixture
+def tasks_per_fit(monkeypatch):
+    """How many tasks each fit takes for a pass, where each has rows enough for all of twelve cores."""
+    tasks = []
+
+    def counted_blocks(examples, bins):
+        blocks = binned_blocks(examples, bins)
+        tasks.append(blocks.getNumPartitions())
+        return blocks
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr("coverlift.learning.splits.MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(binned_trees, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(binned_trees, "binned_blocks", counted_blocks)
+    return tasks
+
+
+def test_the_fits_of_the_folds_divide_the_cores(spark, output, tasks_per_fit):
+    modelling.cross_validate_model(spark, "/no/sources", output, BRIEF, folds=3)
+    assert tasks_per_fit == [4, 4, 4]
