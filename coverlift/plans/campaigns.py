@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from operator import call
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,12 +15,13 @@ from coverlift.learning.encoding import standard_scores
 from coverlift.learning.explanations import reasons
 from coverlift.learning.metrics import best_first
 from coverlift.learning.segments import with_segment
+from coverlift.learning.splits import with_split
 from coverlift.lines import DISABILITY, MAJOR_PRODUCTS
 from coverlift.operators.allocation import allocate
 from coverlift.operators.clients import preferred_rows
 from coverlift.operators.frames import stack
 from coverlift.operators.identities import households
-from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger
+from coverlift.operators.ledger import PURCHASE_COLUMNS, ledger, only_agreements
 from coverlift.operators.neighbours import nearest_neighbours
 from coverlift.operators.owners import on_timeline
 from coverlift.operators.policies import policy_rows
@@ -29,7 +31,7 @@ from coverlift.plans.modelling import TRAIN, fit_on_train, publish_model
 from coverlift.session import in_parallel
 from coverlift.settings import DEFAULT_COHORT, VERSION_1, VERSION_2, CohortSettings, ModelSettings
 from coverlift.sources.raw import Sources
-from coverlift.sources.scratch import cut_lineage
+from coverlift.sources.scratch import cut_lineage, stored
 from coverlift.sources.tables import Workspace
 
 CAMPAIGN_DATE = date(2024, 1, 1)
@@ -145,6 +147,22 @@ def similar_buyers(
     return nearest.selectExpr("key AS owner_ssn", "rank AS similarity_rank", "neighbour AS buyer_ssn", "distance")
 
 
+def sold_premiums(sources: Sources, cohort: CohortSettings) -> DataFrame:
+    """Each owner's ``sold_premium``: the sum over their disability purchases of the outcome period.
+
+    Only the client rows of agreements with a premium are cleaned and ranked.
+    """
+    paying = policy_rows(sources["di"], DISABILITY).where("di_premium > 0")
+    premiums = stored(paying.select("agreement_id", "di_premium"))
+    holders = only_agreements(sources["demographics"], premiums.select("agreement_id"))
+    return (
+        on_timeline(ledger(preferred_rows(holders, PURCHASE_COLUMNS), premiums, crowded_agreements(sources)), cohort)
+        .where(f"in_outcome AND line = '{cohort.target}'")
+        .groupBy("owner_ssn")
+        .agg(F.sum("di_premium").alias("sold_premium"))
+    )
+
+
 def expected_premium(
     spark: SparkSession,
     source_dir: str,
@@ -160,17 +178,15 @@ def expected_premium(
     sources, workspace = Sources(spark, source_dir), Workspace(spark, output_dir)
     model_rows = saved_model_table(spark, source_dir, workspace.folder)
     cohort = saved_cohort(workspace, replace(saved_cohort(workspace), target=DISABILITY.major_product))
-    premiums = policy_rows(sources["di"], DISABILITY).where("di_premium > 0").select("agreement_id", "di_premium")
-    clients = preferred_rows(sources["demographics"], PURCHASE_COLUMNS)
-    sold = (
-        on_timeline(ledger(clients, premiums, crowded_agreements(sources)), cohort)
-        .where(f"in_outcome AND line = '{cohort.target}'")
-        .groupBy("owner_ssn")
-        .agg(F.sum("di_premium").alias("sold_premium"))
-    )
-    model, rows = fit_on_train(model_rows, settings)
-    rows = cut_lineage(rows.join(sold, "owner_ssn", "left"))
-    valued = model.score(with_estimate(rows, rows.where(TRAIN), "sold_premium", settings))
+    rows = with_split(model_rows, settings.split)
+
+    def estimate() -> DataFrame:
+        sold = stored(rows.join(sold_premiums(sources, cohort), "owner_ssn", "left"))
+        return stored(with_estimate(sold, sold.where(TRAIN), "sold_premium", settings))
+
+    # The many short passes of boosting leave room for all the work on the premiums.
+    model, estimated = in_parallel(spark, call, [lambda: fit_model(rows.where(TRAIN), settings), estimate])
+    valued = model.score(estimated)
     value = ["estimate AS premium_estimate", "score * estimate AS expected_premium"]
     return valued.selectExpr("owner_ssn", "target", "split", "sold_premium", "score", *value)
 
