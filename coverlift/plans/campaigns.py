@@ -201,7 +201,7 @@ def next_best_product(
     offers = model_data_all_targets(spark, source_dir, output_dir)
 
     def score_line(line: str) -> DataFrame:
-        model, rows = fit_on_train(offers.where(F.col("target_line") == line), settings)
+        model, rows = fit_on_train(offers.where(F.col("target_line") == line), settings, len(MAJOR_PRODUCTS))
         return model.score(rows).select("target_line", "owner_ssn", "target", "split", "score")
 
     # An owner has at most one row per line.
@@ -229,9 +229,8 @@ def offer_allocation(
     capacity = -(-scored.where("offer_rank = 1").count() // one_in)
     candidates = scored.selectExpr("owner_ssn AS key", "target_line AS option", "score AS value")
     chosen = allocate(candidates, dict.fromkeys(MAJOR_PRODUCTS, capacity)).withColumnRenamed("key", "owner_ssn")
-    offers = scored.join(chosen, "owner_ssn", "left").selectExpr(
-        "target_line", "owner_ssn", "target", "split", "score", "option <=> target_line AS offered"
-    )
+    columns = ["target_line", "owner_ssn", "target", "split", "score", "option <=> target_line AS offered"]
+    offers = stored(scored.join(chosen, "owner_ssn", "left").selectExpr(*columns))
     workspace.save("campaigns/offers", offers.where("offered"), partition_by=["target_line"])
     return offers
 

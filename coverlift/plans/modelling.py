@@ -39,10 +39,12 @@ TRAIN, VALIDATION, TEST = "split = 'train'", "split = 'validation'", "split = 't
 log = logging.getLogger(__name__)
 
 
-def fit_on_train(model_rows: DataFrame, settings: ModelSettings) -> tuple[PropensityModel, DataFrame]:
+def fit_on_train(
+    model_rows: DataFrame, settings: ModelSettings, side_by_side: int = 1
+) -> tuple[PropensityModel, DataFrame]:
     """The model fitted on the training split, and all rows with their ``split``."""
     rows = with_split(model_rows, settings.split)
-    return fit_model(rows.where(TRAIN), settings), rows
+    return fit_model(rows.where(TRAIN), settings, side_by_side), rows
 
 
 def fit_all_on_train(model_rows: DataFrame, models: Sequence[ModelSettings]) -> list[PropensityModel]:

@@ -152,3 +152,9 @@ def tasks_per_fit(monkeypatch):
 def test_the_fits_of_the_folds_divide_the_cores(spark, output, tasks_per_fit):
     modelling.cross_validate_model(spark, "/no/sources", output, BRIEF, folds=3)
     assert tasks_per_fit == [4, 4, 4]
+
+
+def test_the_fits_of_the_lines_divide_the_cores_and_offers_are_dealt_once(spark, two_lines, tasks_per_fit, capsys):
+    campaigns.offer_allocation(spark, "/no/sources", settings=BRIEF).explain()
+    assert tasks_per_fit == [2, 2]
+    assert "Join" not in capsys.readouterr().out
