Aggregate all dates of model_data_backfill in one pass

Symptom: model_data_backfill scanned, sorted and shuffled the whole ledger and the planning table once per snapshot date.
Evidence: On 0.11 GB with 3 executors, five scans of each made up 8.9M of 16,617,338 rows read and 426 of 640 MB shuffled; peak disk was 0.53 GB.
Fix: From four dates on, shuffle the ledger by owner once and repeat rows per date only after that; partitions grow with the dates, very large owners stay spread, and each date is still saved by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2322 -> 2133 s, shuffle 6.86 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.69 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8473 -> 6662 s, shuffle 43.02 -> 21.22 GB, spill 0.02 -> 0.02 GB, read 30.40 -> 21.70 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2267 -> 1400 s, shuffle 6.24 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.45 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -6,6 +6,7 @@ per partition before it.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,12 @@ def activity() -> list[Column]:
     return list(map(F.expr, facts))
 
 
-def profile(cohort: CohortSettings) -> list[Column]:
+def _observed_on(cohort: CohortSettings, snapshots: Sequence[date]) -> Column:
+    """The day that an owner's row describes: its own among several ``snapshots``, or else the cohort's."""
+    return F.col("snapshot_date") if snapshots else day(cohort.snapshot)
+
+
+def profile(cohort: CohortSettings, snapshots: Sequence[date] = ()) -> list[Column]:
     """Aggregates for the gender, income and age of one row: the lowest in that order, nulls last."""
     fields = ("owner_gender", "zip_income", "owner_dob")
     candidate = f"struct({', '.join(f'{name} IS NULL, {name}' for name in fields)})"
@@ -74,7 +80,7 @@ def profile(cohort: CohortSettings) -> list[Column]:
     return [
         chosen["owner_gender"].alias("owner_gender"),
         chosen["zip_income"].alias("zip_income"),
-        years_between(chosen["owner_dob"], day(cohort.snapshot), 0).cast("int").alias("age"),
+        years_between(chosen["owner_dob"], _observed_on(cohort, snapshots), 0).cast("int").alias("age"),
     ]
 
 
@@ -98,11 +104,20 @@ def holdings(line: Line, cohort: CohortSettings) -> dict[str, Column]:
     return facts | {line.label_column: value_at(line.labels, first_label)}
 
 
-def summarise(ledger: DataFrame, cohort: CohortSettings, *facts: Column) -> DataFrame:
-    """One row per owner with their `activity`, their tenure and any further aggregates."""
-    snapshot = day(cohort.snapshot)
-    owners = on_timeline(ledger, cohort).groupBy("owner_ssn").agg(*activity(), *facts)
-    return owners.withColumns(
+def summarise(
+    ledger: DataFrame, cohort: CohortSettings, *facts: Column, snapshots: Sequence[date] = ()
+) -> DataFrame:
+    """One row per owner with their `activity`, their tenure and any further aggregates.
+
+    Distinct ``snapshots`` stand in for the cohort's date, and give one row per owner and ``snapshot_date``.
+    """
+    if snapshots:
+        each_date = F.explode(F.array(*map(day, snapshots)))
+        owners = on_timeline(ledger, cohort, each_date).groupBy("owner_ssn", "snapshot_date")
+    else:
+        owners = on_timeline(ledger, cohort).groupBy("owner_ssn")
+    snapshot = _observed_on(cohort, snapshots)
+    return owners.agg(*activity(), *facts).withColumns(
         {
             "client_years": years_between(F.col("first_issue_date"), snapshot, 1),
             "recent_purchase": years_between(F.col("last_issue_date"), snapshot, 1),
@@ -110,14 +125,16 @@ def summarise(ledger: DataFrame, cohort: CohortSettings, *facts: Column) -> Data
     )
 
 
-def with_planning(owners: DataFrame, fp_client: DataFrame, cohort: CohortSettings) -> DataFrame:
+def with_planning(
+    owners: DataFrame, fp_client: DataFrame, cohort: CohortSettings, snapshots: Sequence[date] = ()
+) -> DataFrame:
     """Add whether financial planning knows the owner, and whether it did before the snapshot."""
     plans = (
         typed(fp_client)
         .groupBy(F.col("hashed_gov_id").alias("owner_ssn"))
         .agg(F.expr("min(first_plan) AS first_plan"), F.expr("count(*) AS planning_rows"))
     )
-    planned_before = flag(F.col("first_plan") < day(cohort.snapshot))
+    planned_before = flag(F.col("first_plan") < _observed_on(cohort, snapshots))
     return owners.join(plans, "owner_ssn", "left").withColumn("fp_client", planned_before)
 
 
@@ -161,19 +178,24 @@ def rollup(ledger: DataFrame, lines: Sequence[Line], cohort: CohortSettings) ->
     return owners.where(holds_any).selectExpr("owner_ssn", *facts)
 
 
-def owner_features(ledger: DataFrame, fp_client: DataFrame, cohort: CohortSettings) -> DataFrame:
+def owner_features(
+    ledger: DataFrame, fp_client: DataFrame, cohort: CohortSettings, snapshots: Sequence[date] = ()
+) -> DataFrame:
     """Every owner with every feature and the labels of all lines, before any selection."""
-    facts = [*profile(cohort), *_holdings_of(MODELLED_LINES, cohort).values()]
-    return with_planning(summarise(ledger, cohort, *facts), fp_client, cohort)
+    facts = [*profile(cohort, snapshots), *_holdings_of(MODELLED_LINES, cohort).values()]
+    return with_planning(summarise(ledger, cohort, *facts, snapshots=snapshots), fp_client, cohort, snapshots)
 
 
-def model_table(ledger: DataFrame, fp_client: DataFrame, cohort: CohortSettings) -> DataFrame:
-    """The labelled feature row of each modelled owner."""
+def model_table(
+    ledger: DataFrame, fp_client: DataFrame, cohort: CohortSettings, snapshots: Sequence[date] = ()
+) -> DataFrame:
+    """The labelled feature row of each modelled owner; with distinct ``snapshots``, on each ``snapshot_date``."""
+    columns = ["snapshot_date", *MODEL_DATA.names] if snapshots else MODEL_DATA.names
     return (
-        owner_features(ledger, fp_client, cohort)
+        owner_features(ledger, fp_client, cohort, snapshots)
         .where(all_of(eligibility_rules(cohort.target) | modelling_rules(cohort)))
         .withColumnRenamed(cohort.target, "target")
-        .selectExpr(*MODEL_DATA.names)
+        .selectExpr(*columns)
     )
 
 

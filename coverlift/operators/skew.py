@@ -38,7 +38,7 @@ def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def crowded_per_join(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Crowded]:
+def crowded_per_join(rows: DataFrame, joins: Sequence[Sequence[str]], partitions: int | None = None) -> list[Crowded]:
     """`crowded_keys` for the key columns of each of several joins, from one pass over ``rows``."""
     counts = (
         rows.sample(SAMPLE_SHARE, seed=0)
@@ -54,7 +54,7 @@ def crowded_per_join(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Cr
         samples[join_no][fingerprint] = count
 
     def salts(sampled: dict) -> Crowded:
-        per_partition = sampled.pop(None, 0) / _shuffle_partitions(rows)
+        per_partition = sampled.pop(None, 0) / (partitions or _shuffle_partitions(rows))
         return {
             fingerprint: math.ceil(SALTS_PER_PARTITION * count / per_partition)
             for fingerprint, count in sampled.items()
@@ -64,9 +64,29 @@ def crowded_per_join(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[Cr
     return list(map(salts, samples))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Crowded:
-    """Find, in a sample of ``rows``, the keys that would overload the task that gets them."""
-    return crowded_per_join(rows, [keys])[0]
+def crowded_keys(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Crowded:
+    """Find, in a sample of ``rows``, the keys that would overload the task that gets them.
+
+    ``partitions`` is for a shuffle that has another number of them than the session's.
+    """
+    return crowded_per_join(rows, [keys], partitions)[0]
+
+
+def balanced_parts(rows: DataFrame, keys: Sequence[str], spread_by: str, partitions: int) -> list[DataFrame]:
+    """The rows in one or two parts that share no key, so that each can be aggregated by itself.
+
+    The rows of an ordinary key lie in one of the ``partitions``, and need no further shuffle. Crowded keys
+    are a second part, spread over as many partitions as they fill, so only their partial aggregates meet.
+    """
+    crowded = crowded_keys(rows, keys, partitions)
+    if not crowded:
+        return [rows.repartition(partitions, *keys)]
+    is_crowded = F.expr(_fingerprint(keys)).isin(list(crowded))
+    filled = math.ceil(sum(crowded.values()) / SALTS_PER_PARTITION)
+    return [
+        rows.where(~is_crowded).repartition(partitions, *keys),
+        rows.where(is_crowded).repartition(filled, spread_by),
+    ]
 
 
 def _salt_count(keys: Sequence[str], crowded: Crowded) -> str:

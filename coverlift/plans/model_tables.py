@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlift.functions.dates import day
 from coverlift.operators.frames import stack
 from coverlift.operators.owners import model_table, model_table_per_target
+from coverlift.operators.skew import balanced_parts
 from coverlift.plans.inputs import feature_ledger, raw_model_table, save_model_table
-from coverlift.session import in_parallel
+from coverlift.session import SHUFFLE_PARTITIONS, in_parallel
 from coverlift.settings import DEFAULT_COHORT, CohortSettings
 from coverlift.sources.raw import Sources
 from coverlift.sources.schemas import MODEL_DATA
 from coverlift.sources.tables import Workspace
 
 YEARLY_SNAPSHOTS = tuple(date(year, 1, 1) for year in range(2018, 2023))
+# A shared pass adds a sample of the ledger and a copy of the results, so for fewer dates it would read more.
+MIN_DATES_TO_SHARE = 4
 
 
 def model_data(
@@ -61,6 +64,22 @@ def model_data_all_targets(
     return workspace.save("features/model_data_by_target", rows, partition_by=["target_line"])
 
 
+def _in_one_pass(
+    ledger: DataFrame, planning: DataFrame, cohort: CohortSettings, snapshots: Sequence[date]
+) -> dict[date, DataFrame]:
+    """The model rows of each date, from one shuffle of the ledger.
+
+    An owner's rows are brought together before they are repeated for the dates, so the repeats are never
+    shuffled. Partitions multiply with the dates, so a task sorts as many rows as it would for one date.
+    """
+    spark = ledger.sparkSession
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS)) * len(snapshots)
+    parts = balanced_parts(ledger, ["owner_ssn"], "agreement_id", partitions)
+    rows = stack(model_table(part, planning, cohort, snapshots) for part in parts)
+    saved = Workspace(spark).save("all_dates", rows, partition_by=["snapshot_date"])
+    return {when: saved.where(saved["snapshot_date"] == day(when)).drop("snapshot_date") for when in snapshots}
+
+
 def snapshot_tables(
     sources: Sources,
     workspace: Workspace,
@@ -70,8 +89,8 @@ def snapshot_tables(
 ) -> dict[date, DataFrame]:
     """The saved model table of each date, building those that are missing or listed in ``rebuild``.
 
-    Cleaning and joining are the same for every date, so they are done once; each date then costs
-    one aggregation. Every date is saved by itself, and other rules have a table of their own.
+    Cleaning and joining are the same for every date, so they are done once, and many dates share
+    one aggregation too. Every date is saved by itself, and other rules have a table of their own.
     """
     root = f"features/model_data_by_snapshot/{cohort.rules_name}"
     tables = {
@@ -85,10 +104,11 @@ def snapshot_tables(
             ledger = Workspace(sources.spark).save("ledger", ledger)
         planning = sources["fp_client"]
 
-        def build(snapshot: date) -> None:
-            tables[snapshot].save(model_table(ledger, planning, replace(cohort, snapshot=snapshot)))
-
-        in_parallel(sources.spark, build, pending)
+        if len(pending) >= MIN_DATES_TO_SHARE:
+            rows = _in_one_pass(ledger, planning, cohort, pending)
+        else:
+            rows = {when: model_table(ledger, planning, replace(cohort, snapshot=when)) for when in pending}
+        in_parallel(sources.spark, lambda when: tables[when].save(rows[when]), pending)
     return {snapshot: table.read() for snapshot, table in tables.items()}
 
 
