@@ -48,9 +48,9 @@ def agreement_totals(policies: DataFrame, lines: Sequence[Line]) -> DataFrame:
     return identified.groupBy("agreement_id").agg(*totals)
 
 
-def only_agreements(rows: DataFrame, agreement_ids: DataFrame) -> DataFrame:
+def only_agreements(rows: DataFrame, agreement_ids: DataFrame, crowded: Crowded | None = None) -> DataFrame:
     """The rows of the given distinct agreements; found without a shuffle while those are few."""
-    return only_keys(rows, agreement_ids, "agreement_id")
+    return only_keys(rows, agreement_ids, "agreement_id", crowded)
 
 
 def ledger(

@@ -173,16 +173,18 @@ def _likely_among(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame
     return rows.join(F.broadcast(marked), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
-def only_keys(rows: DataFrame, keys: DataFrame, spread_by: str) -> DataFrame:
+def only_keys(rows: DataFrame, keys: DataFrame, spread_by: str, crowded: Crowded | None = None) -> DataFrame:
     """The rows that have one of the distinct values in the single column of ``keys``.
 
     A few values become a filter that reaches the scan, so a table stored in their order is read in part.
     If there are too many to broadcast, only the rows that pass a filter of them are shuffled for the exact join.
+    A caller that knows the ``crowded`` keys of ``rows`` saves that join a pass over them.
     """
     (column,) = keys.columns
-    listed = keys.where(f"{column} IS NOT NULL").limit(MAX_LISTED_KEYS + 1).collect()
-    if len(listed) <= MAX_LISTED_KEYS:
-        return rows.where(F.col(column).isin([key for (key,) in listed]))
-    if (key_count := keys.count()) <= MAX_BROADCAST_ROWS:
+    key_count = keys.count()
+    keys = keys.where(f"{column} IS NOT NULL")
+    if key_count <= MAX_LISTED_KEYS:
+        return rows.where(F.col(column).isin([key for (key,) in keys.collect()]))
+    if key_count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(keys), column, "left_semi")
-    return lookup(_likely_among(rows, keys, key_count), keys, [column], "left_semi", spread_by)
+    return lookup(_likely_among(rows, keys, key_count), keys, [column], "left_semi", spread_by, crowded)

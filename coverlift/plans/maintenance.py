@@ -143,7 +143,8 @@ def refresh_model_data(
     if agreements is None:
         agreements = recognised_agreements(sources, MODELLED_LINES, held)
     else:
-        agreements = only_agreements(agreements, held)
+        # With one row per agreement, none can be crowded.
+        agreements = only_agreements(agreements, held, crowded={})
     redone = model_table(ledger(theirs, agreements), planning, cohort)
     notes = {"cohort": asdict(cohort), "feed_no": record.feed_no}
     refreshed = table.replace(stale.select("owner_ssn"), redone, notes)

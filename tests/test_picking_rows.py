@@ -1,10 +1,14 @@
 """Picking the rows of some owners from a large table, when their keys are too many to broadcast."""
 
+from datetime import datetime
+
 import pytest
 
 from coverlift.operators import skew
 from coverlift.plans import maintenance
 from coverlift.sources.tables import Workspace
+from tests.building import write_sources
+from tests.measuring import measured
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +46,33 @@ def test_a_refresh_joins_only_the_agreements_of_the_changed_owners(spark, tiny_d
     assert not maintenance.refresh_model_data(spark, tiny_dir).where("touched").isEmpty()
     (_, recognised), (held, redone) = joined
     assert redone == recognised & held != recognised
+
+
+def test_a_refresh_picks_its_agreements_in_one_pass(spark, tmp_path):
+    # The owner, the policies and the change are made up for the test.
+    policy = {"owner_ssn": "owner", "major_product": "VA", "policy_status": "IF", "issue_date": "2020-01-01"}
+    change = {"change_id": 1, "op": "I", "changed_at": datetime(2024, 1, 1), "issue_date": "2018-01-01"}
+    source = write_sources(
+        tmp_path,
+        demographics=[policy | {"agreement_id": number} for number in (1, 1, None)],
+        va=[{"agreement_id": number} for number in range(10_000)],
+        fp_client=[{"hashed_gov_id": "owner"}],
+        policy_changes=[policy | change | {"agreement_id": 2}] * 2,
+    )
+    with measured(spark) as work:
+        refreshed = maintenance.refresh_model_data(spark, source)
+    assert refreshed.select("owner_ssn", "client_years", "touched").collect() == [("owner", 4.0, True)]
+    # Once as raw policies, once for the first model table, and once for the changed owners.
+    assert work.rows_read // 10_000 == 3
+
+
+@pytest.mark.parametrize(
+    ("listed", "broadcast", "crowded"), [(10, 10, None), (3, 10, None), (0, 0, None), (0, 0, {})]
+)
+def test_every_way_of_picking_keeps_repeated_rows_and_matches_no_null(spark, monkeypatch, listed, broadcast, crowded):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast)
+    rows = spark.range(20).selectExpr("id", "nullif(id DIV 2, 0) AS key")
+    for key_count, expected in [(0, []), (1, []), (4, [1, 1, 2, 2, 3, 3])]:
+        keys = spark.range(key_count).selectExpr("nullif(id, 0) AS key")
+        assert sorted(row.key for row in skew.only_keys(rows, keys, "id", crowded).collect()) == expected
