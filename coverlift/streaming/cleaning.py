@@ -133,10 +133,12 @@ def stream_eligible_cohort(
     is_eligible = owners.all_of(owners.eligibility_rules(cohort.target))
 
     def update(rows: DataFrame, batch: int) -> None:
-        touched = clients.upsert(rows, batch).select("owner_ssn").distinct()
+        touched = cut_lineage(clients.upsert(rows, batch).select("owner_ssn").distinct())
         stored = only_keys(clients.log(), touched, "agreement_id")
         theirs = cut_lineage(clients.resolve(stored).select(*CLIENT_KEY, *PURCHASE_COLUMNS))
-        purchases = ledger(theirs, only_agreements(agreements, theirs.select("agreement_id").distinct()))
+        # With one row per agreement, none can be crowded.
+        recognised = only_agreements(agreements, theirs.select("agreement_id").distinct(), crowded={})
+        purchases = ledger(theirs, recognised)
         judged = owners.summarise(purchases, cohort).withColumnRenamed(cohort.target, "target")
         eligible.upsert(judged, batch, delete_where=f"NOT ({is_eligible})")
 

@@ -7,7 +7,10 @@ import pytest
 from coverlift.operators import skew
 from coverlift.plans import maintenance
 from coverlift.sources.tables import Workspace
+from coverlift.streaming.cleaning import stream_eligible_cohort
+from coverlift.streaming.feeds import MIN_BATCHES
 from tests.building import write_sources
+from tests.comparing import assert_as_defined
 from tests.measuring import measured
 
 
@@ -76,3 +79,23 @@ def test_every_way_of_picking_keeps_repeated_rows_and_matches_no_null(spark, mon
     for key_count, expected in [(0, []), (1, []), (4, [1, 1, 2, 2, 3, 3])]:
         keys = spark.range(key_count).selectExpr("nullif(id, 0) AS key")
         assert sorted(row.key for row in skew.only_keys(rows, keys, "id", crowded).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    ("purchases", "agreements", "passes"), [(30, 10_000, 1 + MIN_BATCHES), (10_000, 30, 4 + MIN_BATCHES)]
+)
+def test_a_stream_batch_finds_its_owners_and_their_agreements_once(spark, tmp_path, purchases, agreements, passes):
+    # The owners and policies are made up for the test, with null keys and repeats among them.
+    policy = {"major_product": "VA", "policy_status": "IF", "issue_date": "2020-01-01"}
+    keys = [(number, f"owner {number // 3}") for number in range(purchases)]
+    keys += [(None, "owner 0"), (1, None), (1, ""), *keys[:5]]
+    source = write_sources(
+        tmp_path,
+        demographics=[policy | {"agreement_id": number, "owner_ssn": owner} for number, owner in keys],
+        va=[{"agreement_id": number} for number in (None, 1, *range(agreements))],
+    )
+    with measured(spark) as work:
+        eligible = stream_eligible_cohort(spark, source)
+    assert_as_defined(eligible, "stream_eligible_cohort", source)
+    assert [row.policies_in_force for row in eligible.collect()] == [3] * 10
+    assert work.rows_read // 10_000 <= passes
